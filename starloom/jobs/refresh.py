@@ -23,6 +23,8 @@ def refresh_warehouse(warehouse: Warehouse, source_folder: str, as_of: date) ->
     with the tables that are missing, provided that the files and ``as_of`` are unchanged and no
     other job has run in between; otherwise it starts over.
     """
+    if not warehouse.files.exists(str(source_folder)):
+        raise FileNotFoundError(f"There is no delivery at {source_folder}.")
     run = Run(warehouse, inputs=f"{as_of} {_fingerprint(warehouse.spark, source_folder)}")
     bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
     load_bronze(warehouse, source_folder, run=run)

@@ -6,6 +6,7 @@ import re
 import threading
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -67,7 +68,7 @@ class Warehouse:
     def _create_namespace(self, layer: str) -> str:
         name, path = self.prefix + layer, f"{self.location}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(path)}")
-        taken_by = self.files.qualify(self.spark.catalog.getDatabase(name).locationUri)
+        taken_by = self.files.qualify(unquote(self.spark.catalog.getDatabase(name).locationUri))
         if taken_by != path:
             raise ValueError(f"The namespace {name} belongs to {taken_by}. Choose another prefix.")
         return name

@@ -1,14 +1,25 @@
-"""Helpers that compare DataFrames with expected rows and with the SQL specifications."""
+"""Helpers that build small inputs, and compare DataFrames with expected rows or with SQL."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.plans.silver import cleansed_layer
+from starloom.plans.star import DerivedStar
+from starloom.sources.feeds import Feed, Layer
+from starloom.sources.records import from_records
+
+AS_OF = date(2026, 1, 1)
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -21,6 +32,50 @@ SPARK_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def raw_rows(spark: SparkSession, feed: Feed, records: Iterable[Mapping]) -> DataFrame:
+    """A raw table from records that name only the columns of interest. The others are null."""
+    rows = [[record.get(name) for name in feed.column_names] for record in records]
+    return from_records(spark, rows, feed.schema)
+
+
+def raw_layer_from(spark: SparkSession, records: Mapping[Feed, Iterable[Mapping]]) -> Layer:
+    """A raw layer with the given records, in which all other feeds are empty."""
+    return lambda feed: raw_rows(spark, feed, records.get(feed, []))
+
+
+def star_from(spark: SparkSession, records: Mapping[Feed, Iterable[Mapping]]) -> DerivedStar:
+    return DerivedStar(spark, cleansed_layer(raw_layer_from(spark, records), AS_OF))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage produces."""
+    placed = frame.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in placed.collect()]
+    return max(sizes) / sum(sizes)
+
+
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each Parquet table of a folder."""
     connection = duckdb.connect()
@@ -30,6 +85,11 @@ def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: Path | str, statement: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
@@ -41,7 +101,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     surplus = sorted((got - wanted).elements(), key=_exact_part)
     missing = sorted((wanted - got).elements(), key=_exact_part)
     same = len(surplus) == len(missing) and all(map(_nearly_equal, surplus, missing))
-    assert same, f"{len(surplus)} surplus, as {surplus[:3]}; {len(missing)} missing, as {missing[:3]}"
+    assert same, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
 def assert_matches_sql(actual: DataFrame, folder: Path | str, statement: str) -> None:
