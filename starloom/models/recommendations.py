@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.operators.components import connected_components
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
-from starloom.operators.snapshots import measured_snapshot
+from starloom.operators.snapshots import measured_snapshot, stored_snapshot
 
 # Two products are related if they are linked this often, and with at least this cosine similarity.
 MIN_LINKS = 2
@@ -49,6 +49,7 @@ def product_recommendations(sales: DataFrame, cutoff: date, offers: int = 5) ->
         .selectExpr("sls_cust_id AS customer_id", "sls_order_dt AS day", "sls_prd_key AS product")
         .dropna()
         .distinct(),
+        stored_snapshot,
         count=F.count("*"),
     )
     catalogue = product_families(purchases)
@@ -144,8 +145,10 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, total: int, offers:
 def _lists_to_read(purchases: DataFrame, offers: int) -> DataFrame:
     """Per customer and list, the interest in it and the places that must hold its best offers."""
     # Purchases may repeat a product, so reading as far past their count is always far enough.
-    per_family = purchases.groupBy("customer_id", "first_place", "last_place").agg(
-        F.count_distinct("day").alias("visits"), F.count("*").alias("bought")
+    per_family = stored_snapshot(
+        purchases.groupBy("customer_id", "first_place", "last_place").agg(
+            F.count_distinct("day").alias("visits"), F.count("*").alias("bought")
+        )
     )
     per_customer = Lookup.computed(
         per_family.groupBy("customer_id").agg(

@@ -1,10 +1,11 @@
 """Count the pairs of items that share baskets, exactly and for baskets of any size.
 
-Listing the pairs of a basket is quadratic in its size, so only small baskets are treated that way.
-For large ones the support threshold gives a way out (the prefix filter of Chaudhuri, Ganti and
-Kaushik, 2006). If a pair must share s baskets, every item may set aside its s - 1 largest: the
-smallest basket that a qualifying pair shares is set aside by neither of its items, so the pair is
-still found there. The baskets set aside are then only probed for pairs that are already known.
+Listing the pairs of a basket is quadratic in its size, so only small baskets are treated that way,
+and only after rare items have been removed. For large ones the support threshold gives a way out
+(the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). If a pair must share s baskets, every
+item may set aside its s - 1 largest: the smallest basket that a qualifying pair shares is set aside
+by neither of its items, so the pair is still found there. The baskets set aside are then only
+probed for pairs that are already known.
 """
 
 from __future__ import annotations
@@ -12,34 +13,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.operators.joins import Lookup, attach, key_set
-from starloom.operators.snapshots import snapshot
+from starloom.operators.snapshots import observed, snapshot, stored_snapshot
 
 DEFAULT_CHUNK_SIZE = 200
 
 
 def frequent_pairs(
-    members: DataFrame, min_baskets: int, chunk_size: int = DEFAULT_CHUNK_SIZE
+    rows: DataFrame, min_baskets: int, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
-    """Return ``item_a < item_b`` and ``baskets`` for all pairs in at least ``min_baskets`` baskets.
+    """Find all pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
 
-    ``members`` holds distinct, non-null rows of ``basket`` and ``item``. It is read more than
-    once. ``chunk_size`` bounds how many items of a basket a task holds at a time; it has no
-    bearing on the result.
+    ``rows`` has the columns ``basket`` and ``item``; repeats and nulls are ignored. Each pair comes
+    with its shared ``baskets``, each item's own ``baskets_a`` and ``baskets_b``, and its ``lift``.
+    ``chunk_size`` bounds how many items of a basket a task holds at a time, and has no bearing on
+    the result.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = Lookup.computed(sizes.where(F.col("size") > chunk_size), "basket")
+    members = stored_snapshot(rows.select("basket", "item").dropna().distinct())
+    sizes, basket_count = observed(
+        members.groupBy("basket").agg(F.count("*").alias("size")), total=F.count("*")
+    )
+    supports = members.groupBy("item").agg(F.count("*").alias("support"))
+    large, common = run_together(
+        rows.sparkSession,
+        [
+            lambda: Lookup.computed(sizes.where(F.col("size") > chunk_size), "basket"),
+            lambda: Lookup.computed(supports.where(F.col("support") >= min_baskets), "item"),
+        ],
+    )
+    eligible = attach(members, common).where("support IS NOT NULL").select("basket", "item")
+    pairs = _count_pairs(eligible, large, min_baskets, chunk_size)
+    sides = [common.renamed(f"item_{side}", f"baskets_{side}") for side in "ab"]
+    lift = f"double(baskets) * {basket_count.get['total']} / (double(baskets_a) * baskets_b)"
+    return attach(pairs.where(F.col("baskets") >= min_baskets), *sides).selectExpr(
+        "item_a", "item_b", "baskets", "baskets_a", "baskets_b", f"{lift} AS lift"
+    )
+
+
+def _count_pairs(members: DataFrame, large: Lookup, min_baskets: int, chunk_size: int) -> DataFrame:
+    """Exact counts for a set of pairs that includes all those in ``min_baskets`` baskets."""
     if large.table.isEmpty():
-        counts = _total(_small_basket_pairs(members))
-    else:
-        sized = attach(members, large)
-        in_large = snapshot(sized.where("size IS NOT NULL"))
-        aside = snapshot(_largest_baskets(in_large, min_baskets - 1))
-        rest = snapshot(in_large.join(aside, ["basket", "item"], "left_anti"))
-        listed = _small_basket_pairs(sized.where("size IS NULL"))
-        candidates = snapshot(_total(listed.unionByName(_tiled_pairs(rest, chunk_size))))
-        counts = _total(candidates.unionByName(_probe(candidates, aside, in_large)))
-    return counts.where(F.col("baskets") >= min_baskets)
+        return _total(_small_basket_pairs(members))
+    sized = attach(members, large)
+    in_large = snapshot(sized.where("size IS NOT NULL"))
+    aside = snapshot(_largest_baskets(in_large, min_baskets - 1))
+    rest = snapshot(in_large.join(aside, ["basket", "item"], "left_anti"))
+    listed = _small_basket_pairs(sized.where("size IS NULL"))
+    candidates = stored_snapshot(_total(listed.unionByName(_tiled_pairs(rest, chunk_size))))
+    return _total(candidates.unionByName(_probe(candidates, aside, in_large)))
 
 
 def _total(pairs: DataFrame) -> DataFrame:
@@ -47,8 +69,10 @@ def _total(pairs: DataFrame) -> DataFrame:
 
 
 def _small_basket_pairs(members: DataFrame) -> DataFrame:
+    # Lists don't shrink when they are combined, so collecting before the shuffle would only cost.
     return (
-        members.groupBy("basket")
+        members.repartition("basket")
+        .groupBy("basket")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
         .selectExpr("items", "posexplode(items) AS (place, item_a)")
         .selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,19 +23,23 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_snapshot(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows and compute the named aggregates over them in the same pass."""
-    rows, observation = observed(rows, **measures)
-    return snapshot(rows), observation.get
-
-
 def stored_snapshot(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
-    Loops should use this form. A checkpoint inherits the size estimate of the plan behind it, and
-    that estimate compounds with every join of every iteration; files start from their true size.
+    This takes longer to set up than a checkpoint, but suits two cases. Large rows that are read
+    repeatedly come back compressed and column by column. And in a loop, a checkpoint inherits the
+    size estimate of the plan behind it, which compounds with every join of every iteration,
+    whereas files start from their true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "snapshot")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured_snapshot(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = snapshot, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Take a snapshot of the rows and compute the named aggregates over them in the same pass."""
+    rows, observation = observed(rows, **measures)
+    return keep(rows), observation.get

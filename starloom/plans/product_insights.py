@@ -14,7 +14,7 @@ from starloom.operators.history import as_of_join, keep_latest
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
 from starloom.operators.pairs import frequent_pairs
-from starloom.operators.snapshots import measured_snapshot, snapshot
+from starloom.operators.snapshots import measured_snapshot
 from starloom.plans.segments import Bands
 from starloom.plans.star import Star
 
@@ -86,22 +86,9 @@ def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
 
     A lift above 1 means that two products meet more often than their popularity explains.
     """
-    members = snapshot(
-        sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS item").dropna().distinct()
-    )
-    baskets = members.select("basket").distinct().count()
-    # A pair can't be in more orders than either of its products.
-    popular = Lookup.computed(
-        members.groupBy("item").count().where(F.col("count") >= min_orders), "item"
-    )
-    eligible = attach(members, popular).where("count IS NOT NULL").select("basket", "item")
-    pairs = frequent_pairs(eligible, min_orders).toDF("product_a", "product_b", "pair_orders")
-    sides = [popular.renamed(f"product_{side}", f"orders_{side}") for side in "ab"]
-    return attach(pairs, *sides).selectExpr(
-        *pairs.columns,
-        "orders_a",
-        "orders_b",
-        f"double(pair_orders) * {baskets} / (double(orders_a) * orders_b) AS lift",
+    lines = sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS item")
+    return frequent_pairs(lines, min_orders).toDF(
+        "product_a", "product_b", "pair_orders", "orders_a", "orders_b", "lift"
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import sum_or_zero
 from starloom.functions.dates import month_start
 from starloom.functions.sketches import distinct_sketch, merged_estimate
+from starloom.operators.cube import cube
 from starloom.operators.snapshots import measured_snapshot
 from starloom.plans.star import Star
 
@@ -26,34 +26,12 @@ def sales_cube(star: Star) -> DataFrame:
 
     Every subtotal is included. ``grouping_level`` adds 4 where years are summed over, 2 for
     countries and 1 for categories, which tells a subtotal from a value that really is null.
-
-    A plain cube with two distinct counts copies each fact row 24 times. Here a row is entered once
-    for its order and once for its customer, and those entries are reduced before subtotals are
-    taken. Counting entries per cell then gives both distinct counts.
     """
-    members = ("order_number", "customer_ref")
-    sums = (F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("total_sales"))
-    entries = star.sales(*CUBE_AXES, *members, "sales_amount").selectExpr(
-        *CUBE_AXES,
-        """stack(2, order_number, NULL, 1, sales_amount, NULL, customer_ref, 0, NULL)
-           AS (order_number, customer_ref, line_count, total_sales)""",
-    )
-    subsets = [
-        [*members, *kept]
-        for size in range(len(CUBE_AXES) + 1)
-        for kept in combinations(CUBE_AXES, size)
-    ]
-    return (
-        entries.groupBy(*members, *CUBE_AXES)
-        .agg(*sums)
-        .groupingSets(subsets, *members, *CUBE_AXES)
-        .agg(F.grouping_id().cast("int").alias("grouping_level"), *sums)
-        .groupBy("grouping_level", *CUBE_AXES)
-        .agg(
-            *sums,
-            F.count("order_number").alias("total_orders"),
-            F.count("customer_ref").alias("total_customers"),
-        )
+    return cube(
+        star.sales(*CUBE_AXES, "order_number", "customer_ref", "sales_amount"),
+        CUBE_AXES,
+        sums={"line_count": F.lit(1), "total_sales": F.col("sales_amount")},
+        distinct_counts={"total_orders": "order_number", "total_customers": "customer_ref"},
     )
 
 

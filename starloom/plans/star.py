@@ -110,19 +110,22 @@ class DerivedStar(Star):
     """The star as a view of a silver layer.
 
     Order lines pick up dimension attributes in the same join that would give them their keys, and
-    a dimension is numbered only if its surrogate key is asked for.
+    a dimension is numbered only if its surrogate key is asked for. What has been computed of a
+    dimension is reused by later requests to the same object.
     """
 
     def __init__(self, spark: SparkSession, silver: Layer) -> None:
         super().__init__(spark)
         self._silver = silver
         self._numbered: dict[Dimension, DataFrame] = {}
+        self._matched: dict[Dimension, DataFrame] = {}
 
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         if dimension.key in columns and dimension not in self._numbered:
             self._numbered[dimension] = dimension.build(self._silver)
-        if dimension in self._numbered:
-            return self._numbered[dimension].select(*columns)
+        for computed in (self._numbered.get(dimension), self._matched.get(dimension)):
+            if computed is not None and set(columns) <= set(computed.columns):
+                return computed.select(*columns)
         return dimension.integrate(self._silver).select(*columns)
 
     def sales(self, *columns: str) -> DataFrame:
@@ -141,12 +144,14 @@ class DerivedStar(Star):
         return LineMatcher(run_together(self.spark, actions), columns)
 
     def _lookup(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
+        natural_key, link = dimension.natural_key, _link(dimension)
         wanted = [name for name in columns if name in dimension.columns]
-        rows = self.dimension(dimension, *dict.fromkeys([dimension.natural_key, *wanted]))
+        rows = self.dimension(dimension, *dict.fromkeys([natural_key, *wanted]))
         if REFS[dimension] in columns:
             wanted.append(f"monotonically_increasing_id() AS {REFS[dimension]}")
-        link = _link(dimension)
-        return Lookup.computed(rows.selectExpr(f"{dimension.natural_key} AS {link}", *wanted), link)
+        lookup = Lookup.computed(rows.selectExpr(f"{natural_key} AS {link}", *wanted), link)
+        self._matched[dimension] = lookup.table.withColumn(natural_key, F.col(link))
+        return lookup
 
 
 class LineMatcher:

@@ -19,14 +19,23 @@ def test_counts_equal_brute_force_for_any_chunk_size(spark, min_baskets, chunk_s
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    found = frequent_pairs(
-        from_records(spark, members, "basket int, item int"), min_baskets, chunk_size
+    noise = [*members[:30], (None, 1), (None, 2), (0, None)]
+    rows = from_records(spark, members + noise, "basket int, item int")
+    found = frequent_pairs(rows, min_baskets, chunk_size)
+    own = Counter(item for _, item in members)
+    assert_rows(
+        found,
+        [
+            (a, b, shared, own[a], own[b], shared * len(baskets) / (own[a] * own[b]))
+            for (a, b), shared in counts.items()
+            if shared >= min_baskets
+        ],
     )
-    assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
 
 
 def test_giant_baskets_count_without_listing_their_pairs(spark):
     """Listing the pairs of these two baskets would take ten billion rows."""
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = from_records(spark, [(2, 5), (2, 9), (3, 5), (3, 9), (3, 8), (3, -1)], "b long, i long")
-    assert_rows(frequent_pairs(giants.union(small), 3), [(5, 9, 4), (5, 8, 3), (8, 9, 3)])
+    found = frequent_pairs(giants.union(small), 3).select("item_a", "item_b", "baskets")
+    assert_rows(found, [(5, 9, 4), (5, 8, 3), (8, 9, 3)])
