@@ -17,16 +17,13 @@ def date_from_number(column: str) -> Column:
     the number and parsing the text.
     """
     number = f"`{column}`"
-    year, month, day = f"({number} div 10000)", f"({number} div 100 % 100)", f"({number} % 100)"
-    month_length = f"""CASE
-        WHEN {month} IN (4, 6, 9, 11) THEN 30
-        WHEN {month} != 2 THEN 31
-        WHEN {year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0) THEN 29
-        ELSE 28 END"""
+    year, month = f"int({number} div 10000)", f"int({number} div 100 % 100)"
+    day = f"int({number} % 100)"
+    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
     return F.expr(f"""CASE
-        WHEN {number} >= 10000101 AND {number} <= 99991231
-            AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {month_length}
-        THEN make_date(int({year}), int({month}), int({day})) END""")
+        WHEN {number} < 10000101 OR {number} > 99991231 THEN NULL
+        WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
+        WHEN {day} <= 28 OR {day} <= {month_length} THEN make_date({year}, {month}, {day}) END""")
 
 
 def month_start(day: Column | str) -> Column:
@@ -41,7 +38,7 @@ def years_apart(start: Day, end: Day) -> Column:
 
 def months_apart(start: Day, end: Day) -> Column:
     """Month boundaries between two dates: 31 January to 1 February is one month."""
-    return F.months_between(month_start(_column(end)), month_start(_column(start))).cast("int")
+    return 12 * years_apart(start, end) + F.month(_column(end)) - F.month(_column(start))
 
 
 def _column(day: Day) -> Column | str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,27 +9,29 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "n/a"
 
+TRIMS = {"leading": F.ltrim, "trailing": F.rtrim, "both": F.trim}
+
 Vocabulary = Mapping[str, Sequence[str]]
 """Maps each label to the spellings that stand for it in a source system."""
 
 
 def label_for(column: str, vocabulary: Vocabulary, otherwise: Column | str = UNKNOWN) -> Column:
     """Replace a code by its label, ignoring case and padding."""
-    label = F.lit(otherwise)
+    code, label = F.upper(F.trim(column)), F.lit(otherwise)
     for name, spellings in reversed(list(vocabulary.items())):
-        pattern = rf"(?iu)^ *(?:{'|'.join(map(re.escape, spellings))}) *\z"
-        label = F.when(F.rlike(column, F.lit(pattern)), name).otherwise(label)
+        label = F.when(code.isin(*map(str.upper, spellings)), name).otherwise(label)
     return label
 
 
 def without_prefix(column: str, prefix: str) -> Column:
     """Remove one leading occurrence of the prefix, in any case."""
-    return F.regexp_replace(column, f"(?iu)^{re.escape(prefix)}", "")
+    has_prefix = F.upper(F.substring(column, 1, len(prefix))) == prefix.upper()
+    return F.when(has_prefix, F.substr(column, F.lit(len(prefix) + 1))).otherwise(F.col(column))
 
 
-def is_padded(column: str) -> Column:
-    """Whether a value starts or ends with a space."""
-    return F.trim(column) != F.col(column)
+def is_padded(column: str, side: str = "both") -> Column:
+    """Whether a value has a space at its ``leading`` or ``trailing`` end, or by default either."""
+    return TRIMS[side](column) != F.col(column)
 
 
 def full_name(first: str, last: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.snapshots import measured_snapshot
+from starloom.plans.measures import SALES
 from starloom.plans.star import Star
 
 SEASONS = 12
@@ -29,7 +30,7 @@ def subcategory_sales_forecast(star: Star, as_of: date, horizon: int = 12) -> Da
     start = as_of.year * SEASONS + as_of.month - 1
     # Time counts months from the first one to be forecast, so all history is negative.
     series, measured = measured_snapshot(
-        star.totals("sales_amount", "sales", by=["subcategory", "order_month"])
+        star.totals("subcategory", "order_month", sales=SALES)
         .selectExpr(
             "subcategory",
             f"year(order_month) * {SEASONS} + month(order_month) - 1 - {start} AS time",

@@ -57,9 +57,8 @@ def _observe_customers(star: Star, cutoff: date) -> DataFrame:
     days = F.array(F.add_months(F.lit(cutoff), -12), F.lit(cutoff))
     year_end = f"if(observed_on < DATE '{cutoff}', DATE '{cutoff}', add_months(observed_on, 12))"
     return (
-        star.sales("customer_key", "order_date")
+        star.totals("customer_key", "order_date")
         .dropna()
-        .distinct()
         .withColumn("observed_on", F.explode(days))
         .withColumn(
             "age", F.expr("if(order_date < observed_on, datediff(observed_on, order_date), NULL)")

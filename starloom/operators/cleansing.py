@@ -39,7 +39,7 @@ def split_key(rows: DataFrame, column: str, head: str, head_length: int) -> Data
     """
     return rows.withColumns(
         {
-            head: F.translate(F.substring(column, 1, head_length), "-", "_"),
+            head: F.replace(F.substring(column, 1, head_length), F.lit("-"), F.lit("_")),
             column: F.substr(column, F.lit(head_length + 2)),
         }
     )
@@ -89,9 +89,9 @@ def strip_prefix(rows: DataFrame, column: str, prefix: str) -> DataFrame:
     return rows.withColumn(column, without_prefix(column, prefix))
 
 
-def strip_characters(rows: DataFrame, column: str, characters: str) -> DataFrame:
-    """Remove every occurrence of the given characters from an id."""
-    return rows.withColumn(column, F.translate(column, characters, ""))
+def strip_separator(rows: DataFrame, column: str, separator: str) -> DataFrame:
+    """Remove every occurrence of a separator from an id."""
+    return rows.withColumn(column, F.replace(column, F.lit(separator)))
 
 
 def null_future_dates(rows: DataFrame, column: str, as_of: date) -> DataFrame:

@@ -16,12 +16,15 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
 
     Ties go to the greatest of the remaining columns from left to right, so the choice never
     depends on the input order. This is an aggregate, so each task reduces a hot key to a single
-    row before anything is shuffled.
+    row before anything is shuffled. The ordering columns have an aggregate of their own, which
+    lets Spark skip all the others for a query that doesn't use them.
     """
-    columns = rows.columns
-    ranked = [*order_by, *(name for name in columns if name not in {*keys, *order_by})]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
-    return latest.selectExpr(*(f"`{n}`" if n in keys else f"_latest.`{n}`" for n in columns))
+    rest = [name for name in rows.columns if name not in {*keys, *order_by}]
+    latest = rows.groupBy(*keys).agg(
+        *(F.max(F.struct(*order_by))[name].alias(name) for name in order_by),
+        *(F.max(F.struct(*order_by, *rest))[name].alias(name) for name in rest),
+    )
+    return latest.select(*rows.columns)
 
 
 def keep_latest_group(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

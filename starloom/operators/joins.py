@@ -7,11 +7,14 @@ shuffled, and the rows of every hot key are spread over several tasks first.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from starloom import jvm
+from starloom.concurrency import run_together
 from starloom.operators.snapshots import measured_snapshot
 from starloom.session import shuffle_partitions
 
@@ -35,8 +38,8 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame, key: str) -> Lookup:
         """Wrap a projection of stored files, whose size Spark knows without reading them."""
-        file_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        return cls(table, key, file_bytes <= _file_limit(table.sparkSession))
+        limit = jvm.broadcast_threshold(table.sparkSession)
+        return cls(table, key, jvm.estimated_bytes(table) <= limit)
 
     @classmethod
     def computed(cls, table: DataFrame, key: str) -> Lookup:
@@ -50,19 +53,20 @@ class Lookup:
         return Lookup(self.table.select(self.key, *rest).toDF(key, *others), key, self.small)
 
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def attach(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
     """Left-join each lookup to the rows, on the column that both name ``lookup.key``.
 
     The result is that of plain left joins: unmatched rows stay, repeated matches multiply a row,
-    and a null key matches nothing.
+    and a null key matches nothing. For a large lookup, the keys of the rows are sampled first. If
+    the rows are expensive to compute, name in ``keys_like`` the table that their keys came from.
     """
-    joined = rows
+    keys_like = rows if keys_like is None else keys_like
     for lookup in lookups:
         if lookup.small:
-            joined = joined.join(F.broadcast(lookup.table), lookup.key, "left")
+            rows = rows.join(F.broadcast(lookup.table), lookup.key, "left")
         else:
-            joined = _salted_join(joined, lookup, _hot_keys(rows, lookup.key, "_row_pieces"))
-    return joined
+            rows = _shuffle_join(rows, lookup, keys_like)
+    return rows
 
 
 def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
@@ -70,43 +74,37 @@ def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
     return Lookup.computed(rows.select(key).distinct().withColumn(flag, F.lit(True)), key)
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame) -> DataFrame:
-    """Shuffle-join on a grid: a key cut into m pieces on one side and n on the other has m * n cells.
+def _shuffle_join(rows: DataFrame, lookup: Lookup, keys_like: DataFrame) -> DataFrame:
+    """Join on a grid: a key cut into m pieces on one side and n on the other has m * n cells.
 
     Each row picks one piece of its own side and is copied to every piece of the other, so each
     matching pair meets in exactly one cell. Ordinary keys have a single cell and are not copied.
     """
     key = lookup.key
-    hot_in_table = _hot_keys(lookup.table.where(F.isnotnull(key)), key, "_table_pieces")
-
-    def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        # The partition id separates identical rows, and unlike a random number it is the same
-        # when a lost task runs again.
-        scatter = F.xxhash64(F.spark_partition_id(), *side.columns)
-        return (
-            side.withColumn("_hot_key", F.struct(key))
-            .join(F.broadcast(hot_in_rows), "_hot_key", "left")
-            .join(F.broadcast(hot_in_table), "_hot_key", "left")
-            .fillna(1, ["_row_pieces", "_table_pieces"])
-            .withColumn(f"{own}_piece", F.pmod(scatter, F.col(f"{own}_pieces")))
-            .withColumn(f"{other}_piece", F.explode(F.expr(f"sequence(0L, {other}_pieces - 1)")))
-            .drop("_hot_key", f"{own}_pieces")
-        )
-
-    left = place(rows, "_row", "_table")
-    right = place(lookup.table.where(F.isnotnull(key)), "_table", "_row")
-    cell = [key, "_row_piece", "_table_piece"]
-    # A key that is hot in the table has matches, so a copy that lands in an empty cell is surplus
-    # rather than an unmatched row.
-    return (
-        left.join(right.withColumn("_matched", F.lit(True)), cell, "left")
-        .where("_matched OR _table_pieces = 1")
-        .drop("_row_piece", "_table_piece", "_row_pieces", "_table_pieces", "_matched")
+    table = lookup.table.where(F.isnotnull(key)).withColumn("_matched", F.lit(True))
+    hot_in_rows, hot_in_table = run_together(
+        rows.sparkSession, [partial(_hot_keys, side, key) for side in (keys_like, table)]
     )
-
-
-def _hot_keys(rows: DataFrame, key: str, pieces: str) -> DataFrame:
-    """Estimate from a sample which keys, null included, overfill a task, and by how much.
+    salts = []
+    if hot_in_rows is not None:
+        salts.append("_row_piece")
+        rows = _pick_piece(rows, key, hot_in_rows, "_row_piece")
+        table = _copy_to_pieces(table, key, hot_in_rows, "_row_piece").drop("_pieces")
+    if hot_in_table is not None:
+        salts.append("_table_piece")
+        table = _pick_piece(table, key, hot_in_table, "_table_piece")
+        rows = _copy_to_pieces(rows, key, hot_in_table, "_table_piece")
+
+    joined = rows.join(table.hint("merge"), [key, *salts], "left")
+    if hot_in_table is not None:
+        # A key that is hot in the table has matches, so a copy that lands in an empty cell is
+        # surplus rather than an unmatched row.
+        joined = joined.where("_matched OR _pieces = 1")
+    return joined.drop(*salts, "_pieces", "_matched")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Estimate from a sample which keys, null included, overfill a task, and by how many pieces.
 
     A piece is half of an even task's rows. Fewer than two keys per shuffle partition can exceed
     that, so the result is always small enough to broadcast. The sample only steers where rows go,
@@ -115,11 +113,31 @@ def _hot_keys(rows: DataFrame, key: str, pieces: str) -> DataFrame:
     spark = rows.sparkSession
     fraction = float(spark.conf.get(SAMPLE_SETTING, str(DEFAULT_SAMPLE_FRACTION)))
     sample = rows.select(F.struct(key).alias("_hot_key")).sample(fraction, seed=0)
-    counts, measured = measured_snapshot(sample.groupBy("_hot_key").count(), rows=F.sum("count"))
-    piece_rows = max((measured["rows"] or 0) / (2 * shuffle_partitions(spark)), 1)
-    return counts.where(F.col("count") > piece_rows).select(
-        "_hot_key", F.ceil(F.col("count") / piece_rows).alias(pieces)
+    counts, measured = measured_snapshot(
+        sample.groupBy("_hot_key").count(), rows=F.sum("count"), hottest=F.max("count")
     )
+    piece_rows = max((measured["rows"] or 0) / (2 * shuffle_partitions(spark)), 1)
+    if (measured["hottest"] or 0) <= piece_rows:
+        return None
+    pieces = F.ceil(F.col("count") / piece_rows).alias("_pieces")
+    return counts.where(F.col("count") > piece_rows).select("_hot_key", pieces)
+
+
+def _with_pieces(side: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    keyed = side.withColumn("_hot_key", F.struct(key))
+    return keyed.join(F.broadcast(hot_keys), "_hot_key", "left").fillna(1, "_pieces")
+
+
+def _pick_piece(side: DataFrame, key: str, hot_keys: DataFrame, salt: str) -> DataFrame:
+    # The partition id separates identical rows, and unlike a random number it is the same when a
+    # lost task runs again.
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), "_pieces")
+    return _with_pieces(side, key, hot_keys).select(*side.columns, piece.alias(salt))
+
+
+def _copy_to_pieces(side: DataFrame, key: str, hot_keys: DataFrame, salt: str) -> DataFrame:
+    piece = F.explode(F.expr("sequence(0L, _pieces - 1)"))
+    return _with_pieces(side, key, hot_keys).select(*side.columns, "_pieces", piece.alias(salt))
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -128,18 +146,13 @@ def _row_bytes(table: DataFrame) -> Column:
     texts = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in fields
-        if not isinstance(field.dataType, (NumericType, DateType))
+        if not isinstance(field.dataType, (NumericType, DateType, BooleanType))
     ]
     return F.expr(" + ".join([str(FIELD_BYTES * (len(fields) + 1)), *texts]))
 
 
-def _file_limit(spark: SparkSession) -> int:
-    """Spark's own broadcast threshold, which is meant for compressed files. Negative if off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _memory_limit(spark: SparkSession) -> int:
     """The limit for measured, uncompressed rows. Switching off Spark's broadcasts covers it too."""
-    if _file_limit(spark) < 0:
+    if jvm.broadcast_threshold(spark) < 0:
         return -1
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

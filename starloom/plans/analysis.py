@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import percent_text, whole_mean
+from starloom.functions.arithmetic import percent_text, whole_mean, whole_quotient
 from starloom.functions.dates import months_apart
 from starloom.operators.snapshots import measured_snapshot
+from starloom.plans.measures import FIRST_ORDER, LAST_ORDER, PRICED_LINES, PRICES, SALES, UNITS
 from starloom.plans.segments import COST_RANGES, LOYALTY, Bands, LoyaltyRule
-from starloom.plans.star import Star
+from starloom.plans.star import DATED, Star
 
 
 def sales_by_year(star: Star) -> DataFrame:
@@ -37,10 +38,11 @@ def running_sales(star: Star) -> DataFrame:
     The running price is the plain mean of the monthly means so far, so a quiet month weighs as
     much as a busy one.
     """
-    months = (
-        _dated(star, "order_month", "sales_amount", "price")
-        .groupBy(F.col("order_month").alias("order_date"))
-        .agg(F.sum("sales_amount").alias("total_sales"), whole_mean("price").alias("avg_price"))
+    sums = star.totals("order_month", where=DATED, sales=SALES, prices=PRICES, priced=PRICED_LINES)
+    months = sums.select(
+        F.col("order_month").alias("order_date"),
+        F.col("sales").alias("total_sales"),
+        whole_quotient("prices", "priced").alias("avg_price"),
     )
     year_to_date = Window.partitionBy(F.year("order_date")).orderBy("order_date")
     return months.withColumns(
@@ -57,10 +59,10 @@ def product_yoy_performance(star: Star, label_by_difference: bool = False) -> Da
     As published, ``py_change`` follows the sign of the earlier year's sales, so even a fall reads
     ``Increase``. ``label_by_difference`` makes it follow the sign of the change.
     """
-    years = star.totals("sales_amount", "current_sales", by=["order_year", "product_name"])
+    years = star.totals("order_year", "product_name", where=DATED, current_sales=SALES)
     history = Window.partitionBy("product_name").orderBy("order_year")
     all_years = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = years.where("order_year IS NOT NULL").withColumns(
+    compared = years.withColumns(
         {
             "average_sales": whole_mean("current_sales", all_years),
             "py_sales": F.lag("current_sales").over(history),
@@ -82,7 +84,7 @@ def product_yoy_performance(star: Star, label_by_difference: bool = False) -> Da
 def category_share(star: Star) -> DataFrame:
     """Each category's sales and its share of all sales, largest first."""
     categories, measured = measured_snapshot(
-        star.totals("sales_amount", "total_sales", by=["category"]), overall=F.sum("total_sales")
+        star.totals("category", total_sales=SALES), overall=F.sum("total_sales")
     )
     overall = F.lit(measured["overall"]).cast("long")
     share = percent_text(F.col("total_sales"), overall)
@@ -102,30 +104,22 @@ def customer_segments(star: Star, loyalty: LoyaltyRule = LOYALTY) -> DataFrame:
     Undated sales count as spending here, unlike in the customer report.
     """
     return (
-        star.sales("customer_ref", "order_date", "sales_amount")
-        .groupBy("customer_ref")
-        .agg(
-            F.sum("sales_amount").alias("spending"),
-            months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan"),
-        )
+        star.totals("customer_ref", spending=SALES, first_order=FIRST_ORDER, last_order=LAST_ORDER)
+        .withColumn("lifespan", months_apart("first_order", "last_order"))
         .groupBy(loyalty.label("lifespan", "spending").alias("customer_segment"))
         .agg(F.count("customer_ref").alias("total_customers"))
         .orderBy(F.desc("total_customers"))
     )
 
 
-def _dated(star: Star, period: str, *columns: str) -> DataFrame:
-    return star.sales(period, *columns).where(F.isnotnull(period))
-
-
 def _trade_per(star: Star, period: str) -> DataFrame:
     return (
-        _dated(star, period, "customer_ref", "sales_amount", "quantity")
+        star.totals(period, "customer_ref", where=DATED, sales=SALES, units=UNITS)
         .groupBy(period)
         .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_ref").alias("total_customers"),
-            F.sum("quantity").alias("total_quantity"),
+            F.sum("sales").alias("total_sales"),
+            F.count("customer_ref").alias("total_customers"),
+            F.sum("units").alias("total_quantity"),
         )
     )
 

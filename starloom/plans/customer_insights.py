@@ -12,9 +12,10 @@ from starloom.operators.components import connected_components
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
 from starloom.operators.snapshots import measured_snapshot
+from starloom.plans.measures import FIRST_ORDER, LAST_ORDER, SALES
 from starloom.plans.reports import buyer_activity
 from starloom.plans.segments import LOYALTY, LoyaltyRule
-from starloom.plans.star import Star
+from starloom.plans.star import DATED, Star
 
 RFM_LEVELS = 5
 
@@ -22,10 +23,8 @@ RFM_LEVELS = 5
 def cohort_retention(star: Star) -> DataFrame:
     """For each month's first-time buyers, how many buy in each later month and what they spend."""
     active_months = (
-        star.sales("customer_ref", "order_month", "sales_amount")
-        .dropna(subset=["customer_ref", "order_month"])
-        .groupBy("customer_ref", "order_month")
-        .agg(F.sum("sales_amount").alias("sales"))
+        star.totals("customer_ref", "order_month", where=DATED, sales=SALES)
+        .where("customer_ref IS NOT NULL")
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_ref")))
     )
     since = months_apart("cohort_month", "order_month").alias("months_since")
@@ -87,36 +86,29 @@ def segment_migration(star: Star, loyalty: LoyaltyRule = LOYALTY) -> DataFrame:
     A customer is counted in every year from the first order on. Segments only change in years with
     orders, so the idle years are filled in after customers have been reduced to counts.
     """
-    active_years = (
-        star.sales("customer_ref", "order_date", "sales_amount")
-        .dropna(subset=["customer_ref", "order_date"])
-        .groupBy("customer_ref", F.year("order_date").alias("active_year"))
-        .agg(
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-            F.sum("sales_amount").alias("sales"),
-        )
-    )
-    so_far = Window.partitionBy("customer_ref").orderBy("active_year")
+    trade = {"sales": SALES, "first_order": FIRST_ORDER, "last_order": LAST_ORDER}
+    years = star.totals("customer_ref", "order_year", where=DATED, **trade)
+    so_far = Window.partitionBy("customer_ref").orderBy("order_year")
     standing = {
         "lifespan": months_apart(F.min("first_order").over(so_far), "last_order"),
         "spending": F.sum("sales").over(so_far),
-        "next_active_year": F.lead("active_year").over(so_far),
+        "next_order_year": F.lead("order_year").over(so_far),
     }
     moves, measured = measured_snapshot(
-        active_years.withColumns(standing)
+        years.where("customer_ref IS NOT NULL")
+        .withColumns(standing)
         .withColumn("segment", loyalty.label("lifespan", "spending"))
         .withColumn("earlier_segment", F.lag("segment").over(so_far))
-        .groupBy("active_year", "next_active_year", "earlier_segment", "segment")
+        .groupBy("order_year", "next_order_year", "earlier_segment", "segment")
         .count(),
-        last_year=F.max("active_year"),
+        last_year=F.max("order_year"),
     )
-    held_until = F.coalesce(F.col("next_active_year") - 1, F.lit(measured["last_year"]))
+    held_until = F.coalesce(F.col("next_order_year") - 1, F.lit(measured["last_year"]))
     return (
-        moves.withColumn("year", F.explode(F.sequence("active_year", held_until)))
+        moves.withColumn("year", F.explode(F.sequence("order_year", held_until)))
         .groupBy(
             "year",
-            F.expr("if(year = active_year, earlier_segment, segment) AS from_segment"),
+            F.expr("if(year = order_year, earlier_segment, segment) AS from_segment"),
             F.col("segment").alias("to_segment"),
         )
         .agg(F.sum("count").alias("total_customers"))

@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import whole_mean
+from starloom.functions.arithmetic import sum_or_zero, whole_mean, whole_quotient
 from starloom.functions.dates import years_apart
 from starloom.operators.profiling import exact_profile
+from starloom.plans import measures
 from starloom.plans.star import Star
 
 
@@ -35,12 +36,8 @@ def product_hierarchy(star: Star) -> DataFrame:
 
 def order_date_range(star: Star) -> DataFrame:
     """The first and last order date, and the calendar years between them."""
-    first, last = F.min("order_date"), F.max("order_date")
-    return star.lines("order_date").agg(
-        first.alias("first_order_date"),
-        last.alias("last_order_date"),
-        years_apart(first, last).alias("order_range_years"),
-    )
+    ends = star.totals(first_order_date=measures.FIRST_ORDER, last_order_date=measures.LAST_ORDER)
+    return ends.withColumn("order_range_years", years_apart("first_order_date", "last_order_date"))
 
 
 def customer_age_range(star: Star, as_of: date) -> DataFrame:
@@ -56,22 +53,23 @@ def customer_age_range(star: Star, as_of: date) -> DataFrame:
 
 def total_sales(star: Star) -> DataFrame:
     """The revenue of all fact rows."""
-    return star.totals("sales_amount", "total_sales", by=[])
+    return star.totals(total_sales=measures.SALES)
 
 
 def total_quantity(star: Star) -> DataFrame:
     """The units sold in all fact rows."""
-    return star.totals("quantity", "total_quantity", by=[])
+    return star.totals(total_quantity=measures.UNITS)
 
 
 def average_price(star: Star) -> DataFrame:
     """The truncated mean unit price, in which every line weighs the same."""
-    return star.sales("price").agg(whole_mean("price").alias("average_price"))
+    sums = star.totals(prices=measures.PRICES, priced_lines=measures.PRICED_LINES)
+    return sums.select(whole_quotient("prices", "priced_lines").alias("average_price"))
 
 
 def total_orders(star: Star) -> DataFrame:
     """The number of distinct order numbers."""
-    return star.lines("order_number").agg(F.count_distinct("order_number").alias("total_orders"))
+    return star.totals("order_number").agg(F.count("order_number").alias("total_orders"))
 
 
 def total_products(star: Star) -> DataFrame:
@@ -86,26 +84,34 @@ def total_customers(star: Star) -> DataFrame:
 
 def ordering_customers(star: Star) -> DataFrame:
     """The number of known customers who have placed an order."""
-    buyers = F.count_distinct("customer_ref").alias("ordering_customers")
-    return star.sales("customer_ref").agg(buyers)
+    return star.totals("customer_ref").agg(F.count("customer_ref").alias("ordering_customers"))
 
 
 def kpi_summary(star: Star, distinct_customers: bool = False) -> DataFrame:
-    """The seven headline measures as rows of name and value, from one pass over the fact.
+    """The seven headline measures as rows of name and value.
 
     As published, ``TotalCustomersPlaceOrder`` counts the order lines of known customers.
     ``distinct_customers`` makes it count those customers instead.
     """
-    count_buyers = F.count_distinct if distinct_customers else F.count
-    trade = star.sales("order_number", "customer_ref", "sales_amount", "quantity", "price").agg(
-        F.sum("sales_amount").alias("TotalSales"),
-        F.sum("quantity").alias("TotalQuantity"),
-        whole_mean("price").alias("AveragePrice"),
-        F.count_distinct("order_number").alias("TotalOrders"),
-        count_buyers("customer_ref").alias("TotalCustomersPlaceOrder"),
+    customer = "customer_ref" if distinct_customers else "has_customer"
+    buyers = F.when(F.isnotnull(customer), 1 if distinct_customers else F.col("lines"))
+    subtotals = star.totals(
+        customer,
+        lines=measures.LINES,
+        sales=measures.SALES,
+        units=measures.UNITS,
+        prices=measures.PRICES,
+        priced_lines=measures.PRICED_LINES,
+    )
+    trade = subtotals.agg(
+        F.sum("sales").alias("TotalSales"),
+        F.sum("units").alias("TotalQuantity"),
+        whole_quotient(F.sum("prices"), F.sum("priced_lines")).alias("AveragePrice"),
+        sum_or_zero(buyers).alias("TotalCustomersPlaceOrder"),
     )
     return (
         trade.unpivot([], None, "measure_name", "measure_value")
+        .union(total_orders(star).selectExpr("'TotalOrders'", "*"))
         .union(total_products(star).selectExpr("'TotalProduct'", "*"))
         .union(total_customers(star).selectExpr("'TotalCustomer'", "*"))
     )
@@ -145,7 +151,7 @@ def revenue_by_customer(star: Star) -> DataFrame:
 
 def items_by_country(star: Star) -> DataFrame:
     """Units sold per customer country, most first."""
-    units = star.totals("quantity", "total_sold_items", by=["country"])
+    units = star.totals("country", total_sold_items=measures.UNITS)
     return units.orderBy(F.desc("total_sold_items"))
 
 
@@ -174,8 +180,8 @@ def top_customers(star: Star, count: int = 10) -> DataFrame:
 
 def fewest_order_customers(star: Star, count: int = 3) -> DataFrame:
     """The buying customers with the fewest distinct orders."""
-    per_customer = star.sales("customer_key", "order_number").groupBy("customer_key")
-    orders = per_customer.agg(F.count_distinct("order_number").alias("total_orders"))
+    per_customer = star.totals("customer_key", "order_number").groupBy("customer_key")
+    orders = per_customer.agg(F.count("order_number").alias("total_orders"))
     return _named(star, orders).orderBy("total_orders", "customer_key").limit(count)
 
 
@@ -184,7 +190,7 @@ def _head_count(members: DataFrame, name: str) -> DataFrame:
 
 
 def _revenue(star: Star, by: str) -> DataFrame:
-    return star.totals("sales_amount", "total_revenue", by=[by])
+    return star.totals(by, total_revenue=measures.SALES)
 
 
 def _by_revenue(ascending: bool) -> tuple[Column, str]:

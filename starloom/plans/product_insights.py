@@ -15,8 +15,9 @@ from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
 from starloom.operators.pairs import frequent_pairs
 from starloom.operators.snapshots import measured_snapshot
+from starloom.plans.measures import SALES
 from starloom.plans.segments import Bands
-from starloom.plans.star import Star
+from starloom.plans.star import DATED, Star
 
 
 def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,13 +62,9 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     A product is in class A while those ranked before it hold less than ``a_percent`` of the
     total, in class B while they hold less than ``b_percent``, and otherwise in class C.
     """
+    products = star.totals("product_key", where=DATED, total_sales=SALES)
     earners, measured = measured_snapshot(
-        star.sales("product_key", "order_date", "sales_amount")
-        .dropna(subset=["product_key", "order_date"])
-        .groupBy("product_key")
-        .agg(F.sum("sales_amount").alias("total_sales"))
-        .where("total_sales > 0"),
-        overall=F.sum("total_sales"),
+        products.where("product_key IS NOT NULL AND total_sales > 0"), overall=F.sum("total_sales")
     )
     overall = measured["overall"] or 1
     limits = {"A": (overall * a_percent - 1) // 100, "B": (overall * b_percent - 1) // 100}

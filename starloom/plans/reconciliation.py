@@ -9,8 +9,9 @@ from starloom.functions.dates import date_from_number, month_start
 from starloom.operators.checks import labelled_union
 from starloom.operators.cleansing import repaired_amount, repaired_price
 from starloom.plans.gold import DIMENSIONS, Dimension, order_lines
+from starloom.plans.measures import LINES, SALES
 from starloom.plans.silver import LINE_VALUE_COLUMNS
-from starloom.plans.star import Star
+from starloom.plans.star import Star, repeated_keys
 
 
 def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
@@ -28,12 +29,12 @@ def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
         F.sum(amount).alias("cleansed_sales"),
     )
     fact = (
-        star.sales("order_month", "customer_ref", "product_ref", "sales_amount")
+        star.totals("order_month", "has_customer", "has_product", lines=LINES, sales=SALES)
         .groupBy("order_month")
         .agg(
-            F.count("*").alias("fact_rows"),
-            F.sum("sales_amount").alias("fact_amount"),
-            F.expr("count_if(customer_ref IS NULL OR product_ref IS NULL) AS orphan_rows"),
+            F.sum("lines").alias("fact_rows"),
+            F.sum("sales").alias("fact_amount"),
+            F.expr("sum(if(has_customer AND has_product, 0, lines)) AS orphan_rows"),
         )
     )
     return (
@@ -50,19 +51,14 @@ def dimension_fanout(sales: DataFrame, star: Star) -> DataFrame:
     """
     lines = order_lines(sales)
 
-    def repeated_keys(dimension: Dimension) -> DataFrame:
+    def fanout(dimension: Dimension) -> DataFrame:
         key = dimension.natural_key
-        repeats = (
-            star.dimension(dimension, key)
-            .groupBy(key)
-            .agg(F.count(key).alias("dimension_rows"))
-            .where("dimension_rows > 1")
-        )
         trade = lines.groupBy(key).agg(
             F.count("*").alias("sales_lines"), F.sum("sales_amount").alias("sales_amount")
         )
         return (
-            repeats.join(trade, key, "left")
+            repeated_keys(star, dimension)
+            .join(trade, key, "left")
             .fillna(0, ["sales_lines", "sales_amount"])
             .selectExpr(
                 f"string({key}) AS natural_key",
@@ -71,4 +67,4 @@ def dimension_fanout(sales: DataFrame, star: Star) -> DataFrame:
             )
         )
 
-    return labelled_union({each.name: repeated_keys(each) for each in DIMENSIONS}, "dimension")
+    return labelled_union({each.name: fanout(each) for each in DIMENSIONS}, "dimension")

@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import round_stably, whole_quotient
+from starloom.functions.arithmetic import round_stably, sum_or_zero, whole_quotient
 from starloom.functions.dates import months_apart, years_apart
 from starloom.functions.text import full_name
+from starloom.plans.measures import LAST_ORDER, SALES
 from starloom.plans.segments import AGE_GROUPS, LOYALTY, PERFORMANCE_TIERS, Bands, LoyaltyRule
-from starloom.plans.star import Star
+from starloom.plans.star import DATED, Star
 
 ACTIVITY_COLUMNS = ("order_number", "order_date", "sales_amount", "quantity")
 
@@ -81,7 +82,7 @@ def report_products(star: Star, as_of: date, tiers: Bands = PERFORMANCE_TIERS) -
 def activity(sales: DataFrame, key: str, **further: Column) -> DataFrame:
     """Orders, sales, units, latest order and lifespan in months per key, over dated lines."""
     return (
-        sales.where("order_date IS NOT NULL")
+        sales.where(DATED)
         .groupBy(key)
         .agg(
             F.count_distinct("order_number").alias("total_orders"),
@@ -99,9 +100,15 @@ def buyer_activity(star: Star) -> DataFrame:
 
     These are the customer report's figures, with 0 for unknown spending.
     """
-    sales = star.sales("customer_key", *ACTIVITY_COLUMNS).where("customer_key IS NOT NULL")
-    return activity(sales, "customer_key").selectExpr(
-        "customer_key", "last_order_date", "total_orders", "coalesce(total_sales, 0) AS total_sales"
+    orders = star.totals("customer_key", "order_number", where=DATED, sales=SALES, day=LAST_ORDER)
+    return (
+        orders.where("customer_key IS NOT NULL")
+        .groupBy("customer_key")
+        .agg(
+            F.max("day").alias("last_order_date"),
+            F.count("order_number").alias("total_orders"),
+            sum_or_zero("sales").alias("total_sales"),
+        )
     )
 
 

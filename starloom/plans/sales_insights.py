@@ -12,7 +12,8 @@ from starloom.functions.dates import month_start
 from starloom.functions.sketches import distinct_sketch, merged_estimate
 from starloom.operators.cube import cube
 from starloom.operators.snapshots import measured_snapshot
-from starloom.plans.star import Star
+from starloom.plans.measures import LINES, SALES, Measure
+from starloom.plans.star import DATED, Star
 
 CUBE_AXES = ("order_year", "country", "category")
 ORDER_VALUE_PERCENTS = (25, 50, 75, 90, 99)
@@ -79,19 +80,16 @@ def shipping_performance(star: Star) -> DataFrame:
     are read off a histogram of whole days, so no group's lines are ever sorted or held together.
     """
     group = ("order_month", "country")
-    days = F.expr("if(shipping_date >= order_date, datediff(shipping_date, order_date), NULL)")
-    histogram = (
-        star.sales(*group, "order_date", "shipping_date", "due_date")
-        .where("order_date IS NOT NULL")
-        .withColumn("days", days)
-        .groupBy(*group, "days")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("days").alias("shipped"),
-            F.expr("count_if(days IS NOT NULL AND shipping_date > due_date) AS late"),
-        )
+    shipped = "shipping_date >= order_date"
+    histogram = star.totals(
+        *group,
+        "days_to_ship",
+        where=DATED,
+        lines=LINES,
+        shipped=Measure(F.sum, f"if({shipped}, 1L, 0L)"),
+        late=Measure(F.sum, f"if({shipped} AND shipping_date > due_date, 1L, 0L)"),
     )
-    by_days = Window.partitionBy(*group).orderBy("days")
+    by_days = Window.partitionBy(*group).orderBy("days_to_ship")
     whole_group = by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = histogram.withColumns(
         {"reached": F.sum("shipped").over(by_days), "total": F.sum("shipped").over(whole_group)}
@@ -100,19 +98,17 @@ def shipping_performance(star: Star) -> DataFrame:
         F.sum("lines").alias("line_count"),
         F.sum("shipped").alias("shipped_lines"),
         F.sum("late").alias("late_lines"),
-        F.expr("min(days) FILTER (WHERE 100 * reached >= 50 * total) AS median_days"),
-        F.expr("min(days) FILTER (WHERE 100 * reached >= 95 * total) AS p95_days"),
+        F.expr("min(days_to_ship) FILTER (WHERE 100 * reached >= 50 * total) AS median_days"),
+        F.expr("min(days_to_ship) FILTER (WHERE 100 * reached >= 95 * total) AS p95_days"),
     )
 
 
 def order_value_quantiles(star: Star, percents: Sequence[int] = ORDER_VALUE_PERCENTS) -> DataFrame:
     """Estimated percentiles of order value per country, from summaries of bounded size."""
     shares = [percent / 100 for percent in percents]
+    valued = "order_number IS NOT NULL AND sales_amount IS NOT NULL"
     return (
-        star.sales("country", "order_number", "sales_amount")
-        .dropna(subset=["order_number", "sales_amount"])
-        .groupBy("country", "order_number")
-        .agg(F.sum("sales_amount").alias("value"))
+        star.totals("country", "order_number", where=valued, value=SALES)
         .groupBy("country")
         .agg(
             F.count("*").alias("order_count"),

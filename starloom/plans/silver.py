@@ -46,7 +46,8 @@ SOURCE_KEY = "dwh_source_key"
 
 def latest_records(records: DataFrame) -> DataFrame:
     """The most recently created record of each customer id. Records without an id are dropped."""
-    return keep_latest(records.where("cst_id IS NOT NULL"), ["cst_id"], ["cst_create_date"])
+    identified = records.where("cst_id IS NOT NULL")
+    return keep_latest(identified, ["cst_id"], ["cst_create_date", "cst_key"])
 
 
 def customers(raw: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def demographics(raw: DataFrame, as_of: date) -> DataFrame:
 
 def locations(raw: DataFrame) -> DataFrame:
     """Every location row, with the CRM's form of the id and one name per known country."""
-    linked = cleansing.strip_characters(raw, "cid", ERP_ID_SEPARATOR)
+    linked = cleansing.strip_separator(raw, "cid", ERP_ID_SEPARATOR)
     return cleansing.unify_spellings(linked, "cntry", COUNTRIES)
 
 

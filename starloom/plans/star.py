@@ -1,37 +1,48 @@
 """Read access to the star schema, by naming the columns that an analysis needs.
 
 Analyses are written once against :class:`Star`. They run on the stored gold tables through
-:class:`PublishedStar`, or straight from a silver layer through :class:`DerivedStar`; each of the
-two picks the cheapest joins for the columns asked for.
+:class:`PublishedStar`, or straight from a silver layer through :class:`DerivedStar`.
 
 Besides the columns of the fact and the dimensions, a request may name:
 
 ``order_year``, ``order_month``
     The order date's year and the first day of its month.
+``days_to_ship``
+    The days from order to shipping. Null unless the line shipped on or after its order date.
 ``customer_ref``, ``product_ref``
     A number that tells the rows of a dimension apart within one request, null for an unmatched
     line. It serves to group and count where the value of the surrogate key is never shown, and
     spares a derived star the global sort behind that key.
+``has_customer``, ``has_product``
+    True if the line matches a row of the dimension, otherwise null.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.functions.dates import month_start
 from starloom.operators.joins import Lookup, attach
 from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, order_lines
+from starloom.plans.measures import Measure, roll_up
 from starloom.sources import feeds
 from starloom.sources.feeds import Layer
 
+DATED = "order_date IS NOT NULL"
+
+LINE_COLUMNS = {
+    "order_year": "year(order_date)",
+    "order_month": "trunc(order_date, 'month')",
+    "days_to_ship": "if(shipping_date >= order_date, datediff(shipping_date, order_date), NULL)",
+}
 REFS = {CUSTOMER: "customer_ref", PRODUCT: "product_ref"}
-PERIODS = {"order_year": F.year, "order_month": month_start}
+MATCH_FLAGS = {CUSTOMER: "has_customer", PRODUCT: "has_product"}
+COPIES = {CUSTOMER: "_customer_copies", PRODUCT: "_product_copies"}
 
 
 class Star(ABC):
@@ -44,14 +55,6 @@ class Star(ABC):
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         """The named columns of every row of a dimension."""
 
-    @abstractmethod
-    def sales(self, *columns: str) -> DataFrame:
-        """One row per fact row, with the named columns of the fact or of either dimension."""
-
-    @abstractmethod
-    def lines(self, *columns: str) -> DataFrame:
-        """Every order line at least once, without keys: enough for extremes and distinct values."""
-
     def customers(self, *columns: str) -> DataFrame:
         """The customer dimension, or only the named columns of it."""
         return self.dimension(CUSTOMER, *(columns or CUSTOMER.columns))
@@ -60,9 +63,43 @@ class Star(ABC):
         """The product dimension, or only the named columns of it."""
         return self.dimension(PRODUCT, *(columns or PRODUCT.columns))
 
-    def totals(self, measure: str, name: str, by: Sequence[str]) -> DataFrame:
-        """Sum a fact column, as ``name``, per combination of the ``by`` columns."""
-        return self.sales(*by, measure).groupBy(*by).agg(F.sum(measure).alias(name))
+    def sales(self, *columns: str) -> DataFrame:
+        """One row per fact row, with the named columns of the fact or of either dimension."""
+        return _described(self._lines(), self._row_lookups(columns), columns)
+
+    def totals(self, *by: str, where: str = "true", **measures: Measure) -> DataFrame:
+        """One row per combination of the ``by`` columns in the fact, with the named measures.
+
+        ``where`` selects fact rows by their own columns. Prefer this to aggregating :meth:`sales`:
+        a dimension that isn't named is not joined, and one that is too large to broadcast meets
+        subtotals per key instead of single lines.
+        """
+        lookups = self._total_lookups(by, any(m.is_additive for m in measures.values()))
+        lines = self._lines().where(where)
+        parts = (f"{measure.of_row} AS {name}" for name, measure in measures.items())
+        rows = lines.selectExpr(*_line_columns(by, lookups), *parts)
+        for lookup in sorted(lookups, key=lambda lookup: not lookup.small):
+            grain = [name for name in rows.columns if name not in measures]
+            # Few lines share both their customer and their product, so such subtotals don't pay.
+            others = {c for other in lookups if other is not lookup for c in other.table.columns}
+            if not lookup.small and others.isdisjoint(grain):
+                rows = roll_up(rows, grain, measures)
+            rows = _weighted(attach(rows, lookup, keys_like=lines), measures)
+            if lookup.key not in by:
+                rows = rows.drop(lookup.key)
+        return roll_up(rows, by, measures)
+
+    @abstractmethod
+    def _lines(self) -> DataFrame:
+        """The order lines, with the columns on which the lookups join."""
+
+    @abstractmethod
+    def _row_lookups(self, columns: Sequence[str]) -> list[Lookup]:
+        """The joins that turn the lines into fact rows with these columns."""
+
+    def _total_lookups(self, by: Sequence[str], additive: bool) -> list[Lookup]:
+        """The joins for an aggregate. One may give a number of ``COPIES`` in place of rows."""
+        return self._row_lookups(by)
 
 
 class PublishedStar(Star):
@@ -71,39 +108,24 @@ class PublishedStar(Star):
     def __init__(self, customers: DataFrame, products: DataFrame, fact: DataFrame) -> None:
         super().__init__(fact.sparkSession)
         self._dimensions = {CUSTOMER: customers, PRODUCT: products}
-        self._fact = fact.withColumns({ref: F.col(each.key) for each, ref in REFS.items()})
+        self._fact = fact.selectExpr(
+            "*",
+            *(f"{each.key} AS {REFS[each]}" for each in DIMENSIONS),
+            *(f"nvl2({each.key}, true, NULL) AS {MATCH_FLAGS[each]}" for each in DIMENSIONS),
+        )
 
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         return self._dimensions[dimension].select(*columns)
 
-    def sales(self, *columns: str) -> DataFrame:
-        return self._describe(self._keyed_facts(columns), columns).select(*columns)
-
-    def lines(self, *columns: str) -> DataFrame:
-        return self._fact.select(*columns)
-
-    def totals(self, measure: str, name: str, by: Sequence[str]) -> DataFrame:
-        """Sum per surrogate key first, so that the join sees one row per key, not the fact."""
-        facts = self._keyed_facts([*by, measure])
-        grain = [column for column in facts.columns if column != measure]
-        per_key = facts.groupBy(*grain).agg(F.sum(measure).alias(name))
-        if set(grain) == set(by):
-            return per_key.select(*by, name)
-        return self._describe(per_key, by).groupBy(*by).agg(F.sum(name).alias(name))
-
-    def _keyed_facts(self, columns: Sequence[str]) -> DataFrame:
-        """The fact, with a dimension's key standing in for any attributes requested of it."""
-        stand_ins = {name: each.key for each in DIMENSIONS for name in each.attributes}
-        needed = dict.fromkeys(stand_ins.get(name, name) for name in columns)
-        return self._fact.select(*map(_fact_column, needed))
-
-    def _describe(self, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
-        lookups = [
+    def _lines(self) -> DataFrame:
+        return self._fact
+
+    def _row_lookups(self, columns: Sequence[str]) -> list[Lookup]:
+        return [
             Lookup.stored(self.dimension(each, each.key, *attributes), each.key)
             for each in DIMENSIONS
             if (attributes := [name for name in columns if name in each.attributes])
         ]
-        return attach(facts, *lookups)
 
 
 class DerivedStar(Star):
@@ -117,56 +139,55 @@ class DerivedStar(Star):
     def __init__(self, spark: SparkSession, silver: Layer) -> None:
         super().__init__(spark)
         self._silver = silver
-        self._numbered: dict[Dimension, DataFrame] = {}
-        self._matched: dict[Dimension, DataFrame] = {}
+        self._computed: dict[Dimension, DataFrame] = {}
 
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
-        if dimension.key in columns and dimension not in self._numbered:
-            self._numbered[dimension] = dimension.build(self._silver)
-        for computed in (self._numbered.get(dimension), self._matched.get(dimension)):
-            if computed is not None and set(columns) <= set(computed.columns):
-                return computed.select(*columns)
+        computed = self._computed.get(dimension)
+        if computed is not None and set(columns) <= set(computed.columns):
+            return computed.select(*columns)
+        if dimension.key in columns:
+            self._computed[dimension] = dimension.build(self._silver)
+            return self._computed[dimension].select(*columns)
         return dimension.integrate(self._silver).select(*columns)
 
-    def sales(self, *columns: str) -> DataFrame:
-        return self.matcher(*columns)(self._silver(feeds.SALES))
+    def matcher(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
+        """Prepare both dimensions once, to turn any batch of cleansed sales into fact rows."""
+        lookups = self._row_lookups(columns)
+        return lambda sales: _described(_linked_lines(sales), lookups, columns)
 
-    def lines(self, *columns: str) -> DataFrame:
-        return order_lines(self._silver(feeds.SALES)).select(*columns)
+    def _lines(self) -> DataFrame:
+        return _linked_lines(self._silver(feeds.SALES))
 
-    def matcher(self, *columns: str) -> LineMatcher:
-        """Prepare both dimensions once, for any number of batches of order lines.
+    def _row_lookups(self, columns: Sequence[str]) -> list[Lookup]:
+        """Match both dimensions, named or not, since a repeated natural key multiplies lines."""
+        return run_together(self.spark, [partial(self._match, d, columns) for d in DIMENSIONS])
 
-        A dimension is matched even if none of its columns is named, because a repeated natural key
-        multiplies the lines that refer to it.
-        """
-        actions = [partial(self._lookup, dimension, columns) for dimension in DIMENSIONS]
-        return LineMatcher(run_together(self.spark, actions), columns)
+    def _total_lookups(self, by: Sequence[str], additive: bool) -> list[Lookup]:
+        """Of a dimension that isn't named, only the few repeated keys matter, and only to sums."""
+        named = [each for each in DIMENSIONS if _dimension_columns(each, by)]
+        repeats = [partial(self._repeats, d) for d in DIMENSIONS if additive and d not in named]
+        return run_together(self.spark, [*repeats, *(partial(self._match, d, by) for d in named)])
 
-    def _lookup(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
+    def _match(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
         natural_key, link = dimension.natural_key, _link(dimension)
-        wanted = [name for name in columns if name in dimension.columns]
-        rows = self.dimension(dimension, *dict.fromkeys([natural_key, *wanted]))
-        if REFS[dimension] in columns:
-            wanted.append(f"monotonically_increasing_id() AS {REFS[dimension]}")
-        lookup = Lookup.computed(rows.selectExpr(f"{natural_key} AS {link}", *wanted), link)
-        self._matched[dimension] = lookup.table.withColumn(natural_key, F.col(link))
+        stored = dict.fromkeys([natural_key, *(c for c in columns if c in dimension.columns)])
+        rows = self.dimension(dimension, *stored).selectExpr(
+            f"{natural_key} AS {link}", *_dimension_columns(dimension, columns)
+        )
+        lookup = Lookup.computed(rows, link)
+        self._computed.setdefault(dimension, lookup.table.withColumn(natural_key, F.col(link)))
         return lookup
 
+    def _repeats(self, dimension: Dimension) -> Lookup:
+        link = _link(dimension)
+        return Lookup.computed(repeated_keys(self, dimension).toDF(link, COPIES[dimension]), link)
 
-class LineMatcher:
-    """Turns cleansed order lines into fact rows with the requested columns."""
 
-    def __init__(self, lookups: Sequence[Lookup], columns: Sequence[str]) -> None:
-        self._lookups = lookups
-        self._columns = columns
-
-    def __call__(self, sales: DataFrame) -> DataFrame:
-        looked_up = {name for lookup in self._lookups for name in lookup.table.columns}
-        own = [_fact_column(name) for name in self._columns if name not in looked_up]
-        links = [F.expr(f"{each.natural_key} AS {_link(each)}") for each in DIMENSIONS]
-        lines = order_lines(sales).select(*own, *links)
-        return attach(lines, *self._lookups).select(*self._columns)
+def repeated_keys(star: Star, dimension: Dimension) -> DataFrame:
+    """The natural keys that occur more than once, each with its number of ``dimension_rows``."""
+    key = dimension.natural_key
+    counts = star.dimension(dimension, key).groupBy(key).agg(F.count(key).alias("dimension_rows"))
+    return counts.where("dimension_rows > 1")
 
 
 def _link(dimension: Dimension) -> str:
@@ -174,5 +195,35 @@ def _link(dimension: Dimension) -> str:
     return f"_{dimension.natural_key}"
 
 
-def _fact_column(name: str) -> Column | str:
-    return PERIODS[name]("order_date").alias(name) if name in PERIODS else name
+def _linked_lines(sales: DataFrame) -> DataFrame:
+    return order_lines(sales).withColumnsRenamed({d.natural_key: _link(d) for d in DIMENSIONS})
+
+
+def _dimension_columns(dimension: Dimension, columns: Sequence[str]) -> list[str]:
+    """The SQL for those of the requested columns that come from the dimension."""
+    offered = {
+        **{name: name for name in dimension.columns},
+        REFS[dimension]: "monotonically_increasing_id()",
+        MATCH_FLAGS[dimension]: "true",
+    }
+    return [f"{offered[name]} AS {name}" for name in columns if name in offered]
+
+
+def _line_columns(columns: Sequence[str], lookups: Sequence[Lookup]) -> list[str]:
+    """The SQL for the join columns, and for the requested columns that no lookup supplies."""
+    supplied = {name for lookup in lookups for name in lookup.table.columns}
+    own = [*(lookup.key for lookup in lookups), *(name for name in columns if name not in supplied)]
+    return [f"{LINE_COLUMNS.get(name, name)} AS {name}" for name in dict.fromkeys(own)]
+
+
+def _described(lines: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]) -> DataFrame:
+    return attach(lines.selectExpr(*_line_columns(columns, lookups)), *lookups).select(*columns)
+
+
+def _weighted(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """Let each row count as often as its number of copies says, if it has one."""
+    for copies in set(COPIES.values()) & set(rows.columns):
+        weight = F.coalesce(copies, F.lit(1))
+        sums = {name: F.col(name) * weight for name, m in measures.items() if m.is_additive}
+        rows = rows.withColumns(sums).drop(copies)
+    return rows

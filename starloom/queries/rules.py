@@ -96,7 +96,7 @@ def normalize_erp_gender(spark: SparkSession, folder: str) -> DataFrame:
 def strip_id_separators(spark: SparkSession, folder: str) -> DataFrame:
     """Raw location rows without dashes in their id."""
     rows = read_feed(spark, folder, LOCATIONS)
-    return cleansing.strip_characters(rows, "cid", silver.ERP_ID_SEPARATOR)
+    return cleansing.strip_separator(rows, "cid", silver.ERP_ID_SEPARATOR)
 
 
 def normalize_country(spark: SparkSession, folder: str) -> DataFrame:

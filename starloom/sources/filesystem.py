@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from starloom import jvm
+
 
 class FileSystem:
     """Metadata and small marker files on whatever storage a path names."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = jvm.hadoop_path_class(spark)
+        self._configuration = jvm.hadoop_configuration(spark)
 
     def exists(self, path: str) -> bool:
         system, target = self._resolve(path)

@@ -95,6 +95,11 @@ def test_only_spaces_are_padding(spark):
     assert_maps(spark, "v string", is_padded("v"), cases)
 
 
+def test_padding_can_be_looked_for_on_one_side(spark):
+    assert_maps(spark, "v string", is_padded("v", "leading"), {" a": True, "a ": False})
+    assert_maps(spark, "v string", is_padded("v", "trailing"), {" a": False, "a ": True})
+
+
 def test_full_name_keeps_its_space(spark):
     cases = {("A", "B"): "A B", ("A", None): "A ", (None, "B"): " B", (None, None): " "}
     assert_maps(spark, "a string, b string", full_name("a", "b"), cases)

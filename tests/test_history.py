@@ -12,7 +12,7 @@ from starloom.operators.history import (
     keep_latest_group,
 )
 from starloom.sources.records import from_records
-from tests.support import assert_rows, largest_partition_share, rows_of
+from tests.support import assert_rows, largest_partition_share, plan_of, rows_of
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 RECORDS = [(1, JAN, "z"), (1, FEB, None), (1, FEB, "a"), (1, None, "z"), (2, None, None)]
@@ -23,6 +23,13 @@ def test_the_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
     assert_rows(keep_latest(rows, ["id"], ["day"]), [(1, FEB, "a"), (2, None, None)])
 
 
+def test_the_latest_ordering_values_are_found_without_reading_the_other_columns(spark, tmp_path):
+    path = str(tmp_path / "records")
+    from_records(spark, RECORDS, "id int, day date, name string").write.parquet(path)
+    days = keep_latest(spark.read.parquet(path), ["id"], ["day"]).select("id", "day")
+    assert "ReadSchema: struct<id:int,day:date>" in plan_of(days)
+
+
 def test_the_latest_group_keeps_all_its_rows(spark):
     rows = from_records(spark, RECORDS * 2, "id int, day date, name string")
     expected = [(1, FEB, None), (1, FEB, "a"), (2, None, None)] * 2

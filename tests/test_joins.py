@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import BROADCAST_SETTING, Lookup, attach
+from starloom.operators.joins import BROADCAST_SETTING, SAMPLE_SETTING, Lookup, attach
 from tests.support import assert_rows, largest_partition_share, plan_of, rows_of, settings
 
 
@@ -64,6 +64,19 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, as_if_large
     assert_rows(joined, rows_of(rows.join(table, "key", "left")))
 
 
+def test_evenly_spread_keys_are_joined_without_salt(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id % 1000 AS key", "id AS line")
+    joined = attach(rows, Lookup.stored(plain_table(spark), "key"))
+    assert "Broadcast" not in plan_of(joined)
+    assert_rows(joined, rows_of(rows.join(plain_table(spark), "key", "left")))
+
+
+def test_a_table_beyond_the_limit_is_not_broadcast_even_if_spark_would(spark):
+    rows = spark.range(6000).selectExpr("id % 1000 AS key", "id AS line")
+    with settings(spark, {BROADCAST_SETTING: "100", SAMPLE_SETTING: "1"}):
+        assert "Broadcast" not in plan_of(attach(rows, Lookup.computed(plain_table(spark), "key")))
+
+
 def test_struct_keys_treat_null_fields_as_equal(spark, as_if_large):
     rows = skewed_rows(spark, hot_key="NULL").select(F.struct("key").alias("key"), "line")
     table = plain_table(spark).select(F.struct("key").alias("key"), "detail")

@@ -6,10 +6,12 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs.gold import STAR_RELATIONS, publish_gold, published_star
 from starloom.plans import analysis, customer_insights, exploration, reports, sales_insights
 from starloom.plans.gold import FACT_COLUMNS
+from starloom.plans.measures import LAST_ORDER, LINES, UNITS
 from starloom.plans.segments import AGE_GROUPS, COST_RANGES, LOYALTY, PERFORMANCE_TIERS
 from starloom.queries.extracts import silver_of, star_of
 from starloom.queries.specification import specification
@@ -197,6 +199,45 @@ def test_the_fact_is_the_same_when_nothing_can_be_broadcast(spark, odd_folder, a
     assert_matches_sql(fact, odd_folder, specification("fact_sales"))
 
 
+@pytest.mark.parametrize(
+    "analyse",
+    [exploration.total_sales, exploration.revenue_by_category, analysis.customer_segments],
+)
+def test_totals_are_the_same_when_nothing_can_be_broadcast(
+    spark, stored_star, odd_folder, as_if_large, analyse
+):
+    for star in (star_of(spark, odd_folder), stored_star):
+        assert_matches_sql(analyse(star), odd_folder, specification(analyse.__name__))
+
+
+@pytest.mark.parametrize(
+    "by",
+    [
+        ("country", "category"),
+        ("customer_key", "customer_id", "order_year"),
+        ("has_customer", "product_number"),
+    ],
+)
+def test_totals_equal_an_aggregate_of_the_fact_rows(spark, stored_star, odd_folder, by):
+    facts = stored_star.sales(*by, "order_date", "quantity").where("quantity != 1")
+    expected = rows_of(facts.groupBy(*by).agg(F.count("*"), F.sum("quantity"), F.max("order_date")))
+    for star in (star_of(spark, odd_folder), stored_star):
+        totals = star.totals(*by, where="quantity != 1", n=LINES, units=UNITS, last=LAST_ORDER)
+        assert_rows(totals, expected)
+
+
+def test_a_large_dimension_meets_subtotals_instead_of_lines(stored_star, as_if_large):
+    tree = plan_of(stored_star.totals("country", units=UNITS)).partition("\n\n")[0]
+    _, join, below = tree.partition("SortMergeJoin")
+    assert join and "HashAggregate" in below
+
+
+def test_distinct_values_and_extremes_need_no_dimension(spark, sample_folder):
+    star = star_of(spark, sample_folder)
+    assert "Join" not in plan_of(exploration.total_orders(star))
+    assert "Join" not in plan_of(exploration.order_date_range(star))
+
+
 def test_an_analysis_reads_only_the_sales_columns_it_needs(spark, sample_folder):
     plan = plan_of(exploration.revenue_by_category(star_of(spark, sample_folder)))
     assert "ReadSchema: struct<sls_prd_key:string,sls_cust_id:bigint,sls_sales:int," in plan
