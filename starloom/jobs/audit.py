@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -31,6 +32,9 @@ KEPT = "kept"
 WHOLE_LAYER = "(all)"
 """The table name of the record that covers a layer's total duration."""
 
+# Two appends to one folder would share, and so spoil, each other's temporary files.
+_APPENDING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -119,7 +123,8 @@ class Run:
             raise
         finally:
             rows = from_records(self.warehouse.spark, map(astuple, records), AUDIT_SCHEMA)
-            self.warehouse.table(OPS, AUDIT_TABLE).append(rows.coalesce(1))
+            with _APPENDING:
+                self.warehouse.table(OPS, AUDIT_TABLE).append(rows.coalesce(1))
 
     def _attempt(self, layer: str, name: str, step: Step) -> tuple[StepRecord, Exception | None]:
         close_record = self._open_record(layer, name)

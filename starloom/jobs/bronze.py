@@ -2,45 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.jobs.audit import Loaded, Run
+from starloom.jobs.audit import Loaded, Run, StepRecord
 from starloom.operators.checks import labelled_union
 from starloom.operators.profiling import range_profile
 from starloom.operators.snapshots import snapshot
-from starloom.sources.csv_files import FeedFiles, parse_lines
-from starloom.sources.feeds import FEEDS, Feed, Layer, parquet_path, read_feed
+from starloom.sources.csv_files import REJECTS_SCHEMA, FeedFiles, parse_lines
+from starloom.sources.feeds import FEEDS, Feed, Layer, parquet_path
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
 
 class LoadInvalid(RuntimeError):
-    """The stored raw layer doesn't match what was declared or read."""
+    """A delivery is too damaged to load, or what was stored isn't what was declared or read."""
 
 
-def load_bronze(warehouse: Warehouse, source_folder: str, run: Run | None = None) -> DataFrame:
-    """Replace the six raw tables, and their quarantines, by the CSV files of a delivery folder.
+def load_bronze(
+    warehouse: Warehouse,
+    source_folder: str,
+    tables: Sequence[Feed] = FEEDS,
+    max_rejects: int | None = None,
+    run: Run | None = None,
+) -> DataFrame:
+    """Replace raw tables, and their quarantines, by the CSV files of a delivery folder.
 
+    Nothing is written unless all the feeds are there. A feed with more than ``max_rejects``
+    unloadable lines fails: its rejects are quarantined, but its table keeps its earlier rows.
     Returns one row per table: the data lines read, the rows stored and the lines rejected.
     """
-    steps = {feed.name: partial(_load_feed, warehouse, source_folder, feed) for feed in FEEDS}
+
+    def load(files: FeedFiles) -> Loaded:
+        name = files.feed.name
+        with parse_lines(files.lines(warehouse.spark.read), files) as parsed:
+            rejected = warehouse.table(QUARANTINE, name).replace(parsed.rejects)
+            if max_rejects is not None and rejected > max_rejects:
+                raise LoadInvalid(f"{rejected} lines were rejected, and {max_rejects} are allowed.")
+            stored = warehouse.table(BRONZE, name).replace(parsed.rows)
+        return Loaded(stored, source_rows=parsed.data_lines, rejected_count=rejected)
+
     with (run or Run(warehouse)).layer(BRONZE) as run_steps:
-        records = run_steps(steps)
-    return from_records(
-        warehouse.spark,
-        [(r.table_name, r.source_rows, r.row_count, r.rejected_count) for r in records],
-        "table_name string, data_lines bigint, row_count bigint, rejected_count bigint",
-    )
+        delivery = [FeedFiles.locate(warehouse.spark, source_folder, feed) for feed in tables]
+        records = run_steps({files.feed.name: partial(load, files) for files in delivery})
+    return _load_summary(warehouse, records)
+
+
+def copy_to_bronze(warehouse: Warehouse, raw: Layer, run: Run | None = None) -> DataFrame:
+    """Replace the six raw tables by feeds that are already typed, such as Parquet extracts.
+
+    No line can be rejected, so the quarantines are emptied. Returns what :func:`load_bronze` does.
+    """
+
+    def load(feed: Feed) -> Loaded:
+        no_rejects = from_records(warehouse.spark, [], REJECTS_SCHEMA)
+        warehouse.table(QUARANTINE, feed.name).replace(no_rejects)
+        declared = raw(feed).select(*(F.col(name).cast(kind) for name, kind in feed.columns))
+        stored = warehouse.table(BRONZE, feed.name).replace(declared)
+        return Loaded(stored, source_rows=stored, rejected_count=0)
+
+    with (run or Run(warehouse)).layer(BRONZE) as run_steps:
+        records = run_steps({feed.name: partial(load, feed) for feed in FEEDS})
+    return _load_summary(warehouse, records)
 
 
 def link_bronze(warehouse: Warehouse, parquet_folder: str) -> None:
-    """Register extracts that are already Parquet as the raw layer, without copying them."""
+    """Register Parquet extracts as this catalog's raw layer, without copying them."""
     for feed in FEEDS:
-        schema = read_feed(warehouse.spark, parquet_folder, feed).schema
         location = warehouse.files.qualify(parquet_path(parquet_folder, feed.name))
-        warehouse.table(BRONZE, feed.name).register(schema, location=location)
+        warehouse.table(BRONZE, feed.name).register(feed.schema, location=location)
 
 
 def stored_bronze(warehouse: Warehouse) -> Layer:
@@ -50,10 +83,21 @@ def stored_bronze(warehouse: Warehouse) -> Layer:
 
 def read_rejects(warehouse: Warehouse) -> DataFrame:
     """The lines that the latest load rejected, with their feed, their file and the reason."""
-    quarantines = {feed.name: warehouse.table(QUARANTINE, feed.name).read() for feed in FEEDS}
+    quarantines = {
+        feed.name: warehouse.table(QUARANTINE, feed.name)
+        .read()
+        .select("file_name", "line_text", "reason")
+        for feed in FEEDS
+    }
     return labelled_union(quarantines, "feed")
 
 
+def summarise_rejects(warehouse: Warehouse) -> DataFrame:
+    """Count the rejected lines per feed, file and reason, to report back to the source systems."""
+    per_cause = read_rejects(warehouse).groupBy("feed", "file_name", "reason")
+    return per_cause.agg(F.count("*").alias("rejected_count"))
+
+
 def validate_bronze(warehouse: Warehouse, load_summary: DataFrame) -> DataFrame:
     """Verify a load against the summary that it returned, and describe every stored column.
 
@@ -81,11 +125,9 @@ def validate_bronze(warehouse: Warehouse, load_summary: DataFrame) -> DataFrame:
     return description
 
 
-def _load_feed(warehouse: Warehouse, source_folder: str, feed: Feed) -> Loaded:
-    files = FeedFiles.locate(warehouse.spark, source_folder, feed)
-    with parse_lines(files.lines(warehouse.spark.read), files) as parsed:
-        return Loaded(
-            rejected_count=warehouse.table(QUARANTINE, feed.name).replace(parsed.rejects),
-            row_count=warehouse.table(BRONZE, feed.name).replace(parsed.rows),
-            source_rows=parsed.data_lines,
-        )
+def _load_summary(warehouse: Warehouse, records: Sequence[StepRecord]) -> DataFrame:
+    return from_records(
+        warehouse.spark,
+        [(r.table_name, r.source_rows, r.row_count, r.rejected_count) for r in records],
+        "table_name string, data_lines bigint, row_count bigint, rejected_count bigint",
+    )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.audit import Loaded, Run
 from starloom.operators.checks import labelled_union
@@ -64,16 +64,40 @@ def publish_gold(
         run_steps(steps(report_builders))
 
 
+def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str = "") -> None:
+    """Make the five relations readable as ``<prefix><name>`` in this session, without a warehouse.
+
+    The dimensions are numbered once, so that all views agree on the keys. The fact and the reports
+    are computed by each query that reads them, which suits a look at data that won't be kept.
+    """
+    star = DerivedStar(spark, silver)
+    views = {
+        FACT: star.sales(*FACT_COLUMNS),
+        CUSTOMER.name: star.customers(),
+        PRODUCT.name: star.products(),
+        CUSTOMER_REPORT: reports.report_customers(star, as_of),
+        PRODUCT_REPORT: reports.report_products(star, as_of),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(prefix + name)
+
+
 def published_star(warehouse: Warehouse) -> PublishedStar:
     """The star schema as last published."""
     return PublishedStar(*(warehouse.table(GOLD, name).read() for name in STAR_RELATIONS))
 
 
 def summarise_gold(warehouse: Warehouse) -> DataFrame:
-    """Read every gold relation by name and give its rows, rows with a null key and revenue."""
+    """The control figures of a warehouse's gold tables."""
+    warehouse.register_stored_tables([GOLD])
+    return control_figures(warehouse.spark, f"{warehouse.namespace(GOLD)}.")
+
+
+def control_figures(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Read each relation as ``<prefix><name>``: its rows, those with a null key, and revenue."""
 
-    def control_figures(name: str) -> DataFrame:
-        rows = warehouse.table(GOLD, name).read()
+    def figures(name: str) -> DataFrame:
+        rows = spark.table(prefix + name)
         keys = [each.key for each in DIMENSIONS if each.key in rows.columns]
         revenue = next((c for c in ("sales_amount", "total_sales") if c in rows.columns), "NULL")
         return rows.selectExpr(
@@ -82,4 +106,4 @@ def summarise_gold(warehouse: Warehouse) -> DataFrame:
             f"sum(bigint({revenue})) AS total_sales",
         )
 
-    return labelled_union({name: control_figures(name) for name in RELATIONS}, "relation_name")
+    return labelled_union({name: figures(name) for name in RELATIONS}, "relation_name")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from starloom.concurrency import run_together
 from starloom.jobs.audit import Run
 from starloom.jobs.bronze import load_bronze, stored_bronze
 from starloom.jobs.gold import publish_gold
@@ -15,8 +17,10 @@ from starloom.plans.quality import Layers
 from starloom.sources.warehouse import Warehouse
 
 
-def refresh_warehouse(warehouse: Warehouse, source_folder: str, as_of: date) -> str:
-    """Load bronze and silver, run the quality checks, publish gold, and return the run's id.
+def refresh_warehouse(
+    warehouse: Warehouse, source_folder: str, as_of: date, max_rejects: int | None = None
+) -> str:
+    """Load bronze and silver, then check quality while gold is published. Returns the run's id.
 
     Every table is replaced, so nothing of an earlier load survives. If a table fails, the error is
     recorded in the audit and raised as ``LoadFailed``. Calling the function again then continues
@@ -27,10 +31,10 @@ def refresh_warehouse(warehouse: Warehouse, source_folder: str, as_of: date) ->
         raise FileNotFoundError(f"There is no delivery at {source_folder}.")
     run = Run(warehouse, inputs=f"{as_of} {_fingerprint(warehouse.spark, source_folder)}")
     bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
-    load_bronze(warehouse, source_folder, run=run)
+    load_bronze(warehouse, source_folder, max_rejects=max_rejects, run=run)
     load_silver(warehouse, bronze, as_of, run=run)
-    run_quality_suite(warehouse, Layers(bronze, silver, as_of), run=run)
-    publish_gold(warehouse, silver, as_of, run=run)
+    check = partial(run_quality_suite, warehouse, Layers(bronze, silver, as_of), run=run)
+    run_together(warehouse.spark, [check, partial(publish_gold, warehouse, silver, as_of, run=run)])
     run.finish()
     return run.id
 

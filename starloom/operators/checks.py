@@ -19,11 +19,11 @@ def broken_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where("key_value IS NULL OR row_count > 1")
 
 
-def padded_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each row with a leading or trailing space in any of the columns, the first such value."""
+def padded_values(rows: DataFrame, columns: Sequence[str], side: str = "both") -> DataFrame:
+    """For each row with a space at the given end of any of the columns, the first such value."""
     candidates = [
-        F.when(is_padded(name), F.struct(F.lit(name).alias("name"), F.col(name).alias("text")))
-        for name in columns
+        F.when(is_padded(c, side), F.struct(F.lit(c).alias("name"), F.col(c).alias("text")))
+        for c in columns
     ]
     offending = rows.select(F.coalesce(*candidates).alias("first")).where("first IS NOT NULL")
     return offending.selectExpr("first.name AS column_name", "first.text AS value")

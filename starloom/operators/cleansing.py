@@ -103,8 +103,8 @@ def prefer_known(
     rows: DataFrame, name: str, primary: str, fallback: str, unknown: str = UNKNOWN
 ) -> DataFrame:
     """Reconcile two sources into the column ``name``: the primary wins unless it doesn't know."""
-    placeholder = F.lit(unknown)
-    return rows.withColumn(name, F.coalesce(F.nullif(primary, placeholder), fallback, placeholder))
+    known = F.when(F.col(primary) != unknown, F.col(primary))
+    return rows.withColumn(name, F.coalesce(known, fallback, F.lit(unknown)))
 
 
 def stamp(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -21,10 +21,10 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     """
     rest = [name for name in rows.columns if name not in {*keys, *order_by}]
     latest = rows.groupBy(*keys).agg(
-        *(F.max(F.struct(*order_by))[name].alias(name) for name in order_by),
-        *(F.max(F.struct(*order_by, *rest))[name].alias(name) for name in rest),
+        F.max(F.struct(*order_by)).alias("_rank"), F.max(F.struct(*order_by, *rest)).alias("_row")
     )
-    return latest.select(*rows.columns)
+    fields = [*keys, "_rank.*", *(f"_row.{name}" for name in rest)]
+    return latest.selectExpr(*fields).selectExpr(*rows.columns)
 
 
 def keep_latest_group(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

@@ -56,9 +56,20 @@ def merge_into(
     return gaining["rows"]
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], partition_by: str) -> None:
-    """Store the rows in place of any with the same key, creating the table if need be."""
-    if table.exists():
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition_by: str,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Store the rows in place of any with the same key, creating the table if need be.
+
+    With ``combine``, a key gets what that function makes of its stored and new rows together.
+    """
+    if not table.exists():
+        table.replace(rows, partition_by)
+    elif combine is None:
         merge_into(table, rows, key, partition_by)
     else:
-        table.replace(rows, partition_by)
+        merge_into(table, rows, key, partition_by, lambda old, new: combine(old.unionByName(new)))

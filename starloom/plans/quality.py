@@ -6,7 +6,7 @@ column holds, for a person to review.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -20,10 +20,12 @@ from starloom.sources import feeds
 from starloom.sources.feeds import Feed, Layer
 from starloom.sources.warehouse import BRONZE, SILVER
 
-# The limits of what is plausible. Due dates are compared as the raw yyyymmdd numbers.
+# The limits of what is plausible. Sales dates are compared as the raw yyyymmdd numbers.
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
-EARLIEST_DUE_DATE = 19000101
-LATEST_DUE_DATE = 20500101
+EARLIEST_DATE = 19000101
+LATEST_DATE = 20500101
+
+DUE_DATE = ("sls_due_dt",)
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,13 @@ CODE_TARGETS = (
 )
 
 
-def has_invalid_dates() -> Column:
-    """Whether a raw order line has an implausible due date, or was ordered after a later step."""
-    return F.expr(f"""
-        sls_due_dt < {EARLIEST_DUE_DATE} OR sls_due_dt > {LATEST_DUE_DATE}
-        OR sls_order_dt > least(sls_ship_dt, sls_due_dt)""")
+def has_invalid_dates(in_range: Sequence[str] = DUE_DATE) -> Column:
+    """Whether a raw order line was ordered after a later step, or has an implausible date.
+
+    ``in_range`` names the dates that must be plausible, by default only the due date.
+    """
+    findings = [f"{name} NOT BETWEEN {EARLIEST_DATE} AND {LATEST_DATE}" for name in in_range]
+    return F.expr(" OR ".join([*findings, "sls_order_dt > least(sls_ship_dt, sls_due_dt)"]))
 
 
 def has_inconsistent_values() -> Column:
@@ -91,10 +95,10 @@ def primary_key(layers: Layers) -> DataFrame:
     return checks.labelled_union(findings, "target")
 
 
-def untrimmed_text(layers: Layers) -> DataFrame:
-    """Names, order numbers and categories with a leading or trailing space."""
+def untrimmed_text(layers: Layers, side: str = "both") -> DataFrame:
+    """Names, order numbers and categories with a ``leading`` or ``trailing`` space, or either."""
     findings = {
-        name: checks.padded_values(target.rows(layers), target.columns)
+        name: checks.padded_values(target.rows(layers), target.columns, side)
         for name, target in TEXT_TARGETS.items()
     }
     return checks.labelled_union(findings, "target")
@@ -132,9 +136,10 @@ def orphan_sales(layers: Layers) -> DataFrame:
     return checks.dangling_references(layers.bronze(feeds.SALES).select(*parents), parents)
 
 
-def invalid_sales_dates(layers: Layers) -> DataFrame:
-    """The raw dates of order lines with an implausible due date or dates out of order."""
-    return layers.bronze(feeds.SALES).where(has_invalid_dates()).select(*silver.SALES_DATE_COLUMNS)
+def invalid_sales_dates(layers: Layers, in_range: Sequence[str] = DUE_DATE) -> DataFrame:
+    """The raw dates of order lines with dates out of order, or with an implausible one."""
+    offending = layers.bronze(feeds.SALES).where(has_invalid_dates(in_range))
+    return offending.select(*silver.SALES_DATE_COLUMNS)
 
 
 def sales_consistency(layers: Layers) -> DataFrame:

@@ -7,15 +7,22 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import audit, gold, inventory, results
-from starloom.jobs.bronze import link_bronze, stored_bronze
+from starloom.jobs.bronze import copy_to_bronze, link_bronze, stored_bronze
 from starloom.jobs.silver import load_silver, stored_silver, summarise_silver
 from starloom.plans.gold import CUSTOMER, FACT, PRODUCT
 from starloom.queries.extracts import as_of, silver_of
+from starloom.session import scratch_prefix
 from starloom.sources import feeds
 from starloom.sources.feeds import Feed, raw_layer
 from starloom.sources.warehouse import GOLD, Warehouse
 
 
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the whole contents of the six raw tables by the extracts, and count their rows."""
+    loaded = copy_to_bronze(Warehouse.scratch(spark), raw_layer(spark, folder))
+    return loaded.select("table_name", "row_count")
+
+
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the cleansed customers: the latest record of each id."""
     return _silver_table(spark, folder, feeds.CUSTOMERS)
@@ -91,6 +98,13 @@ def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     return gold.summarise_gold(_built_warehouse(spark, folder))
 
 
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Expose the five gold relations as views of the extracts, and give their control figures."""
+    prefix = scratch_prefix()
+    gold.publish_views(spark, silver_of(spark, folder), as_of(spark), prefix)
+    return gold.control_figures(spark, prefix)
+
+
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Build all three layers and list their relations with row counts."""
     return inventory.table_inventory(_built_warehouse(spark, folder))

@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An order line compresses to some ten bytes, so even a small split is a task's worth of rows.
+    "spark.sql.files.openCostInBytes": "512k",
     # A refresh compiles several hundred distinct stages, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -56,6 +59,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_prefix() -> str:
+    """Begin catalog names that no other run uses."""
+    return f"scratch_{uuid.uuid4().hex[:12]}_"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.operators.snapshots import observed
 from starloom.sources.filesystem import FileSystem
@@ -19,8 +19,9 @@ class TableUnavailable(RuntimeError):
 class Table:
     """An external table with at most one partition column, which holds non-null integers.
 
-    The files are the truth. A session whose catalog doesn't know the table yet registers it on
-    first use, so no persistent metastore is needed. One job at a time may write a table.
+    A completely written table notes its definition next to its files. A session whose catalog
+    doesn't know the table yet registers it from that note, so no persistent metastore is needed.
+    One job at a time may write a table.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str) -> None:
@@ -28,37 +29,35 @@ class Table:
         self.name = name
         self.path = path
         self._files = FileSystem(spark)
-        # Readers skip folders that start with an underscore, and a full replace sweeps it away.
+        # Readers skip names that start with an underscore, and a full replace sweeps them away.
+        self._definition = f"{path}/_definition.json"
         self._staging = f"{path}/_rewrite/rows"
 
     def exists(self) -> bool:
+        """Whether the table can be read by name, which it can as soon as its files are found."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        if not self._files.exists(f"{self.path}/_SUCCESS"):
-            return False
-        self.register(self.spark.read.parquet(self.path).schema, self.partition_column())
-        return True
+        definition = self._files.read_marker(self._definition)
+        if definition:
+            self.register(**json.loads(definition))
+        return bool(definition)
 
     def read(self) -> DataFrame:
+        """The table's rows. Raises :class:`TableUnavailable` rather than return part of them."""
         if not self.exists():
             raise TableUnavailable(f"{self.name} has not been loaded at {self.path}.")
-        if self._rewrite_is_pending():
+        if self._pending_rewrite():
             raise TableUnavailable(f"A merge into {self.name} is unfinished. Run it again.")
         return self.spark.table(self.name)
 
-    def partition_column(self) -> str | None:
-        folders = self._files.names(f"{self.path}/*=*")
-        return folders[0].partition("=")[0] if folders else None
-
     def register(
-        self, schema: StructType, partition_by: str | None = None, location: str | None = None
+        self, schema: str, partition_by: str | None = None, location: str | None = None
     ) -> None:
         """Make the table's name point at its own folder, or at Parquet files kept elsewhere."""
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
         self._unregister()
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} "
+            f"CREATE TABLE {self.name} ({schema}) USING parquet {partitioning} "
             f"LOCATION {sql_string(location or self.path)}"
         )
         if partition_by:
@@ -74,22 +73,24 @@ class Table:
         counted, observation = observed(rows, stored=F.count("*"))
         self._unregister()
         _overwrite(counted, self.path, partition_by, "static")
-        stored = observation.get["stored"]
-        if partition_by and not stored:
-            self._write_folder(rows.limit(0), partition_by, 0)
-        self.register(rows.schema, partition_by)
-        return stored
+        self._define(rows, partition_by)
+        return observation.get["stored"]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if need be."""
         rows.write.parquet(self.path, mode="append")
-        self._refresh(rows.schema, None)
+        if self.exists():
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self._define(rows, None)
 
     def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
         """Make the rows the whole contents of one partition, creating the table if need be."""
         self._write_folder(rows, column, value)
-        self._files.write_marker(f"{self.path}/_SUCCESS")
-        self._refresh(rows.withColumn(column, F.lit(value)).schema, column)
+        if self.exists():
+            self._announce(column, [value])
+        else:
+            self._define(rows.withColumn(column, F.lit(value)), column)
 
     def rewrite_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
         """Replace the listed partitions by rows that may be derived from the table itself.
@@ -98,48 +99,54 @@ class Table:
         nothing, and after it :meth:`finish_rewrite` completes the change.
         """
         _overwrite(rows, self._staging, column, "static")
-        for value in values:
-            self._files.make_folder(f"{self._staging}/{column}={value}")
-        self._files.write_marker(f"{self._staging}/_STAGED", rows.schema.toDDL())
+        rewrite = {"schema": _schema_of(rows), "column": column, "values": list(values)}
+        self._files.write_marker(f"{self._staging}/_STAGED", json.dumps(rewrite))
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Copy staged partitions into place. Does nothing if none are waiting."""
-        if not self._rewrite_is_pending():
-            return
-        folders = self._files.names(f"{self._staging}/*=*")
-        column = folders[0].partition("=")[0]
-        schema = self._files.read_marker(f"{self._staging}/_STAGED")
+        if rewrite := self._pending_rewrite():
+            self._apply(**json.loads(rewrite))
+            self._files.write_marker(f"{self._staging}/_APPLIED")
+
+    def _pending_rewrite(self) -> str | None:
+        if self._files.exists(f"{self._staging}/_APPLIED"):
+            return None
+        return self._files.read_marker(f"{self._staging}/_STAGED")
+
+    def _apply(self, schema: str, column: str, values: list[int]) -> None:
         staged = self.spark.read.schema(schema).parquet(self._staging)
         _overwrite(staged, self.path, column, "dynamic")
         # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        for folder in folders:
-            if not self._files.names(f"{self._staging}/{folder}/*.parquet"):
-                self._write_folder(staged.limit(0), column, int(folder.partition("=")[2]))
-        self._files.write_marker(f"{self._staging}/_APPLIED")
-        self._refresh(staged.schema, column)
-
-    def _rewrite_is_pending(self) -> bool:
-        staged = self._files.read_marker(f"{self._staging}/_STAGED")
-        return bool(staged) and not self._files.exists(f"{self._staging}/_APPLIED")
+        for value in values:
+            if not self._files.exists(f"{self._staging}/{column}={value}"):
+                self._write_folder(staged.limit(0), column, value)
+        if self.exists():
+            self._announce(column, values)
 
     def _write_folder(self, rows: DataFrame, column: str, value: int) -> None:
         rows.drop(column).write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
 
-    def _refresh(self, schema: StructType, partition_by: str | None) -> None:
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self.name):
-            self.register(schema, partition_by)
-        elif partition_by:
-            catalog.recoverPartitions(self.name)
-        else:
-            catalog.refreshTable(self.name)
+    def _define(self, rows: DataFrame, partition_by: str | None) -> None:
+        definition = {"schema": _schema_of(rows), "partition_by": partition_by}
+        self.register(**definition)
+        self._files.write_marker(self._definition, json.dumps(definition))
+
+    def _announce(self, column: str, values: Collection[int]) -> None:
+        """Tell the catalog about written partitions, without listing all the others."""
+        partitions = " ".join(f"PARTITION (`{column}` = {value})" for value in values)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _unregister(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"DROP TABLE {self.name}")
 
 
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, scope: str) -> None:
     """Overwrite all partitions (static) or only those with rows (dynamic), on any session."""
     writer = rows.write.option("partitionOverwriteMode", scope)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import re
 import threading
-import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from starloom.session import scratch_path
+from starloom.session import scratch_path, scratch_prefix
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.tables import Table, sql_string
 
@@ -45,7 +44,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for work that needn't be kept."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, scratch_path(spark, "warehouse"), scratch_prefix())
 
     def namespace(self, layer: str) -> str:
         """The layer's name in the catalog. The layer is created if it is missing."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,16 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # A backlog is worked off in micro-batches of this much input, so a failure repeats little work.
 DEFAULT_SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 1024**3)}
 
+# State that never expires outgrows the executors' heap sooner or later, so it is kept in RocksDB.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
@@ -48,14 +60,15 @@ def start(
 
     Spark repeats the batch that a stop interrupted, so ``write_batch`` must be idempotent.
     """
-    return (
+    writer = (
         rows.writeStream.queryName(warehouse.prefix + name)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .outputMode("update")
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    with _STARTING, _state_defaults(rows.sparkSession):
+        return writer.start()
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -63,3 +76,16 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     if table.exists() and BATCH not in table.read().columns:
         raise ValueError(f"{table.name} belongs to the full load. Stream into another warehouse.")
     table.replace_partition(rows, BATCH, batch_id)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query copies them."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starloom.plans import silver
 from starloom.plans.gold import FACT, FACT_COLUMNS
@@ -35,7 +34,7 @@ def ingest_files(
     raw, quarantine = warehouse.table(BRONZE, feed.name), warehouse.table(QUARANTINE, feed.name)
     for table, schema in ((raw, feed.schema), (quarantine, REJECTS_SCHEMA)):
         if not table.exists():
-            table.register(StructType.fromDDL(f"{schema}, {batches.BATCH} int"), batches.BATCH)
+            table.register(f"{schema}, {batches.BATCH} int", batches.BATCH)
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         with parse_lines(lines, files) as parsed:

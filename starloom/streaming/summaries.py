@@ -1,29 +1,29 @@
 """Summaries in the live layer that follow the sales feed.
 
-Customer segments are a running aggregate in Spark's state store. The other summaries need two
-levels of aggregation, or a join that is safe from hot keys, and a stream without a watermark can
-have neither. They append each micro-batch's partial aggregates to a journal table instead, and
-recompute from that journal only the summary rows that the batch touched.
+A micro-batch only ever updates the summary rows that it touches; earlier input is never read
+again. Because no row may be dropped for being late, there are no watermarks and state never
+expires, so it is kept on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import month_start, months_apart
-from starloom.operators.joins import Lookup, attach, key_set
+from starloom.operators.joins import Lookup, attach
 from starloom.operators.merging import upsert
 from starloom.plans import quality, silver
+from starloom.plans.gold import order_lines
+from starloom.plans.measures import LINES, SALES, UNITS, roll_up
 from starloom.plans.segments import LOYALTY, LoyaltyRule
-from starloom.plans.star import Star
+from starloom.plans.star import DATED, Star
 from starloom.sources.warehouse import LIVE, Warehouse
 from starloom.streaming import batches
-from starloom.streaming.batches import UNTIL_CAUGHT_UP, Trigger
+from starloom.streaming.batches import BATCH, UNTIL_CAUGHT_UP, Trigger
 
 CUSTOMER_SEGMENTS = "customer_segments"
 MONTHLY_SALES = "monthly_sales"
@@ -33,13 +33,12 @@ FEED_QUALITY = "feed_quality"
 PERIOD = "dwh_period"
 """The partition column of a summary, chosen so that a batch rewrites mostly recent partitions."""
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MONTHLY_MEASURES = {"line_count": LINES, "total_sales": SALES, "total_quantity": UNITS}
 
 
 def read_summary(warehouse: Warehouse, name: str) -> DataFrame:
     """The current rows of one of the summaries."""
-    return warehouse.table(LIVE, name).read().drop(PERIOD)
+    return warehouse.table(LIVE, name).read().drop(PERIOD, BATCH)
 
 
 def track_customer_segments(
@@ -50,53 +49,48 @@ def track_customer_segments(
 ) -> StreamingQuery:
     """Keep one row per customer id with its first and last order, spending and segment."""
     standings = (
-        silver.sales(raw_lines)
-        .dropna(subset=["sls_cust_id", "sls_order_dt"])
-        .groupBy(F.col("sls_cust_id").alias("customer_id"))
+        order_lines(silver.sales(raw_lines))
+        .dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id")
         .agg(
-            F.min("sls_order_dt").alias("first_order_date"),
-            F.max("sls_order_dt").alias("last_order_date"),
-            months_apart(F.min("sls_order_dt"), F.max("sls_order_dt")).alias("lifespan"),
-            F.sum("sls_sales").alias("total_sales"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan"),
+            F.sum("sales_amount").alias("total_sales"),
         )
         .withColumn("customer_segment", loyalty.label("lifespan", "total_sales"))
         .withColumn(PERIOD, F.year("last_order_date"))
     )
-    table = warehouse.table(LIVE, CUSTOMER_SEGMENTS)
+    return _mirror(warehouse, CUSTOMER_SEGMENTS, standings, ["customer_id"], trigger)
 
-    def write_batch(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, ["customer_id"], PERIOD)
 
-    with _state_on_disk(warehouse.spark):
-        return batches.start(warehouse, CUSTOMER_SEGMENTS, standings, write_batch, trigger)
-
-
-def track_monthly_sales(
-    warehouse: Warehouse, raw_lines: DataFrame, star: Star, trigger: Trigger = UNTIL_CAUGHT_UP
+def monitor_feed_quality(
+    warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the lines, sales and units of every order month and category of the star's products."""
-    categories = Lookup.computed(star.products("product_number", "category"), "product_number")
-    key = ["order_month", "category"]
-
-    def totals(rows: DataFrame, by: Sequence[str] = key) -> DataFrame:
-        measures = ("line_count", "total_sales", "total_quantity")
-        return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
-
-    def condense(lines: DataFrame) -> DataFrame:
-        return totals(attach(totals(lines, ["order_month", "product_number"]), categories))
-
-    def summarise(entries: DataFrame) -> DataFrame:
-        return totals(entries).withColumn(PERIOD, F.year("order_month"))
+    """Count each delivery day's raw lines, and those with bad dates, bad values or a twin.
 
-    dated = silver.sales(raw_lines).where("sls_order_dt IS NOT NULL")
-    lines = dated.select(
-        month_start("sls_order_dt").alias("order_month"),
-        F.col("sls_prd_key").alias("product_number"),
-        F.lit(1).alias("line_count"),
-        F.col("sls_sales").alias("total_sales"),
-        F.col("sls_quantity").alias("total_quantity"),
+    Every row is counted on arrival, and once more if it has never been seen before. The
+    difference is the number of repeats, however late they come.
+    """
+    arrivals = changes.select(
+        "delivered_at",
+        F.lit(True).alias("arrived"),
+        quality.has_invalid_dates().alias("bad_dates"),
+        quality.has_inconsistent_values().alias("bad_values"),
     )
-    return _track(warehouse, MONTHLY_SALES, lines, key, condense, summarise, trigger)
+    originals = changes.dropDuplicates().select("delivered_at", F.lit(True).alias("original"))
+    days = (
+        arrivals.unionByName(originals, allowMissingColumns=True)
+        .groupBy(F.to_date("delivered_at").alias("delivery_date"))
+        .agg(
+            F.count("arrived").alias("line_count"),
+            F.count_if("bad_dates").alias("bad_date_lines"),
+            F.count_if("bad_values").alias("inconsistent_lines"),
+            (F.count("arrived") - F.count("original")).alias("repeated_lines"),
+        )
+        .withColumn(PERIOD, F.year("delivery_date"))
+    )
+    return _mirror(warehouse, FEED_QUALITY, days, ["delivery_date"], trigger)
 
 
 def track_latest_orders(
@@ -105,103 +99,83 @@ def track_latest_orders(
     """Keep one row per order number that describes its latest message.
 
     A message is the rows of one order with one delivery time. They may be split over batches, and
-    an older message may arrive after a newer one.
+    an older message may arrive after a newer one. The state has running totals per message and,
+    under a null delivery time, the order's running count of messages. Since all of these only
+    grow, the greater of a stored and an updated value is the right one, even in a repeated batch.
     """
-    message = ("order_number", "last_delivered_at")
-    measures = ("line_count", "unshipped_lines", "order_value")
-
-    def messages(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*message).agg(*(F.sum(name).alias(name) for name in measures))
+    table = warehouse.table(LIVE, LATEST_ORDERS)
+    message = ["order_number", "last_delivered_at"]
+    measures = ["line_count", "unshipped_lines", "order_value"]
+    lines = silver.sales(changes.where("sls_ord_num IS NOT NULL")).selectExpr(
+        "sls_ord_num AS order_number",
+        "delivered_at AS last_delivered_at",
+        "1 AS line_count",
+        "int(sls_ship_dt IS NULL) AS unshipped_lines",
+        "sls_sales AS order_value",
+    )
+    new_messages = lines.dropDuplicates(message).selectExpr("order_number", "1 AS message_count")
+    running = (
+        lines.unionByName(new_messages, allowMissingColumns=True)
+        .groupBy(*message)
+        .agg(*(F.sum(name).alias(name) for name in ["message_count", *measures]))
+    )
 
-    def summarise(entries: DataFrame) -> DataFrame:
+    def latest(rows: DataFrame) -> DataFrame:
         return (
-            messages(entries)
-            .groupBy("order_number")
+            rows.groupBy("order_number")
             .agg(
-                F.count("*").alias("message_count"),
+                F.max("message_count").alias("message_count"),
                 F.max(F.struct("last_delivered_at", *measures)).alias("latest"),
             )
             .select("order_number", "message_count", "latest.*")
             .withColumn(PERIOD, F.date_format("last_delivered_at", "yyyyMM").cast("int"))
         )
 
-    lines = silver.sales(changes.where("sls_ord_num IS NOT NULL")).selectExpr(
-        "sls_ord_num AS order_number",
-        "delivered_at AS last_delivered_at",
-        "1 AS line_count",
-        "int(sls_ship_dt IS NULL) AS unshipped_lines",
-        "sls_sales AS order_value",
-    )
-    return _track(warehouse, LATEST_ORDERS, lines, ["order_number"], messages, summarise, trigger)
+    def write_batch(updates: DataFrame, _: int) -> None:
+        upsert(table, latest(updates), ["order_number"], PERIOD, combine=latest)
 
+    return batches.start(warehouse, LATEST_ORDERS, running, write_batch, trigger)
 
-def monitor_feed_quality(
-    warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+
+def track_monthly_sales(
+    warehouse: Warehouse, raw_lines: DataFrame, star: Star, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Count each delivery day's raw lines, and those with bad dates, bad values or a twin.
+    """Keep the lines, sales and units of every order month and category of the star's products.
 
-    The journal holds each batch's distinct rows, so a repeat is recognised however late it comes.
+    Each batch is reduced to one row per month and product before it looks up categories, so a best
+    seller can't overload a task, and is then added to the stored sums. These note the last batch
+    that changed them, which shows whether a repeated batch has been added already.
     """
+    categories = Lookup.computed(star.products("product_number", "category"), "product_number")
+    table, key = warehouse.table(LIVE, MONTHLY_SALES), ["order_month", "category"]
 
-    def distinct_rows(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("delivery_date", *changes.columns).agg(F.sum("copies").alias("copies"))
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        def sums(rows: DataFrame) -> DataFrame:
+            bookkeeping = {BATCH: F.lit(batch_id), PERIOD: F.year("order_month")}
+            return roll_up(rows, key, MONTHLY_MEASURES).withColumns(bookkeeping)
 
-    def summarise(entries: DataFrame) -> DataFrame:
-        copies = F.col("copies")
-        bad_dates = F.when(quality.has_invalid_dates(), copies).otherwise(0)
-        bad_values = F.when(quality.has_inconsistent_values(), copies).otherwise(0)
-        return (
-            distinct_rows(entries)
-            .groupBy("delivery_date")
-            .agg(
-                F.sum(copies).alias("line_count"),
-                F.sum(bad_dates).alias("bad_date_lines"),
-                F.sum(bad_values).alias("inconsistent_lines"),
-                F.sum(copies - 1).alias("repeated_lines"),
-            )
-            .withColumn(PERIOD, F.year("delivery_date"))
-        )
+        table.finish_rewrite()
+        if not table.exists() or table.read().where(F.col(BATCH) == batch_id).isEmpty():
+            products = roll_up(lines, ["order_month", "product_number"], MONTHLY_MEASURES)
+            matched = attach(products, categories, keys_like=lines)
+            upsert(table, sums(matched), key, PERIOD, combine=sums)
 
-    lines = changes.selectExpr("*", "date(delivered_at) AS delivery_date", "1 AS copies")
-    key = ["delivery_date"]
-    return _track(warehouse, FEED_QUALITY, lines, key, distinct_rows, summarise, trigger)
+    dated = order_lines(silver.sales(raw_lines)).where(DATED)
+    lines = dated.select(
+        month_start("order_date").alias("order_month"),
+        "product_number",
+        *(F.expr(measure.of_row).alias(name) for name, measure in MONTHLY_MEASURES.items()),
+    )
+    return batches.start(warehouse, MONTHLY_SALES, lines, write_batch, trigger)
 
 
-def _track(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    condense: Callable[[DataFrame], DataFrame],
-    summarise: Callable[[DataFrame], DataFrame],
-    trigger: Trigger,
+def _mirror(
+    warehouse: Warehouse, name: str, aggregate: DataFrame, key: Sequence[str], trigger: Trigger
 ) -> StreamingQuery:
-    """Journal ``condense`` of each batch, then store ``summarise`` of the keys that it touched."""
-    journal, summary = warehouse.table(LIVE, f"{name}_journal"), warehouse.table(LIVE, name)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batches.append_batch(journal, condense(batch), batch_id)
-        entries = journal.read()
-        if summary.exists():
-            entries = entries.withColumn("_key", F.struct(*key))
-            touched = key_set(entries.where(F.col(batches.BATCH) == batch_id), "_key", "_touched")
-            entries = attach(entries, touched).where("_touched")
-        upsert(summary, summarise(entries), key, PERIOD)
+    """Keep a table equal to a streaming aggregate, by storing the rows that each batch updates."""
+    table = warehouse.table(LIVE, name)
 
-    return batches.start(warehouse, name, rows, write_batch, trigger)
+    def write_batch(updates: DataFrame, _: int) -> None:
+        upsert(table, updates, key, PERIOD)
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts here keep its state off the heap, unless the session has chosen.
-
-    Customers never expire, so the state outgrows the executors' memory sooner or later.
-    """
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    return batches.start(warehouse, name, aggregate, write_batch, trigger)

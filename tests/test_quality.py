@@ -5,7 +5,7 @@ from datetime import date
 from starloom.jobs.quality import run_quality_suite
 from starloom.operators import checks
 from starloom.plans import quality
-from starloom.plans.silver import cleansed_layer
+from starloom.plans.silver import SALES_DATE_COLUMNS, cleansed_layer
 from starloom.sources.feeds import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import QUALITY
@@ -43,6 +43,12 @@ def test_date_findings_compare_the_raw_numbers(spark):
     assert_rows(quality.invalid_sales_dates(layers), failing)
 
 
+def test_the_range_check_can_cover_all_three_dates(spark):
+    layers = layers_from(spark, {SALES: [{"sls_order_dt": 0, "sls_due_dt": 20240101}]})
+    assert quality.invalid_sales_dates(layers).isEmpty()
+    assert_rows(quality.invalid_sales_dates(layers, SALES_DATE_COLUMNS), [(0, None, 20240101)])
+
+
 def test_the_suite_reports_every_check_and_keeps_the_findings(spark, warehouse):
     layers = layers_from(
         spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,8 @@ from starloom.jobs.silver import stored_silver
 from starloom.plans import silver
 from starloom.queries.layers import load_audit
 from starloom.queries.specification import specification
-from starloom.sources.feeds import FEEDS, LOCATIONS, SALES
-from starloom.sources.warehouse import BRONZE, GOLD, QUALITY
+from starloom.sources.feeds import FEEDS, LOCATIONS, SALES, raw_layer
+from starloom.sources.warehouse import BRONZE, GOLD, QUALITY, QUARANTINE
 from tests.odd_feeds import odd_rows, write_table
 from tests.support import AS_OF, assert_matches_sql, assert_rows, sql_rows
 
@@ -99,6 +100,8 @@ def test_validation_describes_a_sound_load_and_refuses_a_damaged_one(warehouse,
     rejects = bronze.read_rejects(warehouse)
     files = {feed.name: feed.file_pattern.replace("*", "_1.csv") for feed in FEEDS}
     assert_rows(rejects, [(*place, BROKEN_LINE, "field_count") for place in files.items()])
+    causes = bronze.summarise_rejects(warehouse)
+    assert_rows(causes, [(*place, "field_count", 1) for place in files.items()])
 
     columns = bronze.validate_bronze(warehouse, summary)
     assert columns.count() == 32
@@ -118,6 +121,36 @@ def test_validation_describes_a_sound_load_and_refuses_a_damaged_one(warehouse,
         bronze.validate_bronze(warehouse, summary)
 
 
+def test_a_delivery_that_lacks_a_feed_changes_no_table(warehouse, tmp_path):
+    (tmp_path / SALES.name).mkdir()
+    with pytest.raises(FileNotFoundError, match="crm_cust_info"):
+        bronze.load_bronze(warehouse, str(tmp_path))
+    assert not warehouse.table(BRONZE, SALES.name).exists()
+    [record] = read_audit(warehouse).collect()
+    assert (record.table_name, record.status) == (WHOLE_LAYER, "failed")
+
+
+def test_a_feed_with_too_many_rejects_is_quarantined_but_not_loaded(warehouse, tmp_path):
+    file = tmp_path / LOCATIONS.name / "locations.csv"
+    file.parent.mkdir()
+    load = partial(bronze.load_bronze, warehouse, str(tmp_path), [LOCATIONS], max_rejects=1)
+    file.write_text(f"header\nK1,DE\n{BROKEN_LINE}")
+    assert_rows(load(), [(LOCATIONS.name, 2, 1, 1)])
+
+    file.write_text(f"header\nK2,US\n{BROKEN_LINE}\n{BROKEN_LINE}")
+    with pytest.raises(LoadFailed, match="2 lines were rejected"):
+        load()
+    assert_rows(warehouse.table(BRONZE, LOCATIONS.name).read(), [("K1", "DE")])
+    assert warehouse.table(QUARANTINE, LOCATIONS.name).read().count() == 2
+
+
+def test_typed_extracts_replace_an_earlier_file_load(spark, warehouse, tmp_path, odd_folder):
+    bronze.load_bronze(warehouse, deliver(tmp_path, seed=1)[0], [SALES])
+    bronze.copy_to_bronze(warehouse, raw_layer(spark, odd_folder))
+    assert_matches_sql(bronze.stored_bronze(warehouse)(SALES), odd_folder, f"FROM {SALES.name}")
+    assert bronze.summarise_rejects(warehouse).isEmpty()
+
+
 def test_the_audit_has_rows_duration_and_status_per_table_and_in_total(spark, odd_folder):
     records = {record.table_name: record for record in load_audit(spark, odd_folder).collect()}
     total = records.pop(WHOLE_LAYER)

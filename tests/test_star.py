@@ -13,12 +13,30 @@ from starloom.plans import analysis, customer_insights, exploration, reports, sa
 from starloom.plans.gold import FACT_COLUMNS
 from starloom.plans.measures import LAST_ORDER, LINES, UNITS
 from starloom.plans.segments import AGE_GROUPS, COST_RANGES, LOYALTY, PERFORMANCE_TIERS
+from starloom.plans.silver import cleansed_layer
+from starloom.plans.star import DerivedStar
 from starloom.queries.extracts import silver_of, star_of
 from starloom.queries.specification import specification
-from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starloom.sources.feeds import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    collated,
+)
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import Warehouse
-from tests.support import AS_OF, assert_matches_sql, assert_rows, plan_of, rows_of, star_from
+from tests.support import (
+    AS_OF,
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    raw_layer_from,
+    rows_of,
+    star_from,
+)
 
 
 def line(day, amount, customer=1, product="P1", order="O1", quantity=1):
@@ -90,6 +108,18 @@ def test_repeated_natural_keys_multiply_a_line_and_orphans_stay(spark):
     )
 
 
+def test_a_collated_layer_matches_keys_whatever_their_case_and_trailing_spaces(spark):
+    records = {
+        PRODUCTS: [{"prd_key": "AA-AA-P1"}],
+        CATEGORIES: [{"id": "aa_aa", "cat": "Camp"}],
+        SALES: [line(0, 1, product="p1 "), line(0, 10), line(0, 100, product=" P1")],
+    }
+    silver = cleansed_layer(raw_layer_from(spark, records), AS_OF)
+    exact, lenient = DerivedStar(spark, silver), DerivedStar(spark, collated(silver))
+    assert_rows(exploration.revenue_by_category(exact), [(None, 111)])
+    assert_rows(exploration.revenue_by_category(lenient), [(None, 100), ("Camp", 11)])
+
+
 @pytest.mark.parametrize(
     ("bands", "labels"),
     [

@@ -80,7 +80,7 @@ def test_customer_segments(spark, warehouse, odd_folder, replay):
     replay(lambda lines: summaries.track_customer_segments(warehouse, lines))
     summary = summaries.read_summary(warehouse, summaries.CUSTOMER_SEGMENTS)
     assert_matches_sql(summary, odd_folder, specification("stream_customer_segments"))
-    assert spark.conf.get(summaries.STATE_STORE_SETTING, None) is None
+    assert all(spark.conf.get(name, None) is None for name in batches.STATE_DEFAULTS)
 
 
 def test_latest_orders(warehouse, odd_folder, replay):
