@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 from functools import partial
 
@@ -18,6 +19,8 @@ from starloom.concurrency import run_together
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import OPS, Warehouse
 
+logger = logging.getLogger(__name__)
+
 AUDIT_TABLE = "load_audit"
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, status string, started_at timestamp_ntz, "
@@ -119,7 +122,7 @@ class Run:
             yield run_steps
             records.append(close_record(Loaded(sum(record.row_count for record in records))))
         except Exception as error:
-            records.append(close_record(Loaded(None), error))
+            records.append(close_record(Loaded(None), FAILED, error))
             raise
         finally:
             rows = from_records(self.warehouse.spark, map(astuple, records), AUDIT_SCHEMA)
@@ -130,23 +133,27 @@ class Run:
         close_record = self._open_record(layer, name)
         earlier = self._completed.get((layer, name))
         if earlier is not None and self.warehouse.table(layer, name).exists():
-            return replace(close_record(earlier), status=KEPT), None
+            return close_record(earlier, status=KEPT), None
         try:
             return close_record(step()), None
         except Exception as error:
-            return close_record(Loaded(None), error), error
+            return close_record(Loaded(None), FAILED, error), error
 
     def _open_record(self, layer: str, name: str) -> Callable[..., StepRecord]:
         started_at, started = _now(), time.monotonic()
 
-        def close(loaded: Loaded, error: Exception | None = None) -> StepRecord:
+        def close(
+            loaded: Loaded, status: str = SUCCEEDED, error: Exception | None = None
+        ) -> StepRecord:
+            seconds = time.monotonic() - started
+            logger.info("%s.%s: %s after %.1f s", layer, name, status, seconds)
             return StepRecord(
                 run_id=self.id,
                 layer=layer,
                 table_name=name,
-                status=SUCCEEDED if error is None else FAILED,
+                status=status,
                 started_at=started_at,
-                seconds=time.monotonic() - started,
+                seconds=seconds,
                 source_rows=loaded.source_rows,
                 row_count=loaded.row_count,
                 rejected_count=loaded.rejected_count,

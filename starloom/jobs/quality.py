@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.jobs.audit import Loaded, Run
 from starloom.operators.checks import labelled_union

@@ -55,15 +55,16 @@ SKETCH_TABLE = "monthly_sketches"
 
 def store_results(
     warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, int]:
-    """Compute results side by side, replace ``results.<name>`` by each, and return row counts."""
+) -> DataFrame:
+    """Compute results side by side, replace ``results.<name>`` by each, and count their rows."""
 
     def store(name: str) -> Loaded:
         return Loaded(warehouse.table(RESULTS, name).replace(builders[name]()))
 
     with Run(warehouse).layer(RESULTS) as run_steps:
         records = run_steps({name: partial(store, name) for name in builders})
-    return {record.table_name: record.row_count for record in records}
+    counts = [(record.table_name, record.row_count) for record in records]
+    return from_records(warehouse.spark, counts, "result_name string, row_count bigint")
 
 
 def run_exploration(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -74,8 +75,7 @@ def run_exploration(warehouse: Warehouse, as_of: date) -> DataFrame:
         "customer_age_range": partial(exploration.customer_age_range, star, as_of),
         **{explore.__name__: partial(explore, star) for explore in EXPLORATIONS},
     }
-    counts = store_results(warehouse, builders)
-    return from_records(warehouse.spark, counts.items(), "result_name string, row_count bigint")
+    return store_results(warehouse, builders)
 
 
 def run_analysis(warehouse: Warehouse) -> DataFrame:

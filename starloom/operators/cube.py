@@ -73,7 +73,8 @@ def _firsts(
     firsts = {finest: F.lit(True)}
     for kept in coarser:
         order = next((o for o in rotations if set(o[: len(kept)]) == set(kept)), kept)
-        place = F.struct(F.lit(0), *kept)
-        previous = F.lag(place).over(Window.partitionBy(*counted).orderBy(*order))
-        firsts[kept] = ~place.eqNullSafe(previous)
+        entries = Window.partitionBy(*counted).orderBy(*order)
+        firsts[kept] = F.isnull(F.lag(F.lit(True)).over(entries))
+        for axis in kept:
+            firsts[kept] |= ~F.equal_null(axis, F.lag(axis).over(entries))
     return firsts

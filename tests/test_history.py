@@ -40,10 +40,8 @@ def test_versions_end_on_the_day_before_their_successor(spark):
     versions = [("a", FEB, 1), ("a", JAN, 2), ("a", FEB, 3), (None, None, 4), (None, MAR, 5)]
     rows = from_records(spark, versions, "key string, start date, id int")
     ends = derive_validity_end(rows, "key", "start", "end", ["id"]).select("id", "end")
-    day_before_feb = date(2024, 1, 31)
-    assert_rows(
-        ends, [(2, day_before_feb), (1, day_before_feb), (3, None), (4, date(2024, 2, 29)), (5, None)]
-    )
+    end_of_jan, end_of_feb = date(2024, 1, 31), date(2024, 2, 29)
+    assert_rows(ends, [(2, end_of_jan), (1, end_of_jan), (3, None), (4, end_of_feb), (5, None)])
 
 
 def test_a_hot_history_is_spread_and_equals_a_plain_window(spark, as_if_large):

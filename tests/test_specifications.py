@@ -7,7 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starloom.queries import analysis, exploration, insights, layers, merges, quality, rules, streams
+from starloom.queries import (
+    analysis,
+    exploration,
+    insights,
+    layers,
+    merges,
+    quality,
+    rules,
+    streams,
+)
 from starloom.queries.specification import is_specified, specification
 from tests.support import assert_matches_sql
 

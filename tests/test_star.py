@@ -123,7 +123,8 @@ def test_a_collated_layer_matches_keys_whatever_their_case_and_trailing_spaces(s
 @pytest.mark.parametrize(
     ("bands", "labels"),
     [
-        (AGE_GROUPS, {19: "Under 20", 20: "20 -29", 49: "40 -49", 50: "Above 50", None: "Above 50"}),
+        (AGE_GROUPS, {19: "Under 20", 20: "20 -29", 49: "40 -49"}),
+        (AGE_GROUPS, {50: "Above 50", None: "Above 50"}),
         (replace(AGE_GROUPS, missing="Unknown"), {50: "Above 50", None: "Unknown"}),
         (COST_RANGES, {-1: "Below 100", 100: "100 - 500", 500: "100 - 500", 1001: "Above 1000"}),
         (PERFORMANCE_TIERS, {9999: "Low Performer", 50000: "Mid Performer", None: "Low Performer"}),
