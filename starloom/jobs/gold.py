@@ -16,7 +16,7 @@ from starloom.jobs.audit import Loaded, Run
 from starloom.operators.checks import labelled_union
 from starloom.plans import reports
 from starloom.plans.gold import CUSTOMER, DIMENSIONS, FACT, FACT_COLUMNS, PRODUCT
-from starloom.plans.star import DerivedStar, PublishedStar
+from starloom.plans.star import DerivedStar, PublishedStar, SubtotalledStar
 from starloom.sources.feeds import Layer
 from starloom.sources.warehouse import GOLD, Warehouse
 
@@ -82,9 +82,10 @@ def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str =
         rows.createOrReplaceTempView(prefix + name)
 
 
-def published_star(warehouse: Warehouse) -> PublishedStar:
-    """The star schema as last published."""
-    return PublishedStar(*(warehouse.table(GOLD, name).read() for name in STAR_RELATIONS))
+def published_star(warehouse: Warehouse, with_subtotals: bool = False) -> PublishedStar:
+    """The star schema as last published. Subtotals pay off from the third breakdown or so."""
+    tables = (warehouse.table(GOLD, name).read() for name in STAR_RELATIONS)
+    return SubtotalledStar(*tables) if with_subtotals else PublishedStar(*tables)
 
 
 def summarise_gold(warehouse: Warehouse) -> DataFrame:

@@ -69,7 +69,7 @@ def store_results(
 
 def run_exploration(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Store all exploration results of the published star, and return the row count of each."""
-    star = published_star(warehouse)
+    star = published_star(warehouse, with_subtotals=True)
     builders = {
         "table_inventory": partial(table_inventory, warehouse),
         "customer_age_range": partial(exploration.customer_age_range, star, as_of),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.arithmetic import sum_or_zero
+from starloom.functions.dates import months_apart
 from starloom.operators.snapshots import measured_snapshot
 from starloom.plans.measures import SALES
 from starloom.plans.star import Star
@@ -22,47 +24,49 @@ def subcategory_sales_forecast(star: Star, as_of: date, horizon: int = 12) -> Da
     constant per month of the year. All share one history, from the first month with any sale, in
     which a month without sales counts as 0. Forecasts are never negative, and with less than two
     years of history there are none.
-
-    Since the regressors are the same for every series, the fit reduces to a few sums per
-    subcategory: the slope is that of sales against time measured from the middle of each season's
-    observations, and each season's line passes through that season's mean.
     """
-    start = as_of.year * SEASONS + as_of.month - 1
+    start = as_of.replace(day=1)
+    months = star.totals("subcategory", "order_month", where=f"order_date < '{start}'", sales=SALES)
     # Time counts months from the first one to be forecast, so all history is negative.
-    series, measured = measured_snapshot(
-        star.totals("subcategory", "order_month", sales=SALES)
-        .selectExpr(
-            "subcategory",
-            f"year(order_month) * {SEASONS} + month(order_month) - 1 - {start} AS time",
-            "coalesce(sales, 0) AS sales",
-        )
-        .where("time < 0"),
+    history, measured = measured_snapshot(
+        months.select("subcategory", months_apart(start, "order_month").alias("time"), "sales"),
         earliest=F.min("time"),
     )
     history_months = -(measured["earliest"] or 0)
+    usable = history.where(F.lit(history_months >= MIN_HISTORY_MONTHS))
+    return (
+        _fit(_without_gaps(usable, history_months))
+        .withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .where(F.pmod("time", SEASONS) == F.col("season"))
+        .select(
+            "subcategory",
+            F.add_months(F.lit(start), "time").alias("forecast_month"),
+            F.expr("greatest(mean_sales + slope * (time - mean_time), 0) AS forecast_sales"),
+            F.lit(history_months).alias("history_months"),
+        )
+    )
 
-    def observations(time: str) -> str:
-        return f"(({history_months} + pmod({time}, {SEASONS})) div {SEASONS})"
 
-    def centred(time: str) -> str:
-        middle = f"pmod({time}, {SEASONS}) - {SEASONS // 2} * ({observations(time)} + 1)"
-        return f"({time} - ({middle}))"
+def _without_gaps(history: DataFrame, months: int) -> DataFrame:
+    """Give every subcategory a row for each month of the history."""
+    every_month = F.explode(F.sequence(F.lit(-months), F.lit(-1)))
+    calendar = history.select("subcategory").distinct().withColumn("time", every_month)
+    filled = history.unionByName(calendar, allowMissingColumns=True)
+    return filled.groupBy("subcategory", "time").agg(sum_or_zero("sales").alias("sales"))
 
-    counts = [(history_months + season) // SEASONS for season in range(SEASONS)]
-    spread = sum(SEASONS**2 * count * (count**2 - 1) // 12 for count in counts)
-    season_sums = (f"sum(if(pmod(time, {SEASONS}) = {s}, sales, 0))" for s in range(SEASONS))
-    fits = (
-        series.where(F.lit(history_months >= MIN_HISTORY_MONTHS))
-        .groupBy("subcategory")
-        .agg(
-            F.expr(f"sum(double(sales) * {centred('time')}) / {spread} AS slope"),
-            F.expr(f"array({', '.join(season_sums)}) AS season_sums"),
-        )
-    )
-    season_mean = f"season_sums[pmod(time, {SEASONS})] / {observations('time')}"
-    return fits.selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS time").selectExpr(
-        "subcategory",
-        f"add_months(DATE '{as_of.replace(day=1)}', time) AS forecast_month",
-        f"greatest({season_mean} + slope * {centred('time')}, 0) AS forecast_sales",
-        f"{history_months} AS history_months",
+
+def _fit(series: DataFrame) -> DataFrame:
+    """One straight line per subcategory and month of the year.
+
+    With a constant per season, least squares lets each line pass through its season's means, and
+    gives all lines of a subcategory the slope that pools the variation within the seasons.
+    """
+    seasons = series.groupBy("subcategory", F.pmod("time", SEASONS).alias("season")).agg(
+        F.avg("time").alias("mean_time"),
+        F.avg("sales").alias("mean_sales"),
+        F.regr_sxy("sales", "time").alias("covariation"),
+        F.regr_sxx("sales", "time").alias("variation"),
     )
+    subcategory = Window.partitionBy("subcategory")
+    slope = F.sum("covariation").over(subcategory) / F.sum("variation").over(subcategory)
+    return seasons.withColumn("slope", slope)

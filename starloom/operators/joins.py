@@ -7,14 +7,13 @@ shuffled, and the rows of every hot key are spread over several tasks first.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from starloom import jvm
-from starloom.concurrency import run_together
 from starloom.operators.snapshots import measured_snapshot
 from starloom.session import shuffle_partitions
 
@@ -60,12 +59,12 @@ def attach(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
     and a null key matches nothing. For a large lookup, the keys of the rows are sampled first. If
     the rows are expensive to compute, name in ``keys_like`` the table that their keys came from.
     """
-    keys_like = rows if keys_like is None else keys_like
+    hot_keys = cache(partial(_hot_keys, rows if keys_like is None else keys_like))
     for lookup in lookups:
         if lookup.small:
             rows = rows.join(F.broadcast(lookup.table), lookup.key, "left")
         else:
-            rows = _shuffle_join(rows, lookup, keys_like)
+            rows = _shuffle_join(rows, lookup, hot_keys(lookup.key))
     return rows
 
 
@@ -74,7 +73,7 @@ def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
     return Lookup.computed(rows.select(key).distinct().withColumn(flag, F.lit(True)), key)
 
 
-def _shuffle_join(rows: DataFrame, lookup: Lookup, keys_like: DataFrame) -> DataFrame:
+def _shuffle_join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame | None) -> DataFrame:
     """Join on a grid: a key cut into m pieces on one side and n on the other has m * n cells.
 
     Each row picks one piece of its own side and is copied to every piece of the other, so each
@@ -82,9 +81,7 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, keys_like: DataFrame) -> Data
     """
     key = lookup.key
     table = lookup.table.where(F.isnotnull(key)).withColumn("_matched", F.lit(True))
-    hot_in_rows, hot_in_table = run_together(
-        rows.sparkSession, [partial(_hot_keys, side, key) for side in (keys_like, table)]
-    )
+    hot_in_table = _hot_keys(table, key)
     salts = []
     if hot_in_rows is not None:
         salts.append("_row_piece")

@@ -35,6 +35,8 @@ PRICED_LINES = Measure(F.sum, "bigint(price IS NOT NULL)")
 FIRST_ORDER = Measure(F.min, "order_date")
 LAST_ORDER = Measure(F.max, "order_date")
 
+STANDARD_MEASURES = (LINES, SALES, UNITS, PRICES, PRICED_LINES, FIRST_ORDER, LAST_ORDER)
+
 
 def roll_up(rows: DataFrame, by: Iterable[str], measures: Mapping[str, Measure]) -> DataFrame:
     """Combine rows that hold a part of each named measure into one row per group."""

@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.operators.joins import Lookup, attach
+from starloom.operators.snapshots import stored_snapshot
 from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, order_lines
-from starloom.plans.measures import Measure, roll_up
+from starloom.plans.measures import STANDARD_MEASURES, Measure, roll_up
 from starloom.sources import feeds
 from starloom.sources.feeds import Layer
 
+ALL_ROWS = "true"
 DATED = "order_date IS NOT NULL"
 
 LINE_COLUMNS = {
@@ -67,7 +69,7 @@ class Star(ABC):
         """One row per fact row, with the named columns of the fact or of either dimension."""
         return _described(self._lines(), self._row_lookups(columns), columns)
 
-    def totals(self, *by: str, where: str = "true", **measures: Measure) -> DataFrame:
+    def totals(self, *by: str, where: str = ALL_ROWS, **measures: Measure) -> DataFrame:
         """One row per combination of the ``by`` columns in the fact, with the named measures.
 
         ``where`` selects fact rows by their own columns. Prefer this to aggregating :meth:`sales`:
@@ -128,6 +130,35 @@ class PublishedStar(Star):
         ]
 
 
+class SubtotalledStar(PublishedStar):
+    """A published star for a series of questions, which share their passes over the fact.
+
+    The standard measures are summed per customer and per product once. All totals that these
+    subtotals can answer then read one row per key instead of the fact.
+    """
+
+    _KEPT_AS = {measure: f"_subtotal_{n}" for n, measure in enumerate(STANDARD_MEASURES)}
+
+    def __init__(self, customers: DataFrame, products: DataFrame, fact: DataFrame) -> None:
+        super().__init__(customers, products, fact)
+        stars = run_together(self.spark, [partial(self._summed_per, each) for each in DIMENSIONS])
+        self._subtotals = dict(zip(DIMENSIONS, stars))
+
+    def totals(self, *by: str, where: str = ALL_ROWS, **measures: Measure) -> DataFrame:
+        covering = [each for each in DIMENSIONS if len(_dimension_columns(each, by)) == len(by)]
+        if not covering or where != ALL_ROWS or set(measures.values()) - set(self._KEPT_AS):
+            return super().totals(*by, where=where, **measures)
+        parts = {name: Measure(m.combine, self._KEPT_AS[m]) for name, m in measures.items()}
+        return self._subtotals[covering[0]].totals(*by, **parts)
+
+    def _summed_per(self, dimension: Dimension) -> PublishedStar:
+        """A star whose fact has one row of subtotals per key of the dimension."""
+        per_key = super().totals(dimension.key, **{name: m for m, name in self._KEPT_AS.items()})
+        other_keys = {each.key: F.lit(None) for each in DIMENSIONS if each is not dimension}
+        fact = stored_snapshot(per_key).withColumns(other_keys)
+        return PublishedStar(self.customers(), self.products(), fact)
+
+
 class DerivedStar(Star):
     """The star as a view of a silver layer.
 

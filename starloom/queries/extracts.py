@@ -26,12 +26,15 @@ def last_full_year(spark: SparkSession) -> date:
 
 
 def silver_of(spark: SparkSession, folder: str) -> Layer:
+    """The cleansed tables, derived whenever they are read."""
     return cleansed_layer(raw_layer(spark, folder), as_of(spark))
 
 
 def layers_of(spark: SparkSession, folder: str) -> Layers:
+    """The raw and cleansed tables, as the quality checks take them."""
     return Layers(raw_layer(spark, folder), silver_of(spark, folder), as_of(spark))
 
 
 def star_of(spark: SparkSession, folder: str) -> DerivedStar:
+    """The star schema, of which only as much is derived as a request needs."""
     return DerivedStar(spark, silver_of(spark, folder))

@@ -16,8 +16,9 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -74,3 +75,8 @@ def comparisons(request, spark):
 @pytest.mark.parametrize(("name", "folder"), CASES)
 def test_query_matches_its_sql(comparisons, name, folder):
     comparisons[name, folder].result()
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in catalogue] == []

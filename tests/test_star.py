@@ -66,10 +66,15 @@ def shop(spark, *lines):
 
 
 @pytest.fixture(scope="module")
-def stored_star(spark, odd_folder):
+def published(spark, odd_folder):
     warehouse = Warehouse.scratch(spark)
     publish_gold(warehouse, silver_of(spark, odd_folder), AS_OF, STAR_RELATIONS)
-    return published_star(warehouse)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def stored_star(published):
+    return published_star(published)
 
 
 def test_the_crm_has_the_say_on_gender_unless_it_does_not_know(spark):
@@ -263,6 +268,21 @@ def test_a_large_dimension_meets_subtotals_instead_of_lines(stored_star, as_if_l
     assert join and "HashAggregate" in below
 
 
+def test_subtotals_stand_in_for_the_fact_wherever_they_can(published, odd_folder):
+    star = published_star(published, with_subtotals=True)
+    reads_the_fact = {
+        exploration.average_price: False,
+        exploration.items_by_country: False,
+        exploration.top_products: False,
+        analysis.customer_segments: False,
+        analysis.sales_by_year: True,
+        exploration.fewest_order_customers: True,
+    }
+    for analyse, expected in reads_the_fact.items():
+        assert ("fact_sales" in plan_of(analyse(star))) == expected
+        assert_matches_sql(analyse(star), odd_folder, specification(analyse.__name__))
+
+
 def test_distinct_values_and_extremes_need_no_dimension(spark, sample_folder):
     star = star_of(spark, sample_folder)
     assert "Join" not in plan_of(exploration.total_orders(star))
