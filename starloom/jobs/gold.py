@@ -6,13 +6,13 @@ the joins behind the fact run once per load instead of once per question.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.audit import Loaded, Run
+from starloom.jobs.audit import Loaded, Run, Step
 from starloom.operators.checks import labelled_union
 from starloom.plans import reports
 from starloom.plans.gold import CUSTOMER, DIMENSIONS, FACT, FACT_COLUMNS, PRODUCT
@@ -22,9 +22,10 @@ from starloom.sources.warehouse import GOLD, Warehouse
 
 CUSTOMER_REPORT = "report_customers"
 PRODUCT_REPORT = "report_products"
+REPORTS = {CUSTOMER_REPORT: reports.report_customers, PRODUCT_REPORT: reports.report_products}
 
 STAR_RELATIONS = (CUSTOMER.name, PRODUCT.name, FACT)
-RELATIONS = (*STAR_RELATIONS, CUSTOMER_REPORT, PRODUCT_REPORT)
+RELATIONS = (*STAR_RELATIONS, *REPORTS)
 
 
 def publish_gold(
@@ -44,24 +45,20 @@ def publish_gold(
         raise ValueError(f"The gold layer has no {', '.join(sorted(unknown))}.")
     derived = DerivedStar(warehouse.spark, silver)
 
-    def publish(name: str, build: Callable[[], DataFrame]) -> Loaded:
-        table = warehouse.table(GOLD, name)
-        stored = table.replace(build())
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {table.name}")
-        return Loaded(stored)
+    def store(name: str, build: Callable[[], DataFrame]) -> Loaded:
+        return Loaded(warehouse.table(GOLD, name).replace(build()))
 
-    def steps(builders: dict[str, Callable[[], DataFrame]]) -> dict[str, Callable[[], Loaded]]:
-        return {n: partial(publish, n, build) for n, build in builders.items() if n in relations}
+    def steps(builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Step]:
+        return {n: partial(store, n, build) for n, build in builders.items() if n in relations}
 
     with (run or Run(warehouse)).layer(GOLD) as run_steps:
         run_steps(steps({CUSTOMER.name: derived.customers, PRODUCT.name: derived.products}))
         run_steps(steps({FACT: partial(derived.sales, *FACT_COLUMNS)}))
         star = published_star(warehouse) if set(STAR_RELATIONS) <= set(relations) else derived
-        report_builders = {
-            CUSTOMER_REPORT: partial(reports.report_customers, star, as_of),
-            PRODUCT_REPORT: partial(reports.report_products, star, as_of),
-        }
-        run_steps(steps(report_builders))
+        run_steps(steps({name: partial(report, star, as_of) for name, report in REPORTS.items()}))
+    for name in relations:
+        table = warehouse.table(GOLD, name)
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {table.name}")
 
 
 def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str = "") -> None:
@@ -75,8 +72,7 @@ def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str =
         FACT: star.sales(*FACT_COLUMNS),
         CUSTOMER.name: star.customers(),
         PRODUCT.name: star.products(),
-        CUSTOMER_REPORT: reports.report_customers(star, as_of),
-        PRODUCT_REPORT: reports.report_products(star, as_of),
+        **{name: report(star, as_of) for name, report in REPORTS.items()},
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(prefix + name)

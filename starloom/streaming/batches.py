@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.snapshots import observed
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
@@ -78,6 +80,27 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partition(rows, BATCH, batch_id)
 
 
+def mark_first_seen(
+    seen: Table, rows: DataFrame, identity: Sequence[str], time: str, batch_id: int
+) -> DataFrame:
+    """Remember a batch's rows, and add ``first_seen``: whether no earlier batch had their identity.
+
+    The rows must be distinct in the ``identity`` columns, one of which is the non-null timestamp
+    ``time``. A repeat is recognised however late it comes, yet only the files that overlap this
+    batch's span of time are read.
+    """
+    ends = {"start": F.min(time).cast("string"), "end": F.max(time).cast("string")}
+    rows, span = observed(rows, **ends)
+    append_batch(seen, rows, batch_id)
+    start, end = (F.lit(span.get[name]).cast(rows.schema[time].dataType) for name in ends)
+
+    entries = seen.read().withColumn("_identity", F.struct(*identity))
+    earlier = entries.where((F.col(BATCH) < batch_id) & F.col(time).between(start, end))
+    known = earlier.select("_identity").distinct().withColumn("first_seen", F.lit(False))
+    marked = entries.where(F.col(BATCH) == batch_id).join(known, "_identity", "left")
+    return marked.select(*rows.columns, "first_seen").fillna(True, "first_seen")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query copies them."""

@@ -1,15 +1,15 @@
 """Summaries in the live layer that follow the sales feed.
 
-A micro-batch only ever updates the summary rows that it touches; earlier input is never read
-again. Because no row may be dropped for being late, there are no watermarks and state never
-expires, so it is kept on disk.
+Customer segments are a running aggregate in Spark's state store. The other summaries need a join
+or a deduplication, which on a stream would send every row of a hot key to one task. They aggregate
+each micro-batch first instead, and fold the result into the stored rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +18,9 @@ from starloom.operators.joins import Lookup, attach
 from starloom.operators.merging import upsert
 from starloom.plans import quality, silver
 from starloom.plans.gold import order_lines
-from starloom.plans.measures import LINES, SALES, UNITS, roll_up
 from starloom.plans.segments import LOYALTY, LoyaltyRule
 from starloom.plans.star import DATED, Star
+from starloom.sources.feeds import DELIVERED_AT
 from starloom.sources.warehouse import LIVE, Warehouse
 from starloom.streaming import batches
 from starloom.streaming.batches import BATCH, UNTIL_CAUGHT_UP, Trigger
@@ -33,8 +33,6 @@ FEED_QUALITY = "feed_quality"
 PERIOD = "dwh_period"
 """The partition column of a summary, chosen so that a batch rewrites mostly recent partitions."""
 
-MONTHLY_MEASURES = {"line_count": LINES, "total_sales": SALES, "total_quantity": UNITS}
-
 
 def read_summary(warehouse: Warehouse, name: str) -> DataFrame:
     """The current rows of one of the summaries."""
@@ -61,36 +59,37 @@ def track_customer_segments(
         .withColumn("customer_segment", loyalty.label("lifespan", "total_sales"))
         .withColumn(PERIOD, F.year("last_order_date"))
     )
-    return _mirror(warehouse, CUSTOMER_SEGMENTS, standings, ["customer_id"], trigger)
+    table = warehouse.table(LIVE, CUSTOMER_SEGMENTS)
 
+    def write_batch(changed: DataFrame, _: int) -> None:
+        upsert(table, changed, ["customer_id"], PERIOD)
 
-def monitor_feed_quality(
-    warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    return batches.start(warehouse, CUSTOMER_SEGMENTS, standings, write_batch, trigger)
+
+
+def track_monthly_sales(
+    warehouse: Warehouse, raw_lines: DataFrame, star: Star, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Count each delivery day's raw lines, and those with bad dates, bad values or a twin.
+    """Keep the lines, sales and units of every order month and category of the star's products."""
+    categories = Lookup.computed(star.products("product_number", "category"), "product_number")
+    key, measures = ["order_month", "category"], ["line_count", "total_sales", "total_quantity"]
 
-    Every row is counted on arrival, and once more if it has never been seen before. The
-    difference is the number of repeats, however late they come.
-    """
-    arrivals = changes.select(
-        "delivered_at",
-        F.lit(True).alias("arrived"),
-        quality.has_invalid_dates().alias("bad_dates"),
-        quality.has_inconsistent_values().alias("bad_values"),
-    )
-    originals = changes.dropDuplicates().select("delivered_at", F.lit(True).alias("original"))
-    days = (
-        arrivals.unionByName(originals, allowMissingColumns=True)
-        .groupBy(F.to_date("delivered_at").alias("delivery_date"))
-        .agg(
-            F.count("arrived").alias("line_count"),
-            F.count_if("bad_dates").alias("bad_date_lines"),
-            F.count_if("bad_values").alias("inconsistent_lines"),
-            (F.count("arrived") - F.count("original")).alias("repeated_lines"),
-        )
-        .withColumn(PERIOD, F.year("delivery_date"))
+    def contribution(lines: DataFrame, _: int) -> DataFrame:
+        products = _summed(lines, ["order_month", "product_number"], measures)
+        return attach(products, categories, keys_like=lines)
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return _summed(parts, key, measures).withColumn(PERIOD, F.year("order_month"))
+
+    dated = order_lines(silver.sales(raw_lines)).where(DATED)
+    lines = dated.select(
+        month_start("order_date").alias("order_month"),
+        "product_number",
+        F.lit(1).alias("line_count"),
+        F.col("sales_amount").alias("total_sales"),
+        F.col("quantity").alias("total_quantity"),
     )
-    return _mirror(warehouse, FEED_QUALITY, days, ["delivery_date"], trigger)
+    return _accumulate(warehouse, MONTHLY_SALES, lines, key, contribution, combine, trigger)
 
 
 def track_latest_orders(
@@ -99,83 +98,93 @@ def track_latest_orders(
     """Keep one row per order number that describes its latest message.
 
     A message is the rows of one order with one delivery time. They may be split over batches, and
-    an older message may arrive after a newer one. The state has running totals per message and,
-    under a null delivery time, the order's running count of messages. Since all of these only
-    grow, the greater of a stored and an updated value is the right one, even in a repeated batch.
+    an older message may arrive after a newer one.
     """
-    table = warehouse.table(LIVE, LATEST_ORDERS)
-    message = ["order_number", "last_delivered_at"]
-    measures = ["line_count", "unshipped_lines", "order_value"]
+    seen = warehouse.table(LIVE, f"{LATEST_ORDERS}_seen")
+    key, sent_at = ["order_number"], "last_delivered_at"
+    message, measures = [*key, sent_at], ["line_count", "unshipped_lines", "order_value"]
+
+    def contribution(lines: DataFrame, batch_id: int) -> DataFrame:
+        messages = _summed(lines, message, measures)
+        marked = batches.mark_first_seen(seen, messages, message, sent_at, batch_id)
+        return marked.withColumn("message_count", F.col("first_seen").cast("int"))
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return (
+            _summed(parts, message, ["message_count", *measures])
+            .groupBy(*key)
+            .agg(
+                F.sum("message_count").alias("message_count"),
+                F.max(F.struct(sent_at, *measures)).alias("latest"),
+            )
+            .select(*key, "message_count", "latest.*")
+            .withColumn(PERIOD, 100 * F.year(sent_at) + F.month(sent_at))
+        )
+
     lines = silver.sales(changes.where("sls_ord_num IS NOT NULL")).selectExpr(
         "sls_ord_num AS order_number",
-        "delivered_at AS last_delivered_at",
+        f"{DELIVERED_AT} AS {sent_at}",
         "1 AS line_count",
         "int(sls_ship_dt IS NULL) AS unshipped_lines",
         "sls_sales AS order_value",
     )
-    new_messages = lines.dropDuplicates(message).selectExpr("order_number", "1 AS message_count")
-    running = (
-        lines.unionByName(new_messages, allowMissingColumns=True)
-        .groupBy(*message)
-        .agg(*(F.sum(name).alias(name) for name in ["message_count", *measures]))
-    )
+    return _accumulate(warehouse, LATEST_ORDERS, lines, key, contribution, combine, trigger)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("order_number")
-            .agg(
-                F.max("message_count").alias("message_count"),
-                F.max(F.struct("last_delivered_at", *measures)).alias("latest"),
-            )
-            .select("order_number", "message_count", "latest.*")
-            .withColumn(PERIOD, F.date_format("last_delivered_at", "yyyyMM").cast("int"))
-        )
 
-    def write_batch(updates: DataFrame, _: int) -> None:
-        upsert(table, latest(updates), ["order_number"], PERIOD, combine=latest)
+def monitor_feed_quality(
+    warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Count each delivery day's raw lines, and those with bad dates, bad values or a twin."""
+    seen = warehouse.table(LIVE, f"{FEED_QUALITY}_seen")
+    key = ["delivery_date"]
+    counts = {
+        "line_count": F.col("copies"),
+        "bad_date_lines": _copies_if(quality.has_invalid_dates()),
+        "inconsistent_lines": _copies_if(quality.has_inconsistent_values()),
+        "repeated_lines": F.expr("copies - int(first_seen)"),
+    }
 
-    return batches.start(warehouse, LATEST_ORDERS, running, write_batch, trigger)
+    def contribution(rows: DataFrame, batch_id: int) -> DataFrame:
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        marked = batches.mark_first_seen(seen, distinct, rows.columns, DELIVERED_AT, batch_id)
+        return marked.withColumns({"delivery_date": F.to_date(DELIVERED_AT), **counts})
 
+    def combine(parts: DataFrame) -> DataFrame:
+        return _summed(parts, key, list(counts)).withColumn(PERIOD, F.year("delivery_date"))
 
-def track_monthly_sales(
-    warehouse: Warehouse, raw_lines: DataFrame, star: Star, trigger: Trigger = UNTIL_CAUGHT_UP
+    return _accumulate(warehouse, FEED_QUALITY, changes, key, contribution, combine, trigger)
+
+
+def _accumulate(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    contribution: Callable[[DataFrame, int], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    trigger: Trigger,
 ) -> StreamingQuery:
-    """Keep the lines, sales and units of every order month and category of the star's products.
+    """Fold each batch's ``contribution`` into a table, where ``combine`` leaves one row per key.
 
-    Each batch is reduced to one row per month and product before it looks up categories, so a best
-    seller can't overload a task, and is then added to the stored sums. These note the last batch
-    that changed them, which shows whether a repeated batch has been added already.
+    The changed rows note the batch's number. A merge is made wholly or not at all, so finding that
+    number shows that a repeated batch has been counted already.
     """
-    categories = Lookup.computed(star.products("product_number", "category"), "product_number")
-    table, key = warehouse.table(LIVE, MONTHLY_SALES), ["order_month", "category"]
+    table = warehouse.table(LIVE, name)
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        def sums(rows: DataFrame) -> DataFrame:
-            bookkeeping = {BATCH: F.lit(batch_id), PERIOD: F.year("order_month")}
-            return roll_up(rows, key, MONTHLY_MEASURES).withColumns(bookkeeping)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def noted(parts: DataFrame) -> DataFrame:
+            return combine(parts).withColumn(BATCH, F.lit(batch_id))
 
         table.finish_rewrite()
         if not table.exists() or table.read().where(F.col(BATCH) == batch_id).isEmpty():
-            products = roll_up(lines, ["order_month", "product_number"], MONTHLY_MEASURES)
-            matched = attach(products, categories, keys_like=lines)
-            upsert(table, sums(matched), key, PERIOD, combine=sums)
+            upsert(table, noted(contribution(batch, batch_id)), key, PERIOD, combine=noted)
 
-    dated = order_lines(silver.sales(raw_lines)).where(DATED)
-    lines = dated.select(
-        month_start("order_date").alias("order_month"),
-        "product_number",
-        *(F.expr(measure.of_row).alias(name) for name, measure in MONTHLY_MEASURES.items()),
-    )
-    return batches.start(warehouse, MONTHLY_SALES, lines, write_batch, trigger)
+    return batches.start(warehouse, name, rows, write_batch, trigger)
 
 
-def _mirror(
-    warehouse: Warehouse, name: str, aggregate: DataFrame, key: Sequence[str], trigger: Trigger
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by storing the rows that each batch updates."""
-    table = warehouse.table(LIVE, name)
+def _summed(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
 
-    def write_batch(updates: DataFrame, _: int) -> None:
-        upsert(table, updates, key, PERIOD)
 
-    return batches.start(warehouse, name, aggregate, write_batch, trigger)
+def _copies_if(condition: Column) -> Column:
+    return F.when(condition, F.col("copies")).otherwise(0)

@@ -13,10 +13,11 @@ from starloom.plans.gold import FACT
 from starloom.queries.extracts import star_of
 from starloom.queries.specification import specification
 from starloom.sources.feeds import LOCATIONS, SALES
-from starloom.sources.warehouse import BRONZE, GOLD, QUARANTINE
+from starloom.sources.records import from_records
+from starloom.sources.warehouse import BRONZE, GOLD, LIVE, QUARANTINE
 from starloom.streaming import batches, ingest, summaries
-from tests.odd_feeds import odd_rows, write_table
-from tests.support import assert_matches_sql, assert_rows
+from tests.odd_feeds import DELIVERIES, odd_rows, write_table
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": "1"}
 
@@ -95,6 +96,21 @@ def test_quality_monitor(warehouse, odd_folder, replay):
     assert_matches_sql(summary, odd_folder, specification("stream_quality_monitor"))
 
 
+def test_a_repeat_is_recognised_from_the_rows_of_its_own_time(spark, warehouse):
+    seen, identity = warehouse.table(LIVE, "seen"), ["id", "sent_at"]
+    early, late = DELIVERIES[:2]
+
+    def mark(batch_id, *records):
+        rows = from_records(spark, records, "id int, sent_at timestamp_ntz")
+        return batches.mark_first_seen(seen, rows, identity, "sent_at", batch_id)
+
+    assert_rows(mark(0, (None, early), (1, late)), [(None, early, True), (1, late, True)])
+    assert mark(1).isEmpty()
+    marked = mark(2, (None, early), (1, early))
+    assert_rows(marked, [(None, early, False), (1, early, True)])
+    assert "LessThanOrEqual(sent_at,2026-01-01T00:00)" in plan_of(marked)
+
+
 def test_file_ingest(warehouse, tmp_path, run_with_a_stop):
     def land_file(number):
         # The last line is broken on purpose.
