@@ -30,6 +30,7 @@ def number_rows(
     running_totals = running_totals or {}
     ranged = _sorted_ranges(rows, order_by)
     sums = [sum_or_zero(summed).alias(total) for total, summed in running_totals.items()]
+    # One row per partition, however many rows the table has.
     ranges = sorted(
         ranged.groupBy("_range")
         .agg(F.expr("min(_position) AS first_position"), F.expr("count(*) AS size"), *sums)

@@ -63,7 +63,8 @@ def _quantile_scores(
 ) -> dict[str, Column]:
     """Find the exact value at which each score begins, and express the scores by those cuts.
 
-    Only the distinct values of each measure are sorted, never the rows themselves.
+    Only the distinct values of each measure are sorted, never the rows themselves, and only one
+    cut per measure and score is collected.
     """
     values = rows.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"))
     histogram = values.groupBy("measure", "value").count()

@@ -54,6 +54,7 @@ class Dimension:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """All columns, in published order."""
         return (self.key, *self.attributes)
 
     def build(self, silver: Layer) -> DataFrame:

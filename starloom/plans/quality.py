@@ -46,6 +46,7 @@ class Target:
     columns: tuple[str, ...]
 
     def rows(self, layers: Layers) -> DataFrame:
+        """The table under test."""
         return (layers.bronze if self.layer == BRONZE else layers.silver)(self.feed)
 
 

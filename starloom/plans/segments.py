@@ -24,6 +24,7 @@ class Bands:
     missing: str
 
     def label(self, column: str) -> Column:
+        """The label of the range that holds the column's value."""
         value = F.col(column)
         label = F.when(value.isNull(), self.missing)
         for name, greatest in self.up_to.items():
@@ -42,6 +43,7 @@ class LoyaltyRule:
     spend: int = 5000
 
     def label(self, lifespan: str, total_sales: str) -> Column:
+        """A customer's segment, given the columns for lifespan in months and for spending."""
         return F.expr(f"""CASE
             WHEN `{lifespan}` > {self.months} AND `{total_sales}` IS NOT NULL
             THEN if(`{total_sales}` > {self.spend}, 'VIP', 'Regular')

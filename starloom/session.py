@@ -10,21 +10,23 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # An order line compresses to some ten bytes, so even a small split is a task's worth of rows.
-    "spark.sql.files.openCostInBytes": "512k",
     # A refresh compiles several hundred distinct stages, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to whatever the cluster or the caller has chosen.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # An order line compresses to some ten bytes, so even a small split is a task's worth of rows.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,7 +35,10 @@ def build_session(
     builder = SparkSession.builder.appName("starloom")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

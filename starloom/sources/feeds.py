@@ -40,6 +40,7 @@ class Feed:
 
     @property
     def column_names(self) -> list[str]:
+        """The names of the columns, in file order."""
         return [name for name, _ in self.columns]
 
     @property

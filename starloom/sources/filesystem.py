@@ -18,10 +18,12 @@ class FileSystem:
         self._configuration = jvm.hadoop_configuration(spark)
 
     def exists(self, path: str) -> bool:
+        """Whether the path names a file or a folder."""
         system, target = self._resolve(path)
         return system.exists(target)
 
     def is_file(self, path: str) -> bool:
+        """Whether the path names a file."""
         system, target = self._resolve(path)
         return system.exists(target) and system.getFileStatus(target).isFile()
 
@@ -36,6 +38,7 @@ class FileSystem:
         return [status.getPath().getName() for status in system.globStatus(target) or []]
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         system, target = self._resolve(path)
         system.mkdirs(target)
 

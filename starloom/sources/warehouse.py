@@ -54,6 +54,7 @@ class Warehouse:
             return self._namespaces[layer]
 
     def table(self, layer: str, name: str) -> Table:
+        """A handle on one table, whether or not it has been written yet."""
         return Table(
             self.spark, f"{self.namespace(layer)}.{name}", f"{self.location}/{layer}/{name}"
         )
