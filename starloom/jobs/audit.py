@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -35,8 +34,8 @@ KEPT = "kept"
 WHOLE_LAYER = "(all)"
 """The table name of the record that covers a layer's total duration."""
 
-# Two appends to one folder would share, and so spoil, each other's temporary files.
-_APPENDING = threading.Lock()
+ENTRY = "dwh_entry"
+"""The partition column. Every write has its own, so jobs that run at once don't collide."""
 
 
 @dataclass(frozen=True)
@@ -126,8 +125,8 @@ class Run:
             raise
         finally:
             rows = from_records(self.warehouse.spark, map(astuple, records), AUDIT_SCHEMA)
-            with _APPENDING:
-                self.warehouse.table(OPS, AUDIT_TABLE).append(rows.coalesce(1))
+            audit = self.warehouse.table(OPS, AUDIT_TABLE)
+            audit.replace_partition(rows.coalesce(1), ENTRY, time.time_ns())
 
     def _attempt(self, layer: str, name: str, step: Step) -> tuple[StepRecord, Exception | None]:
         close_record = self._open_record(layer, name)
@@ -174,7 +173,7 @@ class Run:
 
 def read_audit(warehouse: Warehouse) -> DataFrame:
     """The records of all runs: one per table and attempt, and one per layer for its total."""
-    return warehouse.table(OPS, AUDIT_TABLE).read()
+    return warehouse.table(OPS, AUDIT_TABLE).read().drop(ENTRY)
 
 
 def _now() -> datetime:

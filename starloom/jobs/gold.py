@@ -18,6 +18,7 @@ from starloom.plans import reports
 from starloom.plans.gold import CUSTOMER, DIMENSIONS, FACT, FACT_COLUMNS, PRODUCT
 from starloom.plans.star import DerivedStar, PublishedStar, SubtotalledStar
 from starloom.sources.feeds import Layer
+from starloom.sources.tables import TableUnavailable
 from starloom.sources.warehouse import GOLD, Warehouse
 
 CUSTOMER_REPORT = "report_customers"
@@ -38,20 +39,20 @@ def publish_gold(
     """Build gold relations from a silver layer and replace those of the warehouse, all by default.
 
     Each becomes the table ``gold.<name>`` and, for this session, a view under its bare name.
-    Surrogate keys are handed out anew by every load, so relations that are to be joined must be
-    published from the same silver layer.
+    Surrogate keys are handed out anew by every load, so the fact and its dimensions only make a
+    star if they are published together.
     """
     if unknown := set(relations) - set(RELATIONS):
         raise ValueError(f"The gold layer has no {', '.join(sorted(unknown))}.")
-    derived = DerivedStar(warehouse.spark, silver)
+    run, derived = run or Run(warehouse), DerivedStar(warehouse.spark, silver)
 
     def store(name: str, build: Callable[[], DataFrame]) -> Loaded:
-        return Loaded(warehouse.table(GOLD, name).replace(build()))
+        return Loaded(warehouse.table(GOLD, name).replace(build(), run_id=run.id))
 
     def steps(builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Step]:
         return {n: partial(store, n, build) for n, build in builders.items() if n in relations}
 
-    with (run or Run(warehouse)).layer(GOLD) as run_steps:
+    with run.layer(GOLD) as run_steps:
         run_steps(steps({CUSTOMER.name: derived.customers, PRODUCT.name: derived.products}))
         run_steps(steps({FACT: partial(derived.sales, *FACT_COLUMNS)}))
         star = published_star(warehouse) if set(STAR_RELATIONS) <= set(relations) else derived
@@ -79,9 +80,16 @@ def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str =
 
 
 def published_star(warehouse: Warehouse, with_subtotals: bool = False) -> PublishedStar:
-    """The star schema as last published. Subtotals pay off from the third breakdown or so."""
-    tables = (warehouse.table(GOLD, name).read() for name in STAR_RELATIONS)
-    return SubtotalledStar(*tables) if with_subtotals else PublishedStar(*tables)
+    """The star schema as last published. Subtotals pay off from the third breakdown or so.
+
+    Raises ``TableUnavailable`` if a publication has replaced only some of the three tables, since
+    their keys would then not mean the same.
+    """
+    tables = [warehouse.table(GOLD, name) for name in STAR_RELATIONS]
+    if len({table.written_by() for table in tables} - {None}) > 1:
+        raise TableUnavailable("The star's tables come from different runs. Publish it again.")
+    star = SubtotalledStar if with_subtotals else PublishedStar
+    return star(*(table.read() for table in tables))
 
 
 def summarise_gold(warehouse: Warehouse) -> DataFrame:

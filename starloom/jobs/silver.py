@@ -2,7 +2,7 @@
 
 A stored row holds the cleansed columns, followed by bookkeeping whose names start with ``dwh_``.
 Every table has the load time. The three CRM tables, which also receive incremental changes, are
-partitioned by year and remember what a later merge needs to know about each row.
+partitioned by date and remember what a later merge needs to know about each row.
 """
 
 from __future__ import annotations
@@ -24,8 +24,13 @@ from starloom.sources import feeds
 from starloom.sources.feeds import FEEDS, Feed, Layer
 from starloom.sources.warehouse import SILVER, Warehouse
 
-YEAR = "dwh_year"
-"""The partition column: the year of the row's main date, or 0 if it has none."""
+PERIOD = "dwh_period"
+"""The partition column: the period of the row's main date, or 0 if it has none."""
+
+# A merge rewrites whole partitions, so months suit a warehouse whose years are too large for that.
+# Rows stored under either length are found by later merges, so the setting may change at any time.
+PERIOD_SETTING = "spark.starloom.partitionPeriod"
+PERIODS = {"year": "year({day})", "month": "100 * year({day}) + month({day})"}
 
 DELIVERY = "dwh_delivery"
 """The name of the delivery of changes that brought the row. Null after a full load."""
@@ -41,12 +46,12 @@ class Layout:
     Attributes:
         schema: The cleansed columns, as Spark DDL.
         lineage: Further columns for merges, as Spark DDL. Null unless the rows bring them along.
-        year_of: The date column whose year partitions the table.
+        dated_by: The date column whose period partitions the table.
     """
 
     schema: str
     lineage: str | None = None
-    year_of: str | None = None
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -55,31 +60,33 @@ class Layout:
 
     @property
     def partition_by(self) -> str | None:
-        return YEAR if self.year_of else None
+        """The partition column, if the table has one."""
+        return PERIOD if self.dated_by else None
 
     def arrange(self, rows: DataFrame, loaded_at: datetime) -> DataFrame:
         """Stamp cleansed rows and bring them into the declared form, or fail if they don't fit."""
         stored = filter(None, [self.schema, f"{LOAD_STAMP} timestamp_ntz", self.lineage])
         arranged = stamp(rows, loaded_at).to(StructType.fromDDL(", ".join(stored)))
-        if self.year_of is None:
+        if self.dated_by is None:
             return arranged
-        return arranged.withColumn(YEAR, F.coalesce(F.year(self.year_of), F.lit(0)))
+        period = PERIODS[rows.sparkSession.conf.get(PERIOD_SETTING, "year")]
+        return arranged.withColumn(PERIOD, F.zeroifnull(F.expr(period.format(day=self.dated_by))))
 
 
 LAYOUTS = {
-    feeds.CUSTOMERS: Layout(feeds.CUSTOMERS.schema, year_of="cst_create_date"),
+    feeds.CUSTOMERS: Layout(feeds.CUSTOMERS.schema, dated_by="cst_create_date"),
     feeds.PRODUCTS: Layout(
         "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost bigint, "
         "prd_line string, prd_start_dt date, prd_end_dt date",
         lineage=f"{silver.SOURCE_KEY} string, {DELIVERY} string",
-        year_of="prd_start_dt",
+        dated_by="prd_start_dt",
     ),
     feeds.SALES: Layout(
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
         "sls_ship_dt date, sls_due_dt date, sls_sales bigint, sls_quantity bigint, "
         "sls_price bigint",
         lineage=f"{DELIVERED_AT} timestamp_ntz, {DELIVERY} string",
-        year_of="sls_order_dt",
+        dated_by="sls_order_dt",
     ),
     feeds.DEMOGRAPHICS: Layout(feeds.DEMOGRAPHICS.schema),
     feeds.LOCATIONS: Layout(feeds.LOCATIONS.schema),

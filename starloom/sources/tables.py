@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from starloom.operators.snapshots import observed
 from starloom.sources.filesystem import FileSystem
 
+# Steps that run side by side often look for the same table, and only one may register it.
+_REGISTERING = threading.RLock()
+
 
 class TableUnavailable(RuntimeError):
     """The table was never written completely, or a change to it is unfinished."""
@@ -32,21 +36,26 @@ class Table:
         # Readers skip names that start with an underscore, and a full replace sweeps them away.
         self._definition = f"{path}/_definition.json"
         self._staging = f"{path}/_rewrite/rows"
+        self._pending = f"{path}/_rewrite/pending.json"
 
     def exists(self) -> bool:
         """Whether the table can be read by name, which it can as soon as its files are found."""
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        definition = self._files.read_marker(self._definition)
-        if definition:
-            self.register(**json.loads(definition))
-        return bool(definition)
+        with _REGISTERING:
+            if self.spark.catalog.tableExists(self.name):
+                return True
+            if definition := self._noted_definition():
+                self.register(definition["schema"], definition["partition_by"])
+            return bool(definition)
+
+    def written_by(self) -> str | None:
+        """The id of the run that last replaced the table, if it gave one."""
+        return self._noted_definition().get("run_id")
 
     def read(self) -> DataFrame:
         """The table's rows. Raises :class:`TableUnavailable` rather than return part of them."""
         if not self.exists():
             raise TableUnavailable(f"{self.name} has not been loaded at {self.path}.")
-        if self._pending_rewrite():
+        if self._files.read_marker(self._pending):
             raise TableUnavailable(f"A merge into {self.name} is unfinished. Run it again.")
         return self.spark.table(self.name)
 
@@ -55,16 +64,25 @@ class Table:
     ) -> None:
         """Make the table's name point at its own folder, or at Parquet files kept elsewhere."""
         partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self._unregister()
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema}) USING parquet {partitioning} "
-            f"LOCATION {sql_string(location or self.path)}"
-        )
-        if partition_by:
-            self._files.make_folder(self.path)
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
+        with _REGISTERING:
+            self._unregister()
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({schema}) USING parquet {partitioning} "
+                f"LOCATION {sql_string(location or self.path)}"
+            )
+            if partition_by:
+                self._files.make_folder(self.path)
+                self.spark.catalog.recoverPartitions(self.name)
+
+    def define(self, schema: str, partition_by: str | None, run_id: str | None = None) -> None:
+        """Make whatever the table's folder holds readable by name, in this session and others."""
+        self.register(schema, partition_by)
+        definition = {"schema": schema, "partition_by": partition_by, "run_id": run_id}
+        self._files.write_marker(self._definition, json.dumps(definition))
+
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, run_id: str | None = None
+    ) -> int:
         """Replace the whole contents and return the number of rows stored.
 
         The name is withdrawn while files are written. After a failure the table is therefore
@@ -73,46 +91,36 @@ class Table:
         counted, observation = observed(rows, stored=F.count("*"))
         self._unregister()
         _overwrite(counted, self.path, partition_by, "static")
-        self._define(rows, partition_by)
+        self.define(_schema_of(rows), partition_by, run_id)
         return observation.get["stored"]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, creating it if need be."""
-        rows.write.parquet(self.path, mode="append")
-        if self.exists():
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self._define(rows, None)
-
     def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
         """Make the rows the whole contents of one partition, creating the table if need be."""
         self._write_folder(rows, column, value)
-        if self.exists():
-            self._announce(column, [value])
-        else:
-            self._define(rows.withColumn(column, F.lit(value)), column)
+        with _REGISTERING:
+            if self.exists():
+                self._announce(column, [value])
+            else:
+                self.define(_schema_of(rows.withColumn(column, F.lit(value))), column)
 
     def rewrite_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
         """Replace the listed partitions by rows that may be derived from the table itself.
 
         The rows are staged in full before the table is touched. A stop before that point changes
-        nothing, and after it :meth:`finish_rewrite` completes the change.
+        nothing, and after it :meth:`finish_rewrite` completes the change. The staged copy is given
+        up at the end.
         """
         _overwrite(rows, self._staging, column, "static")
         rewrite = {"schema": _schema_of(rows), "column": column, "values": list(values)}
-        self._files.write_marker(f"{self._staging}/_STAGED", json.dumps(rewrite))
+        self._files.write_marker(self._pending, json.dumps(rewrite))
         self.finish_rewrite()
+        _overwrite(rows.limit(0), self._staging, column, "static")
 
     def finish_rewrite(self) -> None:
         """Copy staged partitions into place. Does nothing if none are waiting."""
-        if rewrite := self._pending_rewrite():
+        if rewrite := self._files.read_marker(self._pending):
             self._apply(**json.loads(rewrite))
-            self._files.write_marker(f"{self._staging}/_APPLIED")
-
-    def _pending_rewrite(self) -> str | None:
-        if self._files.exists(f"{self._staging}/_APPLIED"):
-            return None
-        return self._files.read_marker(f"{self._staging}/_STAGED")
+            self._files.write_marker(self._pending, "")
 
     def _apply(self, schema: str, column: str, values: list[int]) -> None:
         staged = self.spark.read.schema(schema).parquet(self._staging)
@@ -127,10 +135,8 @@ class Table:
     def _write_folder(self, rows: DataFrame, column: str, value: int) -> None:
         rows.drop(column).write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
 
-    def _define(self, rows: DataFrame, partition_by: str | None) -> None:
-        definition = {"schema": _schema_of(rows), "partition_by": partition_by}
-        self.register(**definition)
-        self._files.write_marker(self._definition, json.dumps(definition))
+    def _noted_definition(self) -> dict[str, str | None]:
+        return json.loads(self._files.read_marker(self._definition) or "{}")
 
     def _announce(self, column: str, values: Collection[int]) -> None:
         """Tell the catalog about written partitions, without listing all the others."""

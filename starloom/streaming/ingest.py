@@ -34,7 +34,7 @@ def ingest_files(
     raw, quarantine = warehouse.table(BRONZE, feed.name), warehouse.table(QUARANTINE, feed.name)
     for table, schema in ((raw, feed.schema), (quarantine, REJECTS_SCHEMA)):
         if not table.exists():
-            table.register(f"{schema}, {batches.BATCH} int", batches.BATCH)
+            table.define(f"{schema}, {batches.BATCH} int", batches.BATCH)
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         with parse_lines(lines, files) as parsed:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from starloom.plans.silver import cleansed_layer
 from starloom.plans.star import DerivedStar
+from starloom.session import scratch_prefix
 from starloom.sources.feeds import Feed, Layer
 from starloom.sources.records import from_records
+from starloom.sources.warehouse import Warehouse
 
 AS_OF = date(2026, 1, 1)
 
@@ -63,6 +65,11 @@ def star_from(spark: SparkSession, records: Mapping[Feed, Iterable[Mapping]]) ->
     return DerivedStar(spark, cleansed_layer(raw_layer_from(spark, records), AS_OF))
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder under names that the catalog doesn't know yet, as in a new session."""
+    return Warehouse(warehouse.spark, warehouse.location, scratch_prefix())
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")

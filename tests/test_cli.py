@@ -5,16 +5,19 @@ from __future__ import annotations
 import pytest
 
 from starloom.cli import main
+from starloom.jobs.audit import read_audit
 from starloom.jobs.insights import INSIGHTS
 from starloom.queries.specification import is_specified, specification
+from starloom.session import scratch_prefix
 from starloom.sources.feeds import LOCATIONS, SALES, parquet_path
-from starloom.sources.warehouse import BRONZE, RESULTS, Warehouse
+from starloom.sources.warehouse import BRONZE, QUALITY, RESULTS, Warehouse
 from starloom.streaming import summaries
-from tests.support import AS_OF, assert_matches_sql, assert_rows, sql_rows
+from tests.support import AS_OF, assert_matches_sql, assert_rows, reopened, sql_rows
 
 
 def run(warehouse, *command):
-    where = ["--warehouse", warehouse.location, "--prefix", warehouse.prefix, f"--as-of={AS_OF}"]
+    """Run a command as a new process would, with none of the tables in its catalog."""
+    where = ["--warehouse", warehouse.location, "--prefix", scratch_prefix(), f"--as-of={AS_OF}"]
     assert main([*map(str, command), *where]) == 0
 
 
@@ -27,6 +30,17 @@ def loaded(spark, odd_folder):
     return warehouse
 
 
+def test_the_checks_run_on_the_stored_layers(loaded, odd_folder):
+    run(loaded, "check")
+    summary = loaded.table(QUALITY, "summary").read()
+    assert_matches_sql(summary, odd_folder, specification("quality_check_suite"))
+
+
+def test_the_audit_holds_the_records_of_all_commands(loaded):
+    layers = {record.layer for record in read_audit(reopened(loaded)).collect()}
+    assert {"bronze", "silver", "gold"} <= layers
+
+
 def test_insights_of_the_stored_layers_equal_those_of_the_extracts(loaded, odd_folder):
     run(loaded, "insights")
     for name in INSIGHTS:

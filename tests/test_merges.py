@@ -6,12 +6,13 @@ from datetime import datetime
 
 from starloom.jobs import merges
 from starloom.jobs.customer_keys import assign_customer_keys, read_customer_keys
-from starloom.jobs.silver import load_silver, stored_silver
+from starloom.jobs.silver import PERIOD, PERIOD_SETTING, load_silver, stored_silver
 from starloom.queries.specification import specification
-from starloom.sources.feeds import CUSTOMERS, PRODUCTS, SALES, raw_layer
+from starloom.sources.feeds import CUSTOMERS, PRODUCTS, SALES, raw_layer, read_changes
 from starloom.sources.records import from_records
+from starloom.sources.warehouse import SILVER
 from tests.odd_feeds import DELIVERIES, odd_rows
-from tests.support import AS_OF, assert_matches_sql, assert_rows
+from tests.support import AS_OF, assert_matches_sql, assert_rows, settings
 
 
 def merge_in_batches(warehouse, folder, feed, merge, first, second):
@@ -48,6 +49,16 @@ def test_orders_even_if_older_messages_are_merged_last(warehouse, odd_folder, as
     assert_matches_sql(merged, odd_folder, specification("sales_order_merge"))
 
 
+def test_the_partition_period_may_change_between_load_and_merge(spark, warehouse, odd_folder):
+    load_silver(warehouse, raw_layer(spark, odd_folder), AS_OF, tables=[SALES])
+    with settings(spark, {PERIOD_SETTING: "month"}):
+        merges.merge_orders(warehouse, read_changes(spark, odd_folder, SALES), "all")
+    periods = {row[PERIOD] for row in warehouse.table(SILVER, SALES.name).read().collect()}
+    assert {0, 2021, 202101} <= periods
+    merged = stored_silver(warehouse)(SALES)
+    assert_matches_sql(merged, odd_folder, specification("sales_order_merge"))
+
+
 def test_lines_without_an_order_number_never_supersede_each_other(warehouse, empty_folder):
     lines = [(None, "P1", 1, 0, 0, 0, 5, 1, 5, sent_at) for sent_at in DELIVERIES]
     merged = merge_in_batches(warehouse, empty_folder, SALES, merges.merge_orders, lines, lines[:1])

@@ -27,6 +27,7 @@ from starloom.sources.feeds import (
     collated,
 )
 from starloom.sources.records import from_records
+from starloom.sources.tables import TableUnavailable
 from starloom.sources.warehouse import Warehouse
 from tests.support import (
     AS_OF,
@@ -230,6 +231,14 @@ def test_results_are_sorted_with_null_lowest(stored_star, analyse, column, desce
     assert values == sorted(values, key=lambda v: (v is not None, v), reverse=descending)
 
 
+def test_a_fact_is_never_joined_to_the_keys_of_another_load(spark, warehouse, empty_folder):
+    silver = silver_of(spark, empty_folder)
+    publish_gold(warehouse, silver, AS_OF, STAR_RELATIONS)
+    publish_gold(warehouse, silver, AS_OF, ["dim_products"])
+    with pytest.raises(TableUnavailable, match="different runs"):
+        published_star(warehouse)
+
+
 def test_the_fact_is_the_same_when_nothing_can_be_broadcast(spark, odd_folder, as_if_large):
     fact = star_of(spark, odd_folder).sales(*FACT_COLUMNS)
     assert_matches_sql(fact, odd_folder, specification("fact_sales"))

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from starloom.concurrency import run_together
 from starloom.operators.merging import upsert
 from starloom.session import CHECKPOINT_SETTING, shared_folder
 from starloom.sources import tables
 from starloom.sources.records import from_records
 from starloom.sources.tables import TableUnavailable
 from starloom.sources.warehouse import SILVER, Warehouse
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, reopened, settings
 
 SCHEMA = "id int, name string, part int"
 INITIAL = [(1, "a", 1), (2, "b", 2), (None, "c", 2), (4, "d", 4)]
@@ -27,11 +28,6 @@ def table(spark, warehouse):
     return stored
 
 
-def reopened(warehouse):
-    """The same folder under names that the catalog doesn't know yet, as in a new session."""
-    return Warehouse(warehouse.spark, warehouse.location, f"again_{warehouse.prefix}")
-
-
 def test_replacing_leaves_no_partition_behind_whatever_the_session_prefers(spark, table):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.replace(from_records(spark, [(9, "z", 9)], SCHEMA), "part")
@@ -46,6 +42,12 @@ def test_a_new_session_finds_the_stored_tables(spark, warehouse, table, rows):
     assert_rows(spark.sql(f"SELECT id, name, part FROM {later.prefix}silver.things"), rows)
 
 
+def test_steps_that_run_side_by_side_can_all_be_the_first_to_find_a_table(spark, warehouse, table):
+    later = reopened(warehouse)
+    counts = run_together(spark, [lambda: later.table(SILVER, "things").read().count()] * 8)
+    assert counts == [len(INITIAL)] * 8
+
+
 def test_a_failed_replace_leaves_no_table_rather_than_an_empty_one(spark, warehouse, table):
     with pytest.raises(PySparkException):
         table.replace(spark.range(1).selectExpr("id", "string(raise_error('broken')) AS name"))
@@ -59,7 +61,9 @@ def test_an_upsert_moves_rows_and_rewrites_only_the_partitions_it_must(spark, ta
     for _ in range(2):
         upsert(table, from_records(spark, CHANGES, SCHEMA), ["id"], "part")
         assert_rows(table.read(), MERGED)
-    assert untouched and untouched <= set(table.read().inputFiles())
+    in_use = set(table.read().inputFiles())
+    assert untouched and untouched <= in_use
+    assert len(in_use) == len(list(Path(table.path.removeprefix("file:")).rglob("*.parquet")))
 
 
 def test_an_upsert_that_stops_with_a_partition_lost_is_completed_by_the_next(
