@@ -1,8 +1,9 @@
 """Repeatable k-means for a few standardised features.
 
-Lloyd's iterations run on all rows, one aggregation each. What makes them few, and their outcome
-independent of the partitioning, is the start: instead of sampling rows, it is chosen on a coarse
-histogram of the points, whose size depends on the number of features and not on the data.
+Spark's own ``KMeans`` draws its start per partition and accepts no other, so its result changes
+with the partitioning. Here the start is chosen on a coarse histogram of the points, whose size
+depends on the number of features and not on the data. Lloyd's iterations then run on all rows, one
+aggregation each, and from so good a start they are few.
 """
 
 from __future__ import annotations

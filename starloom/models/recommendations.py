@@ -75,7 +75,7 @@ def product_families(purchases: DataFrame) -> DataFrame:
     """
     counts = purchases.groupBy("product").agg(F.count("*").alias("purchases"))
     ranked = number_rows(counts, [F.desc("purchases"), "product"], "rank")
-    known = Lookup.computed(ranked, "product")
+    known = Lookup.computed(ranked, "product", unique=True)
     ends = [known.renamed(end, f"{end}_purchases", f"{end}_rank") for end in ("one", "other")]
     similarity = F.expr("links / sqrt(double(one_purchases) * other_purchases)")
     leaders = (
@@ -103,7 +103,7 @@ def _links(purchases: DataFrame) -> DataFrame:
         F.expr("min(struct(xxhash64(visit, product), product)).product AS anchor")
     )
     return (
-        attach(visits, Lookup.computed(anchors, "visit"))
+        attach(visits, Lookup.computed(anchors, "visit", unique=True))
         .where("product != anchor")
         .groupBy(
             F.least("product", "anchor").alias("one"),
@@ -125,7 +125,7 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, total: int, offers:
         (F.min("family_place") + total).alias("first_place"),
         (F.max("family_place") + total).alias("last_place"),
     )
-    catalogue = attach(catalogue, Lookup.computed(families, "family"))
+    catalogue = attach(catalogue, Lookup.computed(families, "family", unique=True))
     places = catalogue.selectExpr(
         f"explode(array(rank, family_place + {total})) AS place",
         "product",
@@ -133,10 +133,11 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, total: int, offers:
         f"purchases / {total} AS overall_share",
     )
     family_lists = catalogue.select("product", "first_place", "last_place")
-    reading = _lists_to_read(attach(purchases, Lookup.computed(family_lists, "product")), offers)
+    listed = attach(purchases, Lookup.computed(family_lists, "product", unique=True))
+    reading = _lists_to_read(listed, offers)
     score = f"interest * family_share + {POPULARITY_WEIGHT}D * overall_share AS score"
     return (
-        attach(_each_place(reading), Lookup.computed(places, "place"))
+        attach(_each_place(reading), Lookup.computed(places, "place", unique=True))
         .where("product IS NOT NULL")
         .selectExpr("customer_id", "product", score)
     )
@@ -156,6 +157,7 @@ def _lists_to_read(purchases: DataFrame, offers: int) -> DataFrame:
             F.expr("sum(least(bought, last_place - first_place + 1)) AS all_bought"),
         ),
         "customer_id",
+        unique=True,
     )
     own_families = attach(per_family, per_customer).selectExpr(
         "customer_id",

@@ -43,7 +43,7 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 def _lowest_neighbours(links: DataFrame, key: str) -> Lookup:
     lowest = links.groupBy("high").agg(F.min("low"))
-    return Lookup.computed(lowest.toDF(key, "lowest"), key)
+    return Lookup.computed(lowest.toDF(key, "lowest"), key, unique=True)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
 def keep_latest_group(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Keep all the rows of each non-null key that tie for its greatest ``order_by`` values."""
     rank = F.struct(*order_by)
-    latest = Lookup.computed(rows.groupBy(key).agg(F.max(rank).alias("_latest")), key)
-    return attach(rows, latest).where(rank == F.col("_latest")).select(*rows.columns)
+    latest = rows.groupBy(key).agg(F.max(rank).alias("_latest"))
+    compared = attach(rows, Lookup.computed(latest, key, unique=True))
+    return compared.where(rank == F.col("_latest")).select(*rows.columns)
 
 
 def derive_validity_end(

@@ -6,7 +6,7 @@ shuffled, and the rows of every hot key are spread over several tasks first.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,32 +28,40 @@ FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """The right side of a left join, with the verdict on whether it may be broadcast."""
+    """The right side of a left join.
+
+    Attributes:
+        table: Its rows.
+        key: The join column, which has the same name on the left side.
+        small: Whether its size is known to allow a broadcast.
+        unique: Whether no key occurs twice, in which case none can be hot.
+    """
 
     table: DataFrame
     key: str
     small: bool
+    unique: bool = False
 
     @classmethod
-    def stored(cls, table: DataFrame, key: str) -> Lookup:
+    def stored(cls, table: DataFrame, key: str, unique: bool = False) -> Lookup:
         """Wrap a projection of stored files, whose size Spark knows without reading them."""
         limit = jvm.broadcast_threshold(table.sparkSession)
-        return cls(table, key, jvm.estimated_bytes(table) <= limit)
+        return cls(table, key, jvm.estimated_bytes(table) <= limit, unique)
 
     @classmethod
-    def computed(cls, table: DataFrame, key: str) -> Lookup:
+    def computed(cls, table: DataFrame, key: str, unique: bool = False) -> Lookup:
         """Wrap the result of joins or aggregates: compute it once and measure it on the way."""
         table, measured = measured_snapshot(table, size=F.sum(_row_bytes(table)))
-        return cls(table, key, (measured["size"] or 0) <= _memory_limit(table.sparkSession))
+        return cls(table, key, (measured["size"] or 0) <= _memory_limit(table.sparkSession), unique)
 
     def renamed(self, key: str, *others: str) -> Lookup:
         """The same lookup under new names, first for its key and then for its other columns."""
         rest = [name for name in self.table.columns if name != self.key]
-        return Lookup(self.table.select(self.key, *rest).toDF(key, *others), key, self.small)
+        return replace(self, table=self.table.select(self.key, *rest).toDF(key, *others), key=key)
 
 
 def attach(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
-    """Left-join each lookup to the rows, on the column that both name ``lookup.key``.
+    """Left-join each lookup to the rows.
 
     The result is that of plain left joins: unmatched rows stay, repeated matches multiply a row,
     and a null key matches nothing. For a large lookup, the keys of the rows are sampled first. If
@@ -61,16 +69,25 @@ def attach(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
     """
     hot_keys = cache(partial(_hot_keys, rows if keys_like is None else keys_like))
     for lookup in lookups:
-        if lookup.small:
-            rows = rows.join(F.broadcast(lookup.table), lookup.key, "left")
-        else:
-            rows = _shuffle_join(rows, lookup, hot_keys(lookup.key))
+        rows = _join(rows, lookup, None if lookup.small else hot_keys(lookup.key))
     return rows
 
 
+def attach_to_subtotals(subtotals: DataFrame, lookup: Lookup) -> DataFrame:
+    """Like :func:`attach`, for rows that an aggregate has left with too few per key to be hot."""
+    return _join(subtotals, lookup, None)
+
+
 def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
     """A lookup that sets ``flag`` to true for the keys of these rows, and multiplies nothing."""
-    return Lookup.computed(rows.select(key).distinct().withColumn(flag, F.lit(True)), key)
+    flagged = rows.select(key).distinct().withColumn(flag, F.lit(True))
+    return Lookup.computed(flagged, key, unique=True)
+
+
+def _join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame | None) -> DataFrame:
+    if lookup.small:
+        return rows.join(F.broadcast(lookup.table), lookup.key, "left")
+    return _shuffle_join(rows, lookup, hot_in_rows)
 
 
 def _shuffle_join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame | None) -> DataFrame:
@@ -81,7 +98,7 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame | None
     """
     key = lookup.key
     table = lookup.table.where(F.isnotnull(key)).withColumn("_matched", F.lit(True))
-    hot_in_table = _hot_keys(table, key)
+    hot_in_table = None if lookup.unique else _hot_keys(table, key)
     salts = []
     if hot_in_rows is not None:
         salts.append("_row_piece")

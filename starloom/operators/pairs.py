@@ -38,8 +38,8 @@ def frequent_pairs(
     large, common = run_together(
         rows.sparkSession,
         [
-            lambda: Lookup.computed(sizes.where(F.col("size") > chunk_size), "basket"),
-            lambda: Lookup.computed(supports.where(F.col("support") >= min_baskets), "item"),
+            lambda: _keyed(sizes.where(F.col("size") > chunk_size)),
+            lambda: _keyed(supports.where(F.col("support") >= min_baskets)),
         ],
     )
     eligible = attach(members, common).where("support IS NOT NULL").select("basket", "item")
@@ -64,6 +64,11 @@ def _count_pairs(members: DataFrame, large: Lookup, min_baskets: int, chunk_size
     return _total(candidates.unionByName(_probe(candidates, aside, in_large)))
 
 
+def _keyed(aggregate: DataFrame) -> Lookup:
+    """A lookup of an aggregate that is grouped by its first column."""
+    return Lookup.computed(aggregate, aggregate.columns[0], unique=True)
+
+
 def _total(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
@@ -92,7 +97,7 @@ def _tiled_pairs(members: DataFrame, chunk_size: int) -> DataFrame:
     """Cut each basket into chunks, and give every pair of chunks to a task of its own."""
     widths = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_size).alias("width"))
     chunks = (
-        attach(members, Lookup.computed(widths, "basket"))
+        attach(members, _keyed(widths))
         .groupBy("basket", "width", F.expr("pmod(xxhash64(item), width) AS chunk"))
         .agg(F.collect_list("item").alias("items"))
     )
@@ -115,11 +120,8 @@ def _tiled_pairs(members: DataFrame, chunk_size: int) -> DataFrame:
 
 def _probe(candidates: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:
     """One row per candidate pair and basket that holds both items but was set aside by either."""
-    per_item = aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
-    lists = [
-        Lookup.computed(per_item.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}")
-        for side in "ab"
-    ]
+    per_item = _keyed(aside.groupBy("item").agg(F.collect_list("basket").alias("aside")))
+    lists = [per_item.renamed(f"item_{side}", f"aside_{side}") for side in "ab"]
     probes = attach(candidates, *lists).selectExpr(
         "item_a", "item_b", "explode(array_union(aside_a, aside_b)) AS basket"
     )

@@ -131,7 +131,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         .where("first_holder < last_holder")
         .drop("last_holder")
     )
-    links = attach(numbered, Lookup.computed(shared_numbers, "cst_key"))
+    links = attach(numbered, Lookup.computed(shared_numbers, "cst_key", unique=True))
     linked = connected_components(links.select("cst_id", "first_holder")).toDF("cst_id", "group_id")
 
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -141,6 +141,6 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         .join(linked, "cst_id", "left")
         .selectExpr("cst_id", "coalesce(group_id, cst_id) AS group_id")
     )
-    return attach(members, Lookup.computed(sizes, "group_id")).selectExpr(
+    return attach(members, Lookup.computed(sizes, "group_id", unique=True)).selectExpr(
         "cst_id", "group_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.operators.joins import Lookup, attach
+from starloom.operators.joins import Lookup, attach, attach_to_subtotals
 from starloom.operators.snapshots import stored_snapshot
 from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, order_lines
 from starloom.plans.measures import STANDARD_MEASURES, Measure, roll_up
@@ -37,7 +37,9 @@ from starloom.sources.feeds import Layer
 ALL_ROWS = "true"
 DATED = "order_date IS NOT NULL"
 
-LINE_COLUMNS = {
+# However many lines a key has, the calendar bounds its number of subtotals by these columns.
+CALENDAR_COLUMNS = {
+    "order_date": "order_date",
     "order_year": "year(order_date)",
     "order_month": "trunc(order_date, 'month')",
     "days_to_ship": "if(shipping_date >= order_date, datediff(shipping_date, order_date), NULL)",
@@ -73,8 +75,8 @@ class Star(ABC):
         """One row per combination of the ``by`` columns in the fact, with the named measures.
 
         ``where`` selects fact rows by their own columns. Prefer this to aggregating :meth:`sales`:
-        a dimension that isn't named is not joined, and one that is too large to broadcast meets
-        subtotals per key instead of single lines.
+        the rows of a dimension that isn't named are not joined, and one that is too large to
+        broadcast meets subtotals per key and period where it can, instead of single lines.
         """
         lookups = self._total_lookups(by, any(m.is_additive for m in measures.values()))
         lines = self._lines().where(where)
@@ -82,13 +84,11 @@ class Star(ABC):
         rows = lines.selectExpr(*_line_columns(by, lookups), *parts)
         for lookup in sorted(lookups, key=lambda lookup: not lookup.small):
             grain = [name for name in rows.columns if name not in measures]
-            # Few lines share both their customer and their product, so such subtotals don't pay.
-            others = {c for other in lookups if other is not lookup for c in other.table.columns}
-            if not lookup.small and others.isdisjoint(grain):
-                rows = roll_up(rows, grain, measures)
-            rows = _weighted(attach(rows, lookup, keys_like=lines), measures)
-            if lookup.key not in by:
-                rows = rows.drop(lookup.key)
+            if not lookup.small and set(grain) <= {lookup.key, *CALENDAR_COLUMNS}:
+                rows = attach_to_subtotals(roll_up(rows, grain, measures), lookup)
+            else:
+                rows = attach(rows, lookup, keys_like=lines)
+            rows = _weighted(rows if lookup.key in by else rows.drop(lookup.key), measures)
         return roll_up(rows, by, measures)
 
     @abstractmethod
@@ -124,7 +124,7 @@ class PublishedStar(Star):
 
     def _row_lookups(self, columns: Sequence[str]) -> list[Lookup]:
         return [
-            Lookup.stored(self.dimension(each, each.key, *attributes), each.key)
+            Lookup.stored(self.dimension(each, each.key, *attributes), each.key, unique=True)
             for each in DIMENSIONS
             if (attributes := [name for name in columns if name in each.attributes])
         ]
@@ -210,8 +210,8 @@ class DerivedStar(Star):
         return lookup
 
     def _repeats(self, dimension: Dimension) -> Lookup:
-        link = _link(dimension)
-        return Lookup.computed(repeated_keys(self, dimension).toDF(link, COPIES[dimension]), link)
+        repeats = repeated_keys(self, dimension).toDF(_link(dimension), COPIES[dimension])
+        return Lookup.computed(repeats, _link(dimension), unique=True)
 
 
 def repeated_keys(star: Star, dimension: Dimension) -> DataFrame:
@@ -244,7 +244,7 @@ def _line_columns(columns: Sequence[str], lookups: Sequence[Lookup]) -> list[str
     """The SQL for the join columns, and for the requested columns that no lookup supplies."""
     supplied = {name for lookup in lookups for name in lookup.table.columns}
     own = [*(lookup.key for lookup in lookups), *(name for name in columns if name not in supplied)]
-    return [f"{LINE_COLUMNS.get(name, name)} AS {name}" for name in dict.fromkeys(own)]
+    return [f"{CALENDAR_COLUMNS.get(name, name)} AS {name}" for name in dict.fromkeys(own)]
 
 
 def _described(lines: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]) -> DataFrame:

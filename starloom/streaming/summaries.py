@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import month_start, months_apart
-from starloom.operators.joins import Lookup, attach
+from starloom.operators.joins import Lookup, attach_to_subtotals
 from starloom.operators.merging import upsert
 from starloom.plans import quality, silver
 from starloom.plans.gold import order_lines
@@ -76,7 +76,7 @@ def track_monthly_sales(
 
     def contribution(lines: DataFrame, _: int) -> DataFrame:
         products = _summed(lines, ["order_month", "product_number"], measures)
-        return attach(products, categories, keys_like=lines)
+        return attach_to_subtotals(products, categories)
 
     def combine(parts: DataFrame) -> DataFrame:
         return _summed(parts, key, measures).withColumn(PERIOD, F.year("order_month"))

@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.jobs.gold import STAR_RELATIONS, publish_gold, published_star
 from starloom.operators.joins import SAMPLE_SETTING
+from starloom.plans.star import PublishedStar
+from starloom.queries.extracts import silver_of
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
 from tests.odd_feeds import write_feeds
-from tests.support import settings
+from tests.support import AS_OF, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +54,19 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(write_feeds(tmp_path_factory.mktemp("empty"), empty=True))
 
 
+@pytest.fixture(scope="session")
+def published(spark: SparkSession, odd_folder: str) -> Warehouse:
+    """A warehouse that holds the star of the odd feeds."""
+    warehouse = Warehouse.scratch(spark)
+    publish_gold(warehouse, silver_of(spark, odd_folder), AS_OF, STAR_RELATIONS)
+    return warehouse
+
+
+@pytest.fixture(scope="session")
+def stored_star(published: Warehouse) -> PublishedStar:
+    return published_star(published)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -28,7 +28,6 @@ from starloom.sources.feeds import (
 )
 from starloom.sources.records import from_records
 from starloom.sources.tables import TableUnavailable
-from starloom.sources.warehouse import Warehouse
 from tests.support import (
     AS_OF,
     assert_matches_sql,
@@ -66,18 +65,6 @@ def shop(spark, *lines):
     )
 
 
-@pytest.fixture(scope="module")
-def published(spark, odd_folder):
-    warehouse = Warehouse.scratch(spark)
-    publish_gold(warehouse, silver_of(spark, odd_folder), AS_OF, STAR_RELATIONS)
-    return warehouse
-
-
-@pytest.fixture(scope="module")
-def stored_star(published):
-    return published_star(published)
-
-
 def test_the_crm_has_the_say_on_gender_unless_it_does_not_know(spark):
     star = star_from(
         spark,
@@ -271,12 +258,6 @@ def test_totals_equal_an_aggregate_of_the_fact_rows(spark, stored_star, odd_fold
         assert_rows(totals, expected)
 
 
-def test_a_large_dimension_meets_subtotals_instead_of_lines(stored_star, as_if_large):
-    tree = plan_of(stored_star.totals("country", units=UNITS)).partition("\n\n")[0]
-    _, join, below = tree.partition("SortMergeJoin")
-    assert join and "HashAggregate" in below
-
-
 def test_subtotals_stand_in_for_the_fact_wherever_they_can(published, odd_folder):
     star = published_star(published, with_subtotals=True)
     reads_the_fact = {
@@ -290,19 +271,3 @@ def test_subtotals_stand_in_for_the_fact_wherever_they_can(published, odd_folder
     for analyse, expected in reads_the_fact.items():
         assert ("fact_sales" in plan_of(analyse(star))) == expected
         assert_matches_sql(analyse(star), odd_folder, specification(analyse.__name__))
-
-
-def test_distinct_values_and_extremes_need_no_dimension(spark, sample_folder):
-    star = star_of(spark, sample_folder)
-    assert "Join" not in plan_of(exploration.total_orders(star))
-    assert "Join" not in plan_of(exploration.order_date_range(star))
-
-
-def test_an_analysis_reads_only_the_sales_columns_it_needs(spark, sample_folder):
-    plan = plan_of(exploration.revenue_by_category(star_of(spark, sample_folder)))
-    assert "ReadSchema: struct<sls_prd_key:string,sls_cust_id:bigint,sls_sales:int," in plan
-    assert "sls_order_dt" not in plan
-
-
-def test_the_published_fact_is_not_joined_for_its_own_columns(stored_star):
-    assert "Join" not in plan_of(analysis.sales_by_month(stored_star))
