@@ -18,19 +18,22 @@ from starloom.models.forecast import subcategory_sales_forecast
 from starloom.models.recommendations import product_recommendations
 from starloom.models.repurchase import repurchase_prediction
 from starloom.plans import customer_insights, product_insights, reconciliation, sales_insights
+from starloom.plans.quality import Layers
 from starloom.plans.star import Star
-from starloom.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Layer
+from starloom.sources.feeds import CUSTOMERS, PRODUCTS, SALES
 from starloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class Load:
-    """The three layers of a warehouse, and the day that counts as today."""
+class Load(Layers):
+    """All three layers of a warehouse, and the day that counts as today."""
 
-    bronze: Layer
-    silver: Layer
     star: Star
-    as_of: date
+
+
+def _repurchase_odds(load: Load) -> DataFrame:
+    """The prediction for the coming year, whose outcome isn't known yet."""
+    return repurchase_prediction(load.star, load.as_of).drop("bought_again")
 
 
 INSIGHTS: dict[str, Callable[[Load], DataFrame]] = {
@@ -60,7 +63,7 @@ INSIGHTS: dict[str, Callable[[Load], DataFrame]] = {
         load.silver(SALES), load.star
     ),
     "customer_clusters": lambda load: customer_clusters(load.star, load.as_of),
-    "repurchase_prediction": lambda load: repurchase_prediction(load.star, load.as_of),
+    "repurchase_prediction": _repurchase_odds,
     "product_recommendations": lambda load: product_recommendations(load.silver(SALES), load.as_of),
     "subcategory_sales_forecast": lambda load: subcategory_sales_forecast(load.star, load.as_of),
 }
@@ -74,5 +77,5 @@ def run_insights(warehouse: Warehouse, as_of: date, names: Collection[str] = INS
     if unknown := set(names) - set(INSIGHTS):
         raise ValueError(f"There is no insight called {', '.join(sorted(unknown))}.")
     bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
-    load = Load(bronze, silver, published_star(warehouse), as_of)
+    load = Load(bronze, silver, as_of, published_star(warehouse))
     return store_results(warehouse, {name: partial(INSIGHTS[name], load) for name in names})

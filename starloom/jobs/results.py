@@ -12,8 +12,7 @@ from starloom.jobs.audit import Loaded, Run
 from starloom.jobs.gold import published_star
 from starloom.jobs.inventory import table_inventory
 from starloom.operators.checks import labelled_union
-from starloom.plans import analysis, exploration, sales_insights
-from starloom.plans.star import Star
+from starloom.plans import analysis, exploration
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import RESULTS, Warehouse
 
@@ -49,9 +48,6 @@ ANALYSES = {
     analysis.customer_segments: "total_customers",
 }
 
-CUBE_TABLE = "sales_cube"
-SKETCH_TABLE = "monthly_sketches"
-
 
 def store_results(
     warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]
@@ -67,6 +63,12 @@ def store_results(
     return from_records(warehouse.spark, counts, "result_name string, row_count bigint")
 
 
+def store_result(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Replace ``results.<name>`` by one result, and return the stored table."""
+    store_results(warehouse, {name: build})
+    return warehouse.table(RESULTS, name).read()
+
+
 def run_exploration(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Store all exploration results of the published star, and return the row count of each."""
     star = published_star(warehouse, with_subtotals=True)
@@ -92,15 +94,3 @@ def run_analysis(warehouse: Warehouse) -> DataFrame:
         for analyse, column in ANALYSES.items()
     }
     return labelled_union(controls, "result_name")
-
-
-def store_sales_cube(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Replace the stored dashboard cube and return it."""
-    store_results(warehouse, {CUBE_TABLE: partial(sales_insights.sales_cube, star)})
-    return warehouse.table(RESULTS, CUBE_TABLE).read()
-
-
-def store_monthly_sketches(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Replace the stored sketches of each month's customers and orders, and return them."""
-    store_results(warehouse, {SKETCH_TABLE: partial(sales_insights.monthly_sketches, sales)})
-    return warehouse.table(RESULTS, SKETCH_TABLE).read()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.operators.components import connected_components
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
-from starloom.operators.snapshots import measured_snapshot, stored_snapshot
+from starloom.operators.snapshots import measured_snapshot, snapshot, stored_snapshot
 
 # Two products are related if they are linked this often, and with at least this cosine similarity.
 MIN_LINKS = 2
@@ -75,15 +75,16 @@ def product_families(purchases: DataFrame) -> DataFrame:
     """
     counts = purchases.groupBy("product").agg(F.count("*").alias("purchases"))
     ranked = number_rows(counts, [F.desc("purchases"), "product"], "rank")
-    known = Lookup.computed(ranked, "product", unique=True)
-    ends = [known.renamed(end, f"{end}_purchases", f"{end}_rank") for end in ("one", "other")]
-    similarity = F.expr("links / sqrt(double(one_purchases) * other_purchases)")
+    ranks = Lookup.computed(ranked.select("product", "rank"), "product", unique=True)
+    sold = Lookup.computed(ranked.select("rank", "purchases"), "rank", unique=True)
+    ends = [sold.renamed(end, f"{end}_purchases") for end in ("leader", "follower")]
+    similarity = F.expr("links / sqrt(double(leader_purchases) * follower_purchases)")
     leaders = (
-        attach(_links(purchases), *ends)
+        attach(_links(attach(purchases, ranks)), *ends)
         .withColumn("similarity", similarity)
         .where(F.col("similarity") > MIN_SIMILARITY)
-        .groupBy(F.greatest("one_rank", "other_rank"))
-        .agg(F.expr("max(struct(similarity, least(one_rank, other_rank) AS leader)).leader"))
+        .groupBy("follower")
+        .agg(F.expr("max(struct(similarity, leader)).leader"))
     )
     followers = connected_components(leaders).toDF("rank", "family")
     placed = ranked.join(followers, "rank", "left").withColumn(
@@ -93,22 +94,19 @@ def product_families(purchases: DataFrame) -> DataFrame:
 
 
 def _links(purchases: DataFrame) -> DataFrame:
-    """Link the products of each visit to one of them, picked by hash, and count the links.
+    """Link the ranked products of each visit to one of them, picked by hash, and count the links.
 
     That is one link per purchase, where all pairs would be quadratic in the size of a visit. It
     also gives less weight to each pair of a large visit, which says less about any two products.
+    Of the two ranks that a link joins, the ``leader`` is that of the more popular product.
     """
-    visits = purchases.selectExpr("struct(customer_id, day) AS visit", "product")
-    anchors = visits.groupBy("visit").agg(
-        F.expr("min(struct(xxhash64(visit, product), product)).product AS anchor")
-    )
-    return (
+    visits = purchases.selectExpr("xxhash64(customer_id, day) AS visit", "rank")
+    anchors = visits.groupBy("visit").agg(F.expr("min_by(rank, xxhash64(visit, rank)) AS anchor"))
+    return snapshot(
         attach(visits, Lookup.computed(anchors, "visit", unique=True))
-        .where("product != anchor")
-        .groupBy(
-            F.least("product", "anchor").alias("one"),
-            F.greatest("product", "anchor").alias("other"),
-        )
+        .where("rank != anchor")
+        .selectExpr("least(rank, anchor) AS leader", "greatest(rank, anchor) AS follower")
+        .groupBy("leader", "follower")
         .agg(F.count("*").alias("links"))
         .where(F.col("links") >= MIN_LINKS)
     )

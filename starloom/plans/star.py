@@ -200,6 +200,7 @@ class DerivedStar(Star):
         return run_together(self.spark, [*repeats, *(partial(self._match, d, by) for d in named)])
 
     def _match(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
+        """The requested columns by natural key. Computing them once also fixes any row's ref."""
         natural_key, link = dimension.natural_key, _link(dimension)
         stored = dict.fromkeys([natural_key, *(c for c in columns if c in dimension.columns)])
         rows = self.dimension(dimension, *stored).selectExpr(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.results import store_monthly_sketches, store_sales_cube
+from starloom.jobs.results import store_result
 from starloom.plans import customer_insights, product_insights, sales_insights
 from starloom.queries.extracts import silver_of, star_of
 from starloom.sources.feeds import CUSTOMERS, PRODUCTS, SALES, read_feed
@@ -55,7 +57,8 @@ def frequent_subcategory_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return sales by year, country and category with every subtotal."""
-    return store_sales_cube(Warehouse.scratch(spark), star_of(spark, folder))
+    build = partial(sales_insights.sales_cube, star_of(spark, folder))
+    return store_result(Warehouse.scratch(spark), "sales_cube", build)
 
 
 def rolling_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,5 +78,6 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per month, and from these estimate customers and orders for every period."""
-    sketches = store_monthly_sketches(Warehouse.scratch(spark), silver_of(spark, folder)(SALES))
+    build = partial(sales_insights.monthly_sketches, silver_of(spark, folder)(SALES))
+    sketches = store_result(Warehouse.scratch(spark), "monthly_sketches", build)
     return sales_insights.distinct_by_period(sketches)

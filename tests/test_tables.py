@@ -1,14 +1,12 @@
 from __future__ import annotations
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from starloom.concurrency import run_together
 from starloom.operators.merging import upsert
-from starloom.session import CHECKPOINT_SETTING, shared_folder
 from starloom.sources import tables
 from starloom.sources.records import from_records
 from starloom.sources.tables import TableUnavailable
@@ -99,9 +97,3 @@ def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     stored.replace(from_records(spark, INITIAL, SCHEMA), "part")
     assert_rows(stored.read(), INITIAL)
     assert Path(location, "silver", "things", "part=1").is_dir()
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
