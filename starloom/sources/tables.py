@@ -86,7 +86,7 @@ class Table:
         """Replace the whole contents and return the number of rows stored.
 
         The name is withdrawn while files are written. After a failure the table is therefore
-        missing, rather than looking empty or half full.
+        untouched or missing, and never looks empty or half full.
         """
         counted, observation = observed(rows, stored=F.count("*"))
         self._unregister()
