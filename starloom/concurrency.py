@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,9 +18,10 @@ MAX_CONCURRENT_JOBS = 8
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions concurrently and return their results in order.
 
-    Each action inherits the caller's job group and scheduler pool. All of them run to their end
-    before the first error, if any, is raised.
+    Each action inherits the caller's job group, scheduler pool and context variables. All of them
+    run to their end before the first error, if any, is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

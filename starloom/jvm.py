@@ -16,6 +16,13 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def release_checkpoint(pinned: DataFrame) -> None:
+    """Have Spark's cleaner remove the files behind the result of ``checkpoint()`` right away."""
+    cleaner = pinned.sparkSession.sparkContext._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(pinned._jdf.queryExecution().logical().rdd().id())
+
+
 def hadoop_configuration(spark: SparkSession) -> JavaObject:
     """The settings, credentials included, with which the session reaches its storage."""
     return spark._jsparkSession.sessionState().newHadoopConf()

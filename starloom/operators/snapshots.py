@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starloom import jvm
 from starloom.session import scratch_path, shared_folder
+from starloom.sources.filesystem import FileSystem
+
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("snapshot_scope", default=None)
+
+
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Release every snapshot taken in the block when it ends. Store the results before that."""
+    with ExitStack() as cleanup:
+        folder = cleanup.enter_context(FileSystem(spark).temporary_folder(shared_folder(spark)))
+        cleanup.callback(_scope.reset, _scope.set(_Scope(folder, cleanup)))
+        yield
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the rows that a computation ends with, and release the snapshots it took on the way."""
+    path = _snapshot_path(spark)
+    with temporary_snapshots(spark):
+        return _stored_at(compute(), path)
 
 
 def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -20,7 +49,10 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
 def snapshot(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, fixing their values and their partitions."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if scope := _scope.get():
+        scope.cleanup.callback(jvm.release_checkpoint, pinned)
+    return pinned
 
 
 def stored_snapshot(rows: DataFrame) -> DataFrame:
@@ -31,10 +63,7 @@ def stored_snapshot(rows: DataFrame) -> DataFrame:
     size estimate of the plan behind it, which compounds with every join of every iteration,
     whereas files start from their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "snapshot")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, _snapshot_path(rows.sparkSession))
 
 
 def measured_snapshot(
@@ -43,3 +72,13 @@ def measured_snapshot(
     """Take a snapshot of the rows and compute the named aggregates over them in the same pass."""
     rows, observation = observed(rows, **measures)
     return keep(rows), observation.get
+
+
+def _snapshot_path(spark: SparkSession) -> str:
+    scope = _scope.get()
+    return f"{scope.folder}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "snapshot")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

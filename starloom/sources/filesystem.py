@@ -5,6 +5,10 @@ They go through the session's Hadoop configuration, so every path that Spark acc
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from starloom import jvm
@@ -42,12 +46,27 @@ class FileSystem:
         system, target = self._resolve(path)
         system.mkdirs(target)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder under a new name, and remove it with its contents after the block."""
+        path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, target = self._resolve(path)
+        system.mkdirs(target)
+        try:
+            yield path
+        finally:
+            system.delete(target, True)
+
     def write_marker(self, path: str, text: str = "") -> None:
         """Create or replace a small text file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
         system, target = self._resolve(path)
         stream = system.create(target, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
