@@ -19,7 +19,7 @@ HISTOGRAM_REACH = 4.0
 HISTOGRAM_CELLS = 40_000
 
 SEEDING_ATTEMPTS = 20
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 1_000
 
 # Iterations stop once no more than this share of the rows would change cluster.
 TOLERATED_MOVES = 0.005
@@ -33,6 +33,7 @@ def nearest_cluster(points: DataFrame, features: Sequence[str], clusters: int) -
     """Fit the centres and return the expression that gives each row its cluster, from 0.
 
     All clusters are used if there are that many distinct points. ``points`` is read repeatedly.
+    Centres that fail to settle raise an error instead of being returned.
     """
     centres = _seed(points, features, clusters)
     if not len(centres):
@@ -51,7 +52,7 @@ def nearest_cluster(points: DataFrame, features: Sequence[str], clusters: int) -
             return earlier
         earlier = assignment if len(groups) == len(centres) else None
         centres = np.array([group.mean for group in groups])
-    return assignment
+    raise RuntimeError(f"The clusters have not settled after {MAX_ITERATIONS} iterations.")
 
 
 def _mean(features: Sequence[str]) -> Column:

@@ -135,6 +135,11 @@ class TestClusters:
         assert len(labelled) == distinct
         assert {label for _, label in labelled} == set(range(min(distinct, 5)))
 
+    def test_centres_that_have_not_settled_are_an_error(self, spark, monkeypatch):
+        monkeypatch.setattr("starloom.models.kmeans.MAX_ITERATIONS", 1)
+        with pytest.raises(RuntimeError, match="not settled"):
+            nearest_cluster(spark.range(9).selectExpr("id / 9 AS x"), ["x"], 2)
+
 
 class TestRepurchase:
     @staticmethod
