@@ -44,9 +44,16 @@ class Lookup:
 
     @classmethod
     def stored(cls, table: DataFrame, key: str, unique: bool = False) -> Lookup:
-        """Wrap a projection of stored files, whose size Spark knows without reading them."""
-        limit = jvm.broadcast_threshold(table.sparkSession)
-        return cls(table, key, jvm.estimated_bytes(table) <= limit, unique)
+        """Wrap a projection of stored files.
+
+        Large files are not read to find their size. Small ones are, since repeated values may have
+        compressed to almost nothing.
+        """
+        spark = table.sparkSession
+        small = jvm.estimated_bytes(table) <= jvm.broadcast_threshold(spark) and (
+            (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= _memory_limit(spark)
+        )
+        return cls(table, key, small, unique)
 
     @classmethod
     def computed(cls, table: DataFrame, key: str, unique: bool = False) -> Lookup:

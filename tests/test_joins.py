@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import BROADCAST_SETTING, SAMPLE_SETTING, Lookup, attach
+from starloom.operators.snapshots import stored_snapshot
 from tests.support import assert_rows, largest_partition_share, plan_of, rows_of, settings
 
 
@@ -33,6 +34,12 @@ def test_the_size_check_counts_the_bytes_of_text(spark):
         assert not Lookup.computed(few_long_rows, "key").small
 
 
+def test_small_files_of_many_repeated_rows_are_not_broadcast(spark):
+    repeated = stored_snapshot(spark.range(4_000_000).selectExpr("'K1' AS key", "'Peru' AS place"))
+    assert not Lookup.stored(repeated, "key").small
+    assert Lookup.stored(stored_snapshot(repeated.limit(1000)), "key").small
+
+
 def test_a_hot_key_among_the_rows_is_spread(spark, as_if_large):
     rows, table = skewed_rows(spark), plain_table(spark)
     joined, plain = attach(rows, Lookup.stored(table, "key")), rows.join(table, "key", "left")
