@@ -44,9 +44,10 @@ def frequent_pairs(
     )
     eligible = attach(members, common).where("support IS NOT NULL").select("basket", "item")
     pairs = _count_pairs(eligible, large, min_baskets, chunk_size)
+    frequent = stored_snapshot(pairs.where(F.col("baskets") >= min_baskets))
     sides = [common.renamed(f"item_{side}", f"baskets_{side}") for side in "ab"]
     lift = f"double(baskets) * {basket_count.get['total']} / (double(baskets_a) * baskets_b)"
-    return attach(pairs.where(F.col("baskets") >= min_baskets), *sides).selectExpr(
+    return attach(frequent, *sides).selectExpr(
         "item_a", "item_b", "baskets", "baskets_a", "baskets_b", f"{lift} AS lift"
     )
 

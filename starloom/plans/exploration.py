@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import sum_or_zero, whole_mean, whole_quotient
 from starloom.functions.dates import years_apart
 from starloom.operators.profiling import exact_profile
+from starloom.operators.snapshots import snapshot
 from starloom.plans import measures
 from starloom.plans.star import Star
 
@@ -146,7 +147,8 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def revenue_by_customer(star: Star) -> DataFrame:
     """Revenue per buying customer, highest first."""
-    return _named(star, _revenue(star, "customer_key")).orderBy(F.desc("total_revenue"))
+    named = _names(star).join(_revenue(star, "customer_key"), "customer_key", "right")
+    return named.orderBy(F.desc("total_revenue"))
 
 
 def items_by_country(star: Star) -> DataFrame:
@@ -174,15 +176,14 @@ def ranked_products(star: Star, count: int = 5, ascending: bool = True) -> DataF
 
 def top_customers(star: Star, count: int = 10) -> DataFrame:
     """The customers with the highest revenue."""
-    revenue = _named(star, _revenue(star, "customer_key"))
-    return revenue.orderBy(F.desc("total_revenue"), "customer_key").limit(count)
+    return _leading_customers(star, _revenue(star, "customer_key"), F.desc("total_revenue"), count)
 
 
 def fewest_order_customers(star: Star, count: int = 3) -> DataFrame:
     """The buying customers with the fewest distinct orders."""
     per_customer = star.totals("customer_key", "order_number").groupBy("customer_key")
     orders = per_customer.agg(F.count("order_number").alias("total_orders"))
-    return _named(star, orders).orderBy("total_orders", "customer_key").limit(count)
+    return _leading_customers(star, orders, F.asc("total_orders"), count)
 
 
 def _head_count(members: DataFrame, name: str) -> DataFrame:
@@ -197,6 +198,13 @@ def _by_revenue(ascending: bool) -> tuple[Column, str]:
     return (F.asc if ascending else F.desc)("total_revenue"), "product_name"
 
 
-def _named(star: Star, per_customer: DataFrame) -> DataFrame:
-    names = star.customers("customer_key", "first_name", "last_name")
-    return names.join(per_customer, "customer_key", "right")
+def _names(star: Star) -> DataFrame:
+    return star.customers("customer_key", "first_name", "last_name")
+
+
+def _leading_customers(star: Star, totals: DataFrame, order: Column, count: int) -> DataFrame:
+    """Pick the first rows and only then their names, so that the dimension is merely scanned."""
+    leaders = snapshot(totals.orderBy(order, "customer_key").limit(count))
+    names = _names(star).join(F.broadcast(leaders), "customer_key", "left_semi")
+    named = F.broadcast(names).join(leaders, "customer_key", "right")
+    return named.orderBy(order, "customer_key").limit(count)
