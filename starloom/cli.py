@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.jobs import bronze, customer_keys, gold, merges, results, silver
 from starloom.jobs.audit import LoadFailed, read_audit
 from starloom.jobs.insights import INSIGHTS, run_insights
+from starloom.jobs.layouts import StoredSilver
 from starloom.jobs.quality import run_quality_suite
 from starloom.jobs.refresh import refresh_warehouse
+from starloom.plans.gold import Matching
 from starloom.plans.quality import Layers
 from starloom.plans.star import DerivedStar
 from starloom.session import build_session
@@ -30,7 +32,13 @@ from starloom.streaming import batches, summaries
 from starloom.streaming.ingest import append_to_fact, ingest_files
 
 FEEDS = {feed.name: feed for feed in feeds.FEEDS}
-MERGED_FEEDS = {"customers": feeds.CUSTOMERS, "products": feeds.PRODUCTS, "orders": feeds.SALES}
+MERGED_FEEDS = {
+    "customers": feeds.CUSTOMERS,
+    "products": feeds.PRODUCTS,
+    "orders": feeds.SALES,
+    "demographics": feeds.DEMOGRAPHICS,
+    "locations": feeds.LOCATIONS,
+}
 
 # Each table that a stream can keep current, with the schema of the files that it follows.
 STREAMED_TABLES = {
@@ -68,13 +76,17 @@ def load_silver(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
 
 def check(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
     """Run the quality checks on the raw and silver layers."""
-    raw, cleansed = bronze.stored_bronze(warehouse), silver.stored_silver(warehouse)
+    raw, cleansed = bronze.stored_bronze(warehouse), StoredSilver(warehouse)
     return run_quality_suite(warehouse, Layers(raw, cleansed, arguments.as_of))
 
 
 def publish(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
-    """Publish the star schema and both reports from the silver layer."""
-    gold.publish_gold(warehouse, silver.stored_silver(warehouse), arguments.as_of)
+    """Publish the star schema and both reports from the silver layer, and have them follow it."""
+    if arguments.stable_keys:
+        gold.publish_stable_gold(warehouse, arguments.as_of)
+    else:
+        matching = Matching.LENIENT if arguments.lenient_keys else Matching.EXACT
+        gold.publish_gold(warehouse, StoredSilver(warehouse), arguments.as_of, matching=matching)
     return gold.summarise_gold(warehouse)
 
 
@@ -97,10 +109,14 @@ def merge(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
     """Apply Parquet files of changes to a silver table."""
     feed = MERGED_FEEDS[arguments.feed]
     changes = warehouse.spark.read.schema(feed.changes_schema).parquet(arguments.changes)
-    if feed is feeds.CUSTOMERS:
-        return _audit_of(warehouse, merges.merge_customers(warehouse, changes))
-    apply = merges.merge_products if feed is feeds.PRODUCTS else merges.merge_orders
-    return _audit_of(warehouse, apply(warehouse, changes, arguments.delivery))
+    run_id = merges.merge_changes(warehouse, {feed: changes}, arguments.delivery, arguments.as_of)
+    return _audit_of(warehouse, run_id)
+
+
+def restate(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
+    """Show how Parquet files of changed orders would restate monthly sales. Merges nothing."""
+    changes = warehouse.spark.read.schema(feeds.SALES.changes_schema).parquet(arguments.changes)
+    return merges.restate_sales(warehouse, changes).orderBy("order_month")
 
 
 def assign_keys(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
@@ -122,7 +138,7 @@ def ingest(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
 
 def stream(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
     """Keep a table current from the Parquet order lines that land in a folder."""
-    star = DerivedStar(warehouse.spark, silver.stored_silver(warehouse))
+    star = DerivedStar(warehouse.spark, StoredSilver(warehouse))
     job = {
         "fact_sales": partial(append_to_fact, star=star),
         summaries.MONTHLY_SALES: partial(summaries.track_monthly_sales, star=star),
@@ -137,6 +153,7 @@ def stream(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
 
 def sql(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
     """Run a Spark SQL statement on the warehouse's tables."""
+    gold.follow_silver(warehouse)
     warehouse.register_stored_tables()
     return warehouse.spark.sql(arguments.statement)
 
@@ -149,7 +166,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(), arguments.warehouse, arguments.prefix)
     try:
         arguments.run(warehouse, arguments).show(arguments.rows, truncate=False)
-    except (LoadFailed, bronze.LoadInvalid, TableUnavailable, FileNotFoundError) as error:
+    except (LoadFailed, bronze.LoadInvalid, TableUnavailable, OSError) as error:
         print(f"starloom: {error}", file=sys.stderr)
         return 1
     return 0
@@ -194,8 +211,15 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("source", help="the folder of delivered CSV files")
         loading.add_argument("--max-rejects", type=int, help="fail a feed with more bad lines")
     command(copy_bronze).add_argument("extracts", help="the folder with <table>.parquet per feed")
-    for job in (load_silver, check, publish, explore, analyse):
+    for job in (load_silver, check, explore, analyse):
         command(job)
+    keys = command(publish).add_mutually_exclusive_group()
+    keys.add_argument(
+        "--stable-keys", action="store_true", help="keep keys, and update only what changes affect"
+    )
+    keys.add_argument(
+        "--lenient-keys", action="store_true", help="match regardless of case and trailing spaces"
+    )
     command(insights).add_argument(
         "--only", nargs="+", choices=INSIGHTS, default=INSIGHTS, metavar="NAME", help="%(choices)s"
     )
@@ -204,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("feed", choices=MERGED_FEEDS)
     merging.add_argument("changes", help="Parquet with the raw feed's columns and delivered_at")
     merging.add_argument("--delivery", required=True, help="a name unique to this batch of changes")
+    command(restate).add_argument("changes", help="Parquet order lines with delivered_at")
     command(assign_keys).add_argument("changes", nargs="?", help="Parquet customer changes")
 
     ingesting, streaming = command(ingest), command(stream)

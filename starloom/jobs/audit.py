@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.operators.snapshots import temporary_snapshots
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import OPS, Warehouse
 
@@ -103,7 +104,8 @@ class Run:
         """Yield a function that runs steps, named after their tables, side by side.
 
         A failing step doesn't stop the others that run with it; :class:`LoadFailed` is raised once
-        they have ended. Either way the records are written when the block is left.
+        they have ended. Either way the records are written when the block is left, and the
+        snapshots taken in it are released.
         """
         records: list[StepRecord] = []
 
@@ -118,7 +120,8 @@ class Run:
 
         close_record = self._open_record(layer, WHOLE_LAYER)
         try:
-            yield run_steps
+            with temporary_snapshots(self.warehouse.spark):
+                yield run_steps
             records.append(close_record(Loaded(sum(record.row_count for record in records))))
         except Exception as error:
             records.append(close_record(Loaded(None), FAILED, error))
@@ -126,7 +129,7 @@ class Run:
         finally:
             rows = from_records(self.warehouse.spark, map(astuple, records), AUDIT_SCHEMA)
             audit = self.warehouse.table(OPS, AUDIT_TABLE)
-            audit.replace_partition(rows.coalesce(1), ENTRY, time.time_ns())
+            audit.append_partition(rows.coalesce(1), ENTRY, time.time_ns())
 
     def _attempt(self, layer: str, name: str, step: Step) -> tuple[StepRecord, Exception | None]:
         close_record = self._open_record(layer, name)

@@ -31,18 +31,17 @@ def load_bronze(
 ) -> DataFrame:
     """Replace raw tables, and their quarantines, by the CSV files of a delivery folder.
 
-    Nothing is written unless all the feeds are there. A feed with more than ``max_rejects``
+    Nothing is written unless all feeds are there and readable. A feed with over ``max_rejects``
     unloadable lines fails: its rejects are quarantined, but its table keeps its earlier rows.
     Returns one row per table: the data lines read, the rows stored and the lines rejected.
     """
 
     def load(files: FeedFiles) -> Loaded:
-        name = files.feed.name
-        with parse_lines(files.lines(warehouse.spark.read), files) as parsed:
-            rejected = warehouse.table(QUARANTINE, name).replace(parsed.rejects)
-            if max_rejects is not None and rejected > max_rejects:
-                raise LoadInvalid(f"{rejected} lines were rejected, and {max_rejects} are allowed.")
-            stored = warehouse.table(BRONZE, name).replace(parsed.rows)
+        name, parsed = files.feed.name, parse_lines(files.lines(warehouse.spark.read), files)
+        rejected = warehouse.table(QUARANTINE, name).replace(parsed.rejects)
+        if max_rejects is not None and rejected > max_rejects:
+            raise LoadInvalid(f"{rejected} lines were rejected, and {max_rejects} are allowed.")
+        stored = warehouse.table(BRONZE, name).replace(parsed.rows)
         return Loaded(stored, source_rows=parsed.data_lines, rejected_count=rejected)
 
     with (run or Run(warehouse)).layer(BRONZE) as run_steps:
@@ -70,10 +69,10 @@ def copy_to_bronze(warehouse: Warehouse, raw: Layer, run: Run | None = None) ->
 
 
 def link_bronze(warehouse: Warehouse, parquet_folder: str) -> None:
-    """Register Parquet extracts as this catalog's raw layer, without copying them."""
+    """Make Parquet extracts the warehouse's raw layer, without copying them."""
     for feed in FEEDS:
         location = warehouse.files.qualify(parquet_path(parquet_folder, feed.name))
-        warehouse.table(BRONZE, feed.name).register(feed.schema, location=location)
+        warehouse.table(BRONZE, feed.name).define(feed.schema, location=location)
 
 
 def stored_bronze(warehouse: Warehouse) -> Layer:

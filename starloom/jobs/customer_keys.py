@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import number_rows
+from starloom.operators.snapshots import temporary_snapshots
 from starloom.sources.feeds import DELIVERED_AT
 from starloom.sources.warehouse import OPS, Warehouse
 
@@ -33,18 +34,22 @@ def assign_customer_keys(warehouse: Warehouse, records: DataFrame) -> None:
         .groupBy(F.col("cst_id").alias("customer_id"))
         .agg(F.expr(f"min({delivered}) AS first_delivered_at"))
     )
-    if not table.exists():
-        table.replace(_numbered(seen, last_key=0, assignment=0), ASSIGNMENT)
-        return
-
-    table.finish_rewrite()
-    stored = table.read()
-    last_key, assignment = stored.selectExpr(
-        "coalesce(max(customer_key), 0)", f"coalesce(max({ASSIGNMENT}), 0) + 1"
-    ).first()
-    newcomers = _numbered(seen.join(stored, "customer_id", "left_anti"), last_key, assignment)
-    if not newcomers.isEmpty():
-        table.rewrite_partitions(newcomers, ASSIGNMENT, [assignment])
+    with temporary_snapshots(warehouse.spark):
+        if not table.exists():
+            table.replace(_numbered(seen, last_key=0, assignment=0), ASSIGNMENT)
+            return
+        stored = table.read()
+        last_key, assignment = stored.selectExpr(
+            "coalesce(max(customer_key), 0)", f"coalesce(max({ASSIGNMENT}), 0) + 1"
+        ).first()
+        newcomers = _numbered(seen.join(stored, "customer_id", "left_anti"), last_key, assignment)
+        if not newcomers.isEmpty():
+            table.rewrite_partitions(newcomers, [assignment])
+
+
+def has_customer_keys(warehouse: Warehouse) -> bool:
+    """Whether the warehouse keeps a key map. If so, merges extend it."""
+    return warehouse.table(OPS, KEY_MAP_TABLE).exists()
 
 
 def read_customer_keys(warehouse: Warehouse) -> DataFrame:

@@ -1,33 +1,48 @@
 """Publish the gold layer: the star schema and both reports, stored and readable by name.
 
 Gold is stored rather than left as views, so that the global sorts behind the surrogate keys and
-the joins behind the fact run once per load instead of once per question.
+the joins behind the fact run once per load instead of once per question. Like views, it still
+follows the warehouse's own silver layer: a publication records the state of silver that it shows,
+and jobs that change silver or read gold renew it if that state has passed.
 """
 
 from __future__ import annotations
 
+import json
+import threading
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.audit import Loaded, Run, Step
+from starloom.jobs.audit import Loaded, Run, Step, StepRunner
+from starloom.jobs.layouts import StoredSilver
+from starloom.jobs.stable_gold import StableBuild, StableUpdate
 from starloom.operators.checks import labelled_union
-from starloom.plans import reports
-from starloom.plans.gold import CUSTOMER, DIMENSIONS, FACT, FACT_COLUMNS, PRODUCT
+from starloom.plans.gold import CUSTOMER, DIMENSIONS, FACT, FACT_COLUMNS, PRODUCT, Matching
+from starloom.plans.reports import REPORTS
 from starloom.plans.star import DerivedStar, PublishedStar, SubtotalledStar
 from starloom.sources.feeds import Layer
 from starloom.sources.tables import TableUnavailable
 from starloom.sources.warehouse import GOLD, Warehouse
 
-CUSTOMER_REPORT = "report_customers"
-PRODUCT_REPORT = "report_products"
-REPORTS = {CUSTOMER_REPORT: reports.report_customers, PRODUCT_REPORT: reports.report_products}
-
 STAR_RELATIONS = (CUSTOMER.name, PRODUCT.name, FACT)
 RELATIONS = (*STAR_RELATIONS, *REPORTS)
 
+# A session has one set of bare names, however many warehouses it publishes at a time.
+_NAMING = threading.Lock()
+
+
+class _Publication(NamedTuple):
+    """How gold was published from the stored silver layer, and which state of it gold shows."""
+
+    as_of: str
+    matching: str = Matching.EXACT.name
+    stable_keys: bool = False
+    shown: dict[str, list[str]] | None = None
+
 
 def publish_gold(
     warehouse: Warehouse,
@@ -35,31 +50,69 @@ def publish_gold(
     as_of: date,
     relations: Collection[str] = RELATIONS,
     run: Run | None = None,
+    matching: Matching = Matching.EXACT,
 ) -> None:
     """Build gold relations from a silver layer and replace those of the warehouse, all by default.
 
     Each becomes the table ``gold.<name>`` and, for this session, a view under its bare name.
-    Surrogate keys are handed out anew by every load, so the fact and its dimensions only make a
-    star if they are published together.
+    Surrogate keys are handed out anew every time, so the fact and its dimensions only make a star
+    if they are published together. The bare names of all other relations are therefore withdrawn.
     """
     if unknown := set(relations) - set(RELATIONS):
         raise ValueError(f"The gold layer has no {', '.join(sorted(unknown))}.")
-    run, derived = run or Run(warehouse), DerivedStar(warehouse.spark, silver)
+    run, derived = run or Run(warehouse), DerivedStar(warehouse.spark, silver, matching)
 
     def store(name: str, build: Callable[[], DataFrame]) -> Loaded:
-        return Loaded(warehouse.table(GOLD, name).replace(build(), run_id=run.id))
+        return Loaded(warehouse.table(GOLD, name).replace(build(), notes={"run_id": run.id}))
 
     def steps(builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Step]:
         return {n: partial(store, n, build) for n, build in builders.items() if n in relations}
 
-    with run.layer(GOLD) as run_steps:
+    def rebuild(run_steps: StepRunner) -> None:
         run_steps(steps({CUSTOMER.name: derived.customers, PRODUCT.name: derived.products}))
         run_steps(steps({FACT: partial(derived.sales, *FACT_COLUMNS)}))
-        star = published_star(warehouse) if set(STAR_RELATIONS) <= set(relations) else derived
+        is_stored = set(STAR_RELATIONS) <= set(relations)
+        star = PublishedStar(*_star_tables(warehouse)) if is_stored else derived
         run_steps(steps({name: partial(report, star, as_of) for name, report in REPORTS.items()}))
-    for name in relations:
-        table = warehouse.table(GOLD, name)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {table.name}")
+
+    follows = isinstance(silver, StoredSilver) and silver.warehouse.location == warehouse.location
+    publication = _Publication(str(as_of), matching.name) if follows else None
+    _publish(run, rebuild, relations, publication)
+
+
+def publish_stable_gold(warehouse: Warehouse, as_of: date, run: Run | None = None) -> None:
+    """Publish all relations from the stored silver layer, with keys that later updates keep.
+
+    If gold was last published in this way, and silver has only been merged into since, just the
+    affected rows are replaced. :mod:`starloom.jobs.stable_gold` describes the keys.
+    """
+    run, earlier = run or Run(warehouse), _publication(warehouse)
+    shown = earlier.shown if earlier and earlier.stable_keys else None
+    state = StoredSilver(warehouse).state()
+    publication = _Publication(str(as_of), stable_keys=True)
+    if shown and all(state[name][: len(history)] == history for name, history in shown.items()):
+        deliveries = {name: state[name][len(history) :] for name, history in shown.items()}
+        update = StableUpdate(run, as_of, deliveries)
+        _publish(run, update.run, RELATIONS, publication._replace(shown=shown))
+    else:
+        _publish(run, StableBuild(run, as_of).run, RELATIONS, publication)
+
+
+def follow_silver(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Repeat the last publication if it is unfinished, or if silver has changed since."""
+    last = _publication(warehouse)
+    if last is not None and last.shown != StoredSilver(warehouse).state():
+        republish(warehouse, as_of or date.fromisoformat(last.as_of))
+
+
+def republish(warehouse: Warehouse, as_of: date, run: Run | None = None) -> None:
+    """Publish all relations from the stored silver layer, with the options that were last used."""
+    last = _publication(warehouse) or _Publication(str(as_of))
+    if last.stable_keys:
+        publish_stable_gold(warehouse, as_of, run)
+    else:
+        silver = StoredSilver(warehouse)
+        publish_gold(warehouse, silver, as_of, run=run, matching=Matching[last.matching])
 
 
 def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str = "") -> None:
@@ -80,26 +133,24 @@ def publish_views(spark: SparkSession, silver: Layer, as_of: date, prefix: str =
 
 
 def published_star(warehouse: Warehouse, with_subtotals: bool = False) -> PublishedStar:
-    """The star schema as last published. Subtotals pay off from the third breakdown or so.
+    """The published star, up to date with silver. Subtotals pay off from the third breakdown or so.
 
     Raises ``TableUnavailable`` if a publication has replaced only some of the three tables, since
     their keys would then not mean the same.
     """
-    tables = [warehouse.table(GOLD, name) for name in STAR_RELATIONS]
-    if len({table.written_by() for table in tables} - {None}) > 1:
-        raise TableUnavailable("The star's tables come from different runs. Publish it again.")
-    star = SubtotalledStar if with_subtotals else PublishedStar
-    return star(*(table.read() for table in tables))
+    follow_silver(warehouse)
+    return (SubtotalledStar if with_subtotals else PublishedStar)(*_star_tables(warehouse))
 
 
 def summarise_gold(warehouse: Warehouse) -> DataFrame:
     """The control figures of a warehouse's gold tables."""
+    follow_silver(warehouse)
     warehouse.register_stored_tables([GOLD])
     return control_figures(warehouse.spark, f"{warehouse.namespace(GOLD)}.")
 
 
 def control_figures(spark: SparkSession, prefix: str = "") -> DataFrame:
-    """Read each relation as ``<prefix><name>``: its rows, those with a null key, and revenue."""
+    """Read each ``<prefix><name>``: its rows, those with a null key, its revenue and key sum."""
 
     def figures(name: str) -> DataFrame:
         rows = spark.table(prefix + name)
@@ -109,6 +160,56 @@ def control_figures(spark: SparkSession, prefix: str = "") -> DataFrame:
             "count(*) AS row_count",
             f"count(*) - count({', '.join(keys)}) AS unmatched_rows",
             f"sum(bigint({revenue})) AS total_sales",
+            " + ".join(f"coalesce(sum({key}), 0)" for key in keys) + " AS key_sum",
         )
 
     return labelled_union({name: figures(name) for name in RELATIONS}, "relation_name")
+
+
+def _publish(
+    run: Run,
+    write: Callable[[StepRunner], None],
+    relations: Collection[str],
+    publication: _Publication | None,
+) -> None:
+    """Write the relations. Their bare names are withdrawn for as long as they may be mixed."""
+    warehouse, state = run.warehouse, None
+    if publication:
+        state = StoredSilver(warehouse).state()
+        if missing := [name for name, (loaded_by, *_) in state.items() if loaded_by is None]:
+            raise TableUnavailable(f"The silver table {missing[0]} has not been loaded.")
+    _record(warehouse, publication)
+    _assign_bare_names(warehouse, [])
+    with run.layer(GOLD) as run_steps:
+        write(run_steps)
+    _assign_bare_names(warehouse, relations)
+    if publication:
+        _record(warehouse, publication._replace(shown=state))
+
+
+def _record(warehouse: Warehouse, publication: _Publication | None) -> None:
+    text = json.dumps(publication._asdict()) if publication else ""
+    warehouse.files.write_marker(f"{warehouse.location}/_publication", text)
+
+
+def _publication(warehouse: Warehouse) -> _Publication | None:
+    text = warehouse.files.read_marker(f"{warehouse.location}/_publication")
+    return _Publication(**json.loads(text)) if text else None
+
+
+def _assign_bare_names(warehouse: Warehouse, relations: Collection[str]) -> None:
+    with _NAMING:
+        for name in set(RELATIONS) - set(relations):
+            warehouse.spark.catalog.dropTempView(name)
+        for name in relations:
+            table = warehouse.table(GOLD, name)
+            columns = ", ".join(c for c in table.read().columns if not c.startswith("dwh_"))
+            view = f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {columns} FROM {table.name}"
+            warehouse.spark.sql(view)
+
+
+def _star_tables(warehouse: Warehouse) -> list[DataFrame]:
+    tables = [warehouse.table(GOLD, name) for name in STAR_RELATIONS]
+    if len({table.notes().get("run_id") for table in tables} - {None}) > 1:
+        raise TableUnavailable("The star's tables come from different runs. Publish it again.")
+    return [table.read() for table in tables]

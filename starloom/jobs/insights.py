@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from starloom.jobs.bronze import stored_bronze
 from starloom.jobs.gold import published_star
 from starloom.jobs.results import store_results
-from starloom.jobs.silver import stored_silver
+from starloom.jobs.layouts import StoredSilver
 from starloom.models.clusters import customer_clusters
 from starloom.models.forecast import subcategory_sales_forecast
 from starloom.models.recommendations import product_recommendations
@@ -53,6 +53,8 @@ INSIGHTS: dict[str, Callable[[Load], DataFrame]] = {
     ),
     "sales_cube": lambda load: sales_insights.sales_cube(load.star),
     "rolling_daily_sales": lambda load: sales_insights.rolling_daily_sales(load.silver(SALES)),
+    "daily_order_backlog": lambda load: sales_insights.daily_order_backlog(load.silver(SALES)),
+    "price_volume_bridge": lambda load: product_insights.price_volume_bridge(load.star),
     "shipping_performance": lambda load: sales_insights.shipping_performance(load.star),
     "approx_order_value_quantiles": lambda load: sales_insights.order_value_quantiles(load.star),
     "monthly_sketches": lambda load: sales_insights.monthly_sketches(load.silver(SALES)),
@@ -76,6 +78,6 @@ def run_insights(warehouse: Warehouse, as_of: date, names: Collection[str] = INS
     """
     if unknown := set(names) - set(INSIGHTS):
         raise ValueError(f"There is no insight called {', '.join(sorted(unknown))}.")
-    bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
+    bronze, silver = stored_bronze(warehouse), StoredSilver(warehouse)
     load = Load(bronze, silver, as_of, published_star(warehouse))
     return store_results(warehouse, {name: partial(INSIGHTS[name], load) for name in names})

@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from starloom.concurrency import run_together
 from starloom.jobs.audit import Run
 from starloom.jobs.bronze import load_bronze, stored_bronze
-from starloom.jobs.gold import publish_gold
+from starloom.jobs.gold import republish
 from starloom.jobs.quality import run_quality_suite
-from starloom.jobs.silver import load_silver, stored_silver
+from starloom.jobs.layouts import StoredSilver
+from starloom.jobs.silver import load_silver
 from starloom.plans.quality import Layers
 from starloom.sources.warehouse import Warehouse
 
@@ -30,11 +31,11 @@ def refresh_warehouse(
     if not warehouse.files.exists(str(source_folder)):
         raise FileNotFoundError(f"There is no delivery at {source_folder}.")
     run = Run(warehouse, inputs=f"{as_of} {_fingerprint(warehouse.spark, source_folder)}")
-    bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
+    bronze, silver = stored_bronze(warehouse), StoredSilver(warehouse)
     load_bronze(warehouse, source_folder, max_rejects=max_rejects, run=run)
     load_silver(warehouse, bronze, as_of, run=run)
     check = partial(run_quality_suite, warehouse, Layers(bronze, silver, as_of), run=run)
-    run_together(warehouse.spark, [check, partial(publish_gold, warehouse, silver, as_of, run=run)])
+    run_together(warehouse.spark, [check, partial(republish, warehouse, as_of, run)])
     run.finish()
     return run.id
 

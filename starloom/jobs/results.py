@@ -12,6 +12,7 @@ from starloom.jobs.audit import Loaded, Run
 from starloom.jobs.gold import published_star
 from starloom.jobs.inventory import table_inventory
 from starloom.operators.checks import labelled_union
+from starloom.operators.snapshots import temporary_snapshots
 from starloom.plans import analysis, exploration
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import RESULTS, Warehouse
@@ -71,13 +72,14 @@ def store_result(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]
 
 def run_exploration(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Store all exploration results of the published star, and return the row count of each."""
-    star = published_star(warehouse, with_subtotals=True)
-    builders = {
-        "table_inventory": partial(table_inventory, warehouse),
-        "customer_age_range": partial(exploration.customer_age_range, star, as_of),
-        **{explore.__name__: partial(explore, star) for explore in EXPLORATIONS},
-    }
-    return store_results(warehouse, builders)
+    with temporary_snapshots(warehouse.spark):
+        star = published_star(warehouse, with_subtotals=True)
+        builders = {
+            "table_inventory": partial(table_inventory, warehouse),
+            "customer_age_range": partial(exploration.customer_age_range, star, as_of),
+            **{explore.__name__: partial(explore, star) for explore in EXPLORATIONS},
+        }
+        return store_results(warehouse, builders)
 
 
 def run_analysis(warehouse: Warehouse) -> DataFrame:

@@ -1,98 +1,22 @@
-"""Load the cleansed layer.
-
-A stored row holds the cleansed columns, followed by bookkeeping whose names start with ``dwh_``.
-Every table has the load time. The three CRM tables, which also receive incremental changes, are
-partitioned by date and remember what a later merge needs to know about each row.
-"""
+"""Load the cleansed layer."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.jobs.audit import Loaded, Run, StepRecord
+from starloom.jobs.gold import follow_silver
+from starloom.jobs.layouts import LAYOUTS
 from starloom.operators.checks import labelled_union
-from starloom.operators.cleansing import LOAD_STAMP, stamp
+from starloom.operators.cleansing import LOAD_STAMP
 from starloom.plans import silver
-from starloom.sources import feeds
 from starloom.sources.feeds import FEEDS, Feed, Layer
 from starloom.sources.warehouse import SILVER, Warehouse
 
-PERIOD = "dwh_period"
-"""The partition column: the period of the row's main date, or 0 if it has none."""
-
-# A merge rewrites whole partitions, so months suit a warehouse whose years are too large for that.
-# Rows stored under either length are found by later merges, so the setting may change at any time.
-PERIOD_SETTING = "spark.starloom.partitionPeriod"
-PERIODS = {"year": "year({day})", "month": "100 * year({day}) + month({day})"}
-
-DELIVERY = "dwh_delivery"
-"""The name of the delivery of changes that brought the row. Null after a full load."""
-
-DELIVERED_AT = "dwh_delivered_at"
-"""When the source sent the row as a change. Null after a full load."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a cleansed table is stored.
-
-    Attributes:
-        schema: The cleansed columns, as Spark DDL.
-        lineage: Further columns for merges, as Spark DDL. Null unless the rows bring them along.
-        dated_by: The date column whose period partitions the table.
-    """
-
-    schema: str
-    lineage: str | None = None
-    dated_by: str | None = None
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the cleansed columns."""
-        return [declaration.split()[0] for declaration in self.schema.split(",")]
-
-    @property
-    def partition_by(self) -> str | None:
-        """The partition column, if the table has one."""
-        return PERIOD if self.dated_by else None
-
-    def arrange(self, rows: DataFrame, loaded_at: datetime) -> DataFrame:
-        """Stamp cleansed rows and bring them into the declared form, or fail if they don't fit."""
-        stored = filter(None, [self.schema, f"{LOAD_STAMP} timestamp_ntz", self.lineage])
-        arranged = stamp(rows, loaded_at).to(StructType.fromDDL(", ".join(stored)))
-        if self.dated_by is None:
-            return arranged
-        period = PERIODS[rows.sparkSession.conf.get(PERIOD_SETTING, "year")]
-        return arranged.withColumn(PERIOD, F.zeroifnull(F.expr(period.format(day=self.dated_by))))
-
-
-LAYOUTS = {
-    feeds.CUSTOMERS: Layout(feeds.CUSTOMERS.schema, dated_by="cst_create_date"),
-    feeds.PRODUCTS: Layout(
-        "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost bigint, "
-        "prd_line string, prd_start_dt date, prd_end_dt date",
-        lineage=f"{silver.SOURCE_KEY} string, {DELIVERY} string",
-        dated_by="prd_start_dt",
-    ),
-    feeds.SALES: Layout(
-        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
-        "sls_ship_dt date, sls_due_dt date, sls_sales bigint, sls_quantity bigint, "
-        "sls_price bigint",
-        lineage=f"{DELIVERED_AT} timestamp_ntz, {DELIVERY} string",
-        dated_by="sls_order_dt",
-    ),
-    feeds.DEMOGRAPHICS: Layout(feeds.DEMOGRAPHICS.schema),
-    feeds.LOCATIONS: Layout(feeds.LOCATIONS.schema),
-    feeds.CATEGORIES: Layout(feeds.CATEGORIES.schema),
-}
-
 
 def load_silver(
     warehouse: Warehouse,
@@ -101,22 +25,25 @@ def load_silver(
     tables: Sequence[Feed] = FEEDS,
     run: Run | None = None,
 ) -> list[StepRecord]:
-    """Cleanse a raw layer and replace the silver tables by the result, all of them by default."""
-    run = run or Run(warehouse)
+    """Cleanse a raw layer and replace the silver tables by the result, all of them by default.
+
+    Published gold is then brought up to date, unless the load is part of a larger ``run``.
+    """
+    stands_alone, run = run is None, run or Run(warehouse)
     cleansed = silver.cleansed_layer(raw, as_of, with_source_key=True)
 
     def load(feed: Feed) -> Loaded:
-        layout = LAYOUTS[feed]
+        layout, table, notes = LAYOUTS[feed], warehouse.table(SILVER, feed.name), {"run_id": run.id}
         rows = layout.arrange(cleansed(feed), run.started_at)
-        return Loaded(warehouse.table(SILVER, feed.name).replace(rows, layout.partition_by))
+        if layout.partitioning is None:
+            return Loaded(table.replace(rows, notes=notes))
+        return Loaded(layout.partitioning.replace(table, rows, notes))
 
     with run.layer(SILVER) as run_steps:
-        return run_steps({feed.name: partial(load, feed) for feed in tables})
-
-
-def stored_silver(warehouse: Warehouse) -> Layer:
-    """The cleansed layer of a warehouse, without its bookkeeping columns."""
-    return lambda feed: warehouse.table(SILVER, feed.name).read().select(*LAYOUTS[feed].columns)
+        records = run_steps({feed.name: partial(load, feed) for feed in tables})
+    if stands_alone:
+        follow_silver(warehouse, as_of)
+    return records
 
 
 def summarise_silver(warehouse: Warehouse, raw: Layer) -> DataFrame:

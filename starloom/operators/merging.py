@@ -1,4 +1,8 @@
-"""Merge changed keys into a stored, partitioned table."""
+"""Merge changed keys into a stored, partitioned table.
+
+Only partitions that lose or gain rows are rewritten, each of them once, and a change is made wholly
+or not at all.
+"""
 
 from __future__ import annotations
 
@@ -9,68 +13,99 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import attach, key_set
 from starloom.operators.snapshots import measured_snapshot
-from starloom.sources.tables import Table
+from starloom.sources.partitioning import Partitioning
+from starloom.sources.tables import Notes, Table
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 """Given the stored and the incoming rows of the changed keys, returns the rows to keep for them."""
 
 
+class Keys:
+    """The values that a key has in some rows. Null counts as a value like any other."""
+
+    def __init__(self, rows: DataFrame, *key: Column | str) -> None:
+        self.identity = F.struct(*key)
+        self.lookup = key_set(rows.select(self.identity.alias("_key")), "_key", "_listed")
+
+
+def rows_with(rows: DataFrame, *keys: Keys) -> DataFrame:
+    """The rows that have any of the keys."""
+    return _flagged(rows, keys).where("_chosen").drop("_chosen")
+
+
+def rows_without(rows: DataFrame, *keys: Keys) -> DataFrame:
+    """The rows that have none of the keys."""
+    return _flagged(rows, keys).where("NOT _chosen").drop("_chosen")
+
+
 def merge_into(
     table: Table,
     incoming: DataFrame,
     key: Sequence[Column | str],
-    partition_by: str,
+    partitioning: Partitioning,
     resolve: Resolver | None = None,
+    notes: Notes = {},
 ) -> int:
     """Replace all stored rows of each incoming key, and return how many rows these keys now have.
 
-    By default the incoming rows take their place. Null counts as a key value like any other. Only
-    partitions that lose or gain rows are rewritten, rows may move between partitions, and the
-    change is made wholly or not at all. Rows of unchanged keys never reach ``resolve``.
+    By default the incoming rows take their place. Rows of unchanged keys never reach ``resolve``.
     """
-    table.finish_rewrite()
-    stored = table.read()
-    partitions = F.collect_set(partition_by)
-    incoming, gaining = measured_snapshot(incoming, partitions=partitions, rows=F.count("*"))
-    if not gaining["rows"]:
+    stored, column = table.read(), partitioning.column
+    incoming, arriving = _placed(table, incoming, partitioning)
+    if not arriving["rows"]:
         return 0
+    changed = Keys(incoming, *key)
+    losing = arriving["partitions"]
+    if not partitioning.follows_key:
+        losing = _partitions_of(rows_with(stored, changed), column)
+    if resolve is not None:
+        outgoing = rows_with(stored.where(F.col(column).isin(losing)), changed)
+        resolved = resolve(outgoing.drop(column), incoming.drop(column))
+        incoming, arriving = _placed(table, resolved, partitioning)
+    _rewrite(table, [changed], incoming, column, {*losing, *arriving["partitions"]}, notes)
+    return arriving["rows"]
 
-    identity = F.struct(*key)
-    changed = key_set(incoming.select(identity.alias("_key")), "_key", "_changed")
-
-    def rows_where(rows: DataFrame, condition: str) -> DataFrame:
-        marked = attach(rows.withColumn("_key", identity), changed)
-        return marked.where(condition).drop("_key", "_changed")
-
-    outgoing = rows_where(stored, "_changed")
-    if resolve is None:
-        losing = outgoing.agg(partitions.alias("partitions")).first()
-    else:
-        outgoing, losing = measured_snapshot(outgoing, partitions=partitions)
-        incoming, gaining = measured_snapshot(
-            resolve(outgoing, incoming), partitions=partitions, rows=F.count("*")
-        )
-    touched = sorted({*losing["partitions"], *gaining["partitions"]})
-    if touched:
-        kept = rows_where(stored.where(F.col(partition_by).isin(touched)), "_changed IS NULL")
-        table.rewrite_partitions(kept.unionByName(incoming), partition_by, touched)
-    return gaining["rows"]
+
+def replace_rows(
+    table: Table, keys: Sequence[Keys], incoming: DataFrame, partitioning: Partitioning
+) -> int:
+    """Remove the stored rows that have any of the keys, add the incoming ones, and count those."""
+    column = partitioning.column
+    losing = _partitions_of(rows_with(table.read(), *keys), column)
+    incoming, arriving = _placed(table, incoming, partitioning)
+    _rewrite(table, keys, incoming, column, {*losing, *arriving["partitions"]}, {})
+    return arriving["rows"]
 
 
-def upsert(
+def _flagged(rows: DataFrame, keys: Sequence[Keys]) -> DataFrame:
+    flagged = rows.withColumn("_chosen", F.lit(False))
+    for each in keys:
+        keyed, like = (side.withColumn("_key", each.identity) for side in (flagged, rows))
+        marked = attach(keyed, each.lookup, keys_like=like)
+        chosen = F.expr("_chosen OR _listed IS NOT NULL")
+        flagged = marked.withColumn("_chosen", chosen).drop("_key", "_listed")
+    return flagged
+
+
+def _placed(table: Table, rows: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, dict]:
+    partitions = F.collect_set(partitioning.column)
+    placed = partitioning.assign(table, rows)
+    return measured_snapshot(placed, partitions=partitions, rows=F.count("*"))
+
+
+def _partitions_of(rows: DataFrame, column: str) -> list[int]:
+    return rows.agg(F.collect_set(column)).first()[0]
+
+
+def _rewrite(
     table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    partition_by: str,
-    combine: Callable[[DataFrame], DataFrame] | None = None,
+    keys: Sequence[Keys],
+    incoming: DataFrame,
+    column: str,
+    touched: set[int],
+    notes: Notes,
 ) -> None:
-    """Store the rows in place of any with the same key, creating the table if need be.
-
-    With ``combine``, a key gets what that function makes of its stored and new rows together.
-    """
-    if not table.exists():
-        table.replace(rows, partition_by)
-    elif combine is None:
-        merge_into(table, rows, key, partition_by)
-    else:
-        merge_into(table, rows, key, partition_by, lambda old, new: combine(old.unionByName(new)))
+    if touched:
+        kept = rows_without(table.read().where(F.col(column).isin(touched)), *keys)
+        rows = kept.unionByName(incoming.hint("rebalance", column))
+        table.rewrite_partitions(rows, touched, notes)

@@ -9,27 +9,41 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.operators.cleansing import prefer_known
+from starloom.operators.copies import count_copies, expand_copies
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
+from starloom.operators.snapshots import snapshot
 from starloom.sources import feeds
 from starloom.sources.feeds import Layer
 
 FACT = "fact_sales"
-FACT_COLUMNS = (
-    "order_number",
-    "product_key",
-    "customer_key",
-    "order_date",
-    "shipping_date",
-    "due_date",
-    "sales_amount",
-    "quantity",
-    "price",
+FACT_SCHEMA = (
+    "order_number string, product_key bigint, customer_key bigint, order_date date, "
+    "shipping_date date, due_date date, sales_amount bigint, quantity bigint, price bigint"
 )
+FACT_COLUMNS = tuple(declaration.split()[0] for declaration in FACT_SCHEMA.split(","))
+
+COPIES = "copies"
+
+
+class Matching(Enum):
+    """When two text keys match. The published values keep their spelling either way."""
+
+    EXACT = "{}"
+    LENIENT = "lower(rtrim({}))"
+    """Case and trailing spaces are ignored, as many relational databases do."""
+
+    def comparable(self, column: str) -> str:
+        """The SQL for the form of a column in which matching keys are equal."""
+        return self.value.format(column)
 
 
 @dataclass(frozen=True)
@@ -42,7 +56,7 @@ class Dimension:
         natural_key: The attribute that order lines refer to.
         attributes: All columns but the surrogate key, in published order.
         key_order: The leading attributes of the order in which keys are handed out.
-        integrate: Derives the attributes from the silver layer.
+        integrate: Derives the attributes from the silver layer, with each row's ``copies``.
     """
 
     name: str
@@ -50,50 +64,61 @@ class Dimension:
     natural_key: str
     attributes: tuple[str, ...]
     key_order: tuple[str, ...]
-    integrate: Callable[[Layer], DataFrame]
+    integrate: Callable[[Layer, Matching], DataFrame]
 
     @property
     def columns(self) -> tuple[str, ...]:
         """All columns, in published order."""
         return (self.key, *self.attributes)
 
-    def build(self, silver: Layer) -> DataFrame:
+    def counted(self, silver: Layer, matching: Matching = Matching.EXACT) -> DataFrame:
+        """The rows without keys, where one may stand for several identical ``copies``."""
+        return self.integrate(silver, matching).select(*self.attributes, COPIES)
+
+    def rows(self, silver: Layer, matching: Matching = Matching.EXACT) -> DataFrame:
+        """Every row, without its key."""
+        return expand_copies(self.counted(silver, matching), COPIES).select(*self.attributes)
+
+    def build(self, silver: Layer, matching: Matching = Matching.EXACT) -> DataFrame:
         """The dimension with its keys. The other attributes break ties, so keys are repeatable."""
-        order = dict.fromkeys((*self.key_order, *self.attributes))
-        rows = self.integrate(silver).select(*self.attributes)
-        return number_rows(rows, list(order), self.key).select(*self.columns)
+        order = list(dict.fromkeys((*self.key_order, *self.attributes)))
+        ranked = number_rows(self.counted(silver, matching), order, "place", {"last_key": COPIES})
+        copies = expand_copies(ranked, COPIES)
+        return copies.selectExpr(f"last_key - {COPIES} AS {self.key}", *self.attributes)
 
 
-def integrate_customers(silver: Layer) -> DataFrame:
+def integrate_customers(silver: Layer, matching: Matching) -> DataFrame:
     """CRM customers with their ERP birth date and country. The CRM has the say on gender."""
-    demographics = silver(feeds.DEMOGRAPHICS).selectExpr(
-        "cid AS customer_number", "bdate AS birthdate", "gen AS erp_gender"
-    )
-    locations = silver(feeds.LOCATIONS).selectExpr("cid AS customer_number", "cntry AS country")
+    link = f"{matching.comparable('cid')} AS link"
+    erp = {
+        "births": silver(feeds.DEMOGRAPHICS).selectExpr(link, "bdate AS birthdate", "gen"),
+        "places": silver(feeds.LOCATIONS).selectExpr(link, "cntry AS country"),
+    }
     customers = silver(feeds.CUSTOMERS).selectExpr(
+        f"{matching.comparable('cst_key')} AS link",
         "cst_id AS customer_id",
         "cst_key AS customer_number",
         "cst_firstname AS first_name",
         "cst_lastname AS last_name",
         "cst_marital_status AS marital_status",
-        "cst_gndr AS crm_gender",
+        "cst_gndr",
         "cst_create_date AS create_date",
     )
-    matched = attach(
-        customers,
-        Lookup.stored(demographics, "customer_number"),
-        Lookup.stored(locations, "customer_number"),
-    )
-    return prefer_known(matched, "gender", primary="crm_gender", fallback="erp_gender")
+    matched = _with_matches(customers, erp)
+    return prefer_known(matched, "gender", primary="cst_gndr", fallback="gen")
 
 
-def integrate_products(silver: Layer) -> DataFrame:
+def integrate_products(silver: Layer, matching: Matching) -> DataFrame:
     """The open version of every product, with its place in the ERP's category list."""
     categories = silver(feeds.CATEGORIES).selectExpr(
-        "id AS category_id", "cat AS category", "subcat AS subcategory", "maintenance"
+        f"{matching.comparable('id')} AS link",
+        "cat AS category",
+        "subcat AS subcategory",
+        "maintenance",
     )
     current = silver(feeds.PRODUCTS).where("prd_end_dt IS NULL")
     products = current.selectExpr(
+        f"{matching.comparable('cat_id')} AS link",
         "prd_id AS product_id",
         "cat_id AS category_id",
         "prd_key AS product_number",
@@ -102,10 +127,24 @@ def integrate_products(silver: Layer) -> DataFrame:
         "prd_line AS product_line",
         "prd_start_dt AS start_date",
     )
-    return attach(products, Lookup.stored(categories, "category_id"))
+    return _with_matches(products, {"listings": categories})
+
+
+def _with_matches(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Left-join tables on ``link``. Repeated matches multiply ``copies`` instead of the row.
+
+    All sides are computed once and side by side, since sampling and sorting read them again.
+    """
+
+    def lookup(name: str) -> Lookup:
+        return Lookup.computed(count_copies(tables[name], name), "link")
+
+    sides = [partial(snapshot, rows), *(partial(lookup, name) for name in tables)]
+    copies = " * ".join(f"coalesce({name}, 1)" for name in tables)
+    return attach(*run_together(rows.sparkSession, sides)).withColumn(COPIES, F.expr(copies))
 
 
-def order_lines(sales: DataFrame) -> DataFrame:
+def order_lines(sales: DataFrame, *further: str) -> DataFrame:
     """Cleansed order lines under the star's column names, still carrying natural keys."""
     return sales.selectExpr(
         "sls_ord_num AS order_number",
@@ -117,6 +156,7 @@ def order_lines(sales: DataFrame) -> DataFrame:
         "sls_sales AS sales_amount",
         "sls_quantity AS quantity",
         "sls_price AS price",
+        *further,
     )
 
 

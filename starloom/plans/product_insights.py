@@ -9,13 +9,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.arithmetic import WIDE_INTEGER, sum_or_zero, whole_quotient
 from starloom.functions.dates import month_start
 from starloom.operators.history import as_of_join, keep_latest
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
 from starloom.operators.pairs import frequent_pairs
 from starloom.operators.snapshots import measured_snapshot
-from starloom.plans.measures import SALES
+from starloom.plans.measures import SALES, UNITS
 from starloom.plans.segments import Bands
 from starloom.plans.star import DATED, Star
 
@@ -78,6 +79,42 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     )
 
 
+def price_volume_bridge(star: Star) -> DataFrame:
+    """Lead from each category's revenue in one calendar year to that in the next.
+
+    Products sold in only one of the two years are new or lost. For the others, the volume effect is
+    the change in units at the earlier mean price, truncated per product, and the price effect is
+    the rest. Only lines with a date, an amount and a positive quantity count.
+    """
+    priced = f"{DATED} AND sales_amount IS NOT NULL AND quantity > 0"
+    product = ("product_ref", "category")
+    yearly = star.totals(*product, "order_year", where=priced, sales=SALES, units=UNITS)
+    figures = ("sales", "units", "old_sales", "old_units")
+    both_years = yearly.selectExpr(
+        *product,
+        "stack(2, order_year, sales, units, NULL, NULL, order_year + 1, NULL, NULL, sales, units)"
+        f" AS (order_year, {', '.join(figures)})",
+    )
+    compared = both_years.groupBy(*product, "order_year").agg(*(F.sum(n).alias(n) for n in figures))
+    extra_units = F.expr("units - old_units").cast(WIDE_INTEGER)
+    volume = whole_quotient(extra_units * F.col("old_sales"), "old_units")
+    steps = {
+        "previous_sales": F.col("old_sales"),
+        "new_sales": F.when(F.isnull("old_sales"), F.col("sales")),
+        "lost_sales": F.when(F.isnull("sales"), F.col("old_sales")),
+        "volume_effect": volume,
+        "price_effect": F.expr("sales - old_sales") - volume,
+        "current_sales": F.col("sales"),
+    }
+    sums = (sum_or_zero(step).alias(name) for name, step in steps.items())
+    bridges, years = measured_snapshot(
+        compared.groupBy("order_year", "category").agg(*sums),
+        first=F.min("order_year") + 1,
+        last=F.max("order_year") - 1,
+    )
+    return bridges.where(F.col("order_year").between(years["first"], years["last"]))
+
+
 def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of product numbers that share at least ``min_orders`` orders, with their lift.
 

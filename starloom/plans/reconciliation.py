@@ -1,17 +1,18 @@
-"""Explain why the fact's totals differ from those of the raw feed."""
+"""Explain why the fact's totals differ from those of the raw feed, or from earlier ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.arithmetic import sum_or_zero
 from starloom.functions.dates import date_from_number, month_start
 from starloom.operators.checks import labelled_union
 from starloom.operators.cleansing import repaired_amount, repaired_price
 from starloom.plans.gold import DIMENSIONS, Dimension, order_lines
 from starloom.plans.measures import LINES, SALES
 from starloom.plans.silver import LINE_VALUE_COLUMNS
-from starloom.plans.star import Star, repeated_keys
+from starloom.plans.star import Star
 
 
 def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
@@ -57,7 +58,7 @@ def dimension_fanout(sales: DataFrame, star: Star) -> DataFrame:
             F.count("*").alias("sales_lines"), F.sum("sales_amount").alias("sales_amount")
         )
         return (
-            repeated_keys(star, dimension)
+            star.repeated_keys(dimension)
             .join(trade, key, "left")
             .fillna(0, ["sales_lines", "sales_amount"])
             .selectExpr(
@@ -68,3 +69,31 @@ def dimension_fanout(sales: DataFrame, star: Star) -> DataFrame:
         )
 
     return labelled_union({each.name: fanout(each) for each in DIMENSIONS}, "dimension")
+
+
+def line_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of which ``copies`` were ``removed`` or ``added``. Nulls equal each other."""
+    signed = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
+    balances = signed.groupBy(*before.columns).agg(F.sum("sign").alias("balance"))
+    return balances.where("balance != 0").selectExpr(
+        "if(balance < 0, 'removed', 'added') AS change", "abs(balance) AS copies", *before.columns
+    )
+
+
+def sales_restatement(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Lines and revenue per order month before and after the :func:`line_changes` of some sales.
+
+    Undated lines form one null month. A corrected line counts as one removed and one added.
+    """
+    before = sales.selectExpr("'before' AS change", "1L AS copies", "sls_order_dt", "sls_sales")
+    rows = before.unionByName(changes, allowMissingColumns=True)
+    weights = {kind: f"if(change = '{kind}', copies, 0)" for kind in ("before", "removed", "added")}
+    weights["after"] = "if(change = 'removed', -copies, copies)"
+    return rows.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
+        *(
+            sum_or_zero(F.expr(f"{weight} * {value}")).alias(f"{measure}_{kind}")
+            for measure, value in (("lines", "1"), ("sales", "sls_sales"))
+            for kind, weight in weights.items()
+        ),
+        F.count_distinct("sls_ord_num").alias("changed_orders"),
+    )

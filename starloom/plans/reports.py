@@ -79,6 +79,11 @@ def report_products(star: Star, as_of: date, tiers: Bands = PERFORMANCE_TIERS) -
     )
 
 
+CUSTOMER_REPORT = "report_customers"
+PRODUCT_REPORT = "report_products"
+REPORTS = {CUSTOMER_REPORT: report_customers, PRODUCT_REPORT: report_products}
+
+
 def activity(sales: DataFrame, key: str, **further: Column) -> DataFrame:
     """Orders, sales, units, latest order and lifespan in months per key, over dated lines."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starloom.functions.arithmetic import sum_or_zero
 from starloom.functions.dates import month_start
 from starloom.functions.sketches import distinct_sketch, merged_estimate
 from starloom.operators.cube import cube
+from starloom.operators.ordering import number_rows
 from starloom.operators.snapshots import measured_snapshot
 from starloom.plans.measures import LINES, SALES, Measure
 from starloom.plans.star import DATED, Star
@@ -21,6 +23,9 @@ ORDER_VALUE_PERCENTS = (25, 50, 75, 90, 99)
 # An estimated quantile is off by at most one rank in this many.
 QUANTILE_ACCURACY = 1000
 
+# A day number beyond every date.
+NEVER = 2**31 - 1
+
 
 def sales_cube(star: Star) -> DataFrame:
     """Lines, sales and exact distinct orders and customers by year, country and category.
@@ -73,6 +78,57 @@ def rolling_daily_sales(sales: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def daily_order_backlog(sales: DataFrame) -> DataFrame:
+    """For each day from the first order to the last, what is ordered but not shipped, or overdue.
+
+    Takes the cleansed order lines. A line counts from its order date until its shipping date, for
+    good if it has none. Only those two ends become rows, and running totals fill in the days.
+    """
+    lines = sales.where("sls_order_dt IS NOT NULL").selectExpr(
+        "sls_ord_num",
+        "unix_date(sls_order_dt) AS opens",
+        f"coalesce(unix_date(sls_ship_dt), {NEVER}) AS closes",
+        f"greatest(opens, coalesce(unix_date(sls_due_dt) + 1, {NEVER})) AS falls_due",
+        "sls_sales AS amount",
+    )
+    spans, measured = measured_snapshot(
+        lines.groupBy("opens", "closes", "falls_due").agg(
+            F.count("*").alias("lines"), sum_or_zero("amount").alias("amount")
+        ),
+        first=F.expr("coalesce(min(opens), 0)"),
+        last=F.expr("coalesce(max(opens), -1)"),
+    )
+    parts = [
+        sales.sparkSession.range(measured["first"], measured["last"] + 1).toDF("day"),
+        _ends(_open_stretches(lines), "opens", open_orders="1L"),
+        _ends(spans, "opens", open_lines="lines", open_amount="amount"),
+        _ends(spans, "falls_due", overdue_lines="lines", overdue_amount="amount"),
+    ]
+    ends = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    changes = {name: f"{name}_change" for name in ends.columns if name != "day"}
+    daily = ends.where(F.col("day") <= measured["last"]).groupBy("day")
+    daily = daily.agg(*(F.sum(name).alias(change) for name, change in changes.items()))
+    totals = number_rows(daily, ["day"], "place", changes)
+    return totals.selectExpr("date_from_unix_date(int(day)) AS backlog_date", *changes)
+
+
+def _open_stretches(lines: DataFrame) -> DataFrame:
+    """When each order has an open line, in stretches that don't overlap and so can be summed."""
+    waiting = lines.where("sls_ord_num IS NOT NULL AND opens < closes")
+    by_day = waiting.groupBy("sls_ord_num", "opens").agg(F.max("closes").alias("closes"))
+    earlier = Window.partitionBy("sls_ord_num").orderBy("opens")
+    covered = F.max("closes").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return by_day.withColumn("opens", F.greatest("opens", covered))
+
+
+def _ends(spans: DataFrame, start: str, **values: str) -> DataFrame:
+    """Add the values on the day that a span starts, and take them away when it closes."""
+    ends = spans.where(f"{start} < closes").selectExpr(
+        "*", f"stack(2, {start}, 1, closes, -1) AS (day, sign)"
+    )
+    return ends.selectExpr("day", *(f"sign * {value} AS {name}" for name, value in values.items()))
+
+
 def shipping_performance(star: Star) -> DataFrame:
     """Shipped and late lines per order month and country, with exact days-to-ship percentiles.
 

@@ -23,13 +23,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.operators.joins import Lookup, attach, attach_to_subtotals
 from starloom.operators.snapshots import stored_snapshot
-from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, order_lines
+from starloom.plans import gold
+from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Matching, order_lines
 from starloom.plans.measures import STANDARD_MEASURES, Measure, roll_up
 from starloom.sources import feeds
 from starloom.sources.feeds import Layer
@@ -67,6 +68,10 @@ class Star(ABC):
         """The product dimension, or only the named columns of it."""
         return self.dimension(PRODUCT, *(columns or PRODUCT.columns))
 
+    def repeated_keys(self, dimension: Dimension) -> DataFrame:
+        """The natural keys that occur more than once, each with its ``dimension_rows``."""
+        return _repeated(self.dimension(dimension, dimension.natural_key), dimension, F.lit(1))
+
     def sales(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named columns of the fact or of either dimension."""
         return _described(self._lines(), self._row_lookups(columns), columns)
@@ -167,9 +172,12 @@ class DerivedStar(Star):
     dimension is reused by later requests to the same object.
     """
 
-    def __init__(self, spark: SparkSession, silver: Layer) -> None:
+    def __init__(
+        self, spark: SparkSession, silver: Layer, matching: Matching = Matching.EXACT
+    ) -> None:
         super().__init__(spark)
         self._silver = silver
+        self._matching = matching
         self._computed: dict[Dimension, DataFrame] = {}
 
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
@@ -177,17 +185,33 @@ class DerivedStar(Star):
         if computed is not None and set(columns) <= set(computed.columns):
             return computed.select(*columns)
         if dimension.key in columns:
-            self._computed[dimension] = dimension.build(self._silver)
+            self._computed[dimension] = dimension.build(self._silver, self._matching)
             return self._computed[dimension].select(*columns)
-        return dimension.integrate(self._silver).select(*columns)
+        return dimension.rows(self._silver, self._matching).select(*columns)
+
+    def repeated_keys(self, dimension: Dimension) -> DataFrame:
+        rows, copies = self._computed.get(dimension), F.lit(1)
+        if rows is None or dimension.natural_key not in rows.columns:
+            rows, copies = dimension.counted(self._silver, self._matching), F.col(gold.COPIES)
+        comparable = rows.withColumn(dimension.natural_key, F.expr(self._comparable(dimension)))
+        return _repeated(comparable, dimension, copies)
 
     def matcher(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
         """Prepare both dimensions once, to turn any batch of cleansed sales into fact rows."""
         lookups = self._row_lookups(columns)
-        return lambda sales: _described(_linked_lines(sales), lookups, columns)
+        return lambda sales: _described(self._linked(sales), lookups, columns)
 
     def _lines(self) -> DataFrame:
-        return _linked_lines(self._silver(feeds.SALES))
+        return self._linked(self._silver(feeds.SALES))
+
+    def _linked(self, sales: DataFrame) -> DataFrame:
+        links = (f"{self._comparable(each)} AS {_link(each)}" for each in DIMENSIONS)
+        return order_lines(sales).selectExpr("*", *links).drop(*(d.natural_key for d in DIMENSIONS))
+
+    def _comparable(self, dimension: Dimension) -> str:
+        """The SQL for a natural key as lines are matched on it. Only that of products is text."""
+        key = dimension.natural_key
+        return self._matching.comparable(key) if dimension is PRODUCT else key
 
     def _row_lookups(self, columns: Sequence[str]) -> list[Lookup]:
         """Match both dimensions, named or not, since a repeated natural key multiplies lines."""
@@ -204,22 +228,21 @@ class DerivedStar(Star):
         natural_key, link = dimension.natural_key, _link(dimension)
         stored = dict.fromkeys([natural_key, *(c for c in columns if c in dimension.columns)])
         rows = self.dimension(dimension, *stored).selectExpr(
-            f"{natural_key} AS {link}", *_dimension_columns(dimension, columns)
+            f"{self._comparable(dimension)} AS {link}", *_dimension_columns(dimension, columns)
         )
         lookup = Lookup.computed(rows, link)
-        self._computed.setdefault(dimension, lookup.table.withColumn(natural_key, F.col(link)))
+        if self._comparable(dimension) == natural_key:
+            self._computed.setdefault(dimension, lookup.table.withColumn(natural_key, F.col(link)))
         return lookup
 
     def _repeats(self, dimension: Dimension) -> Lookup:
-        repeats = repeated_keys(self, dimension).toDF(_link(dimension), COPIES[dimension])
+        repeats = self.repeated_keys(dimension).toDF(_link(dimension), COPIES[dimension])
         return Lookup.computed(repeats, _link(dimension), unique=True)
 
 
-def repeated_keys(star: Star, dimension: Dimension) -> DataFrame:
-    """The natural keys that occur more than once, each with its number of ``dimension_rows``."""
-    key = dimension.natural_key
-    counts = star.dimension(dimension, key).groupBy(key).agg(F.count(key).alias("dimension_rows"))
-    return counts.where("dimension_rows > 1")
+def _repeated(rows: DataFrame, dimension: Dimension, copies: Column) -> DataFrame:
+    keyed = rows.where(F.isnotnull(dimension.natural_key)).groupBy(dimension.natural_key)
+    return keyed.agg(F.sum(copies).alias("dimension_rows")).where("dimension_rows > 1")
 
 
 def _link(dimension: Dimension) -> str:
@@ -227,10 +250,6 @@ def _link(dimension: Dimension) -> str:
     return f"_{dimension.natural_key}"
 
 
-def _linked_lines(sales: DataFrame) -> DataFrame:
-    return order_lines(sales).withColumnsRenamed({d.natural_key: _link(d) for d in DIMENSIONS})
-
-
 def _dimension_columns(dimension: Dimension, columns: Sequence[str]) -> list[str]:
     """The SQL for those of the requested columns that come from the dimension."""
     offered = {

@@ -66,6 +66,16 @@ def rolling_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_insights.rolling_daily_sales(silver_of(spark, folder)(SALES))
 
 
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day, the orders, lines and value not yet shipped, and how much is overdue."""
+    return sales_insights.daily_order_backlog(silver_of(spark, folder)(SALES))
+
+
+def price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's yearly change in revenue by price, volume, and new and lost products."""
+    return product_insights.price_volume_bridge(star_of(spark, folder))
+
+
 def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Days to ship and late shipments per order month and country."""
     return sales_insights.shipping_performance(star_of(spark, folder))

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import audit, gold, inventory, results
 from starloom.jobs.bronze import copy_to_bronze, link_bronze, stored_bronze
-from starloom.jobs.silver import load_silver, stored_silver, summarise_silver
-from starloom.plans.gold import CUSTOMER, FACT, PRODUCT
+from starloom.jobs.layouts import StoredSilver
+from starloom.jobs.silver import load_silver, summarise_silver
+from starloom.plans.gold import CUSTOMER, FACT, FACT_COLUMNS, PRODUCT, Matching
+from starloom.plans.reports import CUSTOMER_REPORT, PRODUCT_REPORT
 from starloom.queries.extracts import as_of, silver_of
 from starloom.session import scratch_prefix
 from starloom.sources import feeds
@@ -85,24 +87,30 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return each buyer's totals, age group, recency, segment and spending."""
-    return _gold_relation(spark, folder, gold.CUSTOMER_REPORT)
+    return _gold_relation(spark, folder, CUSTOMER_REPORT)
 
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return each sold product's totals, recency, tier and revenue ratios."""
-    return _gold_relation(spark, folder, gold.PRODUCT_REPORT)
+    return _gold_relation(spark, folder, PRODUCT_REPORT)
 
 
 def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, publish all five gold relations from it, and give their control figures."""
-    return gold.summarise_gold(_built_warehouse(spark, folder))
+    return gold.summarise_gold(_built_warehouse(spark, folder)).drop("key_sum")
+
+
+def gold_collated_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish gold with keys matched regardless of case and trailing spaces, and give its fact."""
+    star = gold.published_star(_built_warehouse(spark, folder, Matching.LENIENT))
+    return star.sales(*FACT_COLUMNS, "product_number", "category", "country", "birthdate")
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Expose the five gold relations as views of the extracts, and give their control figures."""
     prefix = scratch_prefix()
     gold.publish_views(spark, silver_of(spark, folder), as_of(spark), prefix)
-    return gold.control_figures(spark, prefix)
+    return gold.control_figures(spark, prefix).drop("key_sum")
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +131,7 @@ def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
 def _silver_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_silver(warehouse, raw_layer(spark, folder), as_of(spark), tables=[feed])
-    return stored_silver(warehouse)(feed)
+    return StoredSilver(warehouse)(feed)
 
 
 def _published(spark: SparkSession, folder: str, relations: Collection[str]) -> Warehouse:
@@ -136,9 +144,11 @@ def _gold_relation(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _published(spark, folder, [name]).table(GOLD, name).read()
 
 
-def _built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def _built_warehouse(
+    spark: SparkSession, folder: str, matching: Matching = Matching.EXACT
+) -> Warehouse:
     warehouse, today = Warehouse.scratch(spark), as_of(spark)
     link_bronze(warehouse, folder)
     load_silver(warehouse, stored_bronze(warehouse), today)
-    gold.publish_gold(warehouse, stored_silver(warehouse), today)
+    gold.publish_gold(warehouse, StoredSilver(warehouse), today, matching=matching)
     return warehouse

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.quality import run_quality_suite
-from starloom.jobs.silver import load_silver, stored_silver
+from starloom.jobs.layouts import StoredSilver
+from starloom.jobs.silver import load_silver
 from starloom.plans import quality, reconciliation
 from starloom.queries.extracts import as_of, layers_of, silver_of, star_of
 from starloom.sources import feeds
@@ -13,10 +14,10 @@ from starloom.sources.warehouse import Warehouse
 
 
 def quality_check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the silver tables under test, run all 23 checks and summarise what passed."""
+    """Load the silver layer, run all 23 checks and summarise what passed."""
     warehouse, raw, today = Warehouse.scratch(spark), feeds.raw_layer(spark, folder), as_of(spark)
-    load_silver(warehouse, raw, today, tables=[feeds.CUSTOMERS, feeds.PRODUCTS])
-    return run_quality_suite(warehouse, quality.Layers(raw, stored_silver(warehouse), today))
+    load_silver(warehouse, raw, today)
+    return run_quality_suite(warehouse, quality.Layers(raw, StoredSilver(warehouse), today))
 
 
 def dq_primary_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,5 +5,5 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
         try_strptime(COLUMNS('_dt$')::VARCHAR, '%Y%m%d')::DATE,
         NULL
     ),
-    sls_sales, sls_quantity, sls_price
+    * EXCLUDE (sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt)
 FROM crm_sales_details

@@ -3,9 +3,10 @@
 SELECT customer_key, customer_number,
     coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS customer_name,
     (2026 - year(birthdate))::INTEGER AS age,
-    CASE greatest(coalesce(age, 50), 10) // 10
-        WHEN 1 THEN 'Under 20' WHEN 2 THEN '20 -29' WHEN 3 THEN '30 -39' WHEN 4 THEN '40 -49'
-        ELSE 'Above 50'
+    CASE
+        WHEN age IS NULL OR age >= 50 THEN 'Above 50'
+        WHEN age >= 40 THEN '40 -49' WHEN age >= 30 THEN '30 -39' WHEN age >= 20 THEN '20 -29'
+        ELSE 'Under 20'
     END AS age_group,
     orders AS total_orders, spent AS total_sales, units AS total_quantity,
     products AS total_products, latest AS last_order_date,

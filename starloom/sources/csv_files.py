@@ -10,16 +10,15 @@ accepts numbers and dates that the warehouse should not.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.arithmetic import sum_or_zero
-from starloom.operators.snapshots import measured_snapshot
+from starloom.operators.snapshots import measured_snapshot, snapshot
 from starloom.sources.feeds import Feed
 from starloom.sources.filesystem import FileSystem
 
@@ -33,6 +32,24 @@ FIELD_FORMATS = {"int": INTEGER_FORMAT, "bigint": INTEGER_FORMAT, "date": DATE_F
 
 URI_ORIGIN = "^[^/]*:(//[^/]*)?"
 
+# Spark's readers pass over files and folders with these names. Only the markers hold no data.
+HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+MARKER_NAME = re.compile(r"_SUCCESS|\..*\.crc")
+
+ESCAPED = "escaped~"
+NEEDS_ESCAPE = re.compile(rf"^{ESCAPED}|(^|/)([_./]|\Z)|\._COPYING_|:")
+
+
+class UnreadableFiles(OSError):
+    """A delivery holds files that Spark would silently skip."""
+
+
+def landing_name(file_name: str) -> str:
+    """The relative path to land a file under so that it is read. Rejects show the original."""
+    if not NEEDS_ESCAPE.search(file_name):
+        return file_name
+    return ESCAPED + quote(file_name, safe="").replace("_", "%5F")
+
 
 @dataclass(frozen=True)
 class FeedFiles:
@@ -53,10 +70,26 @@ class FeedFiles:
         folder = files.qualify(str(folder))
         own_folder, pattern = f"{folder}/{feed.name}", f"{folder}/{feed.file_pattern}"
         if files.exists(own_folder):
-            return cls(feed, own_folder, own_folder)
-        if files.names(pattern):
-            return cls(feed, folder, pattern)
-        raise FileNotFoundError(f"Found neither {own_folder} nor {pattern}.")
+            located = cls(feed, own_folder, own_folder)
+        elif files.matches(pattern):
+            located = cls(feed, folder, pattern)
+        else:
+            raise FileNotFoundError(f"Found neither {own_folder} nor {pattern}.")
+        located.require_readable(spark)
+        return located
+
+    def require_readable(self, spark: SparkSession) -> None:
+        """Raise :class:`UnreadableFiles` if the storage lists data that Spark's listing hides."""
+        files, level = FileSystem(spark), self.pattern
+        hidden = files.names(f"{level}._COPYING_") if level != self.root else []
+        while files.matches(level):
+            hidden += files.names(f"{level}/{HIDDEN_NAMES}")
+            level += "/*"
+        if skipped := sorted(name for name in hidden if not MARKER_NAME.fullmatch(name)):
+            raise UnreadableFiles(
+                f"Spark would skip {', '.join(skipped[:10])} in {self.pattern}. "
+                "Land such files under their landing_name."
+            )
 
     def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Read the files line by line, as a batch or as a stream. Large files are split."""
@@ -77,26 +110,24 @@ class ParsedLines:
     data_lines: int
 
 
-@contextmanager
-def parse_lines(lines: DataFrame, files: FeedFiles) -> Iterator[ParsedLines]:
+def parse_lines(lines: DataFrame, files: FeedFiles) -> ParsedLines:
     """Type the output of :meth:`FeedFiles.lines`, skipping empty lines and each file's first.
 
-    The lines are parsed once and cached while the context is open, so the files are read a single
-    time for both outputs. Nothing but one row per file is shuffled.
+    The files are read twice rather than cached. The first pass keeps one row per file and one per
+    bad line, and nothing else is shuffled. The second streams the typed rows to their reader.
     """
-    # A position follows from the file split and the line's place in it, so it is the same when
-    # the partition of a lost executor is read again.
-    placed = lines.withColumn("position", F.monotonically_increasing_id())
-    parsed = _typed(placed, files.feed).persist()
-    try:
-        headers, measured = measured_snapshot(_headers(parsed), lines=sum_or_zero("data_lines"))
-        # One number per file is less than the file listing that Spark already holds in memory.
-        skipped = F.broadcast(headers.select("position"))
-        body = parsed.where("has_text").join(skipped, "position", "left_anti")
-        rows = body.where("reason IS NULL").select(*files.feed.column_names)
-        yield ParsedLines(rows, _rejects(body, files), measured["lines"])
-    finally:
-        parsed.unpersist()
+    # A position follows from the file split and the line's place in it, so it is the same in both
+    # passes, and when the partition of a lost executor is read again.
+    parsed = _typed(lines.withColumn("position", F.monotonically_increasing_id()), files.feed)
+    findings = snapshot(_findings(parsed))
+    headers, measured = measured_snapshot(_headers(findings), lines=sum_or_zero("data_lines"))
+
+    # One number per file is less than the file listing that Spark already holds in memory.
+    skipped = F.broadcast(headers.select("position"))
+    rows = parsed.where("has_text AND reason IS NULL").join(skipped, "position", "left_anti")
+    bad = findings.where("bad IS NOT NULL").select("file_path", "bad.*")
+    rejects = _rejects(bad.join(skipped, "position", "left_anti"), files)
+    return ParsedLines(rows.select(*files.feed.column_names), rejects, measured["lines"])
 
 
 def _typed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -119,23 +150,32 @@ def _typed(lines: DataFrame, feed: Feed) -> DataFrame:
         lines.selectExpr("*", "split(line_text, ',', -1) AS fields")
         .selectExpr("*", *values)
         .selectExpr("*", f"{reason} AS reason", "line_text != '' AS has_text")
-        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
         .drop("fields")
     )
 
 
-def _headers(parsed: DataFrame) -> DataFrame:
+def _findings(parsed: DataFrame) -> DataFrame:
+    """Each bad line on its own, and the other lines of each file as one row."""
+    bad = F.expr("if(has_text AND reason IS NOT NULL, struct(position, line_text, reason), NULL)")
+    return parsed.groupBy("file_path", bad.alias("bad")).agg(
+        F.expr("min(position) FILTER (WHERE in_first_block) AS first_line"),
+        F.expr("min(position) FILTER (WHERE in_first_block AND has_text) AS first_text"),
+        F.expr("count_if(has_text) AS text_lines"),
+    )
+
+
+def _headers(findings: DataFrame) -> DataFrame:
     """The position of each file's first line, and the number of data lines after it."""
-    opening = "if(in_first_block, position, NULL)"
-    return parsed.groupBy("file_path").agg(
-        F.expr(f"min({opening}) AS position"),
-        F.expr(f"count_if(has_text) - int(min_by(has_text, {opening})) AS data_lines"),
+    return findings.groupBy("file_path").agg(
+        F.expr("min(first_line) AS position"),
+        F.expr("sum(text_lines) - int(min(first_line) <=> min(first_text)) AS data_lines"),
     )
 
 
-def _rejects(body: DataFrame, files: FeedFiles) -> DataFrame:
+def _rejects(rejected: DataFrame, files: FeedFiles) -> DataFrame:
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     root_length = len(re.sub(URI_ORIGIN, "", files.root).rstrip("/"))
-    file_name = F.substr(F.regexp_replace(path, URI_ORIGIN, ""), F.lit(root_length + 2))
-    rejected = body.where("reason IS NOT NULL")
+    landed = F.substr(F.regexp_replace(path, URI_ORIGIN, ""), F.lit(root_length + 2))
+    escaped = F.when(landed.startswith(ESCAPED), F.substr(landed, F.lit(len(ESCAPED) + 1)))
+    file_name = F.coalesce(F.try_url_decode(escaped), landed)
     return rejected.select(file_name.alias("file_name"), "line_text", "reason")

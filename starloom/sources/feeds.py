@@ -10,12 +10,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DELIVERED_AT = "delivered_at"
 
-LENIENT_COLLATION = "UTF8_LCASE_RTRIM"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -75,11 +72,13 @@ DEMOGRAPHICS = Feed(
     name="erp_cust_az12",
     schema="cid string, bdate date, gen string",
     file_pattern="source_erp/CUST_AZ12*",
+    changes="erp_cust_delta",
 )
 LOCATIONS = Feed(
     name="erp_loc_a101",
     schema="cid string, cntry string",
     file_pattern="source_erp/LOC_A101*",
+    changes="erp_loc_delta",
 )
 CATEGORIES = Feed(
     name="erp_px_cat_g1v2",
@@ -88,6 +87,7 @@ CATEGORIES = Feed(
 )
 
 FEEDS = (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)
+CHANGING_FEEDS = tuple(feed for feed in FEEDS if feed.changes)
 
 Layer = Callable[[Feed], DataFrame]
 """The six tables at one stage of refinement, whether stored or derived on the fly."""
@@ -113,17 +113,3 @@ def read_changes(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 def raw_layer(spark: SparkSession, folder: str) -> Layer:
     """Use a folder of Parquet extracts as the raw layer."""
     return lambda feed: read_feed(spark, folder, feed)
-
-
-def collated(layer: Layer, collation: str = LENIENT_COLLATION) -> Layer:
-    """A layer whose text joins and groups by a collation instead of exactly.
-
-    The default ignores case and trailing spaces, as many relational databases do.
-    """
-
-    def read(feed: Feed) -> DataFrame:
-        rows = layer(feed)
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        return rows.withColumns({name: F.collate(name, collation) for name in texts})
-
-    return read

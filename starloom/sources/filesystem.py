@@ -41,6 +41,11 @@ class FileSystem:
         system, target = self._resolve(pattern)
         return [status.getPath().getName() for status in system.globStatus(target) or []]
 
+    def matches(self, pattern: str) -> bool:
+        """Whether anything matches a glob pattern."""
+        system, target = self._resolve(pattern)
+        return bool(system.globStatus(target))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, target = self._resolve(path)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from contextlib import suppress
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +14,38 @@ from pyspark.sql import functions as F
 from starloom.operators.snapshots import observed
 from starloom.sources.filesystem import FileSystem
 
+SLOT = "dwh_slot"
+WHOLE = "whole"
+
+Notes = Mapping[str, Any]
+"""Small JSON values that change together with a table's rows, such as what they were made from."""
+
 # Steps that run side by side often look for the same table, and only one may register it.
 _REGISTERING = threading.RLock()
 
 
 class TableUnavailable(RuntimeError):
-    """The table was never written completely, or a change to it is unfinished."""
+    """The table was never written completely, or doesn't fit the tables that it is read with."""
+
+
+class _Definition(NamedTuple):
+    """What a table consists of. ``slots`` is null if all files in ``location`` belong to it."""
+
+    schema: str
+    partition_by: str | None = None
+    slots: Mapping[str, int] | None = None
+    location: str | None = None
+    notes: Notes = {}
+    version: int = 0
 
 
 class Table:
     """An external table with at most one partition column, which holds non-null integers.
 
-    A completely written table notes its definition next to its files. A session whose catalog
-    doesn't know the table yet registers it from that note, so no persistent metastore is needed.
-    One job at a time may write a table.
+    The table, or each of its partitions, has two folders. New rows are written once, to the spare
+    folder, and a small definition next to the files is then switched over. Until then readers see
+    the old rows, and a failure leaves them in place. A session whose catalog is behind registers
+    the table from its definition, so no metastore is needed. One job at a time may write a table.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str) -> None:
@@ -33,130 +53,130 @@ class Table:
         self.name = name
         self.path = path
         self._files = FileSystem(spark)
-        # Readers skip names that start with an underscore, and a full replace sweeps them away.
-        self._definition = f"{path}/_definition.json"
-        self._staging = f"{path}/_rewrite/rows"
-        self._pending = f"{path}/_rewrite/pending.json"
 
     def exists(self) -> bool:
         """Whether the table can be read by name, which it can as soon as its files are found."""
         with _REGISTERING:
-            if self.spark.catalog.tableExists(self.name):
-                return True
-            if definition := self._noted_definition():
-                self.register(definition["schema"], definition["partition_by"])
-            return bool(definition)
+            definition = self._definition()
+            if definition.version and not self._is_registered(definition):
+                self._register(definition)
+            return bool(definition.version)
+
+    def version(self) -> int:
+        """The number of times that the table was replaced or merged into."""
+        return self._definition().version
 
-    def written_by(self) -> str | None:
-        """The id of the run that last replaced the table, if it gave one."""
-        return self._noted_definition().get("run_id")
+    def notes(self) -> Notes:
+        """What the writers have noted since the table was last replaced."""
+        return self._definition().notes
 
     def read(self) -> DataFrame:
-        """The table's rows. Raises :class:`TableUnavailable` rather than return part of them."""
-        if not self.exists():
-            raise TableUnavailable(f"{self.name} has not been loaded at {self.path}.")
-        if self._files.read_marker(self._pending):
-            raise TableUnavailable(f"A merge into {self.name} is unfinished. Run it again.")
-        return self.spark.table(self.name)
-
-    def register(
+        """The table's rows. Raises :class:`TableUnavailable` if it was never written."""
+        with _REGISTERING:
+            if not self.exists():
+                raise TableUnavailable(f"{self.name} has not been loaded at {self.path}.")
+            return self.spark.table(self.name)
+
+    def define(
         self, schema: str, partition_by: str | None = None, location: str | None = None
     ) -> None:
-        """Make the table's name point at its own folder, or at Parquet files kept elsewhere."""
-        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        with _REGISTERING:
-            self._unregister()
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({schema}) USING parquet {partitioning} "
-                f"LOCATION {sql_string(location or self.path)}"
-            )
-            if partition_by:
-                self._files.make_folder(self.path)
-                self.spark.catalog.recoverPartitions(self.name)
-
-    def define(self, schema: str, partition_by: str | None, run_id: str | None = None) -> None:
-        """Make whatever the table's folder holds readable by name, in this session and others."""
-        self.register(schema, partition_by)
-        definition = {"schema": schema, "partition_by": partition_by, "run_id": run_id}
-        self._files.write_marker(self._definition, json.dumps(definition))
-
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, run_id: str | None = None
-    ) -> int:
-        """Replace the whole contents and return the number of rows stored.
-
-        The name is withdrawn while files are written. After a failure the table is therefore
-        untouched or missing, and never looks empty or half full.
-        """
-        counted, observation = observed(rows, stored=F.count("*"))
-        self._unregister()
-        _overwrite(counted, self.path, partition_by, "static")
-        self.define(_schema_of(rows), partition_by, run_id)
-        return observation.get["stored"]
-
-    def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
-        """Make the rows the whole contents of one partition, creating the table if need be."""
-        self._write_folder(rows, column, value)
+        """Make the table consist of whatever its folder, or another location, holds."""
+        self._switch_to(_Definition(schema, partition_by, location=location))
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, notes: Notes = {}) -> int:
+        """Replace the whole contents and notes, and return the number of rows stored."""
+        stored, slots = self._write_spare(rows, partition_by)
+        self._switch_to(_Definition(_schema_of(rows), partition_by, slots, notes=notes))
+        return stored
+
+    def rewrite_partitions(
+        self, rows: DataFrame, values: Collection[int], notes: Notes = {}
+    ) -> None:
+        """Replace the listed partitions, all or none, by rows that may derive from the table."""
+        before = self._definition()
+        if before.slots is None or before.partition_by is None:
+            raise ValueError(f"{self.name} was not stored by a partitioned full load.")
+        _, written = self._write_spare(rows, before.partition_by)
+        replaced = set(map(str, values))
+        kept = {value: slot for value, slot in before.slots.items() if value not in replaced}
+        self._switch_to(before._replace(slots=kept | written, notes={**before.notes, **notes}))
+
+    def append_partition(self, rows: DataFrame, column: str, value: int) -> None:
+        """Add a partition to a table that only grows. Appending it again overwrites it."""
+        rows.drop(column).write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
         with _REGISTERING:
             if self.exists():
-                self._announce(column, [value])
+                self._add_partitions([f"PARTITION (`{column}` = {value})"])
+                self.spark.catalog.refreshTable(self.name)
             else:
                 self.define(_schema_of(rows.withColumn(column, F.lit(value))), column)
 
-    def rewrite_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
-        """Replace the listed partitions by rows that may be derived from the table itself.
-
-        The rows are staged in full before the table is touched. A stop before that point changes
-        nothing, and after it :meth:`finish_rewrite` completes the change. The staged copy is given
-        up at the end.
-        """
-        _overwrite(rows, self._staging, column, "static")
-        rewrite = {"schema": _schema_of(rows), "column": column, "values": list(values)}
-        self._files.write_marker(self._pending, json.dumps(rewrite))
-        self.finish_rewrite()
-        _overwrite(rows.limit(0), self._staging, column, "static")
-
-    def finish_rewrite(self) -> None:
-        """Copy staged partitions into place. Does nothing if none are waiting."""
-        if rewrite := self._files.read_marker(self._pending):
-            self._apply(**json.loads(rewrite))
-            self._files.write_marker(self._pending, "")
-
-    def _apply(self, schema: str, column: str, values: list[int]) -> None:
-        staged = self.spark.read.schema(schema).parquet(self._staging)
-        _overwrite(staged, self.path, column, "dynamic")
-        # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        for value in values:
-            if not self._files.exists(f"{self._staging}/{column}={value}"):
-                self._write_folder(staged.limit(0), column, value)
-        if self.exists():
-            self._announce(column, values)
-
-    def _write_folder(self, rows: DataFrame, column: str, value: int) -> None:
-        rows.drop(column).write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
-
-    def _noted_definition(self) -> dict[str, str | None]:
-        return json.loads(self._files.read_marker(self._definition) or "{}")
-
-    def _announce(self, column: str, values: Collection[int]) -> None:
-        """Tell the catalog about written partitions, without listing all the others."""
-        partitions = " ".join(f"PARTITION (`{column}` = {value})" for value in values)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(self.name)
+    def _write_spare(self, rows: DataFrame, column: str | None) -> tuple[int, dict[str, int]]:
+        """Write where no reader looks. Returns the row count and the slot of each partition."""
+        in_first_slot = {key for key, slot in (self._definition().slots or {}).items() if not slot}
+        partitions = F.collect_set(column) if column else F.array(F.lit(WHOLE))
+        rows, observation = observed(rows, stored=F.count("*"), partitions=partitions)
+        if column:
+            slot = F.col(column).isin([int(value) for value in in_first_slot - {WHOLE}])
+            writer = rows.withColumn(SLOT, slot.cast("int")).write.partitionBy(SLOT, column)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        else:
+            rows.write.parquet(self._whole_folder(int(WHOLE in in_first_slot)), mode="overwrite")
+        measured = observation.get
+        slots = {key: int(key in in_first_slot) for key in map(str, measured["partitions"])}
+        return measured["stored"], slots
+
+    def _whole_folder(self, slot: int) -> str:
+        return f"{self.path}/{WHOLE}-{slot}"
+
+    def _definition_file(self, version: int) -> str:
+        """Versions take turns in two files, so that a torn write leaves the earlier one whole."""
+        return f"{self.path}/_definition-{version % 2}.json"
+
+    def _definition(self) -> _Definition:
+        found = [_Definition(schema="")]
+        with _REGISTERING:
+            for path in map(self._definition_file, (0, 1)):
+                with suppress(json.JSONDecodeError):
+                    found.append(_Definition(**json.loads(self._files.read_marker(path) or "")))
+        return max(found, key=lambda definition: definition.version)
 
-    def _unregister(self) -> None:
+    def _switch_to(self, definition: _Definition) -> None:
+        with _REGISTERING:
+            definition = definition._replace(version=self.version() + 1)
+            path = self._definition_file(definition.version)
+            self._files.write_marker(path, json.dumps(definition._asdict()))
+            self._register(definition)
+
+    def _is_registered(self, definition: _Definition) -> bool:
+        catalog, label = self.spark.catalog, f"version {definition.version}"
+        return catalog.tableExists(self.name) and catalog.getTable(self.name).description == label
+
+    def _register(self, definition: _Definition) -> None:
+        column, slots = definition.partition_by, definition.slots
+        whole = self._whole_folder(slots[WHOLE]) if slots and not column else definition.location
+        partitioning = f"PARTITIONED BY (`{column}`)" if column else ""
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"DROP TABLE {self.name}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({definition.schema}) USING parquet {partitioning} "
+            f"LOCATION {sql_string(whole or self.path)} COMMENT 'version {definition.version}'"
+        )
+        if column and slots is None:
+            self.spark.catalog.recoverPartitions(self.name)
+        elif column and slots:
+            self._add_partitions([self._partition(column, *entry) for entry in slots.items()])
 
+    def _partition(self, column: str, value: str, slot: int) -> str:
+        folder = f"{self.path}/{SLOT}={slot}/{column}={value}"
+        return f"PARTITION (`{column}` = {value}) LOCATION {sql_string(folder)}"
 
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    def _add_partitions(self, clauses: list[str]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: str | None, scope: str) -> None:
-    """Overwrite all partitions (static) or only those with rows (dynamic), on any session."""
-    writer = rows.write.option("partitionOverwriteMode", scope)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
 def sql_string(text: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.snapshots import observed
+from starloom.operators.snapshots import observed, temporary_snapshots
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
@@ -19,6 +19,8 @@ from starloom.sources.warehouse import Warehouse
 BATCH = "dwh_batch"
 """The partition column of tables that streams append to: the number of the micro-batch."""
 
+DAY = "dwh_day"
+
 Trigger = Mapping[str, Any]
 """Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
 
@@ -51,6 +53,11 @@ def parquet_stream(
     return reader.schema(schema).parquet(path)
 
 
+def state_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a stream keeps what it must remember."""
+    return f"{warehouse.location}/_streams/{name}"
+
+
 def start(
     warehouse: Warehouse,
     name: str,
@@ -62,11 +69,16 @@ def start(
 
     Spark repeats the batch that a stop interrupted, so ``write_batch`` must be idempotent.
     """
+
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with temporary_snapshots(warehouse.spark):
+            write_batch(batch, batch_id)
+
     writer = (
         rows.writeStream.queryName(warehouse.prefix + name)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", state_folder(warehouse, name))
         .outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_release)
         .trigger(**trigger)
     )
     with _STARTING, _state_defaults(rows.sparkSession):
@@ -77,25 +89,28 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch as a partition of its own, which a repeat of the batch overwrites."""
     if table.exists() and BATCH not in table.read().columns:
         raise ValueError(f"{table.name} belongs to the full load. Stream into another warehouse.")
-    table.replace_partition(rows, BATCH, batch_id)
+    table.append_partition(rows, BATCH, batch_id)
 
 
 def mark_first_seen(
-    seen: Table, rows: DataFrame, identity: Sequence[str], time: str, batch_id: int
+    folder: str, rows: DataFrame, identity: Sequence[str], time: str, batch_id: int
 ) -> DataFrame:
     """Remember a batch's rows, and add ``first_seen``: whether no earlier batch had their identity.
 
     The rows must be distinct in the ``identity`` columns, one of which is the non-null timestamp
-    ``time``. A repeat is recognised however late it comes, yet only the files that overlap this
-    batch's span of time are read.
+    ``time``. They are kept in the folder by day. A repeat is recognised however late it comes, yet
+    only the days of this batch are listed and read.
     """
-    ends = {"start": F.min(time).cast("string"), "end": F.max(time).cast("string")}
-    rows, span = observed(rows, **ends)
-    append_batch(seen, rows, batch_id)
-    start, end = (F.lit(span.get[name]).cast(rows.schema[time].dataType) for name in ends)
-
-    entries = seen.read().withColumn("_identity", F.struct(*identity))
-    earlier = entries.where((F.col(BATCH) < batch_id) & F.col(time).between(start, end))
+    placed = rows.withColumns({DAY: F.to_date(time), BATCH: F.lit(batch_id)})
+    noted, observation = observed(placed, days=F.collect_set(F.col(DAY).cast("string")))
+    writer = noted.write.partitionBy(DAY, BATCH).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite")
+
+    days = list(observation.get["days"])
+    reader = rows.sparkSession.read.schema(placed.schema).option("basePath", folder)
+    entries = reader.parquet(*(f"{folder}/{DAY}={day}" for day in days))
+    entries = entries.where(F.col(DAY).isin(days)).withColumn("_identity", F.struct(*identity))
+    earlier = entries.where(F.col(BATCH) < batch_id)
     known = earlier.select("_identity").distinct().withColumn("first_seen", F.lit(False))
     marked = entries.where(F.col(BATCH) == batch_id).join(known, "_identity", "left")
     return marked.select(*rows.columns, "first_seen").fillna(True, "first_seen")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans import silver
-from starloom.plans.gold import FACT, FACT_COLUMNS
+from starloom.plans.gold import FACT, FACT_COLUMNS, FACT_SCHEMA
 from starloom.plans.star import DerivedStar
 from starloom.sources.csv_files import REJECTS_SCHEMA, FeedFiles, parse_lines
 from starloom.sources.feeds import Feed
@@ -27,19 +27,22 @@ def ingest_files(
     """Load each CSV file that lands in a folder into ``bronze.<feed>``, once.
 
     Lines are read as in the full load, and rejected ones go to ``quarantine.<feed>``. Files must
-    be complete when they appear, so write them elsewhere and move them in.
+    be complete when they appear, so write them elsewhere and move them in. A file whose name Spark
+    hides stops the stream at its start or its next batch.
     """
     folder = warehouse.files.qualify(str(landing_folder))
     files = FeedFiles(feed, root=folder, pattern=folder)
+    files.require_readable(warehouse.spark)
     raw, quarantine = warehouse.table(BRONZE, feed.name), warehouse.table(QUARANTINE, feed.name)
     for table, schema in ((raw, feed.schema), (quarantine, REJECTS_SCHEMA)):
         if not table.exists():
             table.define(f"{schema}, {batches.BATCH} int", batches.BATCH)
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with parse_lines(lines, files) as parsed:
-            batches.append_batch(raw, parsed.rows, batch_id)
-            batches.append_batch(quarantine, parsed.rejects, batch_id)
+        files.require_readable(warehouse.spark)
+        parsed = parse_lines(lines, files)
+        batches.append_batch(raw, parsed.rows, batch_id)
+        batches.append_batch(quarantine, parsed.rejects, batch_id)
 
     options = source_options or batches.DEFAULT_SOURCE_OPTIONS
     lines = files.lines(warehouse.spark.readStream.options(**options))
@@ -58,9 +61,11 @@ def append_to_fact(
     dimensions, or the keys of earlier and later rows would mean different things.
     """
     to_fact_rows = star.matcher(*FACT_COLUMNS)
-    fact = warehouse.table(GOLD, FACT)
+    fact, lines = warehouse.table(GOLD, FACT), silver.sales(raw_lines)
+    if not fact.exists():
+        fact.define(f"{FACT_SCHEMA}, {batches.BATCH} int", batches.BATCH)
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        batches.append_batch(fact, to_fact_rows(lines), batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batches.append_batch(fact, to_fact_rows(batch), batch_id)
 
-    return batches.start(warehouse, FACT, silver.sales(raw_lines), write_batch, trigger)
+    return batches.start(warehouse, FACT, lines, write_batch, trigger)

@@ -2,7 +2,8 @@
 
 Customer segments are a running aggregate in Spark's state store. The other summaries need a join
 or a deduplication, which on a stream would send every row of a hot key to one task. They aggregate
-each micro-batch first instead, and fold the result into the stored rows.
+each micro-batch first instead, and fold the result into the stored rows. A summary is partitioned
+by its key, so a batch reads and rewrites only the partitions that hold its keys.
 """
 
 from __future__ import annotations
@@ -15,28 +16,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import month_start, months_apart
 from starloom.operators.joins import Lookup, attach_to_subtotals
-from starloom.operators.merging import upsert
+from starloom.operators.merging import merge_into
 from starloom.plans import quality, silver
 from starloom.plans.gold import order_lines
 from starloom.plans.segments import LOYALTY, LoyaltyRule
 from starloom.plans.star import DATED, Star
 from starloom.sources.feeds import DELIVERED_AT
+from starloom.sources.partitioning import BUCKET, ByKey
+from starloom.sources.records import from_records
+from starloom.sources.tables import Table
 from starloom.sources.warehouse import LIVE, Warehouse
 from starloom.streaming import batches
-from starloom.streaming.batches import BATCH, UNTIL_CAUGHT_UP, Trigger
+from starloom.streaming.batches import UNTIL_CAUGHT_UP, Trigger
 
 CUSTOMER_SEGMENTS = "customer_segments"
 MONTHLY_SALES = "monthly_sales"
 LATEST_ORDERS = "latest_orders"
 FEED_QUALITY = "feed_quality"
 
-PERIOD = "dwh_period"
-"""The partition column of a summary, chosen so that a batch rewrites mostly recent partitions."""
+SCHEMAS = {
+    CUSTOMER_SEGMENTS: "customer_id bigint, first_order_date date, last_order_date date, "
+    "lifespan int, total_sales bigint, customer_segment string",
+    MONTHLY_SALES: "order_month date, category string, line_count bigint, total_sales bigint, "
+    "total_quantity bigint",
+    LATEST_ORDERS: "order_number string, message_count bigint, last_delivered_at timestamp_ntz, "
+    "line_count bigint, unshipped_lines bigint, order_value bigint",
+    FEED_QUALITY: "delivery_date date, line_count bigint, bad_date_lines bigint, "
+    "inconsistent_lines bigint, repeated_lines bigint",
+}
 
 
 def read_summary(warehouse: Warehouse, name: str) -> DataFrame:
     """The current rows of one of the summaries."""
-    return warehouse.table(LIVE, name).read().drop(PERIOD, BATCH)
+    return warehouse.table(LIVE, name).read().drop(BUCKET)
 
 
 def track_customer_segments(
@@ -57,12 +69,11 @@ def track_customer_segments(
             F.sum("sales_amount").alias("total_sales"),
         )
         .withColumn("customer_segment", loyalty.label("lifespan", "total_sales"))
-        .withColumn(PERIOD, F.year("last_order_date"))
     )
-    table = warehouse.table(LIVE, CUSTOMER_SEGMENTS)
+    table, partitioning = _summary_table(warehouse, CUSTOMER_SEGMENTS, "customer_id")
 
     def write_batch(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, ["customer_id"], PERIOD)
+        merge_into(table, changed, ["customer_id"], partitioning)
 
     return batches.start(warehouse, CUSTOMER_SEGMENTS, standings, write_batch, trigger)
 
@@ -79,7 +90,7 @@ def track_monthly_sales(
         return attach_to_subtotals(products, categories)
 
     def combine(parts: DataFrame) -> DataFrame:
-        return _summed(parts, key, measures).withColumn(PERIOD, F.year("order_month"))
+        return _summed(parts, key, measures)
 
     dated = order_lines(silver.sales(raw_lines)).where(DATED)
     lines = dated.select(
@@ -100,7 +111,7 @@ def track_latest_orders(
     A message is the rows of one order with one delivery time. They may be split over batches, and
     an older message may arrive after a newer one.
     """
-    seen = warehouse.table(LIVE, f"{LATEST_ORDERS}_seen")
+    seen = batches.state_folder(warehouse, f"{LATEST_ORDERS}_seen")
     key, sent_at = ["order_number"], "last_delivered_at"
     message, measures = [*key, sent_at], ["line_count", "unshipped_lines", "order_value"]
 
@@ -118,7 +129,6 @@ def track_latest_orders(
                 F.max(F.struct(sent_at, *measures)).alias("latest"),
             )
             .select(*key, "message_count", "latest.*")
-            .withColumn(PERIOD, 100 * F.year(sent_at) + F.month(sent_at))
         )
 
     lines = silver.sales(changes.where("sls_ord_num IS NOT NULL")).selectExpr(
@@ -135,7 +145,7 @@ def monitor_feed_quality(
     warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count each delivery day's raw lines, and those with bad dates, bad values or a twin."""
-    seen = warehouse.table(LIVE, f"{FEED_QUALITY}_seen")
+    seen = batches.state_folder(warehouse, f"{FEED_QUALITY}_seen")
     key = ["delivery_date"]
     counts = {
         "line_count": F.col("copies"),
@@ -150,7 +160,7 @@ def monitor_feed_quality(
         return marked.withColumns({"delivery_date": F.to_date(DELIVERED_AT), **counts})
 
     def combine(parts: DataFrame) -> DataFrame:
-        return _summed(parts, key, list(counts)).withColumn(PERIOD, F.year("delivery_date"))
+        return _summed(parts, key, list(counts))
 
     return _accumulate(warehouse, FEED_QUALITY, changes, key, contribution, combine, trigger)
 
@@ -166,22 +176,30 @@ def _accumulate(
 ) -> StreamingQuery:
     """Fold each batch's ``contribution`` into a table, where ``combine`` leaves one row per key.
 
-    The changed rows note the batch's number. A merge is made wholly or not at all, so finding that
-    number shows that a repeated batch has been counted already.
+    The table notes the batch's number in the same step that changes its rows, which shows whether
+    a repeated batch has been counted already.
     """
-    table = warehouse.table(LIVE, name)
+    table, partitioning = _summary_table(warehouse, name, key[0])
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        def noted(parts: DataFrame) -> DataFrame:
-            return combine(parts).withColumn(BATCH, F.lit(batch_id))
+    def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return combine(stored.unionByName(new))
 
-        table.finish_rewrite()
-        if not table.exists() or table.read().where(F.col(BATCH) == batch_id).isEmpty():
-            upsert(table, noted(contribution(batch, batch_id)), key, PERIOD, combine=noted)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.notes().get("batch") != batch_id:
+            new = combine(contribution(batch, batch_id))
+            merge_into(table, new, key, partitioning, fold, {"batch": batch_id})
 
     return batches.start(warehouse, name, rows, write_batch, trigger)
 
 
+def _summary_table(warehouse: Warehouse, name: str, key: str) -> tuple[Table, ByKey]:
+    """A summary's table, which starts out empty so that it can be read before any line arrives."""
+    table, partitioning = warehouse.table(LIVE, name), ByKey(key)
+    if not table.exists():
+        partitioning.replace(table, from_records(warehouse.spark, [], SCHEMAS[name]))
+    return table, partitioning
+
+
 def _summed(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
 

@@ -49,6 +49,14 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(write_feeds(tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture(scope="session")
+def damaged_folder(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sample with nulls and repeats if it was supplied, or else a second draw of odd feeds."""
+    if (data_dir / "odd").is_dir():
+        return str(data_dir / "odd")
+    return str(write_feeds(tmp_path_factory.mktemp("damaged"), seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(write_feeds(tmp_path_factory.mktemp("empty"), empty=True))

@@ -6,9 +6,11 @@ from datetime import date
 
 import pytest
 
-from starloom.sources.csv_files import FeedFiles, parse_lines
+from starloom.sources.csv_files import FeedFiles, UnreadableFiles, landing_name, parse_lines
 from starloom.sources.feeds import LOCATIONS, PRODUCTS
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, plan_of, rows_of, settings
+
+HIDDEN = ("_b.csv", "in/.c.csv", "_late/d.csv", "in/deep/e.csv._COPYING_")
 
 
 def load(spark, folder, feed, files):
@@ -17,9 +19,10 @@ def load(spark, folder, feed, files):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     located = FeedFiles.locate(spark, str(folder), feed)
-    with parse_lines(located.lines(spark.read), located) as parsed:
-        assert parsed.rows.dtypes == feed.columns
-        return rows_of(parsed.rows), rows_of(parsed.rejects), parsed.data_lines
+    parsed = parse_lines(located.lines(spark.read), located)
+    assert parsed.rows.dtypes == feed.columns
+    assert "InMemoryRelation" not in plan_of(parsed.rows)
+    return rows_of(parsed.rows), rows_of(parsed.rejects), parsed.data_lines
 
 
 def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path):
@@ -82,3 +85,17 @@ def test_an_empty_folder_is_an_empty_feed_but_a_missing_one_is_an_error(spark, t
         load(spark, tmp_path, LOCATIONS, {})
     (tmp_path / LOCATIONS.name).mkdir()
     assert load(spark, tmp_path, LOCATIONS, {}) == ([], [], 0)
+
+
+@pytest.mark.parametrize("name", HIDDEN)
+def test_a_file_that_spark_would_skip_fails_the_load(spark, tmp_path, name):
+    with pytest.raises(UnreadableFiles, match="would skip"):
+        load(spark, tmp_path, LOCATIONS, {f"erp_loc_a101/{name}": "header\nK1,DE"})
+
+
+def test_files_landed_under_escaped_names_load_and_keep_their_own_names(spark, tmp_path):
+    names = (*HIDDEN, "a.csv", "escaped~%41+.csv", "12:30.csv")
+    files = {f"erp_loc_a101/{landing_name(name)}": "header\nK1,DE\nbad" for name in names}
+    rows, rejects, _ = load(spark, tmp_path, LOCATIONS, files | {"erp_loc_a101/_SUCCESS": ""})
+    assert rows == [("K1", "DE")] * len(names)
+    assert_rows(rejects, [(name, "bad", "field_count") for name in names])

@@ -4,39 +4,73 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from starloom.jobs import merges
+import pytest
+
+from starloom.jobs.audit import LoadFailed
 from starloom.jobs.customer_keys import assign_customer_keys, read_customer_keys
-from starloom.jobs.silver import PERIOD, PERIOD_SETTING, load_silver, stored_silver
+from starloom.jobs.layouts import StoredSilver
+from starloom.jobs.merges import merge_changes
+from starloom.jobs.silver import load_silver
 from starloom.queries.specification import specification
-from starloom.sources.feeds import CUSTOMERS, PRODUCTS, SALES, raw_layer, read_changes
+from starloom.sources import feeds
+from starloom.sources.feeds import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, raw_layer, read_changes
+from starloom.sources.partitioning import PERIOD, PERIOD_SETTING
 from starloom.sources.records import from_records
 from starloom.sources.warehouse import SILVER
 from tests.odd_feeds import DELIVERIES, odd_rows
 from tests.support import AS_OF, assert_matches_sql, assert_rows, settings
 
 
-def merge_in_batches(warehouse, folder, feed, merge, first, second):
+def merge_in_batches(warehouse, folder, feed, first, second):
     """Load a feed, merge two batches and then the first again, and return the stored table."""
     load_silver(warehouse, raw_layer(warehouse.spark, folder), AS_OF, tables=[feed])
-    for name, rows in (("first", first), ("second", second), ("first", first)):
-        merge(warehouse, from_records(warehouse.spark, rows, feed.changes_schema), name)
-    return stored_silver(warehouse)(feed)
+    for name, rows in (("first", first), ("second", second), ("first", first[::-1])):
+        changes = from_records(warehouse.spark, rows, feed.changes_schema)
+        merge_changes(warehouse, {feed: changes}, name, AS_OF)
+    return StoredSilver(warehouse)(feed)
 
 
 def test_customers(warehouse, odd_folder):
-    def merge(warehouse, changes, _):
-        merges.merge_customers(warehouse, changes)
-
     changes = odd_rows(CUSTOMERS, delivered=True)
-    merged = merge_in_batches(warehouse, odd_folder, CUSTOMERS, merge, changes[::2], changes[1::2])
+    merged = merge_in_batches(warehouse, odd_folder, CUSTOMERS, changes[::2], changes[1::2])
     assert_matches_sql(merged, odd_folder, specification("customer_upsert"))
 
 
+def test_locations_even_if_older_messages_are_merged_last(warehouse, odd_folder):
+    changes = odd_rows(LOCATIONS, delivered=True)
+    older = [row for row in changes if row[-1] in DELIVERIES[:2]]
+    newer = [row for row in changes if row[-1] in DELIVERIES[2:]]
+    merged = merge_in_batches(warehouse, odd_folder, LOCATIONS, newer, older)
+    both = specification("erp_customer_merge")
+    expected = f"SELECT cid, cntry FROM ({both}) WHERE table_name = '{LOCATIONS.name}'"
+    assert_matches_sql(merged, odd_folder, expected)
+
+
+def test_a_change_of_one_key_leaves_most_files_of_each_table_alone(spark, warehouse, sample_folder):
+    load_silver(warehouse, raw_layer(spark, sample_folder), AS_OF)
+    silver = StoredSilver(warehouse)
+    before = {feed: set(silver(feed).inputFiles()) for feed in feeds.CHANGING_FEEDS}
+    changes = {feed: read_changes(spark, sample_folder, feed).dropna().limit(1) for feed in before}
+    merge_changes(warehouse, changes, "small", AS_OF)
+    for feed, files in before.items():
+        assert len(files) / 2 < len(files & set(silver(feed).inputFiles()))
+        assert files != set(silver(feed).inputFiles())
+
+
+def test_other_changes_under_a_used_name_are_refused(spark, warehouse, empty_folder):
+    changes = odd_rows(PRODUCTS, delivered=True)
+    merge_in_batches(warehouse, empty_folder, PRODUCTS, changes[:3], changes[3:5])
+    others = {PRODUCTS: from_records(spark, changes[5:8], PRODUCTS.changes_schema)}
+    with pytest.raises(LoadFailed, match="Choose a new name"):
+        merge_changes(warehouse, others, "first", AS_OF)
+    assert StoredSilver(warehouse)(PRODUCTS).count() == 5
+
+
 def test_product_versions_even_if_identical_rows_arrive_in_different_batches(warehouse, odd_folder):
     changes = sorted(odd_rows(PRODUCTS, delivered=True), key=repr)
     first, second = changes[::2], changes[1::2]
     assert set(first) & set(second)
-    merged = merge_in_batches(warehouse, odd_folder, PRODUCTS, merges.merge_products, first, second)
+    merged = merge_in_batches(warehouse, odd_folder, PRODUCTS, first, second)
     assert_matches_sql(merged, odd_folder, specification("product_history_merge"))
 
 
@@ -45,23 +79,23 @@ def test_orders_even_if_older_messages_are_merged_last(warehouse, odd_folder, as
     older = [row for row in changes if row[-1] in DELIVERIES[:2]]
     newer = [row for row in changes if row[-1] in DELIVERIES[2:]]
     assert any(row[0] is None for row in changes)
-    merged = merge_in_batches(warehouse, odd_folder, SALES, merges.merge_orders, older, newer)
+    merged = merge_in_batches(warehouse, odd_folder, SALES, newer, older)
     assert_matches_sql(merged, odd_folder, specification("sales_order_merge"))
 
 
 def test_the_partition_period_may_change_between_load_and_merge(spark, warehouse, odd_folder):
     load_silver(warehouse, raw_layer(spark, odd_folder), AS_OF, tables=[SALES])
     with settings(spark, {PERIOD_SETTING: "month"}):
-        merges.merge_orders(warehouse, read_changes(spark, odd_folder, SALES), "all")
+        merge_changes(warehouse, {SALES: read_changes(spark, odd_folder, SALES)}, "all", AS_OF)
     periods = {row[PERIOD] for row in warehouse.table(SILVER, SALES.name).read().collect()}
     assert {0, 2021, 202101} <= periods
-    merged = stored_silver(warehouse)(SALES)
+    merged = StoredSilver(warehouse)(SALES)
     assert_matches_sql(merged, odd_folder, specification("sales_order_merge"))
 
 
 def test_lines_without_an_order_number_never_supersede_each_other(warehouse, empty_folder):
     lines = [(None, "P1", 1, 0, 0, 0, 5, 1, 5, sent_at) for sent_at in DELIVERIES]
-    merged = merge_in_batches(warehouse, empty_folder, SALES, merges.merge_orders, lines, lines[:1])
+    merged = merge_in_batches(warehouse, empty_folder, SALES, lines, lines[:1])
     assert merged.count() == len(lines) + 1
 
 

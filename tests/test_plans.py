@@ -6,11 +6,17 @@ from functools import partial
 
 import pytest
 
-from starloom.jobs.gold import REPORTS
 from starloom.jobs.results import ANALYSES, EXPLORATIONS
-from starloom.plans import analysis, customer_insights, exploration, sales_insights
+from starloom.plans import (
+    analysis,
+    customer_insights,
+    exploration,
+    product_insights,
+    sales_insights,
+)
 from starloom.plans.gold import FACT_COLUMNS
 from starloom.plans.measures import UNITS
+from starloom.plans.reports import REPORTS
 from starloom.plans.star import DerivedStar
 from starloom.queries.extracts import silver_of, star_of
 from starloom.sources.feeds import SALES
@@ -55,6 +61,19 @@ def test_a_customer_with_half_of_all_lines_is_spread_over_the_tasks(
     assert largest_partition_share(star.sales(*FACT_COLUMNS)) < 0.3
 
 
+@pytest.mark.parametrize("rank", [exploration.top_customers, exploration.fewest_order_customers])
+def test_leaders_are_named_without_shuffling_the_dimension(stored_star, as_if_large, rank):
+    plan = plan_of(rank(stored_star))
+    assert "dim_customers" in plan and "hashpartitioning" not in plan
+
+
+def test_basket_pairs_are_listed_once_before_their_items_are_looked_up(
+    spark, sample_folder, as_if_large
+):
+    plan = plan_of(product_insights.basket_pairs(silver_of(spark, sample_folder)(SALES)))
+    assert "posexplode" not in plan and "collect_list" not in plan
+
+
 def test_distinct_values_and_extremes_need_no_dimension(spark, sample_folder):
     star = star_of(spark, sample_folder)
     assert "Join" not in plan_of(exploration.total_orders(star))

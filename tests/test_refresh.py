@@ -12,7 +12,7 @@ from starloom.cli import main
 from starloom.jobs import bronze, gold
 from starloom.jobs.audit import WHOLE_LAYER, LoadFailed, read_audit
 from starloom.jobs.refresh import refresh_warehouse
-from starloom.jobs.silver import stored_silver
+from starloom.jobs.layouts import StoredSilver
 from starloom.plans import silver
 from starloom.queries.layers import load_audit
 from starloom.queries.specification import specification
@@ -43,7 +43,7 @@ def assert_complete(warehouse, expected):
     """Assert that all three layers hold exactly what the expected raw tables lead to."""
     for feed, name in zip(FEEDS, SILVER_NAMES):
         assert_matches_sql(warehouse.table(BRONZE, feed.name).read(), expected, f"FROM {feed.name}")
-        cleansed = stored_silver(warehouse)(feed)
+        cleansed = StoredSilver(warehouse)(feed)
         assert_matches_sql(cleansed, expected, specification(f"silver_{name}"))
     for name in gold.RELATIONS:
         published = warehouse.spark.sql(f"SELECT * FROM {name}")
@@ -177,8 +177,9 @@ def test_the_command_line_runs_the_layers_one_by_one(warehouse, tmp_path, capsys
     for command in (
         ["load-bronze", source],
         ["load-silver"],
-        ["merge", "orders", str(changes), "--delivery", "first"],
         ["publish"],
+        ["restate", str(changes)],
+        ["merge", "orders", str(changes), "--delivery", "first"],
     ):
         assert main([*command, *where]) == 0
     capsys.readouterr()

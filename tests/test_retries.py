@@ -41,9 +41,9 @@ def test_row_numbers_have_no_gap_and_no_repeat(spark, as_if_large):
 def test_a_file_loses_exactly_its_header(spark, tmp_path):
     (tmp_path / "locations.csv").write_text("cid,cntry\nK1,DE\nK1,DE\n")
     files = FeedFiles(LOCATIONS, str(tmp_path), str(tmp_path))
-    with parse_lines(unreliable(files.lines(spark.read)), files) as parsed:
-        assert parsed.data_lines == 2
-        assert_rows(parsed.rows, [("K1", "DE")] * 2)
+    parsed = parse_lines(unreliable(files.lines(spark.read)), files)
+    assert parsed.data_lines == 2
+    assert_rows(parsed.rows, [("K1", "DE")] * 2)
 
 
 def test_the_stored_fact_holds_every_row_once(spark, warehouse, odd_folder):

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.jobs.gold import RELATIONS
 from starloom.queries import (
     analysis,
     exploration,
@@ -34,21 +35,28 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "basket_product_pairs",
     "column_profile",
     "customer_rfm_scores",
+    "daily_order_backlog",
+    "erp_customer_merge",
     "gold_publish",
     "kpi_summary",
     "order_date_range",
+    "price_volume_bridge",
     "product_abc_classes",
     "quality_check_suite",
     "rolling_daily_sales",
     "sales_order_merge",
+    "sales_restatement",
     "segment_migration",
     "stable_customer_keys",
     "stream_latest_orders",
 )
 
+GOLD_CHAIN = (*RELATIONS, "gold_publish", "gold_collated_matching")
+
 CASES = [
     *((name, folder) for folder in ("sample_folder", "odd_folder") for name in QUERIES),
     *((name, "empty_folder") for name in SENSITIVE_TO_EMPTY_INPUT),
+    *((name, "damaged_folder") for name in GOLD_CHAIN),
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.gold import STAR_RELATIONS, publish_gold, published_star
 from starloom.plans import analysis, customer_insights, exploration, reports, sales_insights
-from starloom.plans.gold import FACT_COLUMNS
+from starloom.plans.gold import FACT_COLUMNS, Matching
 from starloom.plans.measures import LAST_ORDER, LINES, UNITS
 from starloom.plans.segments import AGE_GROUPS, COST_RANGES, LOYALTY, PERFORMANCE_TIERS
 from starloom.plans.silver import cleansed_layer
@@ -24,7 +24,6 @@ from starloom.sources.feeds import (
     LOCATIONS,
     PRODUCTS,
     SALES,
-    collated,
 )
 from starloom.sources.records import from_records
 from starloom.sources.tables import TableUnavailable
@@ -32,9 +31,11 @@ from tests.support import (
     AS_OF,
     assert_matches_sql,
     assert_rows,
+    largest_partition_share,
     plan_of,
     raw_layer_from,
     rows_of,
+    settings,
     star_from,
 )
 
@@ -108,7 +109,7 @@ def test_a_collated_layer_matches_keys_whatever_their_case_and_trailing_spaces(s
         SALES: [line(0, 1, product="p1 "), line(0, 10), line(0, 100, product=" P1")],
     }
     silver = cleansed_layer(raw_layer_from(spark, records), AS_OF)
-    exact, lenient = DerivedStar(spark, silver), DerivedStar(spark, collated(silver))
+    exact, lenient = DerivedStar(spark, silver), DerivedStar(spark, silver, Matching.LENIENT)
     assert_rows(exploration.revenue_by_category(exact), [(None, 111)])
     assert_rows(exploration.revenue_by_category(lenient), [(None, 100), ("Camp", 11)])
 
@@ -218,6 +219,24 @@ def test_results_are_sorted_with_null_lowest(stored_star, analyse, column, desce
     assert values == sorted(values, key=lambda v: (v is not None, v), reverse=descending)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_million_copies_of_one_customer_are_spread_over_the_tasks(spark, threshold):
+    records = {
+        CUSTOMERS: [{"cst_id": number, "cst_key": f"K{number}"} for number in (1, 2, 3)],
+        DEMOGRAPHICS: [{"cid": "K2", "gen": "F"}] * 1000,
+        LOCATIONS: [{"cid": "K2", "cntry": "Peru"}] * 1000,
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for columns in (["customer_id"], ["customer_id", "customer_key"]):
+            customers = star_from(spark, records).customers(*columns)
+            assert largest_partition_share(customers) < 2 / 8
+        figures = F.min("customer_key"), F.max("customer_key"), F.count_distinct("customer_key")
+        assert_rows(
+            customers.groupBy("customer_id").agg(*figures),
+            [(1, 1, 1, 1), (2, 2, 1_000_001, 1_000_000), (3, 1_000_002, 1_000_002, 1)],
+        )
+
+
 def test_a_fact_is_never_joined_to_the_keys_of_another_load(spark, warehouse, empty_folder):
     silver = silver_of(spark, empty_folder)
     publish_gold(warehouse, silver, AS_OF, STAR_RELATIONS)

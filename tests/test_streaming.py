@@ -5,6 +5,8 @@ Spark then repeats that batch, so the final table is right only if nothing is co
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,9 +14,10 @@ from starloom.jobs.bronze import stored_bronze
 from starloom.plans.gold import FACT
 from starloom.queries.extracts import star_of
 from starloom.queries.specification import specification
+from starloom.sources.csv_files import UnreadableFiles, landing_name
 from starloom.sources.feeds import LOCATIONS, SALES
 from starloom.sources.records import from_records
-from starloom.sources.warehouse import BRONZE, GOLD, LIVE, QUARANTINE
+from starloom.sources.warehouse import BRONZE, GOLD, QUARANTINE
 from starloom.streaming import batches, ingest, summaries
 from tests.odd_feeds import DELIVERIES, odd_rows, write_table
 from tests.support import assert_matches_sql, assert_rows, plan_of
@@ -96,9 +99,9 @@ def test_quality_monitor(warehouse, odd_folder, replay):
     assert_matches_sql(summary, odd_folder, specification("stream_quality_monitor"))
 
 
-def test_a_repeat_is_recognised_from_the_rows_of_its_own_time(spark, warehouse):
-    seen, identity = warehouse.table(LIVE, "seen"), ["id", "sent_at"]
-    early, late = DELIVERIES[:2]
+def test_a_repeat_is_recognised_from_the_rows_of_its_own_time(spark, tmp_path):
+    seen, identity = str(tmp_path), ["id", "sent_at"]
+    early, late = DELIVERIES[0], DELIVERIES[-1]
 
     def mark(batch_id, *records):
         rows = from_records(spark, records, "id int, sent_at timestamp_ntz")
@@ -108,13 +111,17 @@ def test_a_repeat_is_recognised_from_the_rows_of_its_own_time(spark, warehouse):
     assert mark(1).isEmpty()
     marked = mark(2, (None, early), (1, early))
     assert_rows(marked, [(None, early, False), (1, early, True)])
-    assert "LessThanOrEqual(sent_at,2026-01-01T00:00)" in plan_of(marked)
+    assert re.search(r"PartitionFilters: .*dwh_day.*2026-01-01", plan_of(marked))
+    assert all("dwh_day=2026-01-01" in path for path in marked.inputFiles())
 
 
 def test_file_ingest(warehouse, tmp_path, run_with_a_stop):
+    names = "a.csv", ".c.csv", "_late/d.csv"
+
     def land_file(number):
         # The last line is broken on purpose.
-        (tmp_path / f"{number}.csv").write_text(f"cid,cntry\nK{number}, DE\n\nK9,\nbad {number}\n")
+        text = f"cid,cntry\nK{number}, DE\n\nK9,\nbad {number}\n"
+        (tmp_path / landing_name(names[number])).write_text(text)
 
     run_with_a_stop(
         land_file,
@@ -126,7 +133,7 @@ def test_file_ingest(warehouse, tmp_path, run_with_a_stop):
     assert_rows(stored_bronze(warehouse)(LOCATIONS), loaded)
     assert_rows(
         warehouse.table(QUARANTINE, LOCATIONS.name).read().drop(batches.BATCH),
-        [(f"{number}.csv", f"bad {number}", "field_count") for number in range(3)],
+        [(names[number], f"bad {number}", "field_count") for number in range(3)],
     )
 
 
@@ -135,6 +142,28 @@ def test_file_ingest_without_files_gives_an_empty_table(warehouse, tmp_path):
     assert stored_bronze(warehouse)(SALES).isEmpty()
 
 
+def test_file_ingest_refuses_a_folder_with_a_file_that_it_would_miss(warehouse, tmp_path):
+    (tmp_path / "_b.csv").write_text("cid,cntry\nK1,DE\n")
+    with pytest.raises(UnreadableFiles, match="_b.csv"):
+        ingest.ingest_files(warehouse, tmp_path, LOCATIONS)
+
+
+def test_a_summary_starts_empty_and_a_batch_rewrites_only_its_own_partitions(
+    spark, warehouse, tmp_path
+):
+    def caught_up():
+        lines = batches.parquet_stream(spark, tmp_path, SALES.schema)
+        summaries.track_customer_segments(warehouse, lines).awaitTermination()
+        return summaries.read_summary(warehouse, summaries.CUSTOMER_SEGMENTS)
+
+    assert caught_up().isEmpty()
+    lines = [("O1", "P1", customer, 20250101, 0, 0, 5, 1, 5) for customer in range(100)]
+    write_table(tmp_path / "many.parquet", SALES.schema, lines)
+    before = set(caught_up().inputFiles())
+    write_table(tmp_path / "one.parquet", SALES.schema, lines[:1])
+    assert len(before - set(caught_up().inputFiles())) == 1 < len(before)
+
+
 def test_a_stream_does_not_write_into_a_fully_loaded_table(spark, warehouse):
     table = warehouse.table(BRONZE, "things")
     table.replace(spark.range(3))

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.concurrency import run_together
-from starloom.operators.merging import upsert
-from starloom.sources import tables
+from starloom.operators.merging import merge_into
+from starloom.sources.filesystem import FileSystem
+from starloom.sources.partitioning import PERIOD, ByPeriod
 from starloom.sources.records import from_records
-from starloom.sources.tables import TableUnavailable
 from starloom.sources.warehouse import SILVER, Warehouse
 from tests.support import assert_rows, reopened, settings
 
@@ -17,6 +17,7 @@ SCHEMA = "id int, name string, part int"
 INITIAL = [(1, "a", 1), (2, "b", 2), (None, "c", 2), (4, "d", 4)]
 CHANGES = [(1, "moved", 3), (None, "changed", 2), (5, "new", 2)]
 MERGED = [(2, "b", 2), (4, "d", 4), *CHANGES]
+BY_YEAR = ByPeriod("make_date(part, 1, 1)")
 
 
 @pytest.fixture
@@ -46,44 +47,52 @@ def test_steps_that_run_side_by_side_can_all_be_the_first_to_find_a_table(spark,
     assert counts == [len(INITIAL)] * 8
 
 
-def test_a_failed_replace_leaves_no_table_rather_than_an_empty_one(spark, warehouse, table):
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_a_failed_replace_leaves_the_old_rows_readable(spark, warehouse, table, partition_by):
+    table.replace(from_records(spark, INITIAL, SCHEMA), partition_by)
+    broken = spark.range(1).selectExpr("id", "string(raise_error('broken')) AS name", "1 AS part")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(1).selectExpr("id", "string(raise_error('broken')) AS name"))
+        table.replace(broken, partition_by)
     for each in (warehouse, reopened(warehouse)):
-        with pytest.raises(TableUnavailable):
-            each.table(SILVER, "things").read()
+        assert_rows(each.table(SILVER, "things").read(), INITIAL)
 
 
-def test_an_upsert_moves_rows_and_rewrites_only_the_partitions_it_must(spark, table):
-    untouched = {path for path in table.read().inputFiles() if "part=4" in path}
-    for _ in range(2):
-        upsert(table, from_records(spark, CHANGES, SCHEMA), ["id"], "part")
-        assert_rows(table.read(), MERGED)
+def test_a_session_sees_what_another_has_written_since(spark, warehouse, table):
+    reopened(warehouse).table(SILVER, "things").replace(from_records(spark, CHANGES, SCHEMA))
+    assert_rows(table.read(), CHANGES)
+
+
+def test_a_merge_moves_rows_and_writes_only_the_partitions_it_must_and_those_once(spark, warehouse):
+    table = warehouse.table(SILVER, "dated")
+    BY_YEAR.replace(table, from_records(spark, INITIAL, SCHEMA))
+    loaded = set(table.read().inputFiles())
+    merge_into(table, from_records(spark, CHANGES, SCHEMA), ["id"], BY_YEAR)
     in_use = set(table.read().inputFiles())
-    assert untouched and untouched <= in_use
-    assert len(in_use) == len(list(Path(table.path.removeprefix("file:")).rglob("*.parquet")))
+    assert loaded & in_use == {path for path in loaded if f"{PERIOD}=4" in path} != set()
+    on_disk = list(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
+    assert len(on_disk) == len(loaded | in_use)
+    for _ in range(2):
+        assert_rows(table.read().drop(PERIOD), MERGED)
+        merge_into(table, from_records(spark, CHANGES, SCHEMA), ["id"], BY_YEAR)
 
 
-def test_an_upsert_that_stops_with_a_partition_lost_is_completed_by_the_next(
+def test_a_merge_that_stops_in_the_middle_of_its_switch_changes_nothing(
     spark, warehouse, table, monkeypatch
 ):
-    overwrite = tables._overwrite
+    BY_YEAR.replace(table, from_records(spark, INITIAL, SCHEMA))
 
-    def lose_a_partition_and_stop(rows, path, partition_by, scope):
-        if scope == "static":
-            return overwrite(rows, path, partition_by, scope)
-        rows.limit(0).drop("part").write.parquet(f"{path}/part=2", mode="overwrite")
+    def write_half_and_stop(files, path, text):
+        files.write_bytes(path, text[: len(text) // 2].encode())
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables, "_overwrite", lose_a_partition_and_stop)
-        upsert(table, from_records(spark, CHANGES, SCHEMA), ["id"], "part")
+        patch.setattr(FileSystem, "write_marker", write_half_and_stop)
+        merge_into(table, from_records(spark, CHANGES, SCHEMA), ["id"], BY_YEAR)
 
     restarted = reopened(warehouse).table(SILVER, "things")
-    with pytest.raises(TableUnavailable, match="unfinished"):
-        restarted.read()
-    upsert(restarted, from_records(spark, CHANGES, SCHEMA), ["id"], "part")
-    assert_rows(restarted.read(), MERGED)
+    assert_rows(restarted.read().drop(PERIOD), INITIAL)
+    merge_into(restarted, from_records(spark, CHANGES, SCHEMA), ["id"], BY_YEAR)
+    assert_rows(restarted.read().drop(PERIOD), MERGED)
 
 
 def test_two_warehouses_cannot_share_their_names(spark, warehouse, table, tmp_path):
@@ -96,4 +105,4 @@ def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     stored = Warehouse(spark, str(location), "spaced_").table(SILVER, "things")
     stored.replace(from_records(spark, INITIAL, SCHEMA), "part")
     assert_rows(stored.read(), INITIAL)
-    assert Path(location, "silver", "things", "part=1").is_dir()
+    assert list(Path(location, "silver", "things").glob("*/part=1/*.parquet"))
