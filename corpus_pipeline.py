@@ -7,6 +7,8 @@ table empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from starloom.llm.randomness import RandomnessModel, bootstrap_samples
 from starloom.llm.secret_scan import mask_secrets
-from starloom.operators.snapshots import stored_result, stored_snapshot
+from starloom.operators.snapshots import stored_result, stored_snapshot, temporary_snapshots
+from starloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return stored_result(spark, through_all_stages)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    with temporary_snapshots(spark):
+        packing.assemble_sequences(run(spark, arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
