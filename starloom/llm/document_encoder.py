@@ -1,26 +1,25 @@
 """Documents as the ids of the ``tokenizers`` library, without asking it the same thing twice.
 
-The library spends most of its time on bookkeeping for words that it has seen before. Here it only
-encodes the pre-tokens that a worker meets for the first time.
+The library spends most of its time cutting texts and tracking offsets that nobody reads here. So
+texts are cut in bulk, and its model gets only the pre-tokens that a worker hasn't met lately.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import struct
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from starloom.llm.ragged import Ragged, offsets_of
-from starloom.llm.vocabulary import parse_definition, read_tokenizer_file
+from starloom.llm.ragged import Ragged
+from starloom.llm.vocabulary import byte_alphabet, parse_definition, read_tokenizer_file
 
 # How ids are laid out in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_PRETOKENS = 1_000_000
-PRETOKENS_PER_CALL = 2_000
+REMEMBERED_PRETOKENS = 300_000
 
 
 class DocumentEncoder:
@@ -28,50 +27,30 @@ class DocumentEncoder:
 
     def __init__(self, path: str, end_id: int) -> None:
         self._definition = read_tokenizer_file(path)
+        self._splitter = parse_definition(self._definition).splitter
         self._end_id = end_id
-        vocabulary = parse_definition(self._definition)
-        self._splitter = vocabulary.splitter
-        self._token_bytes = vocabulary.tokens.lengths
-        self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, followed by the end id."""
         pieces = self._splitter.split(texts)
-        places = self._remember(pieces.distinct)
-        return pieces.expand(self._known_ids.take(places)).appended(self._end_id)
-
-    def _remember(self, pieces: Ragged) -> np.ndarray:
-        """Encode the new ones among distinct pre-tokens, and return where all of them are kept."""
-        if len(self._known) > REMEMBERED_PRETOKENS:
-            self._forget()
-        # The hash table is built on the few pieces, and probed with the many known ones.
-        matches = pc.index_in(self._known.to_binary(), pieces.to_binary()).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._known) + np.arange(len(missing))
-        new = pieces.take(missing)
-        self._known_ids = Ragged.concatenate([self._known_ids, self._ask_library(new)])
-        self._known = Ragged.concatenate([self._known, new])
-        return places
-
-    def _ask_library(self, pieces: Ragged) -> Ragged:
-        words, found = pieces.to_binary().cast(pa.large_string()).to_pylist(), []
-        for first in range(0, len(words), PRETOKENS_PER_CALL):
-            some = words[first : first + PRETOKENS_PER_CALL]
-            found += self._library.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-        ids = np.array(found, ID_TYPE)
-        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
-
-    def _forget(self) -> None:
-        self._known = Ragged.from_texts([])
-        self._known_ids = self._known.with_values(np.empty(0, ID_TYPE))
+        spellings = pieces.distinct.to_binary().to_numpy(zero_copy_only=False)
+        packed = Ragged.from_texts(list(map(self._packed_ids, spellings)))
+        ids = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
+        return pieces.expand(ids).appended(self._end_id)
 
     @cached_property
-    def _library(self) -> Tokenizer:
+    def _packed_ids(self) -> Callable[[bytes], bytes]:
+        """Encodes one pre-token. Each worker builds this once, from the broadcast definition."""
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        return tokenizer
+        tokenize, specials = tokenizer.model.tokenize, set(self._splitter.specials)
+        characters = {byte: character for character, byte in byte_alphabet().items()}
+
+        @lru_cache(REMEMBERED_PRETOKENS)
+        def packed_ids(piece: bytes) -> bytes:
+            if piece in specials:
+                ids = [tokenizer.token_to_id(piece.decode())]
+            else:
+                ids = [token.id for token in tokenize(piece.decode("latin1").translate(characters))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return packed_ids

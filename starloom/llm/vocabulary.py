@@ -86,7 +86,7 @@ def parse_definition(definition: str) -> Vocabulary:
     """A vocabulary with a list of merges. Its added tokens are recognised inside texts."""
     settings = json.loads(definition)
     _require_plain_byte_level(settings)
-    names, alphabet = settings["model"]["vocab"], _byte_alphabet()
+    names, alphabet = settings["model"]["vocab"], byte_alphabet()
     added = {entry["id"]: entry["content"].encode() for entry in settings["added_tokens"]}
     ids = {
         bytes(map(alphabet.__getitem__, name)): number
@@ -104,6 +104,13 @@ def parse_definition(definition: str) -> Vocabulary:
     )
 
 
+def byte_alphabet() -> dict[str, int]:
+    """How a definition writes bytes: visible ones as themselves, the others from U+0100 on."""
+    hidden = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+    visible = {chr(byte): byte for byte in range(256) if byte not in hidden}
+    return visible | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitting = settings["model"], settings["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -119,13 +126,6 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("Only byte-level BPE with the standard split pattern is supported.")
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """How a definition writes bytes: visible ones as themselves, the others from U+0100 on."""
-    hidden = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-    visible = {chr(byte): byte for byte in range(256) if byte not in hidden}
-    return visible | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
 def _byte_ids(ids: Mapping[bytes, int]) -> list[int]:
     return [ids[bytes([byte])] for byte in range(256)]
 
