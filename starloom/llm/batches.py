@@ -24,13 +24,18 @@ from starloom.sources.filesystem import FileSystem
 # Working arrays take some fifty times the size of the text that they describe.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# By default Spark sends up to 64 MB at a time, and holds it in several buffers until the answer.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4_000_000
+
 Results = Sequence[pa.Array | np.ndarray | list]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let executors import this library, and send them small batches unless told otherwise."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES)))
     context = spark.sparkContext
     if context in _supplied:
         return
@@ -71,7 +76,7 @@ def with_text_results(
 
     Only the text travels to Python. It is handed over in slices of whole texts.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     struct = to_arrow_type(fields)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import column, ship_library, with_text_results
+from starloom.llm.batches import column, prepare_workers, with_text_results
 from starloom.llm.ragged import Ragged
 from starloom.llm.vocabulary import Vocabulary
 
@@ -32,7 +32,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     They are bytes, since a list may end inside a character. A null list spells nothing. A list
     with a null or unknown id gives null.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")

@@ -26,7 +26,7 @@ from starloom.llm.batches import (
     SLICE_BYTES,
     Results,
     column,
-    ship_library,
+    prepare_workers,
     whole_text,
     with_text_results,
 )
@@ -172,7 +172,7 @@ def _bigrams(texts: Ragged, vocabulary: Vocabulary) -> Ragged:
 def _count_bigrams(
     target: DataFrame, background: DataFrame, vocabulary: Vocabulary, text: str
 ) -> DataFrame:
-    ship_library(target.sparkSession)
+    prepare_workers(target.sparkSession)
     shared = target.sparkSession.sparkContext.broadcast(vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

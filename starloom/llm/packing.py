@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import SLICE_BYTES, column, ship_library, whole_text
+from starloom.llm.batches import SLICE_BYTES, column, prepare_workers, whole_text
 from starloom.llm.document_encoder import DocumentEncoder
 from starloom.llm.packing_plan import Pattern, plan_sequences
 from starloom.llm.ragged import Ragged, ranges
@@ -44,7 +44,7 @@ def cut_documents(
     and its binary ``ids``. A null or empty text is one piece that holds the end id. Every row is
     cut, even with a null or repeated id. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.llm.batches import SLICE_BYTES, column, ship_library, whole_text
+from starloom.llm.batches import SLICE_BYTES, column, prepare_workers, whole_text
 from starloom.llm.document_encoder import ID_TYPE, DocumentEncoder
 from starloom.llm.planes import BIT_PLANES, BYTE_PLANES, compress_block, decompress_block
 from starloom.llm.ragged import Ragged
@@ -131,7 +131,7 @@ class TokenStore:
     def _write(
         self, docs: DataFrame, chunks_of: Callable[[pa.Array], Iterator[tuple[slice, Ragged]]]
     ) -> None:
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         layout = self.layout
 
         def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +167,7 @@ class TokenStore:
 
     def _placed_chunks(self, entries: DataFrame) -> DataFrame:
         """Chunks with their ``start``. The broadcast has one row per task that wrote the store."""
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         shards = entries.selectExpr("shard", "start - shard_offset AS shard_start").distinct()
         placed = self._chunks().join(F.broadcast(shards), "shard")
         return placed.withColumn("start", F.expr("shard_start + shard_offset"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import ship_library, whole_text, with_fields
+from starloom.llm.batches import prepare_workers, whole_text, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -106,7 +106,7 @@ def judge_urls(
     closing dot or missing slash can't evade a rule; failing that, it gets the default verdict.
     Every row stays, repeated or not.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(trie)
 
     @F.arrow_udf(", ".join(f"{name} string" for name in RESULT_NAMES))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import column, ship_library
+from starloom.llm.batches import column, prepare_workers
 from starloom.llm.ragged import Ragged
 from starloom.session import shuffle_partitions
 
@@ -63,7 +63,7 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     queries, vectors = _usable(queries, key, vector), _usable(vectors, key, vector)
     (query_count, query_width), (count, width) = _shape(queries), _shape(vectors)
     width = max(query_width, width, 1)
