@@ -97,7 +97,7 @@ def _links(texts: DataFrame, buckets: Buckets, scheme: MinHash, block_bytes: int
 
     core_links = stored_snapshot(_confirmed(_tiles_around_anchors(candidates, block_bytes), scheme))
     groups = candidates.join(core_links, "id", "left").selectExpr(
-        "id", "struct(anchor, reached_from IS NOT NULL AS core) AS group"
+        "id", "struct(anchor, reached_from <=> anchor AS core) AS group"
     )
     tiles = _tiles_between_groups(candidates, stored_snapshot(groups), buckets, block_bytes)
     return core_links.union(_confirmed(tiles, scheme))
