@@ -101,7 +101,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How much more each document is like those labelled good and harmless than like the corpus."""
+    """How much more each document is like those labelled good and harmless than like the corpus.
+
+    The target model has seen the labelled documents, which flatters their own scores a little.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     approved = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     target = attach(docs, key_set(approved, "doc_id", "approved")).where("approved")

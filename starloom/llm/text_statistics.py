@@ -16,14 +16,14 @@ REPEAT_WINDOW = 8
 # In UTF-8, these bytes begin a character. Characters beyond ASCII are taken for letters.
 LEAD_BYTES = bytes(range(0xC0, 0x100))
 CHARACTER_STARTS = bytes(range(0x80)) + LEAD_BYTES
-LETTERS = string.ascii_letters.encode() + LEAD_BYTES
+ALPHANUMERIC = (string.ascii_letters + string.digits).encode() + LEAD_BYTES
 
 # A constant, two traits of the line, and then shares of its words. None depends on the language.
 LINE_FEATURES = (
     "bias",
     "brevity",
     "ends_sentence",
-    "without_letters",
+    "only_punctuation",
     "with_symbols",
     "with_digits",
     "in_capitals",
@@ -95,7 +95,7 @@ class TextStatistics:
         last_bytes = distinct.values[distinct.offsets[lines.values[lines.offsets[1:] - 1] + 1] - 1]
         capitals = self._word_counts(string.ascii_uppercase.encode())
         traits = (
-            self._word_counts(LETTERS) == 0,
+            self._word_counts(ALPHANUMERIC) == 0,
             self._word_counts(SYMBOLS) > 0,
             self._word_counts(string.digits.encode()) > 0,
             capitals > np.maximum(self._word_counts(string.ascii_lowercase.encode()), 1),

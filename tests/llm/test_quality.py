@@ -88,6 +88,11 @@ def test_the_share_of_content_lines_decides(spark, model):
     assert_rows(keep_quality(docs, model), [(*rows[0], "extra", "extra", "extra")])
 
 
+def test_prose_with_many_numbers_is_content(spark, model):
+    text = " ".join(f"{word} {1900 + year}" for year, word in enumerate(words(20, seed=3))) + "."
+    assert keep_quality(documents(spark, [(1, text)]), model).count() == 1
+
+
 def test_without_labels_every_line_is_content(spark, odd_docs, no_docs):
     labels = from_records(spark, [(None, 0), (6, None)], "doc_id long, quality int")
     neutral = train_line_model(labelled_documents(odd_docs, labels))
