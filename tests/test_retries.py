@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import number_rows
@@ -14,18 +13,7 @@ from starloom.queries.specification import specification
 from starloom.sources.csv_files import FeedFiles, parse_lines
 from starloom.sources.feeds import LOCATIONS
 from starloom.sources.warehouse import GOLD
-from tests.support import assert_matches_sql, assert_rows
-
-
-def unreliable(rows):
-    """The same rows, but each task fails on its first attempt after it has passed them on."""
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made-up loss of a task")
-
-    return rows.mapInArrow(fail_once, rows.schema)
+from tests.support import assert_matches_sql, assert_rows, unreliable
 
 
 def test_measurements_count_every_row_once(spark):
