@@ -13,7 +13,7 @@ from starloom.llm.packing import assemble_sequences, pack
 from starloom.llm.packing_plan import Pattern, SumIndex, best_fit, plan_sequences
 from starloom.sources.records import from_records
 from tests.llm.samples import ODD_ROWS, with_clashes
-from tests.support import assert_rows, largest_partition_share, rows_of, sql_rows
+from tests.support import assert_rows, largest_partition_share, rows_of, sql_rows, unreliable
 
 CAPACITY = 40
 LENGTHS = st.lists(st.integers(1, CAPACITY), min_size=1, max_size=30)
@@ -107,12 +107,12 @@ def test_unusable_lengths_get_no_place_and_other_columns_stay(spark):
     )
 
 
-def test_a_hot_length_is_spread_and_placed_alike_under_any_partitioning(spark, as_if_large):
+def test_a_hot_length_is_spread_and_placed_alike_by_other_and_retried_tasks(spark, as_if_large):
     pieces = spark.range(6_000).selectExpr("id", "if(id % 3 > 0, 7, 1 + id % 31) AS length")
     placed = pack(pieces, 32)
     count_gapless_sequences(placed.collect(), 32)
     assert largest_partition_share(placed) < 0.3
-    assert_rows(pack(pieces.repartition(3), 32), rows_of(placed))
+    assert_rows(pack(unreliable(pieces.repartition(3)), 32), rows_of(placed))
 
 
 def test_an_empty_table_stays_empty(no_docs):

@@ -14,7 +14,7 @@ from starloom.llm.token_store import Layout, TokenStore
 from starloom.llm.vocabulary import tokenizer_file
 from starloom.sources.records import from_records
 from tests.llm.samples import ODD_ROWS, ids_of, with_clashes
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, sql_rows, unreliable
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,12 @@ def test_any_range_is_read_across_blocks_and_shards(spark, tmp_path, as_if_large
         assert [token for _, ids in runs for token in ids_of(ids)] == stream[start:stop]
 
 
+def test_tasks_that_run_again_store_nothing_twice(spark, tmp_path):
+    store = TokenStore(spark, str(tmp_path))
+    store.write_ids(unreliable(spark.range(0, 9, 1, 2).selectExpr("id doc_id", "array(id) ids")))
+    assert_rows(store.documents(), placed((key, [key]) for key in range(9)))
+
+
 def test_an_empty_store_is_readable_and_never_overwritten(spark, tmp_path, no_docs, encoder):
     store = TokenStore(spark, str(tmp_path))
     store.write_texts(no_docs, encoder)
