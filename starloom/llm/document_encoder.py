@@ -6,11 +6,11 @@ texts are cut in bulk, and its model gets only the pre-tokens that a worker hasn
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm.ragged import Ragged
@@ -19,7 +19,7 @@ from starloom.llm.vocabulary import byte_alphabet, parse_definition, read_tokeni
 # How ids are laid out in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_PRETOKENS = 300_000
+REMEMBERED_PRETOKENS = 1_000_000
 
 
 class DocumentEncoder:
@@ -29,28 +29,47 @@ class DocumentEncoder:
         self._definition = read_tokenizer_file(path)
         self._splitter = parse_definition(self._definition).splitter
         self._end_id = end_id
+        self._known: pa.Table | None = None
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, followed by the end id."""
         pieces = self._splitter.split(texts)
-        spellings = pieces.distinct.to_binary().to_numpy(zero_copy_only=False)
-        packed = Ragged.from_texts(list(map(self._packed_ids, spellings)))
-        ids = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
-        return pieces.expand(ids).appended(self._end_id)
+        return pieces.expand(self._look_up(pieces.distinct)).appended(self._end_id)
+
+    def _look_up(self, pieces: Ragged) -> Ragged:
+        if self._known is None or len(self._known) > REMEMBERED_PRETOKENS:
+            self._known = self._special_tokens()
+        # The hash table is built on the few pieces, and probed with the many known ones.
+        matches = pc.index_in(self._known["piece"], pieces.to_binary())
+        found = matches.drop_null().to_numpy()
+        lists = self._known["ids"].filter(matches.is_valid())
+        found_ids = Ragged.from_lists(lists.combine_chunks())
+
+        missing = np.delete(np.arange(len(pieces)), found)
+        new = pieces.take(missing)
+        new_ids = self._tokenize(new)
+        self._known = pa.concat_tables([self._known, _entries(new, new_ids)])
+        return Ragged.concatenate([found_ids, new_ids]).take(np.argsort(np.append(found, missing)))
+
+    def _tokenize(self, pieces: Ragged) -> Ragged:
+        alphabet = byte_alphabet()
+        characters = Ragged.from_texts(sorted(alphabet, key=alphabet.get))
+        spelt = characters.take(pieces.values).joined(pieces.offsets).to_binary()
+        ids, offsets = [], [0]
+        for tokens in map(self._library.model.tokenize, np.asarray(spelt.cast(pa.large_string()))):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+    def _special_tokens(self) -> pa.Table:
+        specials = self._splitter.specials
+        ids = np.array([self._library.token_to_id(text.decode()) for text in specials], ID_TYPE)
+        return _entries(Ragged.from_texts(specials), Ragged(ids, np.arange(len(ids) + 1)))
 
     @cached_property
-    def _packed_ids(self) -> Callable[[bytes], bytes]:
-        """Encodes one pre-token. Each worker builds this once, from the broadcast definition."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenize, specials = tokenizer.model.tokenize, set(self._splitter.specials)
-        characters = {byte: character for character, byte in byte_alphabet().items()}
-
-        @lru_cache(REMEMBERED_PRETOKENS)
-        def packed_ids(piece: bytes) -> bytes:
-            if piece in specials:
-                ids = [tokenizer.token_to_id(piece.decode())]
-            else:
-                ids = [token.id for token in tokenize(piece.decode("latin1").translate(characters))]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        return packed_ids
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+
+def _entries(pieces: Ragged, ids: Ragged) -> pa.Table:
+    return pa.table({"piece": pieces.to_binary(), "ids": ids.to_lists()})

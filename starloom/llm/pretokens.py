@@ -110,7 +110,7 @@ class Splitter:
 
     def _byte_classes(self, content: np.ndarray) -> np.ndarray:
         """For each byte, the class of the character that it is part of."""
-        kinds = self.classes[content]
+        kinds = np.frombuffer(bytearray(content).translate(self.classes[:256]), np.uint8)
         leads = np.flatnonzero(content >= 0xC0)
         widths = 2 + (content[leads] >= 0xE0) + (content[leads] >= 0xF0)
         for width in (2, 3, 4):

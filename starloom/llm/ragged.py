@@ -35,10 +35,11 @@ class Ragged:
         return cls(values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     @classmethod
-    def from_lists(cls, lists: pa.Array, missing: int = -1) -> Ragged:
-        """The elements of Arrow lists. A null list is empty, and a null element is ``missing``."""
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return cls.from_lengths(lists.flatten().fill_null(missing).to_numpy(), lengths)
+    def from_lists(cls, lists: pa.Array) -> Ragged:
+        """The elements of Arrow lists. A null list is empty, and a null element is -1."""
+        values, lengths = lists.flatten(), pc.list_value_length(lists).fill_null(0)
+        values = values.fill_null(-1) if values.null_count else values
+        return cls.from_lengths(values.to_numpy(), lengths.to_numpy())
 
     @classmethod
     def concatenate(cls, parts: list[Ragged]) -> Ragged:
