@@ -91,7 +91,9 @@ def integrate_customers(silver: Layer, matching: Matching) -> DataFrame:
     """CRM customers with their ERP birth date and country. The CRM has the say on gender."""
     link = f"{matching.comparable('cid')} AS link"
     erp = {
-        "births": silver(feeds.DEMOGRAPHICS).selectExpr(link, "bdate AS birthdate", "gen"),
+        "births": silver(feeds.DEMOGRAPHICS).selectExpr(
+            link, "bdate AS birthdate", "gen AS erp_gender"
+        ),
         "places": silver(feeds.LOCATIONS).selectExpr(link, "cntry AS country"),
     }
     customers = silver(feeds.CUSTOMERS).selectExpr(
@@ -101,11 +103,11 @@ def integrate_customers(silver: Layer, matching: Matching) -> DataFrame:
         "cst_firstname AS first_name",
         "cst_lastname AS last_name",
         "cst_marital_status AS marital_status",
-        "cst_gndr",
+        "cst_gndr AS crm_gender",
         "cst_create_date AS create_date",
     )
     matched = _with_matches(customers, erp)
-    return prefer_known(matched, "gender", primary="cst_gndr", fallback="gen")
+    return prefer_known(matched, "gender", primary="crm_gender", fallback="erp_gender")
 
 
 def integrate_products(silver: Layer, matching: Matching) -> DataFrame:
