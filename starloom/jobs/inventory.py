@@ -31,4 +31,4 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
 def _listing(warehouse: Warehouse, what: str, namespace: str) -> list[Row]:
     """The namespace's own tables or views. Spark lists the session's temporary views with them."""
     rows = warehouse.spark.sql(f"SHOW {what} IN {namespace}").collect()
-    return [row for row in rows if not row.isTemporary]
+    return [row for row in rows if row.namespace]
