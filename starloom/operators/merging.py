@@ -107,5 +107,6 @@ def _rewrite(
 ) -> None:
     if touched:
         kept = rows_without(table.read().where(F.col(column).isin(touched)), *keys)
-        rows = kept.unionByName(incoming.hint("rebalance", column))
-        table.rewrite_partitions(rows, touched, notes)
+        # A stream's session would ignore the hint, so the rows first join that of the table.
+        gathered = kept.limit(0).unionByName(incoming).hint("rebalance", column)
+        table.rewrite_partitions(kept.unionByName(gathered), touched, notes)

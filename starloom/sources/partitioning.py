@@ -16,9 +16,10 @@ BUCKET = "dwh_bucket"
 PERIOD_SETTING = "spark.starloom.partitionPeriod"
 PERIODS = {"year": "year({day})", "month": "100 * year({day}) + month({day})"}
 
-# A table keeps the number of buckets that it was last replaced with.
+# A table keeps the number of buckets that it was last replaced with. Unless that is set, it grows
+# with the shuffle partitions that the cluster has chosen for its data.
 BUCKETS_SETTING = "spark.starloom.keyBuckets"
-DEFAULT_BUCKETS = 8
+MIN_BUCKETS, MAX_BUCKETS = 8, 1024
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,9 @@ class ByKey:
 
     def replace(self, table: Table, rows: DataFrame, notes: Notes = {}) -> int:
         """Replace the table. Rebalancing gives a bucket few files, and a hot one several tasks."""
-        buckets = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        tasks = int(table.spark.conf.get("spark.sql.shuffle.partitions", str(MIN_BUCKETS)))
+        default = min(max(tasks, MIN_BUCKETS), MAX_BUCKETS)
+        buckets = int(table.spark.conf.get(BUCKETS_SETTING, str(default)))
         gathered = self._bucketed(rows, buckets).hint("rebalance", BUCKET)
         return table.replace(gathered, BUCKET, {**notes, "buckets": buckets})
 

@@ -9,18 +9,19 @@ from starloom.jobs.insights import run_insights
 from starloom.jobs.results import run_exploration
 from starloom.operators.snapshots import snapshot, stored_result, stored_snapshot
 from starloom.queries.specification import specification
-from starloom.session import shared_folder
 from starloom.sources.warehouse import RESULTS
 from tests.support import AS_OF, assert_matches_sql, assert_rows
 
 
 @pytest.fixture
-def new_scratch_folders(spark, published):
-    """The folders outside any warehouse that have gained data files since the test began."""
-    root = Path(shared_folder(spark).removeprefix("file:"))
+def new_scratch_folders(spark, published, tmp_path, monkeypatch):
+    """This session's scratch folders that have gained data files since the test began."""
+    for module in ("starloom.session", "starloom.operators.snapshots"):
+        monkeypatch.setattr(f"{module}.shared_folder", lambda _: str(tmp_path))
+    roots = tmp_path, Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
 
     def folders():
-        return {file.parent for file in root.rglob("part-*") if "/warehouse-" not in str(file)}
+        return {file.parent for root in roots for file in root.rglob("part-*")}
 
     before = folders()
     return lambda: folders() - before

@@ -102,7 +102,7 @@ def test_repeated_natural_keys_multiply_a_line_and_orphans_stay(spark):
     )
 
 
-def test_a_collated_layer_matches_keys_whatever_their_case_and_trailing_spaces(spark):
+def test_a_lenient_star_matches_keys_whatever_their_case_and_trailing_spaces(spark):
     records = {
         PRODUCTS: [{"prd_key": "AA-AA-P1"}],
         CATEGORIES: [{"id": "aa_aa", "cat": "Camp"}],
@@ -285,8 +285,10 @@ def test_subtotals_stand_in_for_the_fact_wherever_they_can(published, odd_folder
         exploration.top_products: False,
         analysis.customer_segments: False,
         analysis.sales_by_year: True,
-        exploration.fewest_order_customers: True,
     }
     for analyse, expected in reads_the_fact.items():
         assert ("fact_sales" in plan_of(analyse(star))) == expected
         assert_matches_sql(analyse(star), odd_folder, specification(analyse.__name__))
+    assert "fact_sales" in plan_of(star.totals("customer_key", "order_number"))
+    fewest = exploration.fewest_order_customers(star)
+    assert_matches_sql(fewest, odd_folder, specification("fewest_order_customers"))
