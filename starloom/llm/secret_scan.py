@@ -17,7 +17,7 @@ from starloom.llm.spans import find_all, let, replace_spans
 
 
 class SecretPattern(NamedTuple):
-    """A secret is this group of a match, if it has at least ``min_length`` characters."""
+    """A match counts if its value, a group that ends it, has ``min_length`` characters or more."""
 
     kind: str
     pattern: str
@@ -43,6 +43,7 @@ MIN_LOG_RATIO = 8.0
 # Nor may a faint lean add up to that merely because the token is very long.
 MIN_LOG_RATIO_PER_CHARACTER = 0.15
 
+SECRET_FIELDS = ("kind", "start", "end", "value_start")
 MASK = "[SECRET]"
 
 
@@ -54,7 +55,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each find in the text.
 
-    They are sorted by start, and then in the order of ``KNOWN_FORMS`` with random strings last.
+    An assignment starts at its name, so ``value_start`` says where the secret itself begins.
+    Finds are sorted by start, and then in the order of ``KNOWN_FORMS`` with random strings last.
     Finds of different kinds may overlap. A null or empty text has none. Every row stays, repeated
     or not, with its other columns.
     """
@@ -68,10 +70,13 @@ def mask_secrets(
     min_log_ratio: float = MIN_LOG_RATIO,
     text: str = "text",
 ) -> DataFrame:
-    """Put ``MASK`` in place of every find. Null texts and all other columns stay as they are."""
-    found = _secrets(whole_text(text), model, min_log_ratio)
+    """Put ``MASK`` in place of the value of every find, once where values overlap.
+
+    Null and empty texts, repeated rows and all other columns stay as they are.
+    """
+    values = F.sort_array(F.transform(_secrets(whole_text(text), model, min_log_ratio), _value_of))
     content = F.make_valid_utf8(column(text))
-    return docs.withColumn(text, let(found, lambda spans: replace_spans(content, spans, MASK)))
+    return docs.withColumn(text, let(values, lambda spans: replace_spans(content, spans, MASK)))
 
 
 def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
@@ -87,17 +92,27 @@ def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Colu
 
     return F.transform(
         let(text, in_order),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
+        lambda span: F.struct(*(span[name].alias(name) for name in SECRET_FIELDS)),
     )
 
 
 def _known(text: Column, form: SecretPattern) -> Column:
     matches = find_all(text, form.pattern, form.group)
-    return F.filter(matches, lambda span: span["end"] - span["start"] >= form.min_length)
+    return F.filter(matches, lambda span: F.length(span["value"]) >= form.min_length)
 
 
 def _tagged(spans: Column, order: int, kind: str) -> Column:
-    tags = F.lit(order).alias("order"), F.lit(kind).alias("kind")
-    return F.transform(
-        spans, lambda span: F.struct(span["start"].alias("start"), *tags, span["end"].alias("end"))
-    )
+    def sortable(span: Column) -> Column:
+        return F.struct(
+            span["start"].alias("start"),
+            F.lit(order).alias("order"),
+            F.lit(kind).alias("kind"),
+            span["end"].alias("end"),
+            (span["end"] - F.length(span["value"])).alias("value_start"),
+        )
+
+    return F.transform(spans, sortable)
+
+
+def _value_of(secret: Column) -> Column:
+    return F.struct(secret["value_start"].alias("start"), secret["end"].alias("end"))

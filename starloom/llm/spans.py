@@ -23,16 +23,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def find_all(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``start``, ``end`` and ``value`` of a group, in each leftmost non-overlapping match.
+    """The ``start`` and ``end`` of each leftmost non-overlapping match, and a group's ``value``.
 
-    The group must end where the match ends, and the pattern must not match an empty string.
+    The pattern must not match an empty string.
     """
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.zip_with(values, _running(strides, operator.add), _span_ending_at)
+        spans = F.zip_with(matches, _running(strides, operator.add), _span_ending_at)
+        if group:
+            values = F.regexp_extract_all(text, F.lit(pattern), group)
+            spans = F.zip_with(spans, values, lambda span, value: span.withField("value", value))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)

@@ -37,7 +37,7 @@ def model(spark, sample_folder):
 
 def known_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,11 +54,17 @@ def test_known_forms_are_found_exactly_where_plain_patterns_find_them(spark, mod
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     rows = [*ODD_ROWS, *enumerate([*texts, "token=token: abcdefghij", f"🙂 {HEX} " * 20_000])]
     scanned = scan_secrets(with_clashes(documents(spark, rows), "secrets"), model).collect()
-    assert [(*row[:3], [tuple(s) for s in row["secrets"] if s[0] in FORMS]) for row in scanned] == [
+    assert [(*row[:3], [s[:3] for s in row["secrets"] if s[0] in FORMS]) for row in scanned] == [
         (key, text, "extra", known_spans(text)) for key, text in rows
     ]
 
 
+def test_an_assignment_spans_its_name_and_marks_its_value(spark, model):
+    scanned = scan_secrets(documents(spark, [(1, f'é token: "{HEX}"')]), model).first()
+    known = [tuple(secret) for secret in scanned["secrets"] if secret["kind"] in FORMS]
+    assert known == [("assign", 2, 42, 10), ("hex", 10, 42, 10)]
+
+
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     chance = random.Random(1)
     alphabets = (ALPHABET, string.ascii_letters + string.digits, "0123456789ABCDEF")
