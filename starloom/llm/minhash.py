@@ -79,12 +79,16 @@ class MinHash:
 
     def sketch(self, texts: Ragged) -> Results:
         """Per text: the size of its set, a digest that equal sets share, and its signature."""
+        sets = self.hashed_sets(texts)
+        digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in sets]
+        return list(map(len, sets)), digests, list(map(self._signature, sets))
+
+    def hashed_sets(self, texts: Ragged) -> list[np.ndarray]:
+        """The set of each text, as sorted 64-bit hashes that are the same in every task."""
         words = Words.of(ascii_lower(texts))
         spellings = words.distinct.to_binary().to_pylist()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        sets = list(map(_sorted_set, self._shingles(words, hashes, _hash_pairs)))
-        digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in sets]
-        return list(map(len, sets)), digests, list(map(self._signature, sets))
+        return list(map(_sorted_set, self._shingles(words, hashes, _hash_pairs)))
 
     def exact_sets(self, texts: Ragged) -> Ragged:
         """The sets of some texts, with shingles numbered by their words instead of hashed."""

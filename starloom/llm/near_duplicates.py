@@ -5,9 +5,11 @@
    gathers them around anchors.
 3. Where very many gather around one anchor, they are compared with it in blocks. Those that it
    reaches form a core, which needs no more comparisons inside. This step is linear in the group.
-4. Each original meets the blocks of the groups that it shares a key with. A task takes two blocks,
+4. Where very many are left outside a core, such as pages made from one template, those with too
+   many shingles of their own to be linked are set aside. This step is exact, and linear too.
+5. Each original meets the blocks of the groups that it shares a key with. A task takes two blocks,
    filters by signature distance, confirms on the full sets, and emits one link per document.
-5. Connected components join the links.
+6. Connected components join the links.
 
 No bucket, group or list of candidates is capped, and no task holds more than two blocks.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import column, with_text_results
 from starloom.llm.hamming_join import Buckets
 from starloom.llm.minhash import SKETCH_SCHEMA, MinHash
+from starloom.llm.private_shingles import remote_documents
 from starloom.llm.ragged import Ragged
 from starloom.operators.components import connected_components
 from starloom.operators.joins import Lookup, attach
@@ -31,6 +34,13 @@ from starloom.operators.snapshots import stored_result, stored_snapshot
 
 BLOCK_BYTES = 1024 * 1024
 
+# Beyond so many blocks, counting a group's shingles moves less data than comparing its blocks.
+CROWD_BLOCKS = 8
+
+# A group is one ring around an anchor. The members of a core are linked already, and no two remote
+# documents can be.
+CORE, LOOSE, REMOTE = range(3)
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -93,19 +103,41 @@ def _links(texts: DataFrame, buckets: Buckets, scheme: MinHash, block_bytes: int
     """Confirmed links that connect every similar pair of originals."""
     anchored = attach(texts, Lookup.computed(buckets.anchors(), "id", unique=True))
     candidates = _sketched(anchored.where("anchor IS NOT NULL").distinct(), scheme)
-    candidates = stored_snapshot(candidates.where("n_shingles > 0").drop("n_shingles", "digest"))
+    sized = candidates.withColumn("bytes", F.octet_length("text") + F.octet_length("signature"))
+    candidates = stored_snapshot(sized.where("n_shingles > 0").drop("digest"))
 
     core_links = stored_snapshot(_confirmed(_tiles_around_anchors(candidates, block_bytes), scheme))
     groups = candidates.join(core_links, "id", "left").selectExpr(
-        "id", "struct(anchor, reached_from <=> anchor AS core) AS group"
+        "id", f"struct(anchor, if(reached_from = anchor, {CORE}, {LOOSE}) AS ring) AS group"
     )
-    tiles = _tiles_between_groups(candidates, stored_snapshot(groups), buckets, block_bytes)
+    groups = _thinned(candidates, stored_snapshot(groups), buckets, scheme, block_bytes)
+    tiles = _tiles_between_groups(candidates, groups, buckets, block_bytes)
     return core_links.union(_confirmed(tiles, scheme))
 
 
+def _thinned(
+    candidates: DataFrame, groups: DataFrame, buckets: Buckets, scheme: MinHash, block_bytes: int
+) -> DataFrame:
+    """The groups without the isolated members of loose crowds, and with their remote ones apart.
+
+    A crowd's shingles are counted together with those of all documents that it shares a key with.
+    """
+    loose = candidates.join(groups.where(F.col("group.ring") == LOOSE), "id")
+    crowded = _block_counts(loose, "group", block_bytes).where(F.col("blocks") > CROWD_BLOCKS)
+    crowds = Lookup.computed(crowded.selectExpr("group", "true AS crowded"), "group", unique=True)
+    if crowds.table.isEmpty():
+        return groups
+
+    partners = attach(buckets.partners(groups).toDF("id", "group"), crowds, keys_like=groups)
+    remote = remote_documents(candidates.join(partners.where("crowded"), "id", "semi"), scheme)
+    judged = attach(groups, crowds).join(remote, "id", "left")
+    ring = F.expr(f"if(crowded AND isolated IS NOT NULL, {REMOTE}, group.ring)")
+    kept = judged.where("(crowded AND isolated) IS NOT TRUE")
+    return stored_snapshot(kept.select("id", F.col("group").withField("ring", ring).alias("group")))
+
+
 def _block_counts(candidates: DataFrame, group: str, block_bytes: int) -> DataFrame:
-    size = F.sum(F.octet_length("text") + F.octet_length("signature"))
-    return candidates.groupBy(group).agg(F.ceil(size / block_bytes).alias("blocks"))
+    return candidates.groupBy(group).agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
 
 
 def _own_block() -> Column:
@@ -136,7 +168,9 @@ def _tiles_between_groups(
     own = own.withColumn("own", F.struct("group", _own_block()))
     partners = attach(buckets.partners(groups).toDF("id", "group"), sizes, keys_like=groups)
     others = partners.select("*", _every_block()).selectExpr("id", "struct(group, block) AS other")
-    meetings = own.join(others, "id").where("own.group != other.group OR NOT own.group.core")
+    linked = F.expr(f"own.group = other.group AND own.group.ring = {CORE}")
+    apart = F.expr(f"own.group.ring = {REMOTE} AND other.group.ring = {REMOTE}")
+    meetings = own.join(others, "id").where(~linked & ~apart)
     return meetings.selectExpr("*", "sort_array(array(own, other)) AS tile", "own < other AS side")
 
 

@@ -6,10 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starloom.llm import near_duplicates as grouping
 from starloom.llm import queries
 from starloom.llm.minhash import MinHash
 from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from starloom.llm.private_shingles import remote_documents
 from starloom.llm.ragged import Ragged
+from starloom.sources.records import from_records
 from tests.llm.samples import ODD_ROWS, documents, with_clashes, words
 from tests.support import assert_rows, sql_rows
 
@@ -78,7 +81,11 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
     assert_rows(near_duplicates(docs, MinHash(85)), expected)
 
 
-def test_crowds_chains_and_shared_passages_in_small_blocks(spark, as_if_large):
+@pytest.mark.parametrize("crowd_blocks", [1, 1_000])
+def test_crowds_chains_and_shared_passages_in_small_blocks(
+    spark, as_if_large, monkeypatch, crowd_blocks
+):
+    monkeypatch.setattr(grouping, "CROWD_BLOCKS", crowd_blocks)
     chance = random.Random(3)
     tight, loose, passage, long = (words(count, seed=count) for count in (200, 150, 60, 700))
     texts = [
@@ -93,6 +100,40 @@ def test_crowds_chains_and_shared_passages_in_small_blocks(spark, as_if_large):
     assert_rows(near_duplicates(documents(spark, rows), block_bytes=15_000), brute_force(rows, 80))
 
 
+def test_private_shingles_rule_documents_out_only_beyond_the_bound(spark):
+    # 80 shingles are shared. At 80%, a pair may have 20 private ones between them.
+    template = [f"word{place}" for place in range(84)]
+    endings = [(1, 0), (2, 10), (3, 11), (4, 20), (5, 21), (6, 50), (6, 1)]
+    rows = [
+        (key, " ".join(template + [f"own{count}-{at}" for at in range(count)]), 80 + count)
+        for key, count in endings
+    ]
+    docs = from_records(spark, rows, "id long, text string, n_shingles long")
+    assert_rows(remote_documents(docs, MinHash(80)), [(3, False), (4, False), (5, True)])
+
+
+def test_pages_of_one_template_keep_their_links_without_all_meeting(spark, monkeypatch):
+    chance, template = random.Random(4), words(100, seed=5)
+    pages = [template + words(chance.randint(30, 60), seed) for seed in range(2000, 2400)]
+    texts = [
+        *pages,
+        *(variant(page, 1, chance) for page in pages[:5]),
+        *(template + words(length, seed=3000 + length) for length in range(4, 28)),
+    ]
+    chance.shuffle(texts)
+    rows = list(enumerate(map(" ".join, texts)))
+
+    sent, confirmed = [], grouping._confirmed
+
+    def counting(tiles, scheme):
+        sent.append(tiles.count())
+        return confirmed(tiles, scheme)
+
+    monkeypatch.setattr(grouping, "_confirmed", counting)
+    assert_rows(near_duplicates(documents(spark, rows), block_bytes=15_000), brute_force(rows, 80))
+    assert sum(sent) < 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(odd_docs):
     kept = drop_near_duplicates(with_clashes(odd_docs, "id", "row", "kept"))
     assert_rows(kept, [(*row, *["extra"] * 4) for row in dict(ODD_ROWS).items() if row[0] != 7])
