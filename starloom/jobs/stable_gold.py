@@ -80,7 +80,7 @@ class StableBuild:
 
     def _customer_rows(self, silver: Layer) -> DataFrame:
         first = F.min(F.struct(*CUSTOMER.attributes)).alias("first")
-        rows = CUSTOMER.counted(silver).groupBy("customer_id").agg(first).select("first.*")
+        rows = CUSTOMER.counted(silver).rows.groupBy("customer_id").agg(first).select("first.*")
         keyed = rows.join(read_customer_keys(self._warehouse), "customer_id")
         return keyed.select(*CUSTOMER.columns)
 

@@ -6,13 +6,41 @@ arise in one task, since no key or hash can tell them apart.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_partitions
 
+COPIES = "copies"
 BLOCK_ROWS = 1_000
 
+# A task makes up to so many copies of each of its rows itself, which saves a shuffle.
+FEW_COPIES = 32
+
+
+class Counted(NamedTuple):
+    """Rows that each stand for their number of ``copies``, which never exceeds ``most``."""
+
+    rows: DataFrame
+    most: int
+
+    @property
+    def has_few_copies(self) -> bool:
+        """Whether the copies can be made where their rows lie."""
+        return self.most <= FEW_COPIES
+
+    def select(self, *columns: str) -> Counted:
+        """Only the named columns, still with their counts."""
+        return self._replace(rows=self.rows.select(*columns, COPIES))
+
+    def expanded(self) -> DataFrame:
+        """Every copy as a row of its own."""
+        if not self.has_few_copies:
+            return expand_copies(self.rows, COPIES).drop(COPIES)
+        return self.rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
+
 
 def count_copies(rows: DataFrame, copies: str) -> DataFrame:
     """The distinct rows, each with its number of ``copies``."""

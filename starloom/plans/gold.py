@@ -7,6 +7,7 @@ each of that customer's order lines then appears twice in the fact. The fan-out
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.operators.cleansing import prefer_known
-from starloom.operators.copies import count_copies, expand_copies
+from starloom.operators.copies import COPIES, Counted, count_copies, expand_copies
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
-from starloom.operators.snapshots import snapshot
+from starloom.operators.snapshots import observed, snapshot
 from starloom.sources import feeds
 from starloom.sources.feeds import Layer
 
@@ -31,8 +32,6 @@ FACT_SCHEMA = (
 )
 FACT_COLUMNS = tuple(declaration.split()[0] for declaration in FACT_SCHEMA.split(","))
 
-COPIES = "copies"
-
 
 class Matching(Enum):
     """When two text keys match. The published values keep their spelling either way."""
@@ -64,30 +63,33 @@ class Dimension:
     natural_key: str
     attributes: tuple[str, ...]
     key_order: tuple[str, ...]
-    integrate: Callable[[Layer, Matching], DataFrame]
+    integrate: Callable[[Layer, Matching], Counted]
 
     @property
     def columns(self) -> tuple[str, ...]:
         """All columns, in published order."""
         return (self.key, *self.attributes)
 
-    def counted(self, silver: Layer, matching: Matching = Matching.EXACT) -> DataFrame:
+    def counted(self, silver: Layer, matching: Matching = Matching.EXACT) -> Counted:
         """The rows without keys, where one may stand for several identical ``copies``."""
-        return self.integrate(silver, matching).select(*self.attributes, COPIES)
+        return self.integrate(silver, matching).select(*self.attributes)
 
     def rows(self, silver: Layer, matching: Matching = Matching.EXACT) -> DataFrame:
         """Every row, without its key."""
-        return expand_copies(self.counted(silver, matching), COPIES).select(*self.attributes)
+        return self.counted(silver, matching).expanded()
 
     def build(self, silver: Layer, matching: Matching = Matching.EXACT) -> DataFrame:
         """The dimension with its keys. The other attributes break ties, so keys are repeatable."""
         order = list(dict.fromkeys((*self.key_order, *self.attributes)))
-        ranked = number_rows(self.counted(silver, matching), order, "place", {"last_key": COPIES})
+        counted = self.counted(silver, matching)
+        if counted.has_few_copies:
+            return number_rows(counted.expanded(), order, self.key).select(*self.columns)
+        ranked = number_rows(counted.rows, order, "place", {"last_key": COPIES})
         copies = expand_copies(ranked, COPIES)
         return copies.selectExpr(f"last_key - {COPIES} AS {self.key}", *self.attributes)
 
 
-def integrate_customers(silver: Layer, matching: Matching) -> DataFrame:
+def integrate_customers(silver: Layer, matching: Matching) -> Counted:
     """CRM customers with their ERP birth date and country. The CRM has the say on gender."""
     link = f"{matching.comparable('cid')} AS link"
     erp = {
@@ -106,11 +108,11 @@ def integrate_customers(silver: Layer, matching: Matching) -> DataFrame:
         "cst_gndr AS crm_gender",
         "cst_create_date AS create_date",
     )
-    matched = _with_matches(customers, erp)
-    return prefer_known(matched, "gender", primary="crm_gender", fallback="erp_gender")
+    rows, most = _with_matches(customers, erp)
+    return Counted(prefer_known(rows, "gender", primary="crm_gender", fallback="erp_gender"), most)
 
 
-def integrate_products(silver: Layer, matching: Matching) -> DataFrame:
+def integrate_products(silver: Layer, matching: Matching) -> Counted:
     """The open version of every product, with its place in the ERP's category list."""
     categories = silver(feeds.CATEGORIES).selectExpr(
         f"{matching.comparable('id')} AS link",
@@ -132,18 +134,21 @@ def integrate_products(silver: Layer, matching: Matching) -> DataFrame:
     return _with_matches(products, {"listings": categories})
 
 
-def _with_matches(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def _with_matches(rows: DataFrame, tables: dict[str, DataFrame]) -> Counted:
     """Left-join tables on ``link``. Repeated matches multiply ``copies`` instead of the row.
 
     All sides are computed once and side by side, since sampling and sorting read them again.
     """
 
-    def lookup(name: str) -> Lookup:
-        return Lookup.computed(count_copies(tables[name], name), "link")
+    def reduced(name: str) -> tuple[Lookup, int]:
+        distinct, measured = observed(count_copies(tables[name], name), most=F.max(name))
+        return Lookup.computed(distinct, "link"), measured.get["most"] or 1
 
-    sides = [partial(snapshot, rows), *(partial(lookup, name) for name in tables)]
-    copies = " * ".join(f"coalesce({name}, 1)" for name in tables)
-    return attach(*run_together(rows.sparkSession, sides)).withColumn(COPIES, F.expr(copies))
+    sides = [partial(snapshot, rows), *(partial(reduced, name) for name in tables)]
+    rows, *matches = run_together(rows.sparkSession, sides)
+    lookups, maxima = zip(*matches)
+    copies = F.expr(" * ".join(f"coalesce({name}, 1)" for name in tables))
+    return Counted(attach(rows, *lookups).withColumn(COPIES, copies), math.prod(maxima))
 
 
 def order_lines(sales: DataFrame, *further: str) -> DataFrame:

@@ -192,7 +192,7 @@ class DerivedStar(Star):
     def repeated_keys(self, dimension: Dimension) -> DataFrame:
         rows, copies = self._computed.get(dimension), F.lit(1)
         if rows is None or dimension.natural_key not in rows.columns:
-            rows, copies = dimension.counted(self._silver, self._matching), F.col(gold.COPIES)
+            rows, copies = dimension.counted(self._silver, self._matching).rows, F.col(gold.COPIES)
         comparable = rows.withColumn(dimension.natural_key, F.expr(self._comparable(dimension)))
         return _repeated(comparable, dimension, copies)
 

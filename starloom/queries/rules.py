@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import cleansing, history
-from starloom.operators.copies import expand_copies
 from starloom.operators.ordering import number_rows
 from starloom.plans import gold, silver
 from starloom.queries.extracts import as_of, silver_of
@@ -119,5 +118,4 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def gender_survivorship(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's gender according to the CRM and the ERP, and the one that prevails."""
     counted = gold.integrate_customers(silver_of(spark, folder), gold.Matching.EXACT)
-    customers = expand_copies(counted, gold.COPIES)
-    return customers.select("customer_id", "crm_gender", "erp_gender", "gender")
+    return counted.expanded().select("customer_id", "crm_gender", "erp_gender", "gender")

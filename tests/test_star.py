@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs.gold import STAR_RELATIONS, publish_gold, published_star
+from starloom.operators import copies
 from starloom.plans import analysis, customer_insights, exploration, reports, sales_insights
 from starloom.plans.gold import FACT_COLUMNS, Matching
 from starloom.plans.measures import LAST_ORDER, LINES, UNITS
@@ -237,6 +238,15 @@ def test_a_million_copies_of_one_customer_are_spread_over_the_tasks(spark, thres
         )
 
 
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_keys_are_the_same_wherever_the_copies_are_made(spark, odd_folder, monkeypatch, few):
+    monkeypatch.setattr(copies, "FEW_COPIES", few)
+    star = star_of(spark, odd_folder)
+    for name, rows in {"dim_customers": star.customers(), "dim_products": star.products()}.items():
+        assert_matches_sql(rows, odd_folder, specification(name))
+        assert ("Exchange" in plan_of(rows)) == (few == 0)
+
+
 def test_a_fact_is_never_joined_to_the_keys_of_another_load(spark, warehouse, empty_folder):
     silver = silver_of(spark, empty_folder)
     publish_gold(warehouse, silver, AS_OF, STAR_RELATIONS)
