@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starloom import jvm
-from starloom.session import scratch_path, shared_folder
+from starloom.session import PARQUET_OPTIONS, scratch_path, shared_folder
 from starloom.sources.filesystem import FileSystem
 
 
@@ -80,5 +80,5 @@ def _snapshot_path(spark: SparkSession) -> str:
 
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

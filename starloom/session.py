@@ -27,6 +27,9 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Version 2 stores ascending ids and dates as differences where a dictionary would grow too large.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

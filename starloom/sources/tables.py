@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.snapshots import observed
+from starloom.session import PARQUET_OPTIONS
 from starloom.sources.filesystem import FileSystem
 
 SLOT = "dwh_slot"
@@ -103,7 +104,8 @@ class Table:
 
     def append_partition(self, rows: DataFrame, column: str, value: int) -> None:
         """Add a partition to a table that only grows. Appending it again overwrites it."""
-        rows.drop(column).write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
+        writer = rows.drop(column).write.options(**PARQUET_OPTIONS)
+        writer.parquet(f"{self.path}/{column}={value}", mode="overwrite")
         with _REGISTERING:
             if self.exists():
                 self._add_partitions([f"PARTITION (`{column}` = {value})"])
@@ -119,9 +121,11 @@ class Table:
         if column:
             slot = F.col(column).isin([int(value) for value in in_first_slot - {WHOLE}])
             writer = rows.withColumn(SLOT, slot.cast("int")).write.partitionBy(SLOT, column)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+            writer = writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
+            writer.parquet(self.path, mode="overwrite")
         else:
-            rows.write.parquet(self._whole_folder(int(WHOLE in in_first_slot)), mode="overwrite")
+            writer = rows.write.options(**PARQUET_OPTIONS)
+            writer.parquet(self._whole_folder(int(WHOLE in in_first_slot)), mode="overwrite")
         measured = observation.get
         slots = {key: int(key in in_first_slot) for key in map(str, measured["partitions"])}
         return measured["stored"], slots
