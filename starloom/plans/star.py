@@ -128,11 +128,13 @@ class PublishedStar(Star):
         return self._fact
 
     def _row_lookups(self, columns: Sequence[str]) -> list[Lookup]:
-        return [
+        """Attributes ride along in every later shuffle, so broadcast and wide ones come last."""
+        lookups = [
             Lookup.stored(self.dimension(each, each.key, *attributes), each.key, unique=True)
             for each in DIMENSIONS
             if (attributes := [name for name in columns if name in each.attributes])
         ]
+        return sorted(lookups, key=lambda lookup: (lookup.small, _text_columns(lookup.table)))
 
 
 class SubtotalledStar(PublishedStar):
@@ -245,6 +247,10 @@ def _repeated(rows: DataFrame, dimension: Dimension, copies: Column) -> DataFram
     return keyed.agg(F.sum(copies).alias("dimension_rows")).where("dimension_rows > 1")
 
 
+def _text_columns(rows: DataFrame) -> int:
+    return sum(kind == "string" for _, kind in rows.dtypes)
+
+
 def _link(dimension: Dimension) -> str:
     """The join column, named apart from the natural key, which must be null without a match."""
     return f"_{dimension.natural_key}"

@@ -88,3 +88,9 @@ def test_an_analysis_reads_only_the_sales_columns_it_needs(spark, sample_folder)
 
 def test_the_published_fact_is_not_joined_for_its_own_columns(stored_star):
     assert "Join" not in plan_of(analysis.sales_by_month(stored_star))
+
+
+def test_the_fact_is_shuffled_before_it_takes_on_the_wider_attributes(stored_star, as_if_large):
+    plan = plan_of(stored_star.sales("quantity", "product_number", "category", "birthdate"))
+    shuffles = [step for step in plan.split("\n\n") if "hashpartitioning(customer_key" in step]
+    assert shuffles and not [step for step in shuffles if "product_number" in step]
