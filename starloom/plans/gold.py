@@ -141,7 +141,8 @@ def _with_matches(rows: DataFrame, tables: dict[str, DataFrame]) -> Counted:
     """
 
     def reduced(name: str) -> tuple[Lookup, int]:
-        distinct, measured = observed(count_copies(tables[name], name), most=F.max(name))
+        linkable = tables[name].where("link IS NOT NULL")
+        distinct, measured = observed(count_copies(linkable, name), most=F.max(name))
         return Lookup.computed(distinct, "link"), measured.get["most"] or 1
 
     sides = [partial(snapshot, rows), *(partial(reduced, name) for name in tables)]

@@ -302,3 +302,13 @@ def test_subtotals_stand_in_for_the_fact_wherever_they_can(published, odd_folder
     assert "fact_sales" in plan_of(star.totals("customer_key", "order_number"))
     fewest = exploration.fewest_order_customers(star)
     assert_matches_sql(fewest, odd_folder, specification("fewest_order_customers"))
+
+
+def test_erp_rows_without_an_id_cost_the_dimension_no_shuffle(spark):
+    records = {
+        CUSTOMERS: [{"cst_id": 1, "cst_key": "K1"}, {"cst_id": 2}],
+        LOCATIONS: [{"cid": "K1", "cntry": "Chile"}, *[{"cntry": "Peru"}] * 100],
+    }
+    customers = star_from(spark, records).customers("customer_key", "country")
+    assert "Exchange" not in plan_of(customers)
+    assert_rows(customers, [(1, "Chile"), (2, None)])
