@@ -67,6 +67,34 @@ class Lookup:
         return replace(self, table=self.table.select(self.key, *rest).toDF(key, *others), key=key)
 
 
+class KeySample:
+    """How often each key, null included, occurs in a sample of the rows.
+
+    The sample only steers where rows go, never which rows a job returns.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        fraction = float(rows.sparkSession.conf.get(SAMPLE_SETTING, str(DEFAULT_SAMPLE_FRACTION)))
+        sample = rows.select(F.struct(key).alias("_hot_key")).sample(fraction, seed=0)
+        self._counts, measured = measured_snapshot(
+            sample.groupBy("_hot_key").count(), rows=F.sum("count"), hottest=F.max("count")
+        )
+        self._sampled, self._hottest = measured["rows"] or 0, measured["hottest"] or 0
+        self.estimated_rows = self._sampled / fraction if self._sampled else 0
+
+    def hot_keys(self, tasks: int) -> DataFrame | None:
+        """Estimate which keys overfill one of so many tasks, and by how many pieces.
+
+        A piece is half of an even task's rows. Fewer than two keys per task can exceed that, so
+        the result is always small enough to broadcast.
+        """
+        piece_rows = max(self._sampled / (2 * tasks), 1)
+        if self._hottest <= piece_rows:
+            return None
+        pieces = F.ceil(F.col("count") / piece_rows).alias("_pieces")
+        return self._counts.where(F.col("count") > piece_rows).select("_hot_key", pieces)
+
+
 def attach(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
     """Left-join each lookup to the rows.
 
@@ -91,6 +119,12 @@ def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
     return Lookup.computed(flagged, key, unique=True)
 
 
+def with_pieces(side: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    """Give each row the number of ``_pieces`` that its key is cut into, which is 1 unless hot."""
+    keyed = side.withColumn("_hot_key", F.struct(key))
+    return keyed.join(F.broadcast(hot_keys), "_hot_key", "left").fillna(1, "_pieces")
+
+
 def _join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame | None) -> DataFrame:
     if lookup.small:
         return rows.join(F.broadcast(lookup.table), lookup.key, "left")
@@ -125,40 +159,19 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, hot_in_rows: DataFrame | None
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """Estimate from a sample which keys, null included, overfill a task, and by how many pieces.
-
-    A piece is half of an even task's rows. Fewer than two keys per shuffle partition can exceed
-    that, so the result is always small enough to broadcast. The sample only steers where rows go,
-    never which rows the join returns.
-    """
-    spark = rows.sparkSession
-    fraction = float(spark.conf.get(SAMPLE_SETTING, str(DEFAULT_SAMPLE_FRACTION)))
-    sample = rows.select(F.struct(key).alias("_hot_key")).sample(fraction, seed=0)
-    counts, measured = measured_snapshot(
-        sample.groupBy("_hot_key").count(), rows=F.sum("count"), hottest=F.max("count")
-    )
-    piece_rows = max((measured["rows"] or 0) / (2 * shuffle_partitions(spark)), 1)
-    if (measured["hottest"] or 0) <= piece_rows:
-        return None
-    pieces = F.ceil(F.col("count") / piece_rows).alias("_pieces")
-    return counts.where(F.col("count") > piece_rows).select("_hot_key", pieces)
-
-
-def _with_pieces(side: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
-    keyed = side.withColumn("_hot_key", F.struct(key))
-    return keyed.join(F.broadcast(hot_keys), "_hot_key", "left").fillna(1, "_pieces")
+    return KeySample(rows, key).hot_keys(shuffle_partitions(rows.sparkSession))
 
 
 def _pick_piece(side: DataFrame, key: str, hot_keys: DataFrame, salt: str) -> DataFrame:
     # The partition id separates identical rows, and unlike a random number it is the same when a
     # lost task runs again.
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), "_pieces")
-    return _with_pieces(side, key, hot_keys).select(*side.columns, piece.alias(salt))
+    return with_pieces(side, key, hot_keys).select(*side.columns, piece.alias(salt))
 
 
 def _copy_to_pieces(side: DataFrame, key: str, hot_keys: DataFrame, salt: str) -> DataFrame:
     piece = F.explode(F.expr("sequence(0L, _pieces - 1)"))
-    return _with_pieces(side, key, hot_keys).select(*side.columns, "_pieces", piece.alias(salt))
+    return with_pieces(side, key, hot_keys).select(*side.columns, "_pieces", piece.alias(salt))
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import round_stably, sum_or_zero, whole_quotient
 from starloom.functions.dates import months_apart, years_apart
 from starloom.functions.text import full_name
+from starloom.operators.grouping import Groups
 from starloom.plans.measures import LAST_ORDER, SALES
 from starloom.plans.segments import AGE_GROUPS, LOYALTY, PERFORMANCE_TIERS, Bands, LoyaltyRule
 from starloom.plans.star import DATED, Star
@@ -27,7 +28,7 @@ def report_customers(
 ) -> DataFrame:
     """Each buying customer's totals, age group, recency, segment and spending ratios."""
     sales = star.sales("customer_key", "product_ref", *ACTIVITY_COLUMNS)
-    totals = activity(sales, "customer_key", total_products=F.count_distinct("product_ref"))
+    totals = activity(sales, "customer_key", total_products="product_ref")
     people = star.customers(
         "customer_key", "customer_number", "first_name", "last_name", "birthdate"
     )
@@ -56,12 +57,8 @@ def report_customers(
 
 def report_products(star: Star, as_of: date, tiers: Bands = PERFORMANCE_TIERS) -> DataFrame:
     """Each sold product's totals, recency, performance tier and revenue ratios."""
-    totals = activity(
-        star.sales("product_key", "customer_ref", *ACTIVITY_COLUMNS),
-        "product_key",
-        total_customers=F.count_distinct("customer_ref"),
-        unit_revenue=F.avg(F.try_divide("sales_amount", "quantity")),
-    )
+    sales = star.sales("product_key", "customer_ref", *ACTIVITY_COLUMNS)
+    totals = activity(sales, "product_key", total_customers="customer_ref")
     catalogue = star.products("product_key", "product_name", "category", "subcategory", "cost")
     return totals.join(catalogue, "product_key", "left").select(
         *catalogue.columns,
@@ -84,19 +81,29 @@ PRODUCT_REPORT = "report_products"
 REPORTS = {CUSTOMER_REPORT: report_customers, PRODUCT_REPORT: report_products}
 
 
-def activity(sales: DataFrame, key: str, **further: Column) -> DataFrame:
-    """Orders, sales, units, latest order and lifespan in months per key, over dated lines."""
-    return (
-        sales.where(DATED)
-        .groupBy(key)
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.max("order_date").alias("last_order_date"),
-            months_apart(F.min("order_date"), F.max("order_date")).alias("lifespan"),
-            *(measure.alias(name) for name, measure in further.items()),
-        )
+def activity(sales: DataFrame, key: str, **distinct: str) -> DataFrame:
+    """Orders, sales, units, unit revenue, latest order and lifespan per key, over dated lines.
+
+    ``distinct`` maps further new columns to the columns whose distinct values they count.
+    """
+    dated = sales.where(DATED).select(key, *distinct.values(), *ACTIVITY_COLUMNS)
+    counts = {"total_orders": "order_number", **distinct}
+    unit_revenue = F.try_divide("sales_amount", "quantity")
+    subtotals = Groups(dated, key).subtotals(
+        dated,
+        counts,
+        total_sales=F.sum("sales_amount"),
+        total_quantity=F.sum("quantity"),
+        first_day=F.min("order_date"),
+        last_day=F.max("order_date"),
+        unit_revenues=F.sum(unit_revenue),
+        lines_with_units=F.count(unit_revenue),
+    )
+    return subtotals.groupBy(key).agg(
+        *(F.sum(name).alias(name) for name in (*counts, "total_sales", "total_quantity")),
+        F.max("last_day").alias("last_order_date"),
+        months_apart(F.min("first_day"), F.max("last_day")).alias("lifespan"),
+        F.try_divide(F.sum("unit_revenues"), F.sum("lines_with_units")).alias("unit_revenue"),
     )
 
 
