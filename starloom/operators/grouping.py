@@ -7,6 +7,7 @@ key is cut into pieces on the way.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -16,6 +17,7 @@ from starloom.operators.joins import KeySample, with_pieces
 from starloom.session import shuffle_partitions
 
 PIECE = "_piece"
+ROWS_PER_TASK = 1_000_000
 
 
 class Groups:
@@ -23,8 +25,9 @@ class Groups:
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         sample = KeySample(rows, key)
+        needed = math.ceil(sample.estimated_rows / ROWS_PER_TASK)
         self._key = key
-        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._tasks = max(needed, shuffle_partitions(rows.sparkSession))
         self._hot_keys = sample.hot_keys(self._tasks)
 
     def subtotals(self, rows: DataFrame, distinct: Mapping[str, str], **parts: Column) -> DataFrame:
@@ -53,7 +56,9 @@ class Groups:
         return with_pieces(rows, self._key, self._hot_keys)
 
     def _grouped(self, placed: DataFrame, *further: str) -> GroupedData:
-        return placed.repartition(self._key, PIECE).groupBy(self._key, PIECE, *further)
+        # Without a number, Spark is free to merge the session's partitions when they are small.
+        more = [self._tasks] if self._tasks > shuffle_partitions(placed.sparkSession) else []
+        return placed.repartition(*more, self._key, PIECE).groupBy(self._key, PIECE, *further)
 
 
 def _piece_of(column: str) -> Column:

@@ -35,3 +35,12 @@ def test_hot_keys_are_cut_into_pieces_whose_distinct_counts_add_up(skewed, as_if
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_does_not_copy_each_line_per_distinct_count(stored_star, name):
     assert "Expand" not in plan_of(REPORTS[name](stored_star, AS_OF))
+
+
+def test_tasks_and_pieces_grow_with_the_rows(skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 100)
+    groups = grouping.Groups(skewed, "key")
+    subtotals = groups.subtotals(skewed, {"ones": "one"}, lines=F.count("amount"))
+    per_task = subtotals.select(F.spark_partition_id().alias("task"), "lines").groupBy("task")
+    sizes = [lines for _, lines in per_task.sum("lines").collect()]
+    assert sum(sizes) == 6000 and len(sizes) > 40 and max(sizes) < 500
