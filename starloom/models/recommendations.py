@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
+from starloom.operators.grouping import Groups
 from starloom.operators.joins import Lookup, attach
 from starloom.operators.ordering import number_rows
 from starloom.operators.snapshots import measured_snapshot, snapshot, stored_snapshot
@@ -34,7 +35,7 @@ UNSEEN_VISITS = 2
 
 POPULARITY_WEIGHT = 0.7
 
-# How many places of a popularity list one row stands for until the rows have been spread out.
+# How many places of a popularity list are looked up together, as one row.
 PLACES_PER_BLOCK = 1000
 
 
@@ -52,19 +53,25 @@ def product_recommendations(sales: DataFrame, cutoff: date, offers: int = 5) ->
         stored_snapshot,
         count=F.count("*"),
     )
-    catalogue = product_families(purchases)
-    candidates = _candidates(purchases, catalogue, max(measured["count"], 1), offers)
-    bought = purchases.selectExpr("customer_id", "product", "true AS bought")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
-    return (
-        candidates.unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "product")
+    total = max(measured["count"], 1)
+    catalogue = _with_family_lists(product_families(purchases), total)
+    family_lists = catalogue.select("product", "rank", "first_place", "last_place")
+    listed = attach(purchases, Lookup.computed(family_lists, "product", unique=True))
+    candidates = _candidates(_lists_to_read(listed, offers), catalogue, total)
+    bought = listed.selectExpr("customer_id", "rank", "true AS bought")
+    both = candidates.unionByName(bought, allowMissingColumns=True)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    best = stored_snapshot(
+        Groups(purchases, "customer_id", times=offers)
+        .by_value(both, "rank")
         .agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
         .where("bought IS NULL")
-        .withColumn("offer_rank", F.row_number().over(best_first))
+        .select("customer_id", "rank", "score", F.row_number().over(best_first).alias("offer_rank"))
         .where(F.col("offer_rank") <= offers)
-        .selectExpr("customer_id", "offer_rank", "product AS product_number", "score")
     )
+    numbers = catalogue.selectExpr("rank", "product AS product_number")
+    named = attach(best, Lookup.computed(numbers, "rank", unique=True))
+    return named.select("customer_id", "offer_rank", "product_number", "score")
 
 
 def product_families(purchases: DataFrame) -> DataFrame:
@@ -112,8 +119,8 @@ def _links(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(purchases: DataFrame, catalogue: DataFrame, total: int, offers: int) -> DataFrame:
-    """Score the head of each popularity list that matters to a customer, bought or not.
+def _with_family_lists(catalogue: DataFrame, total: int) -> DataFrame:
+    """Give each product its family's purchases, and the first and last place of the family's list.
 
     All lists share one numbering of places: the overall ranking comes first, and the families
     follow from ``total`` on, which no rank exceeds.
@@ -123,21 +130,28 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, total: int, offers:
         (F.min("family_place") + total).alias("first_place"),
         (F.max("family_place") + total).alias("last_place"),
     )
-    catalogue = attach(catalogue, Lookup.computed(families, "family", unique=True))
-    places = catalogue.selectExpr(
-        f"explode(array(rank, family_place + {total})) AS place",
-        "product",
-        "purchases / family_purchases AS family_share",
-        f"purchases / {total} AS overall_share",
+    return snapshot(attach(catalogue, Lookup.computed(families, "family", unique=True)))
+
+
+def _candidates(reading: DataFrame, catalogue: DataFrame, total: int) -> DataFrame:
+    """Score the head of each popularity list that matters to a customer, bought or not.
+
+    Readers meet the lists block by block, and only then become a row per place.
+    """
+    starts = f"explode(sequence(first_place, last_place, {PLACES_PER_BLOCK}L)) AS block"
+    wanted = stored_snapshot(
+        reading.selectExpr("*", starts).selectExpr(
+            "customer_id",
+            "interest",
+            "block",
+            f"int(least(last_place - block + 1, {PLACES_PER_BLOCK})) AS length",
+        )
     )
-    family_lists = catalogue.select("product", "first_place", "last_place")
-    listed = attach(purchases, Lookup.computed(family_lists, "product", unique=True))
-    reading = _lists_to_read(listed, offers)
     score = f"interest * family_share + {POPULARITY_WEIGHT}D * overall_share AS score"
     return (
-        attach(_each_place(reading), Lookup.computed(places, "place", unique=True))
-        .where("product IS NOT NULL")
-        .selectExpr("customer_id", "product", score)
+        attach(wanted, Lookup.computed(_blocks(catalogue, total), "block", unique=True))
+        .selectExpr("customer_id", "interest", "inline(slice(products, 1, length))")
+        .selectExpr("customer_id", "rank", score)
     )
 
 
@@ -167,13 +181,12 @@ def _lists_to_read(purchases: DataFrame, offers: int) -> DataFrame:
     return own_families.union(overall)
 
 
-def _each_place(reading: DataFrame) -> DataFrame:
-    """Expand ranges of places to rows, with long ranges cut into blocks for separate tasks."""
-    block_end = f"least(block + {PLACES_PER_BLOCK - 1}, last_place)"
-    return (
-        reading.selectExpr(
-            "*", f"explode(sequence(first_place, last_place, {PLACES_PER_BLOCK}L)) AS block"
-        )
-        .repartition("customer_id", "block")
-        .selectExpr("customer_id", "interest", f"explode(sequence(block, {block_end})) AS place")
+def _blocks(catalogue: DataFrame, total: int) -> DataFrame:
+    """Cut all lists into blocks, each under its first place and with its products in order."""
+    places = catalogue.selectExpr(
+        f"stack(2, 1L, rank, first_place, family_place + {total}) AS (list_start, place)",
+        "struct(rank, purchases / family_purchases AS family_share, "
+        f"purchases / {total} AS overall_share) AS product",
     )
+    block = F.expr(f"place - (place - list_start) % {PLACES_PER_BLOCK} AS block")
+    return places.groupBy(block).agg(F.sort_array(F.collect_list("product")).alias("products"))

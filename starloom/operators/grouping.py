@@ -21,15 +21,20 @@ ROWS_PER_TASK = 1_000_000
 
 
 class Groups:
-    """How to group rows whose keys are spread like those of ``rows``."""
+    """How to group rows whose keys are spread like those of ``rows``, and are ``times`` as many."""
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, key: str, times: int = 1) -> None:
         sample = KeySample(rows, key)
-        needed = math.ceil(sample.estimated_rows / ROWS_PER_TASK)
+        needed = math.ceil(times * sample.estimated_rows / ROWS_PER_TASK)
         self._key = key
         self._tasks = max(needed, shuffle_partitions(rows.sparkSession))
         self._hot_keys = sample.hot_keys(self._tasks)
 
+    def by_value(self, rows: DataFrame, column: str) -> GroupedData:
+        """Group by the key and a column. All groups of an ordinary key end up in the same task."""
+        placed = self._with_pieces(rows).select(*rows.columns, _piece_of(column).alias(PIECE))
+        return self._grouped(placed, column)
+
     def subtotals(self, rows: DataFrame, distinct: Mapping[str, str], **parts: Column) -> DataFrame:
         """One row per key, or several for a hot one, for the caller to combine.
 

@@ -236,3 +236,18 @@ class TestRecommendations:
             assert [row.offer_rank for row in offers[customer]] == list(range(1, len(best) + 1))
             assert [row.score for row in offers[customer]] == pytest.approx(best)
             assert [scores[row.product_number] for row in offers[customer]] == pytest.approx(best)
+
+    def test_look_up_whole_blocks_of_places(self, spark, sample_folder, monkeypatch):
+        joined, attach = {}, recommendations.attach
+
+        def counting_attach(rows, *lookups):
+            if "interest" in rows.columns:
+                joined.update(rows.groupBy("customer_id").count().collect())
+            return attach(rows, *lookups)
+
+        monkeypatch.setattr(recommendations, "attach", counting_attach)
+        models.product_recommendations(spark, sample_folder)
+        history, _ = self.purchases(sample_folder)
+        bought = Counter(customer for customer, _, _ in history)
+        assert set(joined) == set(bought)
+        assert all(joined[customer] <= bought[customer] + 1 for customer in bought)
