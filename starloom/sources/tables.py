@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.snapshots import observed
 from starloom.session import PARQUET_OPTIONS
 from starloom.sources.filesystem import FileSystem
+from starloom.sources.open_files import files_side_by_side
 
 SLOT = "dwh_slot"
 WHOLE = "whole"
@@ -122,7 +123,8 @@ class Table:
             slot = F.col(column).isin([int(value) for value in in_first_slot - {WHOLE}])
             writer = rows.withColumn(SLOT, slot.cast("int")).write.partitionBy(SLOT, column)
             writer = writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
-            writer.parquet(self.path, mode="overwrite")
+            with files_side_by_side(rows.sparkSession):
+                writer.parquet(self.path, mode="overwrite")
         else:
             writer = rows.write.options(**PARQUET_OPTIONS)
             writer.parquet(self._whole_folder(int(WHOLE in in_first_slot)), mode="overwrite")
